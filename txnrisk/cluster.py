@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -77,7 +78,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() >= 2 * cores:
         return rows
-    return rows.repartition(cores).sortWithinPartitions(*rows.columns)
+    return materialize(rows.repartition(cores).sortWithinPartitions(F.xxhash64(*rows.columns)))
 
 
 def concurrently(

@@ -66,7 +66,8 @@ def is_integer(field: Column) -> Column:
 
 def is_number(field: Column) -> Column:
     """A stripped field is an ASCII decimal number that fits a double."""
-    return _matches(field, _NUMBER) & _is_finite(field.try_cast("double"))
+    fits = _matches(field, _NUMBER) & _is_finite(field.try_cast("double"))
+    return _matches(field, _MODEST_NUMBER) | fits
 
 
 def line_values(line: Column) -> Column:

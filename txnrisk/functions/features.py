@@ -1,8 +1,5 @@
 """Time, amount and label expressions over the columns of a payment."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,7 +88,7 @@ def is_flagged(score: str = "score") -> Column:
 
 def all_present(columns: tuple[str, ...]) -> Column:
     """None of the columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def is_scorable() -> Column:

@@ -14,6 +14,11 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Division of whole numbers without the remainder; null if the divisor is 0."""
+    return F.call_function("div", dividend, F.nullifzero(divisor))
+
+
 def percent(part: Column, whole: Column, digits: int = 4) -> Column:
     """One count as a percentage of another, rounded half up; null if ``whole`` is 0.
 
@@ -21,7 +26,7 @@ def percent(part: Column, whole: Column, digits: int = 4) -> Column:
     """
     scale = 10**digits
     doubled = part.cast("decimal(20, 0)") * (200 * scale) + whole
-    return F.call_function("div", doubled, F.nullif(whole * 2, F.lit(0))) / scale
+    return whole_quotient(doubled, whole * 2) / scale
 
 
 def fraud_rate_pct() -> Column:

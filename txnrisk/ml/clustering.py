@@ -1,7 +1,7 @@
 """Grouping known frauds into patterns."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,8 @@ def cluster_frauds(
         .repartition(task_count(spark), "txn_id")
         .sortWithinPartitions("txn_id")
     )
-    assembler = VectorAssembler(inputCols=list(COMPONENTS), outputCol="features")
-    with cached(assembler.transform(frauds).select("txn_id", "amount", "features")) as points:
+    vector = array_to_vector(F.array(*COMPONENTS)).alias("features")
+    with cached(frauds.select("txn_id", "amount", vector)) as points:
 
         def fit(start: int) -> KMeansModel:
             return KMeans(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txnrisk.cluster import concurrently
 from txnrisk.functions.features import SECONDS_PER_DAY
 from txnrisk.ml import training
+from txnrisk.ml.scaling import fit_scaling
 from txnrisk.ml.scoring import add_probabilities, held_out_scores, predicted_fraud
 from txnrisk.operators.balancing import ClassCounts, add_class_weight, oversample
 from txnrisk.operators.curves import exact_auc, scorecard
@@ -134,7 +135,7 @@ def cross_validate_penalty(
                 for trial, (strength, fold) in trials.items()
                 if fold == held_out
             }
-            models = training.fit_models(regressions, training.fit_scaling(train), train)
+            models = training.fit_models(regressions, fit_scaling(train), train)
             return held_out_scores(rows.where(F.col("fold") == held_out), models)
 
         size = rows.count()
@@ -147,7 +148,7 @@ def cross_validate_penalty(
     )
     place = F.rank().over(Window.orderBy(F.desc("mean_auc"), F.desc("l2_strength")))
     return (
-        every_trial.join(F.broadcast(exact_auc(scores)), "model_name", "left")
+        every_trial.join(exact_auc(scores), "model_name", "left")
         .fillna(0, ["fraud_count", "legit_count"])
         .select(
             *("l2_strength", "fold", "usable_rows"),
@@ -173,7 +174,7 @@ def backtest(
     is_past = F.col("time_sec") < cutoff_sec
     with training.training_rows(featured.where(is_past)) as past:
         train = add_class_weight(past)
-        scaling = training.fit_scaling(train)
+        scaling = fit_scaling(train)
         models = training.fit_models(training.both_classifiers(settings), scaling, train)
     return add_probabilities(
         usable_rows(featured.where(~is_past)),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.cluster import materialize, task_count
 from txnrisk.functions.features import feature_family, is_flagged, is_scorable
-from txnrisk.ml.scoring import fraud_probability
+from txnrisk.ml.scaling import feature_names
+from txnrisk.ml.scoring import classify, fraud_probability
 from txnrisk.ml.store import SavedModel
-from txnrisk.ml.training import feature_names
 from txnrisk.operators.features import add_features
 from txnrisk.operators.joins import join_lookup
 from txnrisk.operators.ordering import latest_per_key, top_per_group
@@ -100,14 +100,14 @@ def prediction_reasons(deliveries: DataFrame, model: SavedModel, reasons: int =
     the feature of the split. Over all features, the credits add up to the payment's probability
     minus the forest's starting point, which balanced class weights put near one half.
     """
-    names, forest = feature_names(model.pipeline), model.pipeline.stages[-1]
+    names = feature_names(model.pipeline)
     latest = latest_per_key(deliveries, "txn_id", ["received_at"]).where(is_scorable())
-    scored = model.pipeline.transform(add_features(latest, model.rules), {forest.leafCol: "leaves"})
+    scored = classify(add_features(latest, model.rules), model.pipeline, leafCol="leaves")
     flagged = materialize(
         scored.select(
             *("txn_id", "received_at", "amount"),
             fraud_probability().alias("fraud_probability"),
-            vector_to_array("unscaled").alias("values"),
+            F.array(*names).alias("values"),
             vector_to_array("leaves").cast("array<int>").alias("leaves"),
         ).where(is_flagged("fraud_probability"))
     )

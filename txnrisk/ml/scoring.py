@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from txnrisk.cluster import materialize
 from txnrisk.functions.features import is_flagged, is_scorable
-from txnrisk.ml.training import feature_names
+from txnrisk.ml.scaling import add_feature_vector, feature_names
 from txnrisk.operators.features import add_features
 from txnrisk.schema import FRAUD
 from txnrisk.settings import DEFAULT_RULES, FeatureRules
 
 
+def classify(rows: DataFrame, model: PipelineModel, **outputs: str) -> DataFrame:
+    """Add the classifier's output columns, and any optional ones such as ``leafCol="leaves"``."""
+    classifier = model.stages[-1]
+    extra = {classifier.getParam(param): column for param, column in outputs.items()}
+    return classifier.transform(add_feature_vector(rows, model), extra)
+
+
 def fraud_probability() -> Column:
     """The fraud entry of a classifier's probability vector."""
     return vector_to_array("probability")[FRAUD]
@@ -28,7 +35,7 @@ def predicted_fraud() -> Column:
 def add_probabilities(usable: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
     """Add each model's probability of fraud, in the column that its key names."""
     for column, model in models.items():
-        usable = model.transform(usable).select(*usable.columns, fraud_probability().alias(column))
+        usable = classify(usable, model).select(*usable.columns, fraud_probability().alias(column))
     return usable
 
 
@@ -48,14 +55,9 @@ def score_payments(
 ) -> DataFrame:
     """Add fraud_probability and predicted_fraud to raw payments; null where features are missing.
 
-    Incomplete rows pass through the model with zeros and have the result withheld. That keeps
-    them without a second scan or a join.
+    Incomplete rows pass through the model like the others and have the result withheld. That
+    keeps them without a second scan or a join.
     """
-    payment = F.struct(*payments.columns).alias("_payment")
-    prepared = add_features(payments, rules).select(
-        payment,
-        is_scorable().alias("_is_scorable"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in feature_names(model)),
-    )
-    probability = F.when(F.col("_is_scorable"), fraud_probability()).alias("fraud_probability")
-    return model.transform(prepared).select("_payment.*", probability).select("*", predicted_fraud())
+    probability = F.when(is_scorable(), fraud_probability()).alias("fraud_probability")
+    scored = classify(add_features(payments, rules), model).select(*payments.columns, probability)
+    return scored.select("*", predicted_fraud())

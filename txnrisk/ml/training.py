@@ -1,24 +1,23 @@
-"""Fitting the feature scaling and the two classifiers.
+"""Fitting the two classifiers.
 
 A fitted model is one ``PipelineModel`` of feature order, scaling and classifier, so it scores any
 payments that have the engineered features.
 """
 
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.cluster import cached, concurrently, on_all_cores, shared_folder
+from txnrisk.ml.scaling import add_feature_vector, fit_scaling, require_rows
 from txnrisk.operators.features import usable_rows
 from txnrisk.operators.splits import is_test, random_split
-from txnrisk.schema import LOGISTIC_REGRESSION, MODEL_FEATURES, RANDOM_FOREST
+from txnrisk.schema import LOGISTIC_REGRESSION, RANDOM_FOREST
 from txnrisk.settings import DEFAULT_TRAINING, TrainingSettings
 
 # Declaring both classes spares MLlib a pass over the labels, and keeps the fraud probability
@@ -26,10 +25,6 @@ from txnrisk.settings import DEFAULT_TRAINING, TrainingSettings
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-class NothingToLearnError(ValueError):
-    """There is no labelled, complete payment to fit a model on."""
-
-
 def logistic_regression(settings: TrainingSettings = DEFAULT_TRAINING) -> LogisticRegression:
     """The class-weighted, L2-penalised baseline."""
     return LogisticRegression(
@@ -61,45 +56,13 @@ def both_classifiers(settings: TrainingSettings = DEFAULT_TRAINING) -> dict[str,
     }
 
 
-def _require_rows(rows: DataFrame) -> None:
-    if rows.isEmpty():
-        raise NothingToLearnError("no labelled payment without nulls is left to train on")
-
-
-def fit_scaling(usable: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
-    """Learn to turn the named columns into the vector ``features``, each at mean 0 and spread 1."""
-    _require_rows(usable)
-    stages = [
-        VectorAssembler(inputCols=list(names), outputCol="unscaled"),
-        StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-    ]
-    return Pipeline(stages=stages).fit(usable)
-
-
-def feature_names(model: PipelineModel) -> list[str]:
-    """The columns that a scaling or a whole model reads, in the order of its vector."""
-    return model.stages[0].getInputCols()
-
-
-def standardize(usable: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Replace the named columns by the values that a model would see; 0 without any spread."""
-    if usable.isEmpty():
-        return usable.withColumns({name: F.lit(0.0) for name in names})
-    return (
-        fit_scaling(usable, names)
-        .transform(usable)
-        .withColumn("features", vector_to_array("features"))
-        .withColumns({name: F.col("features")[place] for place, name in enumerate(names)})
-        .select(*usable.columns)
-    )
-
-
 def fit_model(classifier: Estimator, scaling: PipelineModel, train: DataFrame) -> PipelineModel:
     """Fit a classifier on usable rows that have their features and a class_weight."""
-    _require_rows(train)
+    require_rows(train)
     shared_folder(train.sparkSession)
     label = F.col("class_label").cast("double").alias("label", metadata=_TWO_CLASSES)
-    fitted = classifier.fit(scaling.transform(train).select("features", label, "class_weight"))
+    examples = add_feature_vector(train, scaling).select("features", label, "class_weight")
+    fitted = classifier.fit(examples)
     # The training summary holds on to the session. Spark would ship both with every scoring task,
     # and fails to once the session has used an Observation.
     fitted._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())

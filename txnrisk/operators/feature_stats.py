@@ -7,45 +7,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import in_few_tasks, on_all_cores
-from txnrisk.operators.curves import area_under_roc, threshold_steps
-from txnrisk.operators.ordering import running_totals
+from txnrisk.cluster import in_few_tasks
+from txnrisk.functions.features import is_fraud
+from txnrisk.operators.two_samples import compare_samples
 from txnrisk.schema import COMPONENTS, MODEL_FEATURES
 from txnrisk.sources.small import small_frame
 
 DRIFT_COLUMNS = (*COMPONENTS, "amount")
 
 
-def _for_every_name(results: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
-    """Complete a table of at most one row per name with a row of nulls for each absent name."""
-    every_name = small_frame(results.sparkSession, [(name,) for name in names], f"{key} string")
-    return every_name.join(F.broadcast(results), key, "left")
-
-
-def _mean_value(count: str) -> Column:
-    return F.try_divide(F.sum(F.col("value") * F.col(count)), F.sum(count))
-
-
 def feature_separation(usable: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """How well each feature alone tells the classes apart: means, correlation and ROC AUC."""
-    numeric = usable.select("class_label", *(F.col(name).cast("double") for name in names))
-    values = on_all_cores(numeric).unpivot("class_label", list(names), "feature", "value")
-    steps = threshold_steps(values, "feature", "value", {"value_sum": F.sum("value")})
-
-    mean = F.col("total_value_sum") / (F.col("total_frauds") + F.col("total_legits"))
-    squares = F.sum((F.col("frauds") + F.col("legits")) * F.pow(F.col("value") - mean, 2))
-    frauds, legits = F.sum("frauds"), F.sum("legits")
-    fraud_mean, legit_mean = _mean_value("frauds"), _mean_value("legits")
-    # Pearson's correlation with a label of 0 or 1, in terms of the gap between the class means.
-    label_squares = frauds * (legits / (frauds + legits))
-    correlation = (fraud_mean - legit_mean) * F.sqrt(F.try_divide(label_squares, squares))
-    separation = steps.groupBy("feature").agg(
-        fraud_mean.alias("fraud_mean"),
-        legit_mean.alias("legit_mean"),
-        F.when(F.count("*") > 1, correlation).alias("label_correlation"),
-        area_under_roc(),
+    return compare_samples(usable, names, in_second=is_fraud()).select(
+        F.col("column_name").alias("feature"),
+        F.col("second_mean").alias("fraud_mean"),
+        F.col("first_mean").alias("legit_mean"),
+        F.col("correlation").alias("label_correlation"),
+        "auc_roc",
     )
-    return _for_every_name(separation, "feature", names)
 
 
 def feature_drift(
@@ -55,22 +34,14 @@ def feature_drift(
     both = base.select(*names, F.lit(False).alias("is_new")).unionByName(
         new.select(*names, F.lit(True).alias("is_new"))
     )
-    values = on_all_cores(both).unpivot("is_new", list(names), "column_name", "value")
-    steps = running_totals(
-        values.dropna(subset="value"),
-        "value",
-        {"base": F.count_if(~F.col("is_new")), "new": F.count_if("is_new")},
-        group_by=["column_name"],
-    )
-    gap = F.try_divide("running_base", "total_base") - F.try_divide("running_new", "total_new")
-    drift = steps.groupBy("column_name").agg(
-        F.sum("base").alias("base_count"),
-        F.sum("new").alias("new_count"),
-        _mean_value("base").alias("base_mean"),
-        _mean_value("new").alias("new_mean"),
-        F.max(F.abs(gap)).alias("ks_distance"),
+    return compare_samples(both, names, in_second=F.col("is_new")).select(
+        "column_name",
+        F.col("first_count").alias("base_count"),
+        F.col("second_count").alias("new_count"),
+        F.col("first_mean").alias("base_mean"),
+        F.col("second_mean").alias("new_mean"),
+        "ks_distance",
     )
-    return _for_every_name(drift, "column_name", names).fillna(0, ["base_count", "new_count"])
 
 
 def feature_correlations(usable: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -130,6 +101,6 @@ def feature_correlations(usable: DataFrame, names: Sequence[str] = MODEL_FEATURE
     )
     return (
         small_frame(usable.sparkSession, pairs, "pair bigint, feature_a string, feature_b string")
-        .join(F.broadcast(correlations), "pair", "left")
+        .join(correlations, "pair", "left")
         .drop("pair")
     )

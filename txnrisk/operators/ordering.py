@@ -49,7 +49,9 @@ def running_totals(
     steps = rows.groupBy(*group_by, order_by).agg(
         *(measure.alias(name) for name, measure in measures.items())
     )
-    steps = bucketizer.transform(steps).withColumn("_range", F.col("_range").cast("int"))
+    # With a nullable join key Spark would filter one side only, and could not share their shuffle.
+    never_null = F.coalesce(F.col("_range").cast("int"), F.lit(0))
+    steps = bucketizer.transform(steps).withColumn("_range", never_null)
     direction = F.desc if descending else F.asc
 
     in_group = Window.partitionBy(*group_by)

@@ -1,35 +1,73 @@
 """Profiles from one scan that shuffles only sketches of a fixed size, never values."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import in_few_tasks
+from txnrisk.cluster import in_few_tasks, task_count
 from txnrisk.functions.features import is_small_amount
 from txnrisk.schema import COMPONENTS
 from txnrisk.settings import DEFAULT_RULES, FeatureRules
+from txnrisk.sources.small import for_every_name
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
 
+def _column_sketches(
+    table: DataFrame,
+    names: Sequence[str],
+    sketch: Callable[[str], Column],
+    merge: Callable[[str], Column],
+    group_by: Sequence[str] = (),
+) -> DataFrame:
+    """One row per group and column_name, with its value_count and the sketch of its values.
+
+    The sketches of the scan tasks are merged in two levels, so that no task gets all of them.
+    """
+    profiles = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("value_count"),
+            sketch(name).alias("sketch"),
+        )
+        for name in names
+    )
+    lot = F.spark_partition_id() % math.isqrt(4 * task_count(table.sparkSession))
+    return (
+        in_few_tasks(table.select(*group_by, *names))
+        .withColumn("_lot", lot)
+        .groupBy(*group_by, "_lot")
+        .agg(F.array(*profiles).alias("profiles"))
+        .select(*group_by, F.inline("profiles"))
+        .groupBy(*group_by, "column_name")
+        .agg(F.sum("value_count").alias("value_count"), merge("sketch").alias("sketch"))
+    )
+
+
 def class_quantiles(
     payments: DataFrame,
     names: Sequence[str] = (*COMPONENTS, "amount"),
     percentiles: Sequence[int] = PERCENTILES,
-    rank_error: float = 0.0004,
+    sketch_size: int = 8000,
 ) -> DataFrame:
-    """Percentiles of each column per class, within ``rank_error`` of the rows of their rank."""
-    shares = [percentile / 100 for percentile in percentiles]
+    """Percentiles of each column per class, from KLL sketches. Each is a value that occurs.
+
+    At the default size, 99 in 100 estimates miss their rank by less than 0.04 % of the rows. The
+    sketches are randomised, so a rerun can differ by as much.
+    """
+    sketches = _column_sketches(
+        payments,
+        names,
+        lambda name: F.kll_sketch_agg_double(name, sketch_size),
+        lambda name: F.kll_merge_agg_double(name, sketch_size),
+        group_by=["class_label"],
+    )
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", shares))
     return (
-        in_few_tasks(payments.select("class_label", *names))
-        .unpivot("class_label", list(names), "column_name", "value")
-        .groupBy("class_label", "column_name")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.percentile_approx("value", shares, math.ceil(1 / rank_error)).alias("estimates"),
-        )
+        sketches.withColumn("estimates", estimates)
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "percentile"))
         .select(
             *("class_label", "column_name", "percentile", "value_count"),
@@ -44,17 +82,13 @@ def distinct_counts(table: DataFrame, precision_bits: int = 14) -> DataFrame:
     The standard error is ``1.04 / sqrt(2 ** precision_bits)``, or 0.8 % by default.
     """
 
-    def profile(name: str) -> Column:
-        fingerprint = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        sketch = F.hll_sketch_agg(fingerprint, precision_bits)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-        )
+    def sketch(name: str) -> Column:
+        return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), precision_bits)
 
-    profiles = F.array(*(profile(name) for name in table.columns))
-    return in_few_tasks(table).agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    estimates = _column_sketches(table, table.columns, sketch, F.hll_union_agg).select(
+        "column_name", "value_count", F.hll_sketch_estimate("sketch").alias("distinct_estimate")
+    )
+    return for_every_name(estimates, "column_name", table.columns).fillna(0)
 
 
 def frequent_amounts(

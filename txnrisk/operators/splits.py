@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.cluster import in_few_tasks
 from txnrisk.functions.draws import stored_position, uniform_draw
-from txnrisk.functions.measures import percent
+from txnrisk.functions.measures import percent, whole_quotient
 from txnrisk.operators.joins import join_lookup
 from txnrisk.operators.ordering import range_count
 from txnrisk.settings import DEFAULT_TRAINING, TrainingSettings
@@ -70,7 +70,7 @@ def stratified_folds(
     """Add ``fold``, from 1, so that the folds of each class differ by at most one row."""
 
     def fold(place: Column, class_size: Column) -> Column:
-        return (F.call_function("div", place * folds, class_size) + 1).cast("int")
+        return (whole_quotient(place * folds, class_size) + 1).cast("int")
 
     return _cut_shuffled_classes(payments, _draw(row_key, settings.seed), "fold", fold)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.cluster import in_few_tasks, materialize
 from txnrisk.functions.features import is_fraud
-from txnrisk.functions.measures import fraud_rate_pct
+from txnrisk.functions.measures import fraud_rate_pct, whole_quotient
 from txnrisk.operators.ordering import running_totals
 from txnrisk.sources.small import collect_small, small_frame
 
@@ -16,13 +16,15 @@ EDGE_RANK_ERROR = 0.0004
 def _tile_end(tile: Column, tiles: int) -> Column:
     """How many rows lie in the tiles up to this one. The first tiles take the spare rows."""
     total = F.col("total_rows")
-    return tile * F.call_function("div", total, F.lit(tiles)) + F.least(tile, total % tiles)
+    return tile * whole_quotient(total, F.lit(tiles)) + F.least(tile, total % tiles)
 
 
 def _tile_of(place: Column, tiles: int) -> Column:
     """The tile of the row at a place, both counted from 1."""
-    passed = ((place > _tile_end(F.lit(tile), tiles)).cast("int") for tile in range(1, tiles))
-    return sum(passed, F.lit(1))
+    total, before = F.col("total_rows"), place - 1
+    size, spare = whole_quotient(total, F.lit(tiles)), total % tiles
+    among_large, among_small = whole_quotient(before, size + 1), whole_quotient(before - spare, size)
+    return (F.greatest(among_large, among_small) + 1).cast("int")
 
 
 def amount_tiles(payments: DataFrame, tiles: int = 10, payment_key: Column | None = None) -> DataFrame:
@@ -94,7 +96,7 @@ def estimated_amount_tiles(payments: DataFrame, tiles: int = 10) -> DataFrame:
     )
     return (
         small_frame(payments.sparkSession, edges, "tile int, upper_edge double")
-        .join(F.broadcast(counted), "tile", "left")
+        .join(counted, "tile", "left")
         .fillna(0, ["total_txns", "fraud_count"])
         .select("*", fraud_rate_pct())
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.ml.training import NothingToLearnError
+from txnrisk.ml.scaling import NothingToLearnError
 from txnrisk.plans.bronze import load_bronze
 from txnrisk.plans.gold import KPI_TABLES, build_gold
 from txnrisk.plans.models import MODEL_TABLES, build_models

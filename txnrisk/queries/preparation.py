@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.ml.training import standardize
+from txnrisk.ml.scaling import standardize
 from txnrisk.operators import balancing, splits
 from txnrisk.operators.features import add_features, usable_rows
 from txnrisk.queries.definitions import COMPONENT_LIST, FRAUDS, LEGITS, USABLE

@@ -17,6 +17,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), fields)
 
 
+def for_every_name(results: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Complete a table of at most one row per name with a row of nulls for each absent name."""
+    every_name = small_frame(results.sparkSession, [(name,) for name in names], f"{key} string")
+    return every_name.join(results, key, "left")
+
+
 def collect_small(table: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> list[Row]:
     """All rows of a summary table. A larger table is refused rather than cut short."""
     rows = table.take(max_rows + 1)

@@ -1,44 +1,75 @@
 """Matching fraud reports to live payments as both stream in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.functions.clock import seconds_between
+from txnrisk.functions.clock import MICROS_PER_DAY, seconds_between
 from txnrisk.functions.features import SECONDS_PER_DAY, is_fraud
+from txnrisk.operators.joins import join_lookup
 from txnrisk.sources.lake import Lake
-from txnrisk.streaming.runner import start
+from txnrisk.streaming.dedup import first_arrivals
+from txnrisk.streaming.runner import job_folder, start
 from txnrisk.streaming.sinks import append_to
 
 REPORT_MATCHES = "silver/report_matches"
 
+_EVENTS = f"{job_folder(REPORT_MATCHES)}/events"
+
 
 def start_report_match(
     deliveries: DataFrame,
     reports: DataFrame,
     lake: Lake,
     max_delay_days: int = 30,
-    salts: int = 8,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each pair of a delivery and a fraud report about it, with the report's delay."""
-    delivered = (
-        deliveries.select("txn_id", "received_at", "amount")
-        .dropDuplicates(["txn_id", "received_at"])
-        .withColumn("salt", F.pmod(F.hash("received_at"), F.lit(salts)))
+    """Append each pair of a delivery and a later fraud report about it, with the delay.
+
+    Either side may arrive first, and arbitrarily late. A stream-stream join would have to keep
+    every row on the executors for good, and would give a hot payment to one task. Instead the rows
+    are logged to Parquet, and each batch is joined to the stretch of the log that it can match.
+    """
+    delivered = deliveries.select("txn_id", F.col("received_at").alias("moment"), "amount")
+    reported = reports.where(is_fraud() & F.col("txn_id").isNotNull()).select(
+        "txn_id", F.col("reported_at").alias("moment"), "report_id"
+    )
+    events = delivered.unionByName(reported, allowMissingColumns=True)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        append_to(lake, _EVENTS)(batch, batch_id)
+        pairs = _pairs_completed_by(batch_id, lake.read(_EVENTS), max_delay_days)
+        append_to(lake, REPORT_MATCHES)(pairs, batch_id)
+
+    new_events = first_arrivals(events, ["txn_id", "moment", "report_id"])
+    return start(new_events, lake, REPORT_MATCHES, match, "update", every)
+
+
+def _pairs_completed_by(batch_id: int, events: DataFrame, max_delay_days: int) -> DataFrame:
+    """The pairs whose second half came with the given batch."""
+    is_new, is_report = F.col("batch_id") == batch_id, F.col("report_id").isNotNull()
+    micros = F.unix_micros("moment")
+    first, last = events.where(is_new).agg(F.min(micros), F.max(micros)).first()
+
+    def shifted(moment: int | None, days: int) -> Column:
+        return F.timestamp_micros(F.lit(moment).cast("long") + days * MICROS_PER_DAY)
+
+    in_reach = F.col("moment").between(shifted(first, -max_delay_days), shifted(last, max_delay_days))
+    delivered = events.where(in_reach & ~is_report).select(
+        "txn_id", F.col("moment").alias("received_at"), "amount", is_new.alias("new_delivery")
+    )
+    reported = events.where(in_reach & is_report).select(
+        "txn_id", F.col("moment").alias("reported_at"), "report_id", is_new.alias("new_report")
     )
-    reported = (
-        reports.where(is_fraud() & F.col("txn_id").isNotNull())
-        .select("report_id", "txn_id", "reported_at")
-        .dropDuplicates(["report_id"])
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    of_new_reports = join_lookup(delivered, reported.where("new_report"), "txn_id")
+    of_old_reports = join_lookup(
+        reported.where(~F.col("new_report")), delivered.where("new_delivery"), "txn_id"
     )
-    pairs = (
-        delivered.join(reported, ["txn_id", "salt"])
+    return (
+        of_new_reports.unionByName(of_old_reports)
         .select(
             *("report_id", "received_at", "txn_id", "reported_at", "amount"),
             seconds_between("received_at", "reported_at").alias("delay_sec"),
         )
         .where(F.col("delay_sec").between(0, max_delay_days * SECONDS_PER_DAY))
     )
-    return start(pairs, lake, REPORT_MATCHES, append_to(lake, REPORT_MATCHES), "append", every)
