@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.cluster import materialize, task_count
-from txnrisk.functions.features import feature_family, is_flagged, is_scorable
+from txnrisk.functions.features import feature_family
 from txnrisk.ml.scaling import feature_names
-from txnrisk.ml.scoring import classify, fraud_probability
+from txnrisk.ml.scoring import classify, score_payments
 from txnrisk.ml.store import SavedModel
 from txnrisk.operators.features import add_features
 from txnrisk.operators.joins import join_lookup
-from txnrisk.operators.ordering import latest_per_key, top_per_group
+from txnrisk.operators.ordering import top_per_group
 from txnrisk.schema import FRAUD, LEGIT
 from txnrisk.sources.small import small_frame
 
@@ -92,6 +92,22 @@ def _leaf_paths(spark: SparkSession, model: SavedModel) -> DataFrame:
     )
 
 
+def _flagged_payments(deliveries: DataFrame, model: SavedModel) -> DataFrame:
+    """The latest deliveries that the forest flags, with their feature values and their leaves.
+
+    Deliveries are scored where they are read, so only the flagged ones are shuffled in full.
+    """
+    key = ["txn_id", "received_at"]
+    latest = deliveries.groupBy("txn_id").agg(F.max("received_at").alias("received_at"))
+    alerts = score_payments(deliveries, model.pipeline, model.rules).where("predicted_fraud = 1")
+    current = add_features(alerts.distinct().join(latest, key, "left_semi"), model.rules)
+    return classify(current, model.pipeline, leafCol="leaves").select(
+        *(*key, "amount", "fraud_probability"),
+        F.array(*feature_names(model.pipeline)).alias("values"),
+        vector_to_array("leaves").cast("array<int>").alias("leaves"),
+    )
+
+
 def prediction_reasons(deliveries: DataFrame, model: SavedModel, reasons: int = 3) -> DataFrame:
     """The features that raised the forest's score most, for each flagged payment.
 
@@ -101,16 +117,7 @@ def prediction_reasons(deliveries: DataFrame, model: SavedModel, reasons: int =
     minus the forest's starting point, which balanced class weights put near one half.
     """
     names = feature_names(model.pipeline)
-    latest = latest_per_key(deliveries, "txn_id", ["received_at"]).where(is_scorable())
-    scored = classify(add_features(latest, model.rules), model.pipeline, leafCol="leaves")
-    flagged = materialize(
-        scored.select(
-            *("txn_id", "received_at", "amount"),
-            fraud_probability().alias("fraud_probability"),
-            F.array(*names).alias("values"),
-            vector_to_array("leaves").cast("array<int>").alias("leaves"),
-        ).where(is_flagged("fraud_probability"))
-    )
+    flagged = materialize(_flagged_payments(deliveries, model))
     reached = flagged.select("txn_id", F.posexplode("leaves").alias("tree", "leaf")).select(
         "txn_id", F.struct("tree", "leaf").alias("tree_leaf")
     )

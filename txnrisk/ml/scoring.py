@@ -16,10 +16,16 @@ from txnrisk.settings import DEFAULT_RULES, FeatureRules
 
 
 def classify(rows: DataFrame, model: PipelineModel, **outputs: str) -> DataFrame:
-    """Add the classifier's output columns, and any optional ones such as ``leafCol="leaves"``."""
+    """Add the classifier's output columns, and any optional ones such as ``leafCol="leaves"``.
+
+    The vector passes through a one-element ``explode``, below which no filter on the score can
+    sink. Rewritten in terms of all features, such a filter would have the optimiser derive a
+    constraint for every subset of the renamed columns, which exhausts any memory.
+    """
     classifier = model.stages[-1]
     extra = {classifier.getParam(param): column for param, column in outputs.items()}
-    return classifier.transform(add_feature_vector(rows, model), extra)
+    vectors = add_feature_vector(rows, model).withColumn("features", F.explode(F.array("features")))
+    return classifier.transform(vectors, extra)
 
 
 def fraud_probability() -> Column:
