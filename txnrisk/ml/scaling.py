@@ -5,6 +5,7 @@ as one. It is applied through column expressions that do the same arithmetic, be
 assembler's own row-by-row conversion takes three times as long as reading the table.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -40,14 +41,17 @@ def feature_names(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
+def _standard_score(name: str, mean: float, std: float) -> str:
+    """The SQL of a scaled value: 0 for a null, and where there is no measurable spread."""
+    if not 0 < std < math.inf:
+        return "0D"
+    return f"coalesce((`{name}` - {mean!r}D) * {1 / std!r}D, 0D)"
+
+
 def _standard_scores(model: PipelineModel) -> dict[str, str]:
-    """For each feature the SQL of its scaled value: 0 for a null, and where there is no spread."""
-    scaler = model.stages[1]
-    statistics = zip(feature_names(model), scaler.mean.tolist(), scaler.std.tolist(), strict=True)
-    return {
-        name: f"coalesce((`{name}` - {mean!r}D) * {1 / std if std else 0.0!r}D, 0D)"
-        for name, mean, std in statistics
-    }
+    names, scaler = feature_names(model), model.stages[1]
+    means, deviations = scaler.mean.toArray().tolist(), scaler.std.toArray().tolist()
+    return dict(zip(names, map(_standard_score, names, means, deviations), strict=True))
 
 
 def add_feature_vector(rows: DataFrame, model: PipelineModel) -> DataFrame:

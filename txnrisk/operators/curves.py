@@ -18,6 +18,9 @@ from txnrisk.operators.ordering import running_totals
 
 RECALL_TARGETS_PCT = (80, 90, 95, 99)
 
+# What it costs to have an analyst look into one alert, in the currency of the amounts.
+ALERT_COST = 5.0
+
 # The estimate bins the log odds of the scores: this finely, and within these limits.
 _BINS_PER_LOG_ODDS = 32
 _MAX_LOG_ODDS = 64
@@ -130,6 +133,32 @@ def recall_thresholds(
     )
 
 
+def cheapest_thresholds(scores: DataFrame, alert_cost: float = ALERT_COST) -> DataFrame:
+    """The threshold at which each model costs least, the highest one on ties.
+
+    A missed fraud costs its amount, unless that is unknown or a refund, and each alert costs
+    ``alert_cost`` to look into. saving compares the sum with raising no alert at all. Money is
+    added up in whole cents, so the choice does not depend on the order of adding.
+    """
+    cents = F.when(is_fraud() & (F.col("amount") > 0), F.floor(F.col("amount") * 100 + 0.5))
+    alerts = F.col("running_frauds") + F.col("running_legits")
+    saved_cents = F.col("running_cents") - alerts * round(alert_cost * 100)
+    outcome = F.struct(
+        F.col("score").alias("threshold"),
+        alerts.alias("alerts"),
+        F.col("running_frauds").alias("caught_frauds"),
+        (F.col("total_frauds") - F.col("running_frauds")).alias("missed_frauds"),
+        ((F.col("total_cents") - saved_cents) / 100).alias("total_cost"),
+        (saved_cents / 100).alias("saving"),
+    )
+    return (
+        _score_steps(scores, {"cents": F.sum(cents.otherwise(0))})
+        .groupBy("model_name")
+        .agg(F.max_by(outcome, F.struct(saved_cents, "score")).alias("cheapest"))
+        .select("model_name", "cheapest.*")
+    )
+
+
 def estimated_auc(scores: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Each model's ROC AUC to within ``tolerance``, usually from one scan and a histogram.
 

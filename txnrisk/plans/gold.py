@@ -9,6 +9,7 @@ from txnrisk.cluster import concurrently, materialize
 from txnrisk.functions.features import is_fraud
 from txnrisk.functions.measures import sum_where
 from txnrisk.operators import kpis
+from txnrisk.operators.features import to_csv_names
 from txnrisk.settings import DEFAULT_RULES, FeatureRules
 from txnrisk.sources.lake import SILVER, Lake, expect, gold
 
@@ -25,9 +26,12 @@ KPI_TABLES = (
 )
 
 
-def register_silver(lake: Lake) -> DataFrame:
-    """Offer stored Silver to the session's SQL under the name ``transactions``."""
-    silver = lake.read(SILVER)
+def register_silver(lake: Lake, *, csv_names: bool = False) -> DataFrame:
+    """Offer stored Silver to the session's SQL under the name ``transactions``.
+
+    With ``csv_names``, its columns are called as in the landed files: Time, V1, Amount, Class.
+    """
+    silver = to_csv_names(lake.read(SILVER)) if csv_names else lake.read(SILVER)
     silver.createOrReplaceTempView(SILVER_VIEW)
     return silver
 

@@ -80,3 +80,8 @@ def apply_daily_loads(lake: Lake, bronze: DataFrame, rules: FeatureRules = DEFAU
         if entry.startswith("date="):
             payments = reader.parquet(f"{folder}/{entry}")
             apply_batch(lake, entry.removeprefix("date="), payments, rules)
+
+    # Before the first load, readers get tables without rows rather than no tables.
+    if not applied_batches(lake):
+        nothing = add_features(bronze.limit(0), rules)
+        publish_kpis(lake, kpis.summarize(nothing, rules), kpis.top_frauds(nothing), rules)

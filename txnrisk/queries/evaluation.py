@@ -146,6 +146,29 @@ FROM targets WHERE 100 * tp >= target_pct * frauds
 QUALIFY row_number() OVER (PARTITION BY model_name, target_pct ORDER BY threshold DESC) = 1"""
 
 
+def cheapest_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold at which each model's missed frauds and alerts together cost least."""
+    return curves.cheapest_thresholds(read_scores(spark, data_dir))
+
+
+CHEAPEST_THRESHOLDS_SQL = f"""
+WITH {JUDGED},
+priced AS (
+    SELECT *, if(class_label = 1 AND amount > 0, floor(amount * 100 + 0.5), 0) AS cents
+    FROM judged),
+outcomes AS (
+    SELECT model_name, score AS threshold, count(*) OVER from_top AS alerts,
+        {FRAUDS} OVER from_top AS caught_frauds,
+        {FRAUDS} OVER whole - caught_frauds AS missed_frauds,
+        (sum(cents) OVER whole - sum(cents - 500) OVER from_top) / 100 AS total_cost,
+        sum(cents - 500) OVER from_top / 100 AS saving
+    FROM priced
+    WINDOW whole AS (PARTITION BY model_name),
+        from_top AS (PARTITION BY model_name ORDER BY score DESC))
+FROM outcomes
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY total_cost, threshold DESC) = 1"""
+
+
 def missed_fraud_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which amounts and times of day each model goes wrong."""
     return evaluation.errors_by_segment(read_scores(spark, data_dir))
