@@ -19,7 +19,9 @@ def test_an_absent_class_has_no_weight_and_needs_no_copies():
     assert (counts.fraud_weight, counts.legit_weight, counts.fraud_copies()) == (None, 0.5, 1)
 
 
-@pytest.mark.parametrize(("legit", "copies"), [(5, 1), (59, 2), (1280, 64), (1300, 65), (4000, 200)])
+@pytest.mark.parametrize(
+    ("legit", "copies"), [(5, 1), (59, 2), (1280, 64), (1300, 65), (4000, 200)]
+)
 def test_each_fraud_gets_every_copy_number_once(spark, legit, copies):
     rows = [payment(1, class_label=1)] * 2 + [payment(2)] * legit + [payment(3, class_label=None)]
     expected = [(1, number) for number in range(1, copies + 1)] * 2 + [(2, 1)] * legit

@@ -44,7 +44,8 @@ def test_garbled_lines_are_judged_and_typed_as_by_hand(spark):
     def garbled() -> str:
         return "".join(draws.choices('0011999..eE+- "d,', k=draws.randrange(7)))
 
-    lines = [csv_line(**{draws.choice(["time", "amount", "label"]): garbled()}) for _ in range(4000)]
+    fields = draws.choices(["time", "amount", "label"], k=4000)
+    lines = [csv_line(**{field: garbled()}) for field in fields]
     archived = frame(spark, numbered_lines({"a.csv": [HEADER, *lines]}), LINE_SCHEMA)
     checked = csv_checks.check_lines(LandedFiles.from_lines(archived))
 

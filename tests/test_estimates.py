@@ -46,7 +46,8 @@ def test_a_column_without_values_has_no_quantiles_and_no_distinct_values(spark):
     table = spark.range(5).select(F.lit(0).alias("class_label"), F.expr("double(NULL) AS amount"))
     quantiles = sketches.class_quantiles(table, ["amount"], percentiles=[50])
     assert rows_of(quantiles) == [(0, "amount", 50, 0, None)]
-    assert set(rows_of(sketches.distinct_counts(table))) == {("class_label", 5, 1), ("amount", 0, 0)}
+    counts = sketches.distinct_counts(table)
+    assert set(rows_of(counts)) == {("class_label", 5, 1), ("amount", 0, 0)}
 
 
 def test_distinct_counts(spark, data_dir, payments):

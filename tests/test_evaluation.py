@@ -26,7 +26,9 @@ def test_one_pass_gives_what_the_mllib_evaluators_give(spark):
         "weighted_f1": MulticlassClassificationEvaluator(metricName="f1"),
         "weighted_precision": MulticlassClassificationEvaluator(metricName="weightedPrecision"),
         "weighted_recall": MulticlassClassificationEvaluator(metricName="weightedRecall"),
-        "fraud_recall": MulticlassClassificationEvaluator(metricName="recallByLabel", metricLabel=1),
+        "fraud_recall": MulticlassClassificationEvaluator(
+            metricName="recallByLabel", metricLabel=1
+        ),
     }
     for name, evaluator in evaluators.items():
         assert found[name] == pytest.approx(evaluator.evaluate(predictions)), name

@@ -41,7 +41,7 @@ def test_two_samples_compare_alike_in_any_number_of_ranges(rows, table, values_p
     found = {row.column_name: row for row in compared.collect()}
 
     for name in ("shifted", "hot", "far", "gaps"):
-        first, second = (table[name][table.second == side].dropna().values for side in (False, True))
+        first, second = (sample.dropna().values for _, sample in table.groupby("second")[name])
         wins = np.sign(np.subtract.outer(second, first)).mean() / 2 + 0.5
         gap = max(abs((first <= x).mean() - (second <= x).mean()) for x in table[name].dropna())
         row = found[name]

@@ -55,7 +55,7 @@ def test_the_latest_row_wins_with_its_nulls(spark):
     ("rows", "tiles"),
     [
         pytest.param(odd_payments(), 7, id="odd rows"),
-        pytest.param([payment(n, amount=n % 2, class_label=1) for n in range(3)], 10, id="few rows"),
+        pytest.param([payment(n, amount=n % 2, class_label=1) for n in range(3)], 10, id="few"),
         pytest.param([payment(n, class_label=n % 3 % 2) for n in range(53)], 4, id="one amount"),
         pytest.param([payment(1, class_label=1)] * 23, 5, id="one payment"),
     ],

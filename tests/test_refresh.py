@@ -44,7 +44,8 @@ def test_six_exports_hold_exactly_their_gold_tables(refreshed):
     names = {path.stem for path in Path(refreshed.path("exports")).glob("*.csv")}
     assert names == {*KPI_TABLES, "feature_importance"} - {"cumulative_fraud", "top_frauds"}
     for name in names:
-        assert set(rows_of(read_export(refreshed, name))) == set(rows_of(refreshed.read(gold(name))))
+        exported, stored = read_export(refreshed, name), refreshed.read(gold(name))
+        assert set(rows_of(exported)) == set(rows_of(stored))
 
 
 def test_the_model_tables_agree_with_each_other(refreshed):

@@ -78,7 +78,8 @@ def test_a_payment_keeps_its_stable_side_whatever_else_is_loaded(spark, medium_d
 
 
 def test_the_distribution_describes_the_random_split(spark, odd_dir):
-    sizes = Counter(rows_of(preparation.random_split(spark, odd_dir).select("split", "class_label")))
+    sided = preparation.random_split(spark, odd_dir)
+    sizes = Counter(rows_of(sided.select("split", "class_label")))
     distribution = preparation.split_distribution(spark, odd_dir).collect()
     assert len(distribution) == 2 * len({label for _, label in sizes})
     for row in distribution:

@@ -86,7 +86,8 @@ def test_scoring_resumes_with_the_same_model_and_refuses_another(spark, lake, ru
 
     columns = ("txn_id", "received_at", "amount", "fraud_probability", "model_version")
     in_one_batch = model.score(frame(spark, *DELIVERIES).distinct()).select(*columns)
-    assert_same_rows(rows_of(lake.read(scoring.LIVE_SCORES).select(*columns)), rows_of(in_one_batch))
+    streamed = lake.read(scoring.LIVE_SCORES).select(*columns)
+    assert_same_rows(rows_of(streamed), rows_of(in_one_batch))
 
     newer = load_model(lake, save_model(lake, model.pipeline))
     with pytest.raises(ValueError, match=model.version):

@@ -54,16 +54,15 @@ def test_a_saved_model_keeps_its_rules_and_scores_like_a_plain_mllib_pipeline(sp
     assert forest.rules == RULES
     payments = frame(spark, PAYMENTS)
     plain = forest.pipeline.transform(add_features(payments, RULES))
-    assert_same_rows(
-        rows_of(forest.score(payments).select("txn_id", "fraud_probability", "predicted_fraud")),
-        rows_of(plain.select("txn_id", vector_to_array("probability")[1], F.expr("int(prediction)"))),
-    )
+    expected = plain.select("txn_id", vector_to_array("probability")[1], F.expr("int(prediction)"))
+    found = forest.score(payments).select("txn_id", "fraud_probability", "predicted_fraud")
+    assert_same_rows(rows_of(found), rows_of(expected))
 
 
 def test_incomplete_payments_stay_but_get_no_score(spark, forest):
     defects = [{}, {"v5": None}, {"amount": -1}, {"amount": None}, {"time_sec": None}]
-    feed = frame(spark, [delivery(1, **SUSPICIOUS, **defect) for defect in defects], DELIVERY_SCHEMA)
-    scored = forest.score(feed).collect()
+    feed = [delivery(1, **SUSPICIOUS, **defect) for defect in defects]
+    scored = forest.score(frame(spark, feed, DELIVERY_SCHEMA)).collect()
     assert [row.predicted_fraud for row in scored] == [1, None, None, None, None]
     assert {row.model_version for row in scored} == {forest.version}
 
@@ -107,7 +106,8 @@ def test_later_payments_do_not_influence_the_backtest_models(spark, tmp_path):
 def test_the_scaling_can_be_kept_from_seeing_the_test_rows(spark, tmp_path):
     silver = silver_rows(stored_frame(spark, tmp_path, PAYMENTS))
     with training.holdout(silver, replace(SMALL_FOREST, scale_on_train_only=True)) as data:
-        assert data.scaling.stages[1].mean[0] == pytest.approx(data.train.agg(F.avg("v1")).first()[0])
+        (train_mean,) = data.train.agg(F.avg(vector_to_array("unscaled")[0])).first()
+        assert data.scaling.stages[1].mean[0] == pytest.approx(train_mean)
 
 
 @pytest.mark.parametrize("values", [[0.1], [0.1] * 7, [0.0, 0.0], [1.7e308, -1.7e308, 0.0]])

@@ -69,15 +69,21 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(4 * task_count(rows.sparkSession))
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a table of few file splits to all cores ahead of heavy work per row.
+def on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a table of fewer file splits than cores by a unique key, ahead of heavy work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def in_even_tasks(rows: DataFrame) -> DataFrame:
+    """Lay a table out for an algorithm of many passes, each of which waits for its slowest task.
 
-    A large table is left as it is. The dealt rows are put in a fixed order, so that seeded
-    algorithms give the same result in a rerun and in a retried task.
+    A large table needs no shuffle for that. A small one is dealt to the cores and saved in a fixed
+    order, so that a seeded algorithm gives the same result in a rerun and in a retried task.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() >= 2 * cores:
-        return rows
+        return in_few_tasks(rows)
     return materialize(rows.repartition(cores).sortWithinPartitions(F.xxhash64(*rows.columns)))
 
 

@@ -8,16 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DRAW_BITS = 53
-_WRITE_ID = "-[0-9a-f]{8}-[0-9a-f-]{27}"
 
 
 def stored_position() -> Column:
     """Where a row of a Parquet table is stored: the only thing that tells exact copies apart.
 
-    The random id that Spark puts into file names is left out, so that a table which is written
-    again in the same way keeps its positions.
+    A file is known by its size and the start of its name, such as ``part-00017``. That leaves out
+    the random id of the write, so a table which is written again alike keeps its positions.
     """
-    file_name = F.regexp_replace("_metadata.file_name", _WRITE_ID, "")
+    file_name = F.substring_index("_metadata.file_name", "-", 2)
     return F.xxhash64(file_name, "_metadata.file_size", "_metadata.row_index")
 
 

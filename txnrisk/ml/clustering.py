@@ -32,13 +32,15 @@ def cluster_frauds(
     )
     vector = array_to_vector(F.array(*COMPONENTS)).alias("features")
     with cached(frauds.select("txn_id", "amount", vector)) as points:
+        # k-means fails when it is asked for more clusters than there are different points.
+        possible = points.select(F.xxhash64("features")).distinct().limit(clusters).count()
 
         def fit(start: int) -> KMeansModel:
             return KMeans(
-                k=clusters, seed=seed + start, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id"
+                k=possible, seed=seed + start, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id"
             ).fit(points)
 
-        if points.count():
+        if possible > 1:
             models = concurrently(spark, fit, range(starts)).values()
             # Costs are compared to nine digits: the last ones depend on the order of summing.
             best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))

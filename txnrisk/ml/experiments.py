@@ -98,8 +98,10 @@ def search_forest_depth(
     depths: Sequence[int] = (4, 7, 10),
     settings: TrainingSettings = DEFAULT_TRAINING,
 ) -> DataFrame:
-    """One forest per depth on the same split. The best has the highest AUC, then the least depth."""
-    forests = {depth: training.random_forest(replace(settings, max_depth=depth)) for depth in depths}
+    """One forest per depth on the same split. The best has the highest AUC, then least depth."""
+    forests = {
+        depth: training.random_forest(replace(settings, max_depth=depth)) for depth in depths
+    }
     with training.holdout(silver, settings) as data:
         scores = held_out_scores(data.test, training.fit_models(forests, data.scaling, data.train))
     place = F.row_number().over(Window.orderBy(F.desc("auc_roc"), "model_name"))
@@ -123,7 +125,9 @@ def cross_validate_penalty(
     """
     spark, numbers = featured.sparkSession, range(1, folds + 1)
     trials = {
-        f"{strength}/{fold}": (float(strength), fold) for strength in l2_strengths for fold in numbers
+        f"{strength}/{fold}": (float(strength), fold)
+        for strength in l2_strengths
+        for fold in numbers
     }
 
     with training.training_rows(stratified_folds(usable_rows(featured), folds, settings)) as rows:

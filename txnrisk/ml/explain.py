@@ -61,8 +61,9 @@ def _leaf_paths(spark: SparkSession, model: SavedModel) -> DataFrame:
         F.col("nodeData.split.featureIndex").alias("feature"),
         (weights[FRAUD] / (weights[FRAUD] + weights[LEGIT])).alias("share"),
     )
+    stage = f"{len(model.pipeline.stages) - 1}_{forest.uid}"
     trees = (
-        spark.read.parquet(f"{model.path}/stages/{len(model.pipeline.stages) - 1}_{forest.uid}/data")
+        spark.read.parquet(f"{model.path}/stages/{stage}/data")
         .repartition(task_count(spark), "treeID")
         .groupBy(F.col("treeID").alias("tree"))
         .agg(F.sort_array(F.collect_list(node)).alias("nodes"))

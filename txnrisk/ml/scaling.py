@@ -1,8 +1,8 @@
 """Turning the feature columns into standardised vectors.
 
 A fitted scaling is an ordinary pipeline of ``VectorAssembler`` and ``StandardScaler``, and is saved
-as one. It is applied through column expressions that do the same arithmetic, because the
-assembler's own row-by-row conversion takes three times as long as reading the table.
+as one. Here the vectors are assembled by a column expression instead, because the assembler's own
+row-by-row conversion takes three times as long as reading the table.
 """
 
 import math
@@ -27,13 +27,20 @@ def require_rows(usable: DataFrame) -> None:
         raise NothingToLearnError("no labelled payment without nulls is left to train on")
 
 
+def assemble(rows: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Add the named columns as the vector ``unscaled``, unless it is there. A null becomes 0."""
+    if "unscaled" in rows.columns:
+        return rows
+    values = ", ".join(f"coalesce(`{name}`, 0D)" for name in names)
+    return rows.withColumn("unscaled", array_to_vector(F.expr(f"array({values})")))
+
+
 def fit_scaling(usable: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
     """Learn the mean and sample standard deviation of each of the named columns."""
     require_rows(usable)
     assembler = VectorAssembler(inputCols=list(names), outputCol="unscaled")
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
-    vectors = usable.select(array_to_vector(F.array(*names)).alias("unscaled"))
-    return PipelineModel([assembler, scaler.fit(vectors)])
+    return PipelineModel([assembler, scaler.fit(assemble(usable, names))])
 
 
 def feature_names(model: PipelineModel) -> list[str]:
@@ -41,31 +48,22 @@ def feature_names(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
-def _standard_score(name: str, mean: float, std: float) -> str:
-    """The SQL of a scaled value: 0 for a null, and where there is no measurable spread."""
-    if not 0 < std < math.inf:
-        return "0D"
-    return f"coalesce((`{name}` - {mean!r}D) * {1 / std!r}D, 0D)"
-
-
-def _standard_scores(model: PipelineModel) -> dict[str, str]:
-    names, scaler = feature_names(model), model.stages[1]
-    means, deviations = scaler.mean.toArray().tolist(), scaler.std.toArray().tolist()
-    return dict(zip(names, map(_standard_score, names, means, deviations), strict=True))
-
-
 def add_feature_vector(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the standardised vector ``features``."""
-    scores = _standard_scores(model)
-    vector = array_to_vector(F.expr(f"array({', '.join(scores.values())})"))
-    size = {"ml_attr": {"num_attrs": len(scores)}}
-    return rows.select("*", vector.alias("features", metadata=size))
+    return model.stages[1].transform(assemble(rows, feature_names(model)))
+
+
+def _standard_score(name: str, mean: float, std: float) -> str:
+    """The SQL of a scaled value, which is 0 where there is no measurable spread."""
+    return f"(`{name}` - {mean!r}D) * {1 / std!r}D" if 0 < std < math.inf else "0D"
 
 
 def standardize(usable: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Replace the named columns by the values that a model fitted on these rows would see."""
     try:
-        scores = _standard_scores(fit_scaling(usable, names))
+        scaler = fit_scaling(usable, names).stages[1]
+        means, deviations = scaler.mean.toArray().tolist(), scaler.std.toArray().tolist()
     except NothingToLearnError:
-        scores = dict.fromkeys(names, "0D")
-    return usable.withColumns({name: F.expr(score) for name, score in scores.items()})
+        means = deviations = [0.0] * len(names)
+    scores = map(F.expr, map(_standard_score, names, means, deviations))
+    return usable.withColumns(dict(zip(names, scores, strict=True)))

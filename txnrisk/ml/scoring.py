@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.cluster import materialize
 from txnrisk.functions.features import is_flagged, is_scorable
-from txnrisk.ml.scaling import add_feature_vector, feature_names
+from txnrisk.ml.scaling import add_feature_vector
 from txnrisk.operators.features import add_features
 from txnrisk.schema import FRAUD
 from txnrisk.settings import DEFAULT_RULES, FeatureRules

@@ -13,22 +13,26 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import cached, concurrently, on_all_cores, shared_folder
-from txnrisk.ml.scaling import add_feature_vector, fit_scaling, require_rows
+from txnrisk.cluster import cached, concurrently, in_even_tasks, shared_folder
+from txnrisk.ml.scaling import add_feature_vector, assemble, fit_scaling, require_rows
 from txnrisk.operators.features import usable_rows
 from txnrisk.operators.splits import is_test, random_split
-from txnrisk.schema import LOGISTIC_REGRESSION, RANDOM_FOREST
+from txnrisk.schema import COMPONENTS, LOGISTIC_REGRESSION, RANDOM_FOREST
 from txnrisk.settings import DEFAULT_TRAINING, TrainingSettings
 
-# Declaring both classes spares MLlib a pass over the labels, and keeps the fraud probability
-# defined when the training rows happen to hold no fraud.
+# Declaring both classes spares the forest a pass over the labels, and keeps its fraud probability
+# defined when the training rows hold no fraud. The regression gets the bare labels instead: told of
+# two classes but shown only legitimate rows, it would call everything fraud.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def logistic_regression(settings: TrainingSettings = DEFAULT_TRAINING) -> LogisticRegression:
     """The class-weighted, L2-penalised baseline."""
     return LogisticRegression(
-        weightCol="class_weight", regParam=settings.l2_strength, maxIter=settings.max_iterations
+        labelCol="class_label",
+        weightCol="class_weight",
+        regParam=settings.l2_strength,
+        maxIter=settings.max_iterations,
     )
 
 
@@ -61,8 +65,8 @@ def fit_model(classifier: Estimator, scaling: PipelineModel, train: DataFrame) -
     require_rows(train)
     shared_folder(train.sparkSession)
     label = F.col("class_label").cast("double").alias("label", metadata=_TWO_CLASSES)
-    examples = add_feature_vector(train, scaling).select("features", label, "class_weight")
-    fitted = classifier.fit(examples)
+    vectors = add_feature_vector(train, scaling)
+    fitted = classifier.fit(vectors.select("features", label, "class_label", "class_weight"))
     # The training summary holds on to the session. Spark would ship both with every scoring task,
     # and fails to once the session has used an Observation.
     fitted._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
@@ -80,8 +84,13 @@ def fit_models(
 
 @contextmanager
 def training_rows(featured: DataFrame) -> Iterator[DataFrame]:
-    """The usable rows, kept on the executors for the many passes of fitting."""
-    with cached(on_all_cores(usable_rows(featured))) as rows:
+    """The usable rows as vectors, kept on the executors for the many passes of fitting.
+
+    For every level of a forest, each task hands on a histogram of all its nodes, which can reach
+    hundreds of megabytes. The rows are therefore held in few, long tasks.
+    """
+    vectors = assemble(usable_rows(featured)).drop(*COMPONENTS)
+    with cached(in_even_tasks(vectors)) as rows:
         yield rows
 
 

@@ -31,7 +31,8 @@ class ClassCounts:
     @classmethod
     def of(cls, payments: DataFrame) -> "ClassCounts":
         """Count in one pass over the label column."""
-        return cls(*payments.agg(F.count("*"), F.count_if(is_fraud()), F.count_if(is_legit())).first())
+        counts = payments.agg(F.count("*"), F.count_if(is_fraud()), F.count_if(is_legit()))
+        return cls(*counts.first())
 
     @property
     def fraud_weight(self) -> float | None:
@@ -104,7 +105,8 @@ def oversample(
 def oversampled_counts(payments: DataFrame, legit_per_fraud: int = LEGIT_PER_FRAUD) -> DataFrame:
     """What ``oversample`` would make of each class that occurs."""
     counts = ClassCounts.of(payments)
-    classes = [(LEGIT, counts.legit, 1), (FRAUD, counts.fraud, counts.fraud_copies(legit_per_fraud))]
+    fraud_copies = counts.fraud_copies(legit_per_fraud)
+    classes = [(LEGIT, counts.legit, 1), (FRAUD, counts.fraud, fraud_copies)]
     return small_frame(
         payments.sparkSession,
         [(label, rows, copies, rows * copies) for label, rows, copies in classes if rows],

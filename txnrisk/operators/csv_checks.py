@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.cluster import on_all_cores
 from txnrisk.functions import csv_fields
 from txnrisk.operators.joins import join_lookup
 from txnrisk.schema import CSV_HEADER, MEASUREMENTS
@@ -20,6 +21,10 @@ def file_verdicts(landed: LandedFiles) -> DataFrame:
     )
 
 
+def _filled_lines(landed: LandedFiles) -> DataFrame:
+    return on_all_cores(landed.lines.where(F.col("line_text") != ""), "file_name", "line_no")
+
+
 def check_lines(landed: LandedFiles) -> DataFrame:
     """Every line but the empty ones and the accepted headers, with the reason to reject it.
 
@@ -29,7 +34,7 @@ def check_lines(landed: LandedFiles) -> DataFrame:
     line, accepted = F.col("line_text"), F.col("accepted")
     reason = F.when(accepted, csv_fields.line_defect(line)).otherwise("bad_header")
     return (
-        join_lookup(landed.lines.where(line != ""), file_verdicts(landed), "file_name")
+        join_lookup(_filled_lines(landed), file_verdicts(landed), "file_name")
         .where(~accepted | (F.col("line_no") > F.col("header_no")))
         .select("file_name", "line_no", reason.alias("reason"), "line_text")
     )
@@ -81,7 +86,7 @@ def infer_types(landed: LandedFiles) -> DataFrame:
     widths = headers.select("file_name", "header_no", F.size("names").alias("width"))
     fields, field = csv_fields.raw_fields(F.col("line_text")), F.col("field")
     findings = (
-        join_lookup(landed.lines.where(F.col("line_text") != ""), widths, "file_name")
+        join_lookup(_filled_lines(landed), widths, "file_name")
         .where((F.col("line_no") > F.col("header_no")) & (F.size(fields) == F.col("width")))
         .select("file_name", F.posexplode(fields).alias("place", "field"))
         .withColumn("field", csv_fields.strip_field(field))

@@ -18,12 +18,18 @@ def range_count(spark: SparkSession) -> int:
     return min(_RANGES_PER_TASK * task_count(spark), _MAX_RANGES)
 
 
-def _range_edges(rows: DataFrame, column: str) -> list[float]:
-    """Edges of about equally filled ranges. They balance the work and never affect a result."""
+def _add_range(rows: DataFrame, column: str) -> DataFrame:
+    """Number about equally filled ranges of a column as ``_range``, rising with its value.
+
+    The edges are estimated. They balance the work and never affect a result.
+    """
     ranges = range_count(rows.sparkSession)
     shares = [step / ranges for step in range(1, ranges)]
     quantiles = in_few_tasks(rows.select(column)).approxQuantile(column, shares, 0.5 / ranges)
-    return sorted({-math.inf, 0.0, *quantiles, math.inf})
+    edges = sorted({-math.inf, 0.0, *quantiles, math.inf})
+    # Adding zero turns -0.0 into 0.0, which would otherwise lie on either side of an edge.
+    numeric = rows.withColumn("_value", F.col(column) + 0.0)
+    return Bucketizer(splits=edges, inputCol="_value", outputCol="_range").transform(numeric)
 
 
 def running_totals(
@@ -33,32 +39,25 @@ def running_totals(
     group_by: Sequence[str] = (),
     descending: bool = False,
 ) -> DataFrame:
-    """Aggregate ``measures`` per value of a numeric column and add them up in its order.
+    """Take counts or sums per value of a numeric column, and add them up in its order.
 
     The result has one row per group and value. Each measure ``m`` comes with ``running_m``, its
     sum up to and including that value, and ``total_m``, its sum over the group. The order and
     group columns must not be null.
 
-    Ties collapse before the first shuffle, so a hot value is a single row. The values are then
-    cut into ranges that are summed independently, each starting from the total of the ranges
-    before it, so that no task sees more than one range of a group at a time.
+    Ties collapse before the first shuffle, so a hot value is a single row. The values are cut
+    into ranges that are summed independently, each starting from the total of the ranges before
+    it, so that no task sees more than one range of a group at a time.
     """
-    bucketizer = Bucketizer(
-        splits=_range_edges(rows, order_by), inputCol=order_by, outputCol="_range"
-    )
-    steps = rows.groupBy(*group_by, order_by).agg(
-        *(measure.alias(name) for name, measure in measures.items())
-    )
-    # With a nullable join key Spark would filter one side only, and could not share their shuffle.
-    never_null = F.coalesce(F.col("_range").cast("int"), F.lit(0))
-    steps = bucketizer.transform(steps).withColumn("_range", never_null)
+    ranged = _add_range(rows, order_by)
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
     direction = F.desc if descending else F.asc
 
     in_group = Window.partitionBy(*group_by)
     earlier = in_group.orderBy(direction("_range")).rowsBetween(Window.unboundedPreceding, -1)
     range_starts = (
-        steps.groupBy(*group_by, "_range")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        ranged.groupBy(*group_by, "_range")
+        .agg(*aggregates)
         .select(
             *group_by,
             "_range",
@@ -72,6 +71,7 @@ def running_totals(
         .orderBy(direction(order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    steps = ranged.groupBy(*group_by, "_range", order_by).agg(*aggregates)
     return steps.join(range_starts, [*group_by, "_range"]).select(
         *group_by,
         order_by,

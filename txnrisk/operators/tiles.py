@@ -23,11 +23,14 @@ def _tile_of(place: Column, tiles: int) -> Column:
     """The tile of the row at a place, both counted from 1."""
     total, before = F.col("total_rows"), place - 1
     size, spare = whole_quotient(total, F.lit(tiles)), total % tiles
-    among_large, among_small = whole_quotient(before, size + 1), whole_quotient(before - spare, size)
+    among_large = whole_quotient(before, size + 1)
+    among_small = whole_quotient(before - spare, size)
     return (F.greatest(among_large, among_small) + 1).cast("int")
 
 
-def amount_tiles(payments: DataFrame, tiles: int = 10, payment_key: Column | None = None) -> DataFrame:
+def amount_tiles(
+    payments: DataFrame, tiles: int = 10, payment_key: Column | None = None
+) -> DataFrame:
     """Volume, fraud rate and amounts per tile of ``NTILE`` over amount, then ``payment_key``.
 
     ``payment_key`` is a number, txn_id by default, in which only copies of a payment are equal.
@@ -45,14 +48,17 @@ def amount_tiles(payments: DataFrame, tiles: int = 10, payment_key: Column | Non
     first_tile, last_tile = _tile_of(start + 1, tiles), _tile_of(end, tiles)
     run_columns = ("amount", "rows", "frauds", "start", "total_rows")
 
-    by_amount = running_totals(priced, "amount", counts).withColumn("start", rows_before)
+    amounts = materialize(priced.groupBy("amount").agg(*(counts[n].alias(n) for n in counts)))
+    sums = {name: F.sum(name) for name in counts}
+    by_amount = running_totals(amounts, "amount", sums).withColumn("start", rows_before)
     by_amount = materialize(by_amount.select(*run_columns))
     runs = by_amount.where(first_tile == last_tile)
 
     crossing = collect_small(by_amount.where(first_tile != last_tile), max_rows=tiles)
     if crossing:
         tied = priced.where(F.col("amount").isin([run.amount for run in crossing]))
-        run_start = F.coalesce(*(F.when(F.col("amount") == run.amount, run.start) for run in crossing))
+        starts = (F.when(F.col("amount") == run.amount, run.start) for run in crossing)
+        run_start = F.coalesce(*starts)
         by_payment = running_totals(tied, "key", counts, group_by=["amount"]).withColumns(
             {"start": run_start + rows_before, "total_rows": F.lit(crossing[0].total_rows)}
         )

@@ -55,7 +55,8 @@ def compare_samples(
     ranges = _rank_within_ranges(_pack_by_range(samples, edges), sizes)
     name = F.get(F.lit(list(names)), "column")
     statistics = _combine_ranges(ranges).withColumn("column_name", name).drop("column")
-    return for_every_name(statistics, "column_name", names).fillna(0, ["first_count", "second_count"])
+    complete = for_every_name(statistics, "column_name", names)
+    return complete.fillna(0, ["first_count", "second_count"])
 
 
 def _sample_sizes(samples: DataFrame, names: Sequence[str]) -> np.ndarray:
@@ -75,8 +76,8 @@ def _range_edges(
         return [np.empty(0) for _ in names]
     drawn = samples.sample(min(1.0, ranges * _EDGE_DRAWS_PER_RANGE / most_values), seed=0)
     shares = F.expr(f"array({', '.join(f'{step / ranges}D' for step in range(1, ranges))})")
-    quantiles = in_few_tasks(drawn).agg(*(F.percentile_approx(n, shares, 4 * ranges) for n in names))
-    return [np.unique(edges or []) for edges in quantiles.first()]
+    quantiles = (F.percentile_approx(name, shares, 4 * ranges) for name in names)
+    return [np.unique(edges or []) for edges in in_few_tasks(drawn).agg(*quantiles).first()]
 
 
 def _pack_by_range(samples: DataFrame, edges: list[np.ndarray]) -> DataFrame:

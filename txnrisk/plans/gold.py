@@ -41,9 +41,15 @@ def build_gold(lake: Lake, rules: FeatureRules = DEFAULT_RULES) -> dict[str, Dat
 
     Silver is scanned once, in four columns. Only the fraud folder is read again, for the top list.
     """
-    silver = register_silver(lake)
-    summary = materialize(kpis.summarize(silver, rules))
-    return publish_kpis(lake, summary, kpis.top_frauds(silver), rules)
+    return write_kpis(lake, register_silver(lake), rules)
+
+
+def write_kpis(
+    lake: Lake, featured: DataFrame, rules: FeatureRules = DEFAULT_RULES
+) -> dict[str, DataFrame]:
+    """Overwrite the KPI tables from any payments that have the engineered features."""
+    summary = materialize(kpis.summarize(featured, rules))
+    return publish_kpis(lake, summary, kpis.top_frauds(featured), rules)
 
 
 def publish_kpis(

@@ -14,7 +14,7 @@ from txnrisk.cluster import scratch_folder
 from txnrisk.functions.clock import utc_date
 from txnrisk.operators import kpis
 from txnrisk.operators.features import add_features
-from txnrisk.plans.gold import KPI_TABLES, publish_kpis
+from txnrisk.plans.gold import KPI_TABLES, publish_kpis, write_kpis
 from txnrisk.settings import DEFAULT_RULES, FeatureRules
 from txnrisk.sources.files import Files
 from txnrisk.sources.lake import Lake, gold
@@ -83,5 +83,4 @@ def apply_daily_loads(lake: Lake, bronze: DataFrame, rules: FeatureRules = DEFAU
 
     # Before the first load, readers get tables without rows rather than no tables.
     if not applied_batches(lake):
-        nothing = add_features(bronze.limit(0), rules)
-        publish_kpis(lake, kpis.summarize(nothing, rules), kpis.top_frauds(nothing), rules)
+        write_kpis(lake, add_features(bronze.limit(0), rules), rules)

@@ -8,7 +8,8 @@ COMPONENT_LIST = ", ".join(COMPONENTS)
 def percent_sql(part: str, whole: str, digits: int = 4) -> str:
     """A percentage that is rounded half up in whole numbers."""
     scale = 10**digits
-    return f"((({part})::HUGEINT * {1000 * scale} // nullif({whole}, 0) + 5) // 10) / {scale}.0::DOUBLE"
+    one_digit_more = f"({part})::HUGEINT * {1000 * scale} // nullif({whole}, 0)"
+    return f"(({one_digit_more} + 5) // 10) / {scale}.0::DOUBLE"
 
 
 def count_sql(condition: str) -> str:

@@ -121,7 +121,7 @@ FROM at_or_above"""
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's precision-recall curve in one figure, which suits rare frauds better than AUC."""
+    """Each model's precision-recall curve in one figure. It suits rare frauds better than AUC."""
     return curves.average_precision(read_scores(spark, data_dir))
 
 

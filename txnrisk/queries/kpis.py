@@ -92,7 +92,8 @@ def cumulative_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.cumulative_fraud(_featured(spark, data_dir))
 
 
-CUMULATIVE_FRAUD_SQL = f"WITH {PAYMENTS}, {GOLD_TABLES} FROM cumulative_fraud ORDER BY 1 NULLS FIRST"
+CUMULATIVE_FRAUD_SQL = f"""
+WITH {PAYMENTS}, {GOLD_TABLES} FROM cumulative_fraud ORDER BY 1 NULLS FIRST"""
 
 
 def top_frauds(spark: SparkSession, data_dir: str) -> DataFrame:

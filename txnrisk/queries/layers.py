@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import is_fraud
+from txnrisk.operators.features import add_features
 from txnrisk.plans import reports
-from txnrisk.plans.gold import build_gold, gold_inventory
+from txnrisk.plans.gold import build_gold, gold_inventory, write_kpis
 from txnrisk.plans.incremental import apply_daily_loads
 from txnrisk.plans.refresh import refresh
 from txnrisk.plans.silver import build_silver
@@ -20,8 +21,7 @@ from txnrisk.sources.tables import read_csv_lines, read_payments
 
 def _lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
-    build_silver(lake, read_payments(spark, data_dir))
-    build_gold(lake)
+    write_kpis(lake, add_features(read_payments(spark, data_dir)))
     return lake
 
 
@@ -48,7 +48,10 @@ FROM ({SILVER_SQL}) WHERE class_label = 1"""
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and the KPI tables, and return the rows and frauds that each of those holds."""
-    return gold_inventory(_lake_with_gold(spark, data_dir))
+    lake = Lake.scratch(spark)
+    build_silver(lake, read_payments(spark, data_dir))
+    build_gold(lake)
+    return gold_inventory(lake)
 
 
 GOLD_INVENTORY_SQL = f"""
@@ -106,7 +109,7 @@ EXPORTED_CELLS_SQL = f"WITH {PAYMENTS}, {GOLD_TABLES}" + " UNION ALL ".join(
 
 
 def chart_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Silver and Gold, and return the points of the five KPI charts."""
+    """Store the Gold tables, and return the points of the five KPI charts."""
     return reports.stored_chart_points(_lake_with_gold(spark, data_dir))
 
 

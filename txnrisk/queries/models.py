@@ -76,7 +76,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the live feed with the reloaded forest, and return the stored scores."""
     lake = Lake.scratch(spark)
-    scored = score_new_payments(lake, read_deliveries(spark, data_dir), saved_forest(lake, data_dir))
+    model = saved_forest(lake, data_dir)
+    scored = score_new_payments(lake, read_deliveries(spark, data_dir), model)
     return scored.select("txn_id", "received_at", "amount", "fraud_probability", "predicted_fraud")
 
 

@@ -91,7 +91,8 @@ def hour_class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOUR_CLASS_HISTOGRAM_SQL = f"""
-WITH {PAYMENTS} SELECT elapsed_hour, class_label, count(*) AS txn_count FROM payments GROUP BY ALL"""
+WITH {PAYMENTS}
+SELECT elapsed_hour, class_label, count(*) AS txn_count FROM payments GROUP BY ALL"""
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def start_hourly_fraud(payments: DataFrame, lake: Lake, every: str | None = None
         flag(is_fraud()).alias("fraud_count"),
         F.coalesce(F.when(is_fraud(), F.col("amount")), F.lit(0.0)).alias("fraud_amount"),
     )
-    new = first_arrivals(contributions, ["txn_id"]).drop("txn_id").withColumn("total_txns", F.lit(1))
+    unseen = first_arrivals(contributions, ["txn_id"])
+    new = unseen.drop("txn_id").withColumn("total_txns", F.lit(1))
 
     def hourly(rows: DataFrame) -> DataFrame:
         return _add_up(rows, "elapsed_hour").select(

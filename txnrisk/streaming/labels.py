@@ -54,7 +54,8 @@ def _pairs_completed_by(batch_id: int, events: DataFrame, max_delay_days: int) -
     def shifted(moment: int | None, days: int) -> Column:
         return F.timestamp_micros(F.lit(moment).cast("long") + days * MICROS_PER_DAY)
 
-    in_reach = F.col("moment").between(shifted(first, -max_delay_days), shifted(last, max_delay_days))
+    earliest, latest = shifted(first, -max_delay_days), shifted(last, max_delay_days)
+    in_reach = F.col("moment").between(earliest, latest)
     delivered = events.where(in_reach & ~is_report).select(
         "txn_id", F.col("moment").alias("received_at"), "amount", is_new.alias("new_delivery")
     )

@@ -40,7 +40,8 @@ def start_live_silver(
 def _changed_partitions(lake: Lake, batch: DataFrame, batch_id: int) -> DataFrame:
     this_batch = F.lit(batch_id).cast("long")
     if not lake.is_complete(LIVE_SILVER):
-        return latest_per_key(batch, "txn_id", ["received_at"]).withColumn("first_batch", this_batch)
+        latest = latest_per_key(batch, "txn_id", ["received_at"])
+        return latest.withColumn("first_batch", this_batch)
 
     stored = lake.read(LIVE_SILVER).select(*batch.columns, "first_batch")
     changes = effective_deliveries(batch, stored)
