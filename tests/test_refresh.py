@@ -8,9 +8,10 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.failures import breaking_off
 from tests.made_up import csv_text, learnable_payments
 from txnrisk import Lake, TrainingSettings, refresh
+from txnrisk.operators.charts import CHARTED_TABLES
 from txnrisk.plans import models
 from txnrisk.plans.gold import KPI_TABLES, register_silver
-from txnrisk.plans.reports import read_export
+from txnrisk.plans.reports import IMPORTANCE_CHART, KPI_CHARTS, read_export
 from txnrisk.schema import MODEL_FEATURES, RANDOM_FOREST, SILVER_COLUMNS
 from txnrisk.sources.files import Files
 from txnrisk.sources.lake import BRONZE, SILVER, IncompleteTableError, gold
@@ -48,6 +49,11 @@ def test_six_exports_hold_exactly_their_gold_tables(refreshed):
         assert set(rows_of(exported)) == set(rows_of(stored))
 
 
+def test_every_chart_has_a_stored_feed(refreshed):
+    assert {row.chart for row in refreshed.read(KPI_CHARTS).collect()} == set(CHARTED_TABLES)
+    assert refreshed.read(IMPORTANCE_CHART).where("in_top_15").count() == 15
+
+
 def test_the_model_tables_agree_with_each_other(refreshed):
     predictions = refreshed.read(models.PREDICTIONS).toPandas()
     forest = refreshed.read(models.MODEL_METRICS).where(f"model_name = '{RANDOM_FOREST}'").first()

@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 9
 
+# Tasks are uneven if the largest holds this many times one core's fair share of the rows.
+_UNEVEN = 1.5
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -78,19 +81,26 @@ def on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
 def in_even_tasks(rows: DataFrame) -> DataFrame:
     """Lay a table out for an algorithm of many passes, each of which waits for its slowest task.
 
-    A large table needs no shuffle for that. A small one is dealt to the cores and saved in a fixed
+    Only a table of few and uneven file splits is shuffled for that. It is then saved in a fixed
     order, so that a seeded algorithm gives the same result in a rerun and in a retried task.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= 2 * cores:
-        return in_few_tasks(rows)
-    return materialize(rows.repartition(cores).sortWithinPartitions(F.xxhash64(*rows.columns)))
+    if rows.rdd.getNumPartitions() < 2 * cores:
+        sizes = rows.groupBy(F.spark_partition_id()).count()
+        (is_uneven,) = sizes.agg(F.max("count") > _UNEVEN * F.sum("count") / cores).first()
+        if is_uneven:
+            dealt = rows.repartition(cores)
+            return materialize(dealt.sortWithinPartitions(F.xxhash64(*rows.columns)))
+    return in_few_tasks(rows)
 
 
 def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = _CONCURRENT_JOBS,
 ) -> dict[Item, Result]:
     """Submit one Spark job per item side by side, and return the results by item."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, _CONCURRENT_JOBS)) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in running.items()}

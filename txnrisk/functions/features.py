@@ -45,6 +45,11 @@ def amount_log() -> Column:
     return F.log1p("amount")
 
 
+def has_amount_log() -> Column:
+    """The amount is one for which ``amount_log`` is defined."""
+    return F.col("amount") > -1
+
+
 def is_small_amount(rules: FeatureRules = DEFAULT_RULES) -> Column:
     """Flag for the tiny charges with which stolen cards are tried out."""
     return flag(F.col("amount") < rules.small_amount)
@@ -93,4 +98,4 @@ def all_present(columns: tuple[str, ...]) -> Column:
 
 def is_scorable() -> Column:
     """Every model feature can be computed for the payment."""
-    return all_present(MEASUREMENTS) & (F.col("amount") > -1)
+    return all_present(MEASUREMENTS) & has_amount_log()

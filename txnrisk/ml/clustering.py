@@ -5,12 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import cached, concurrently, materialize, task_count
+from txnrisk.cluster import cached, concurrently, materialize
 from txnrisk.functions.features import all_present, is_fraud
 from txnrisk.schema import COMPONENTS
 from txnrisk.settings import DEFAULT_TRAINING
 
 _MAX_ITERATIONS = 50
+_FRAUDS_PER_TASK = 50_000
+_MIN_TASKS, _MAX_TASKS = 4, 16_384
 
 
 def cluster_frauds(
@@ -19,15 +21,17 @@ def cluster_frauds(
     """Each fraud with all its components once, with its k-means cluster and that cluster's size.
 
     The components have heavy tails, on which a single start can spend a centre on a few outliers,
-    so the tightest of several starts is kept. The rows are laid out by txn_id first, because the
-    seeded choice of the first centres depends on their order.
+    so the tightest of several starts is kept. The seeded choice of the first centres depends on the
+    layout of the rows, so that is made to follow from nothing but their ids and number.
     """
     spark = payments.sparkSession
+    full_tasks = payments.where(is_fraud()).count() // _FRAUDS_PER_TASK
+    tasks = min(max(full_tasks, _MIN_TASKS), _MAX_TASKS)
     frauds = (
         payments.where(is_fraud() & all_present(COMPONENTS))
         .select("txn_id", "amount", *COMPONENTS)
         .dropDuplicates(["txn_id"])
-        .repartition(task_count(spark), "txn_id")
+        .repartition(tasks, "txn_id")
         .sortWithinPartitions("txn_id")
     )
     vector = array_to_vector(F.array(*COMPONENTS)).alias("features")

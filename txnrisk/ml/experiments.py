@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +62,6 @@ def compare_imbalance_treatments(
     featured: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> DataFrame:
     """The regression fitted on untreated, weighted and oversampled rows, on one untouched test."""
-    spark = featured.sparkSession
     with training.holdout(featured, settings) as data:
         counts = ClassCounts.of(data.train)
         untreated = data.train.withColumn("class_weight", F.lit(1.0))
@@ -71,14 +70,12 @@ def compare_imbalance_treatments(
             "weighted": add_class_weight(untreated, counts),
             "oversampled": oversample(untreated, counts),
         }
-        models = concurrently(
-            spark,
-            lambda strategy: training.fit_model(
-                training.logistic_regression(settings), data.scaling, treated[strategy]
-            ),
-            treated,
-        )
-        scores = held_out_scores(data.test, models)
+
+        def fit(strategy: str) -> PipelineModel:
+            regression = training.logistic_regression(settings)
+            return training.fit_model(regression, data.scaling, treated[strategy])
+
+        scores = held_out_scores(data.test, training.fit_each(fit, treated, data.train))
 
     strategy = F.col("model_name")
     with_copies = counts.legit + counts.fraud * counts.fraud_copies()
@@ -131,19 +128,22 @@ def cross_validate_penalty(
     }
 
     with training.training_rows(stratified_folds(usable_rows(featured), folds, settings)) as rows:
+        size = rows.count()
+        trains = {fold: add_class_weight(rows.where(F.col("fold") != fold)) for fold in numbers}
+        scalings = concurrently(spark, lambda fold: fit_scaling(trains[fold]), numbers)
 
-        def score_fold(held_out: int) -> DataFrame:
-            train = add_class_weight(rows.where(F.col("fold") != held_out))
-            regressions = {
-                trial: training.logistic_regression(replace(settings, l2_strength=strength))
-                for trial, (strength, fold) in trials.items()
-                if fold == held_out
-            }
-            models = training.fit_models(regressions, fit_scaling(train), train)
-            return held_out_scores(rows.where(F.col("fold") == held_out), models)
+        def fit(trial: str) -> PipelineModel:
+            strength, fold = trials[trial]
+            regression = training.logistic_regression(replace(settings, l2_strength=strength))
+            return training.fit_model(regression, scalings[fold], trains[fold])
 
-        size = rows.count()
-        scores = reduce(DataFrame.unionByName, concurrently(spark, score_fold, numbers).values())
+        models = training.fit_each(fit, trials, trains[1])
+
+        def score(fold: int) -> DataFrame:
+            of_fold = {trial: model for trial, model in models.items() if trials[trial][1] == fold}
+            return held_out_scores(rows.where(F.col("fold") == fold), of_fold)
+
+        scores = reduce(DataFrame.unionByName, concurrently(spark, score, numbers).values())
 
     every_trial = small_frame(
         spark,

@@ -4,7 +4,7 @@ A fitted model is one ``PipelineModel`` of feature order, scaling and classifier
 payments that have the engineered features.
 """
 
-from collections.abc import Hashable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -25,6 +25,9 @@ from txnrisk.settings import DEFAULT_TRAINING, TrainingSettings
 # two classes but shown only legitimate rows, it would call everything fraud.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# How many training rows all the fits that run side by side may hold, for each core.
+_FITTED_ROWS_PER_CORE = 500_000
+
 
 def logistic_regression(settings: TrainingSettings = DEFAULT_TRAINING) -> LogisticRegression:
     """The class-weighted, L2-penalised baseline."""
@@ -73,13 +76,24 @@ def fit_model(classifier: Estimator, scaling: PipelineModel, train: DataFrame) -
     return PipelineModel([*scaling.stages, fitted])
 
 
+def fit_each(
+    fit: Callable[[Hashable], PipelineModel], names: Iterable[Hashable], rows: DataFrame
+) -> dict[Hashable, PipelineModel]:
+    """Fit one model per name, each on about as many rows as given.
+
+    Small fits run side by side, so that one uses the cores while another waits. Large ones take
+    turns, because each fills the cluster alone and keeps its own copy of the rows.
+    """
+    spark = rows.sparkSession
+    room = _FITTED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return concurrently(spark, fit, names, at_once=max(1, room // max(1, rows.count())))
+
+
 def fit_models(
     classifiers: Mapping[Hashable, Estimator], scaling: PipelineModel, train: DataFrame
 ) -> dict[Hashable, PipelineModel]:
-    """Fit several classifiers side by side, so that one uses the cores while another waits."""
-    return concurrently(
-        train.sparkSession, lambda name: fit_model(classifiers[name], scaling, train), classifiers
-    )
+    """Fit several classifiers on the same rows."""
+    return fit_each(lambda name: fit_model(classifiers[name], scaling, train), classifiers, train)
 
 
 @contextmanager

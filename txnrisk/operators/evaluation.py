@@ -29,15 +29,19 @@ def judgeable(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("score").isNotNull() & features.is_labelled())
 
 
-def outcome_counts() -> dict[str, Column]:
-    """Aggregates for caught frauds, false alarms, rightly passed payments and missed frauds."""
-    outcomes = {
+def outcomes() -> dict[str, Column]:
+    """Conditions for a caught fraud, a false alarm, a rightly passed payment and a missed fraud."""
+    return {
         "tp": is_fraud() & is_flagged(),
         "fp": is_legit() & is_flagged(),
         "tn": is_legit() & ~is_flagged(),
         "fn": is_fraud() & ~is_flagged(),
     }
-    return {name: F.count_if(outcome).alias(name) for name, outcome in outcomes.items()}
+
+
+def outcome_counts() -> dict[str, Column]:
+    """Aggregates that count each of the four outcomes."""
+    return {name: F.count_if(outcome).alias(name) for name, outcome in outcomes().items()}
 
 
 def confusion_cells(scores: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.cluster import in_few_tasks
 from txnrisk.functions.features import is_fraud
+from txnrisk.functions.matrices import matrix_row
 from txnrisk.operators.two_samples import compare_samples
 from txnrisk.schema import COMPONENTS, MODEL_FEATURES
 from txnrisk.sources.small import small_frame
@@ -57,9 +58,9 @@ def feature_correlations(usable: DataFrame, names: Sequence[str] = MODEL_FEATURE
     def centred_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, origin, sums, products = 0, None, 0.0, 0.0
         for batch in batches:
-            matrix = np.column_stack([column.to_numpy() for column in batch.columns])
+            matrix = batch[0].flatten().to_numpy().reshape(len(batch), -1)
             origin = np.median(matrix, axis=0) if origin is None else origin
-            matrix -= origin
+            matrix = matrix - origin
             rows += len(matrix)
             sums += matrix.sum(axis=0)
             products += matrix.T @ matrix
@@ -77,8 +78,7 @@ def feature_correlations(usable: DataFrame, names: Sequence[str] = MODEL_FEATURE
                 }
             )
 
-    numeric = usable.select(*(F.col(name).cast("double") for name in names))
-    per_task = in_few_tasks(numeric).mapInArrow(
+    per_task = in_few_tasks(usable.select(matrix_row(names))).mapInArrow(
         centred_sums,
         "pair bigint, rows bigint, mean_a double, mean_b double, aa double, ab double, bb double",
     )

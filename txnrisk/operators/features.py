@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from txnrisk.functions import features
-from txnrisk.schema import CSV_HEADER, PAYMENT_COLUMNS
+from txnrisk.schema import CSV_HEADER, MEASUREMENTS, PAYMENT_COLUMNS
 from txnrisk.settings import DEFAULT_RULES, FeatureRules
 
 
@@ -36,7 +36,9 @@ def add_features(payments: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Da
 
 def usable_rows(payments: DataFrame) -> DataFrame:
     """The payments that a model can learn from: labelled, and with every feature defined."""
-    return payments.where(features.is_labelled() & features.is_scorable())
+    # Unlike thirty separate null tests, dropna gives Parquet no filters that could skip nothing.
+    complete = payments.dropna(subset=list(MEASUREMENTS))
+    return complete.where(features.is_labelled() & features.has_amount_log())
 
 
 def from_csv_names(payments: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.cluster import in_few_tasks
+from txnrisk.functions.matrices import matrix_row
 from txnrisk.sources.small import for_every_name
 
 VALUES_PER_RANGE = 1_000_000
@@ -52,7 +53,7 @@ def compare_samples(
     )
     sizes = _sample_sizes(samples, names)
     edges = _range_edges(samples, names, int(sizes.sum(axis=0).max()), values_per_range)
-    ranges = _rank_within_ranges(_pack_by_range(samples, edges), sizes)
+    ranges = _rank_within_ranges(_pack_by_range(samples, names, edges), sizes)
     name = F.get(F.lit(list(names)), "column")
     statistics = _combine_ranges(ranges).withColumn("column_name", name).drop("column")
     complete = for_every_name(statistics, "column_name", names)
@@ -80,33 +81,42 @@ def _range_edges(
     return [np.unique(edges or []) for edges in in_few_tasks(drawn).agg(*quantiles).first()]
 
 
-def _pack_by_range(samples: DataFrame, edges: list[np.ndarray]) -> DataFrame:
+def _pack_by_range(samples: DataFrame, names: Sequence[str], edges: list[np.ndarray]) -> DataFrame:
+    """Rows of column and range, with sorted values and their counts in either sample."""
     shared_edges = samples.sparkSession.sparkContext.broadcast(edges)
 
+    def pack_column(number: int, column: np.ndarray, is_second: np.ndarray) -> pa.RecordBatch:
+        present = ~np.isnan(column)
+        values, counts = np.unique(column[present], return_counts=True)
+        second_places = values.searchsorted(np.sort(column[present & is_second]))
+        second = np.bincount(second_places, minlength=len(values))
+        bounds = np.r_[0, values.searchsorted(shared_edges.value[number]), len(values)]
+        filled_ranges = np.flatnonzero(np.diff(bounds))
+        offsets = pa.array(np.unique(bounds), pa.int32())
+        return pa.record_batch(
+            {
+                "column": np.full(len(filled_ranges), number, dtype=np.int32),
+                "range": np.int32(filled_ranges),
+                "values": pa.ListArray.from_arrays(offsets, values),
+                "first": pa.ListArray.from_arrays(offsets, np.int32(counts - second)),
+                "second": pa.ListArray.from_arrays(offsets, np.int32(second)),
+            }
+        )
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _ARROW_BATCHES_PER_SORT)):
-            *columns, is_second = (each.to_numpy() for each in pa.Table.from_batches(chunk).columns)
-            for number, column in enumerate(columns):
-                values, counts = np.unique(column[~np.isnan(column)], return_counts=True)
-                second_so_far = np.sort(column[is_second]).searchsorted(values, side="right")
-                second = np.diff(second_so_far, prepend=0)
-                of_value = shared_edges.value[number].searchsorted(values)
-                ranges, starts = np.unique(of_value, return_index=True)
-                offsets = pa.array(np.append(starts, len(values)), pa.int32())
-                yield pa.record_batch(
-                    {
-                        "column": np.full(len(ranges), number, dtype=np.int32),
-                        "range": ranges.astype(np.int32),
-                        "values": pa.ListArray.from_arrays(offsets, values),
-                        "first": pa.ListArray.from_arrays(offsets, np.int32(counts - second)),
-                        "second": pa.ListArray.from_arrays(offsets, np.int32(second)),
-                    }
-                )
-
-    return samples.mapInArrow(pack, _PACKED)
+            matrices = [batch[0].flatten().to_numpy().reshape(len(batch), -1) for batch in chunk]
+            is_second = np.concatenate([batch[1] for batch in chunk])
+            for number in range(len(names)):
+                column = np.concatenate([matrix[:, number] for matrix in matrices])
+                yield pack_column(number, column, is_second)
+
+    return samples.select(matrix_row(names), "_second").mapInArrow(pack, _PACKED)
 
 
 def _rank_within_ranges(packed: DataFrame, sizes: np.ndarray) -> DataFrame:
+    """Per column and range, the sums, wins and distribution gaps as if nothing lay below it."""
+
     def rank(group: pa.Table) -> pa.Table:
         def entries(name: str) -> np.ndarray:
             return group[name].combine_chunks().flatten().to_numpy()
@@ -135,6 +145,7 @@ def _rank_within_ranges(packed: DataFrame, sizes: np.ndarray) -> DataFrame:
 
 
 def _combine_ranges(ranges: DataFrame) -> DataFrame:
+    """Correct each range for the rows below it, and add the ranges of a column up."""
     whole = Window.partitionBy("column")
     rows, total = F.col("first") + F.col("second"), F.col("first_sum") + F.col("second_sum")
     mean = F.sum(total).over(whole) / F.sum(rows).over(whole)

@@ -11,19 +11,21 @@ from txnrisk.functions.measures import sum_where
 from txnrisk.operators import kpis
 from txnrisk.operators.features import to_csv_names
 from txnrisk.settings import DEFAULT_RULES, FeatureRules
-from txnrisk.sources.lake import SILVER, Lake, expect, gold
+from txnrisk.sources.lake import SILVER, Lake, expect, expect_rows, gold
 
 SILVER_VIEW = "transactions"
 
-KPI_TABLES = (
-    "fraud_summary",
-    "hourly_fraud",
-    "daily_fraud",
-    "amount_buckets",
-    "night_vs_day",
-    "cumulative_fraud",
-    "top_frauds",
-)
+# The grouped KPI tables, and the column of the summary whose values their rows stand for.
+_ROW_KEYS = {
+    "fraud_summary": "class_label",
+    "hourly_fraud": "hour_of_day",
+    "daily_fraud": "day_number",
+    "amount_buckets": "amount_bucket",
+    "night_vs_day": "is_night",
+    "cumulative_fraud": "hour_of_day",
+}
+
+KPI_TABLES = (*_ROW_KEYS, "top_frauds")
 
 
 def register_silver(lake: Lake, *, csv_names: bool = False) -> DataFrame:
@@ -55,7 +57,7 @@ def write_kpis(
 def publish_kpis(
     lake: Lake, summary: DataFrame, top_frauds: DataFrame, rules: FeatureRules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Store the KPI tables of a summary, checking that each accounts for all of its frauds."""
+    """Store the KPI tables of a summary, checking that none lacks a row or a fraud."""
     # The summary has a few hundred rows. In one partition, no table of it needs a shuffle.
     summary = summary.coalesce(1)
     tables = {
@@ -67,11 +69,17 @@ def publish_kpis(
         "cumulative_fraud": kpis.cumulative_fraud(summary),
         "top_frauds": top_frauds,
     }
-    frauds = summary.agg(sum_where(is_fraud(), "txns")).first()[0]
+    group_counts = (F.count_distinct(F.struct(key)).alias(name) for name, key in _ROW_KEYS.items())
+    expected = summary.agg(sum_where(is_fraud(), "txns").alias("frauds"), *group_counts).first()
 
     def store(name: str) -> DataFrame:
-        covers_all = expect(lambda stored: stored.agg(_frauds_covered(name)).first()[0], frauds)
-        check = None if name == "top_frauds" else covers_all
+        def rows_and_frauds(stored: DataFrame) -> tuple[int, int]:
+            return tuple(stored.coalesce(1).agg(F.count("*"), _frauds_covered(name)).first())
+
+        if name in _ROW_KEYS:
+            check = expect(rows_and_frauds, (expected[name], expected.frauds))
+        else:
+            check = expect_rows(tables[name].count())
         return lake.write(gold(name), tables[name], check=check)
 
     return concurrently(lake.spark, store, tables)

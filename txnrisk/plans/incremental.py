@@ -71,15 +71,18 @@ def apply_daily_loads(lake: Lake, bronze: DataFrame, rules: FeatureRules = DEFAU
     _publish_state(lake, rules)
     load_date = utc_date("ingestion_timestamp").cast("string")
     needed = [name for name in kpis.SOURCE_COLUMNS if name in bronze.columns]
-    folder = scratch_folder(lake.spark)
     outstanding = bronze.where(~load_date.isin(applied_batches(lake)))
-    outstanding.select(*needed, load_date.alias("date")).write.parquet(folder, partitionBy="date")
-
-    reader = lake.spark.read.schema(bronze.select(*needed).schema)
-    for entry in Files(lake.spark, folder).names_in(folder):
-        if entry.startswith("date="):
-            payments = reader.parquet(f"{folder}/{entry}")
-            apply_batch(lake, entry.removeprefix("date="), payments, rules)
+    by_date = outstanding.select(*needed, load_date.alias("date"))
+
+    scratch = scratch_folder(lake.spark)
+    files = Files(lake.spark, scratch)
+    with files.own_folder(beside=scratch) as folder:
+        by_date.write.parquet(folder, partitionBy="date")
+        reader = lake.spark.read.schema(by_date.drop("date").schema)
+        for entry in files.names_in(folder):
+            if entry.startswith("date="):
+                payments = reader.parquet(f"{folder}/{entry}")
+                apply_batch(lake, entry.removeprefix("date="), payments, rules)
 
     # Before the first load, readers get tables without rows rather than no tables.
     if not applied_batches(lake):

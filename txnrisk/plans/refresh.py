@@ -1,4 +1,4 @@
-"""The full refresh: CSV files to Bronze, Silver, Gold, models and exports."""
+"""The full refresh: CSV files to Bronze, Silver, Gold, models, chart feeds and exports."""
 
 import logging
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from txnrisk.ml.scaling import NothingToLearnError
 from txnrisk.plans.bronze import load_bronze
 from txnrisk.plans.gold import KPI_TABLES, build_gold
 from txnrisk.plans.models import MODEL_TABLES, build_models
-from txnrisk.plans.reports import export_reports
+from txnrisk.plans.reports import export_reports, publish_charts
 from txnrisk.plans.silver import build_silver
 from txnrisk.settings import DEFAULT_RULES, DEFAULT_TRAINING, FeatureRules, TrainingSettings
 from txnrisk.sources.lake import BRONZE, QUARANTINE, SILVER, Lake, gold
@@ -17,9 +17,9 @@ from txnrisk.sources.landing import LandedFiles
 
 log = logging.getLogger(__name__)
 
-STAGES = ("bronze", "silver", "gold", "models", "exports")
+STAGES = ("bronze", "silver", "gold", "models", "charts", "exports")
 
-# The tables that each stage reads and writes. Exports are quick, and always redone.
+# The tables that each stage reads and writes. Charts and exports are quick, and always redone.
 _TABLES = {
     "bronze": ([], [QUARANTINE, BRONZE]),
     "silver": ([BRONZE], [SILVER]),
@@ -55,6 +55,7 @@ def refresh(
         "silver": lambda: build_silver(lake, lake.read(BRONZE), rules),
         "gold": lambda: build_gold(lake, rules),
         "models": lambda: _build_models_if_possible(lake, settings),
+        "charts": lambda: publish_charts(lake, rules),
         "exports": lambda: export_reports(lake, rules),
     }
     if not (resume and lake.files.exists(lake.path(_REQUEST))):

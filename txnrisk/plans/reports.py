@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.cluster import concurrently
+from txnrisk.ml.explain import rank_importance
 from txnrisk.operators.charts import CHARTED_TABLES, chart_points
+from txnrisk.plans.models import FEATURE_IMPORTANCE
 from txnrisk.settings import DEFAULT_RULES, FeatureRules
 from txnrisk.sources.csv_export import write_csv_file
-from txnrisk.sources.lake import Lake, gold
+from txnrisk.sources.lake import Lake, expect_rows, gold
+
+KPI_CHARTS = "charts/kpi_points"
+IMPORTANCE_CHART = "charts/feature_importance"
 
 
 def export_path(lake: Lake, name: str) -> str:
@@ -18,7 +23,7 @@ def export_path(lake: Lake, name: str) -> str:
 def export_reports(lake: Lake, rules: FeatureRules = DEFAULT_RULES) -> list[str]:
     """Write each stored summary table as one CSV file in report order, and return their names.
 
-    The feature importances are included once models have been trained.
+    Each file is read back and counted. The importances are included once models are trained.
     """
     order = {
         "fraud_summary": ["class_label"],
@@ -27,11 +32,14 @@ def export_reports(lake: Lake, rules: FeatureRules = DEFAULT_RULES) -> list[str]
         "amount_buckets": ["amount_bucket"],
         "night_vs_day": [F.col("time_of_day") != rules.night_label],
     }
-    if lake.is_complete(gold("feature_importance")):
+    if lake.is_complete(FEATURE_IMPORTANCE):
         order["feature_importance"] = [F.desc("importance"), "feature"]
 
     def export(name: str) -> None:
-        write_csv_file(lake.read(gold(name)), export_path(lake, name), order[name])
+        table = lake.read(gold(name))
+        write_csv_file(table, export_path(lake, name), order[name])
+        check = expect_rows(table.count())
+        check(read_export(lake, name))
 
     return list(concurrently(lake.spark, export, order))
 
@@ -50,3 +58,11 @@ def read_export(lake: Lake, name: str) -> DataFrame:
 def stored_chart_points(lake: Lake, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """The points of all KPI charts, from the stored Gold tables."""
     return chart_points({name: lake.read(gold(name)) for name in CHARTED_TABLES}, rules)
+
+
+def publish_charts(lake: Lake, rules: FeatureRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """Store the feeds of the KPI charts and, once models are trained, of the importance chart."""
+    feeds = {KPI_CHARTS: stored_chart_points(lake, rules)}
+    if lake.is_complete(FEATURE_IMPORTANCE):
+        feeds[IMPORTANCE_CHART] = rank_importance(lake.read(FEATURE_IMPORTANCE))
+    return lake.write_all(feeds)

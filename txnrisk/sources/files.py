@@ -28,10 +28,6 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def make_folder(self, path: str) -> None:
-        """Create a folder and its parents."""
-        self._system.mkdirs(self._path(path))
-
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path(path))

@@ -12,17 +12,13 @@ from txnrisk.settings import DEFAULT_RULES, FeatureRules
 from txnrisk.sources.lake import Lake, gold
 from txnrisk.streaming.dedup import first_arrivals
 from txnrisk.streaming.runner import start
-from txnrisk.streaming.sinks import fold_into
+from txnrisk.streaming.sinks import add_up, fold_into
 
 LIVE_HOURLY_FRAUD = gold("live_hourly_fraud")
 LIVE_TOP_FRAUDS = gold("live_top_frauds")
 SMALL_AMOUNT_WINDOWS = gold("small_amount_windows")
 
 
-def _add_up(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
-
-
 def start_hourly_fraud(payments: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep volume, fraud rate and defrauded money per hour of payment time."""
     contributions = payments.where(F.col("time_sec").isNotNull()).select(
@@ -35,7 +31,7 @@ def start_hourly_fraud(payments: DataFrame, lake: Lake, every: str | None = None
     new = unseen.drop("txn_id").withColumn("total_txns", F.lit(1))
 
     def hourly(rows: DataFrame) -> DataFrame:
-        return _add_up(rows, "elapsed_hour").select(
+        return add_up(rows, "elapsed_hour").select(
             "elapsed_hour", "total_txns", "fraud_count", fraud_rate_pct(), "fraud_amount"
         )
 
@@ -87,7 +83,7 @@ def start_small_amount_windows(
 
     def windows(rows: DataFrame) -> DataFrame:
         share = F.col("small_txns") / F.col("total_txns")
-        return _add_up(rows, "window_start_sec").withColumn("small_share", share)
+        return add_up(rows, "window_start_sec").withColumn("small_share", share)
 
     sink = fold_into(lake, SMALL_AMOUNT_WINDOWS, windows)
     return start(new, lake, SMALL_AMOUNT_WINDOWS, sink, "update", every)
