@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.failures import breaking_off
-from tests.made_up import DAY, at, frame
+from tests.made_up import DAY, at, frame, payment, stored_frame
 from tests.odd_tables import odd_payments
 from txnrisk import Lake
+from txnrisk.functions.clock import outside_utc_dates
 from txnrisk.plans.gold import build_gold
 from txnrisk.plans.incremental import applied_batches, apply_batch, apply_daily_loads
 from txnrisk.plans.silver import build_silver
@@ -41,6 +42,15 @@ def test_a_growing_table_has_each_load_date_applied_once(spark, lake, rebuilt):
     assert_gold_equals(lake, rebuilt)
 
 
+def test_applied_dates_are_skipped_in_the_scan_but_gaps_between_them_are_not(spark, tmp_path):
+    moments = [-1, 0, DAY, 2 * DAY - 1, 2 * DAY, 3 * DAY - 1, 3 * DAY, 4 * DAY]
+    stored = stored_frame(spark, tmp_path, [payment(moment, loaded=moment) for moment in moments])
+    applied = [at(day * DAY).date() for day in (0, 1, 3)]
+    outstanding = stored.where(outside_utc_dates("ingestion_timestamp", applied)).select("txn_id")
+    assert sorted(rows_of(outstanding)) == [(-1,), (2 * DAY,), (3 * DAY - 1,), (4 * DAY,)]
+    assert "PushedFilters: [Or(LessThan(ingestion_timestamp" in plan_of(outstanding)
+
+
 @pytest.mark.parametrize("unfinished", ["/summary/", "gold/hourly_fraud/"])
 def test_a_batch_that_broke_off_counts_once_when_offered_again(spark, lake, rebuilt, unfinished):
     apply_batch(lake, "first", frame(spark, PAYMENTS[:100]))

@@ -7,11 +7,13 @@ point has therefore counted a batch either fully or not at all.
 """
 
 import logging
+import re
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from txnrisk.cluster import scratch_folder
-from txnrisk.functions.clock import utc_date
+from txnrisk.functions.clock import outside_utc_dates, utc_date
 from txnrisk.operators import kpis
 from txnrisk.operators.features import add_features
 from txnrisk.plans.gold import KPI_TABLES, publish_kpis, write_kpis
@@ -21,6 +23,8 @@ from txnrisk.sources.lake import Lake, gold
 
 log = logging.getLogger(__name__)
 
+_DATE = re.compile(r"\d{4}-\d\d-\d\d")
+
 
 def _state(batch_count: int, part: str) -> str:
     return f"state/gold/{batch_count % 2}/{part}"
@@ -65,14 +69,14 @@ def _advance_state(lake: Lake, applied: list[str], batch: DataFrame, rules: Feat
 def apply_daily_loads(lake: Lake, bronze: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> None:
     """Apply Bronze in one batch per UTC date of its ingestion_timestamp, oldest first.
 
-    A date is applied once, so pass only days whose loads are finished. One scan first sorts the
-    few columns that Gold needs into a folder per outstanding date.
+    A date is applied once, so pass only days whose loads are finished. One scan, which skips the
+    applied dates, first sorts the few columns that Gold needs into a folder per date.
     """
     _publish_state(lake, rules)
-    load_date = utc_date("ingestion_timestamp").cast("string")
+    applied = [date.fromisoformat(name) for name in applied_batches(lake) if _DATE.fullmatch(name)]
+    outstanding = bronze.where(outside_utc_dates("ingestion_timestamp", applied))
     needed = [name for name in kpis.SOURCE_COLUMNS if name in bronze.columns]
-    outstanding = bronze.where(~load_date.isin(applied_batches(lake)))
-    by_date = outstanding.select(*needed, load_date.alias("date"))
+    by_date = outstanding.select(*needed, utc_date("ingestion_timestamp").alias("date"))
 
     scratch = scratch_folder(lake.spark)
     files = Files(lake.spark, scratch)

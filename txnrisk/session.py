@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Parquet keeps no statistics for Spark's default timestamp type, so no filter could skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Silver has a handful of class folders; open writers for all of them spare each task a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording a Python call site for each column expression slows the planning of wide tables.

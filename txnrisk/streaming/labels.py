@@ -45,27 +45,32 @@ def start_report_match(
     return start(new_events, lake, REPORT_MATCHES, match, "update", every)
 
 
+def _time_span(rows: DataFrame, moment: str, days_before: int, days_after: int) -> list[Column]:
+    """The first and last moment of the rows, widened; nulls, which match nothing, without rows."""
+    first, last = rows.agg(F.min(F.unix_micros(moment)), F.max(F.unix_micros(moment))).first()
+    return [
+        F.timestamp_micros(F.lit(micros).cast("long") + days * MICROS_PER_DAY)
+        for micros, days in ((first, -days_before), (last, days_after))
+    ]
+
+
 def _pairs_completed_by(batch_id: int, events: DataFrame, max_delay_days: int) -> DataFrame:
     """The pairs whose second half came with the given batch."""
     is_new, is_report = F.col("batch_id") == batch_id, F.col("report_id").isNotNull()
-    micros = F.unix_micros("moment")
-    first, last = events.where(is_new).agg(F.min(micros), F.max(micros)).first()
 
-    def shifted(moment: int | None, days: int) -> Column:
-        return F.timestamp_micros(F.lit(moment).cast("long") + days * MICROS_PER_DAY)
+    def deliveries(condition: Column) -> DataFrame:
+        columns = ("txn_id", F.col("moment").alias("received_at"), "amount")
+        return events.where(~is_report & condition).select(*columns)
 
-    earliest, latest = shifted(first, -max_delay_days), shifted(last, max_delay_days)
-    in_reach = F.col("moment").between(earliest, latest)
-    delivered = events.where(in_reach & ~is_report).select(
-        "txn_id", F.col("moment").alias("received_at"), "amount", is_new.alias("new_delivery")
-    )
-    reported = events.where(in_reach & is_report).select(
-        "txn_id", F.col("moment").alias("reported_at"), "report_id", is_new.alias("new_report")
-    )
-    of_new_reports = join_lookup(delivered, reported.where("new_report"), "txn_id")
-    of_old_reports = join_lookup(
-        reported.where(~F.col("new_report")), delivered.where("new_delivery"), "txn_id"
-    )
+    def reports(condition: Column) -> DataFrame:
+        columns = ("txn_id", F.col("moment").alias("reported_at"), "report_id")
+        return events.where(is_report & condition).select(*columns)
+
+    moment = F.col("moment")
+    before_reports = moment.between(*_time_span(reports(is_new), "reported_at", max_delay_days, 0))
+    after_feed = moment.between(*_time_span(deliveries(is_new), "received_at", 0, max_delay_days))
+    of_new_reports = join_lookup(deliveries(before_reports), reports(is_new), "txn_id")
+    of_old_reports = join_lookup(reports(~is_new & after_feed), deliveries(is_new), "txn_id")
     return (
         of_new_reports.unionByName(of_old_reports)
         .select(
