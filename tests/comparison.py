@@ -53,7 +53,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], ordered
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     actual, expected = list(actual), list(expected)
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(actual, expected, strict=True):
         assert len(found) == len(wanted) and all(map(_same_value, found, wanted)), (found, wanted)
 
@@ -61,6 +61,6 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], ordered
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered=False) -> None:
     """The result has the columns, types and rows that the statement gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert actual.column_names == expected.column_names
-    assert [str(kind) for kind in actual.schema.types] == [str(k) for k in expected.schema.types]
+    found, wanted = ([f"{c.name} {c.type}" for c in table.schema] for table in (actual, expected))
+    assert found == wanted, (found, wanted)
     assert_same_rows(rows_of(actual), rows_of(expected), ordered)

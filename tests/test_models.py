@@ -1,6 +1,7 @@
 """The models at their full default size, judged on rows that they have not seen."""
 
 import math
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
@@ -8,16 +9,35 @@ import pytest
 
 from tests.by_hand import auc, usable_payments
 from tests.comparison import assert_same_rows
+from tests.made_up import DAY, TELLING_COMPONENTS, at, learnable_payments, report, write_tables
 from txnrisk.queries import models, streams
 from txnrisk.schema import COMPONENTS, MEASUREMENTS, MODEL_FEATURES
 
 FEATURES = list(MODEL_FEATURES)
-GOOD_AUC = 0.8
+GOOD_AUC = 0.9
 
 
 @pytest.fixture(scope="module")
-def usable(medium_dir) -> pd.DataFrame:
-    return usable_payments(medium_dir)
+def planted_dir(tmp_path_factory) -> str:
+    """Made-up tables in which frauds stand out, mixed with copies, nulls and refunds."""
+    rows = learnable_payments(4000)
+    defects = [{"v3": None}, {"time_sec": None}, {"amount": None}, {"amount": -1}, {"amount": -0.5}]
+    defects += [{"class_label": None}, {"class_label": 2}]
+    for row, defect in zip(rows[::31], cycle(defects)):
+        row.update(defect)
+    history = rows[:3000]
+    feed = [row | {"received_at": at(2 * DAY + row["txn_id"])} for row in rows[3000:]]
+    return write_tables(
+        tmp_path_factory.mktemp("planted"),
+        card_transactions=history + history[::40],
+        new_transactions=feed + feed[::40],
+        fraud_reports=[report(row["txn_id"], row["txn_id"], row["class_label"]) for row in feed],
+    )
+
+
+@pytest.fixture(scope="module")
+def usable(planted_dir) -> pd.DataFrame:
+    return usable_payments(planted_dir)
 
 
 def assert_is_a_fifth(held_out: int, total: int) -> None:
@@ -31,8 +51,8 @@ def assert_judged_on_the_same_rows(results: pd.DataFrame, usable: pd.DataFrame)
 
 
 @pytest.mark.parametrize("query", [models.model_build, models.logistic_predictions])
-def test_only_held_out_rows_get_predictions_and_those_find_fraud(spark, medium_dir, usable, query):
-    rows = query(spark, medium_dir).toPandas()
+def test_only_held_out_rows_get_predictions_and_those_find_fraud(spark, planted_dir, usable, query):
+    rows = query(spark, planted_dir).toPandas()
     assert_same_rows(zip(rows.txn_id, rows.class_label), zip(usable.txn_id, usable.class_label))
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert_is_a_fifth(len(test), len(usable))
@@ -41,7 +61,7 @@ def test_only_held_out_rows_get_predictions_and_those_find_fraud(spark, medium_d
     assert auc(test.class_label, test.fraud_probability) >= GOOD_AUC
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", ["planted_dir", "odd_dir"])
 def test_coefficients_reach_the_loss_that_newtons_method_reaches(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found = dict(models.logistic_coefficients(spark, data_dir).collect())
@@ -63,15 +83,17 @@ def test_coefficients_reach_the_loss_that_newtons_method_reaches(spark, request,
     assert loss(np.array(list(found.values()))) == pytest.approx(loss(best), rel=1e-3)
 
 
-def test_both_models_are_compared_on_the_same_rows(spark, medium_dir, usable):
-    results = models.model_comparison(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("tables", ["planted_dir", "medium_dir"])
+def test_both_models_are_compared_on_the_same_rows(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    results = models.model_comparison(spark, data_dir).toPandas()
     assert sorted(results.model_name) == ["logistic_regression", "random_forest"]
-    assert_judged_on_the_same_rows(results, usable)
+    assert_judged_on_the_same_rows(results, usable_payments(data_dir))
     assert (results.auc_roc >= GOOD_AUC).all()
 
 
-def test_importance_goes_to_the_features_that_correlate_with_fraud(spark, medium_dir, usable):
-    ranked = models.feature_importance(spark, medium_dir).toPandas().set_index("feature")
+def test_importance_goes_to_the_features_that_correlate_with_fraud(spark, planted_dir, usable):
+    ranked = models.feature_importance(spark, planted_dir).toPandas().set_index("feature")
     ranked = ranked.sort_values("importance_rank")
     assert ranked.importance_rank.tolist() == list(range(1, 34))
     assert ranked.importance.is_monotonic_decreasing
@@ -82,8 +104,8 @@ def test_importance_goes_to_the_features_that_correlate_with_fraud(spark, medium
     assert ranked.importance[most_correlated].sum() > 0.5
 
 
-def test_weighting_catches_more_frauds_than_no_treatment(spark, medium_dir, usable):
-    results = models.imbalance_comparison(spark, medium_dir).toPandas().set_index("strategy")
+def test_weighting_catches_more_frauds_than_no_treatment(spark, planted_dir, usable):
+    results = models.imbalance_comparison(spark, planted_dir).toPandas().set_index("strategy")
     assert_judged_on_the_same_rows(results, usable)
     assert (results.auc_roc >= GOOD_AUC).all()
     assert results.tp["weighted"] > results.tp["none"]
@@ -93,8 +115,8 @@ def test_weighting_catches_more_frauds_than_no_treatment(spark, medium_dir, usab
     assert results.train_rows["oversampled"] == legits + frauds * (legits // (10 * frauds))
 
 
-def test_cross_validation_holds_out_every_row_once_per_strength(spark, medium_dir, usable):
-    trials = models.logistic_cross_validation(spark, medium_dir).toPandas()
+def test_cross_validation_holds_out_every_row_once_per_strength(spark, planted_dir, usable):
+    trials = models.logistic_cross_validation(spark, planted_dir).toPandas()
     by_strength = trials.groupby("l2_strength")
     assert by_strength.fold.agg(sorted).to_dict() == dict.fromkeys((0.001, 0.01, 0.1), [1, 2, 3])
     assert (by_strength.test_rows.sum() == len(usable)).all()
@@ -105,43 +127,44 @@ def test_cross_validation_holds_out_every_row_once_per_strength(spark, medium_di
     assert trials.mean_auc.max() >= GOOD_AUC
 
 
-def test_the_depth_search_marks_the_forest_with_the_highest_auc(spark, medium_dir, usable):
-    results = models.forest_depth_search(spark, medium_dir).toPandas()
+def test_the_depth_search_marks_the_forest_with_the_highest_auc(spark, planted_dir, usable):
+    results = models.forest_depth_search(spark, planted_dir).toPandas()
     assert sorted(results.max_depth) == [4, 7, 10]
     assert_judged_on_the_same_rows(results, usable)
     assert results.auc_roc[results.is_best].item() == results.auc_roc.max() >= GOOD_AUC
 
 
-def test_models_of_the_first_day_find_the_frauds_of_the_next(spark, medium_dir, usable):
-    later = models.next_day_backtest(spark, medium_dir).toPandas()
+def test_models_of_the_first_day_find_the_frauds_of_the_next(spark, planted_dir, usable):
+    later = models.next_day_backtest(spark, planted_dir).toPandas()
     assert sorted(later.txn_id) == sorted(usable.txn_id[usable.time_sec >= 86400])
     assert auc(later.class_label, later.lr_probability) >= GOOD_AUC
     assert auc(later.class_label, later.rf_probability) >= GOOD_AUC
 
 
-def test_batch_and_stream_give_the_live_feed_the_same_useful_scores(spark, medium_dir):
+def test_batch_and_stream_give_the_live_feed_the_same_useful_scores(spark, planted_dir):
     key = ["txn_id", "received_at"]
-    batch = models.saved_model_scoring(spark, medium_dir).toPandas().sort_values(key)
-    streamed = streams.stream_scoring(spark, medium_dir).toPandas().sort_values(key)
+    batch = models.saved_model_scoring(spark, planted_dir).toPandas().sort_values(key)
+    streamed = streams.stream_scoring(spark, planted_dir).toPandas().sort_values(key)
     pd.testing.assert_frame_equal(
         streamed.reset_index(drop=True), batch.drop_duplicates().reset_index(drop=True)
     )
 
-    feed = pd.read_parquet(f"{medium_dir}/new_transactions.parquet").sort_values(key)
+    feed = pd.read_parquet(f"{planted_dir}/new_transactions.parquet").sort_values(key)
     scorable = feed[list(MEASUREMENTS)].notna().all(axis=1) & (feed.amount > -1)
     assert batch.fraud_probability.notna().tolist() == scorable.tolist()
 
-    reports, scored = pd.read_parquet(f"{medium_dir}/fraud_reports.parquet"), batch.dropna()
+    reports, scored = pd.read_parquet(f"{planted_dir}/fraud_reports.parquet"), batch.dropna()
     is_reported = scored.txn_id.isin(reports.txn_id[reports.class_label == 1])
     assert auc(is_reported, scored.fraud_probability) >= GOOD_AUC
 
 
-def test_each_flagged_payment_gets_three_ranked_reasons(spark, odd_dir):
-    reasons = models.prediction_reasons(spark, odd_dir).toPandas().sort_values("reason_rank")
+def test_each_flagged_payment_gets_three_ranked_reasons(spark, planted_dir):
+    reasons = models.prediction_reasons(spark, planted_dir).toPandas().sort_values("reason_rank")
     assert len(reasons) > 0 and (reasons.fraud_probability > 0.5).all()
     for _, of_payment in reasons.groupby("txn_id"):
         assert of_payment.reason_rank.tolist() == [1, 2, 3]
         assert of_payment.contribution.is_monotonic_decreasing
+        assert of_payment.feature.iloc[0] in TELLING_COMPONENTS
 
 
 def test_fraud_clusters_are_tight_stable_and_repeatable(spark, medium_dir):

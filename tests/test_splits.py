@@ -66,10 +66,12 @@ def test_the_folds_of_a_class_differ_by_at_most_one_row(spark):
     assert sorted(sizes[1, fold] for fold in (1, 2, 3)) == [3, 4, 4]
 
 
-def test_a_payment_keeps_its_stable_side_whatever_else_is_loaded(spark, medium_dir):
-    sides = preparation.stable_split(spark, medium_dir).toPandas().set_index("txn_id")
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_a_payment_keeps_its_stable_side_whatever_else_is_loaded(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    sides = preparation.stable_split(spark, data_dir).toPandas().set_index("txn_id")
     assert sides.index.is_unique
-    assert sides.row_count.sum() == read_payments(spark, medium_dir).count()
+    assert sides.row_count.sum() == read_payments(spark, data_dir).count()
     assert_about_a_fifth_is_held_out(sides, sides.class_label)
 
     some = sides.index[::-40].tolist()

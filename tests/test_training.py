@@ -137,6 +137,14 @@ def test_models_score_in_a_session_that_has_observed_metrics(spark):
     assert score_payments(payments, model).where("predicted_fraud = 1").count() > 0
 
 
+def test_four_planted_fraud_patterns_are_found_again(spark):
+    rows = [payment(n, amount=None, class_label=1, **{f"v{1 + n % 4}": 30.0}) for n in range(120)]
+    odd_rows = [*rows[:1] * 60, payment(200), payment(201, class_label=1, v9=None)]
+    members = cluster_frauds(frame(spark, rows + odd_rows)).collect()
+    assert len({(row.txn_id % 4, row.cluster_id) for row in members}) == 4
+    assert [row.cluster_size for row in members] == [30] * 120
+
+
 @pytest.mark.parametrize("frauds", [0, 1, 3])
 def test_fewer_frauds_than_clusters_each_get_their_own(spark, frauds):
     rows = [payment(txn_id, class_label=1) for txn_id in range(frauds)] * 2
