@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from txnrisk.operators.joins import estimated_bytes, join_lookup
+from txnrisk.sources.small import small_frame
 
 ROWS = 6000
 
@@ -29,6 +30,14 @@ def test_either_strategy_equals_a_plain_join(skewed, lookup, how, broadcast_byte
     assert_same_rows(rows_of(joined), rows_of(skewed.join(lookup, "key", how)))
 
 
+def test_salting_copes_with_struct_keys_that_differ_in_width_and_nullability(spark, skewed):
+    rows = skewed.select(F.struct(F.coalesce("key", F.lit(0)).alias("number")).alias("key"))
+    lookup = small_frame(spark, [(7,)], "number int").select(F.struct("number").alias("key"))
+    assert join_lookup(rows, lookup, "key", broadcast_bytes=0).count() == (
+        skewed.where("key = 7").count()
+    )
+
+
 def test_a_hot_key_is_spread_over_the_tasks_of_the_join(skewed, lookup, configure):
     configure("spark.sql.adaptive.enabled", False)
     joined = join_lookup(skewed, lookup, "key", broadcast_bytes=0)

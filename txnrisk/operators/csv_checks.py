@@ -33,8 +33,11 @@ def check_lines(landed: LandedFiles) -> DataFrame:
     """
     line, accepted = F.col("line_text"), F.col("accepted")
     reason = F.when(accepted, csv_fields.line_defect(line)).otherwise("bad_header")
+    # Only the files that do not begin with a good header in line 1 have to be looked up.
+    unusual = file_verdicts(landed).where(~accepted | (F.col("header_no") != 1)).drop("data_lines")
     return (
-        join_lookup(_filled_lines(landed), file_verdicts(landed), "file_name")
+        join_lookup(_filled_lines(landed), unusual, "file_name", "left")
+        .fillna({"accepted": True, "header_no": 1})
         .where(~accepted | (F.col("line_no") > F.col("header_no")))
         .select("file_name", "line_no", reason.alias("reason"), "line_text")
     )

@@ -47,7 +47,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> Data
     The salt is the number of the input partition, because the rows of a hot key may be exact
     copies that no column tells apart. Any salt finds the same lookup row.
     """
-    fingerprint = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    fingerprint = F.xxhash64(F.col(key).cast(dict(rows.dtypes)[key]))
     fingerprints = in_few_tasks(rows.select(fingerprint.alias("key")))
     is_hot = fingerprint.isin(fingerprints.freqItems(["key"], _HOT_SHARE).first()[0])
     salts = F.when(is_hot, min(4 * task_count(rows.sparkSession), _MAX_SALTS)).otherwise(1)

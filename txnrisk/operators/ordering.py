@@ -7,10 +7,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import in_few_tasks, task_count
+from txnrisk.cluster import task_count
 
 _RANGES_PER_TASK = 8
 _MAX_RANGES = 2**15
+_DRAWS_PER_RANGE = 32
 
 
 def range_count(spark: SparkSession) -> int:
@@ -21,11 +22,12 @@ def range_count(spark: SparkSession) -> int:
 def _add_range(rows: DataFrame, column: str) -> DataFrame:
     """Number about equally filled ranges of a column as ``_range``, rising with its value.
 
-    The edges are estimated. They balance the work and never affect a result.
+    The edges come from a few drawn values per range, about a million at most however large the
+    table is. They balance the work and never affect a result.
     """
-    ranges = range_count(rows.sparkSession)
-    shares = [step / ranges for step in range(1, ranges)]
-    quantiles = in_few_tasks(rows.select(column)).approxQuantile(column, shares, 0.5 / ranges)
+    draws = _DRAWS_PER_RANGE * range_count(rows.sparkSession)
+    drawn = rows.select(F.col(column).cast("double")).sample(draws / max(draws, rows.count()), 0)
+    quantiles = sorted(drawn.toArrow()[0].to_pylist())[::_DRAWS_PER_RANGE]
     edges = sorted({-math.inf, 0.0, *quantiles, math.inf})
     # Adding zero turns -0.0 into 0.0, which would otherwise lie on either side of an edge.
     numeric = rows.withColumn("_value", F.col(column) + 0.0)

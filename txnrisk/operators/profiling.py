@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnrisk.cluster import in_few_tasks
 from txnrisk.functions import features
 from txnrisk.functions.measures import over_all_groups, percent
 from txnrisk.schema import MEASUREMENTS
@@ -146,8 +147,8 @@ def earliest(payments: DataFrame, rows: int = 10) -> DataFrame:
     The time column alone gives the latest time that can appear. Filtering on it lets Parquet skip
     the other thirty columns for nearly all of the table.
     """
-    times = payments.select("time_sec").dropna().orderBy("time_sec").take(rows)
+    times = in_few_tasks(payments.select("time_sec").dropna()).orderBy("time_sec").take(rows)
     if times and len(times) == rows:
         payments = payments.where(F.col("time_sec") <= times[-1].time_sec)
     tie_break = ["txn_id"] if "txn_id" in payments.columns else payments.columns
-    return payments.orderBy(F.asc_nulls_last("time_sec"), *tie_break).limit(rows)
+    return in_few_tasks(payments).orderBy(F.asc_nulls_last("time_sec"), *tie_break).limit(rows)

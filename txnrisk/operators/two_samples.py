@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import in_few_tasks
 from txnrisk.functions.matrices import matrix_row
 from txnrisk.sources.small import for_every_name
 
@@ -25,6 +24,8 @@ VALUES_PER_RANGE = 1_000_000
 # Bounds the broadcast range edges to 1 MB per column.
 _MAX_RANGES = 2**17
 _EDGE_DRAWS_PER_RANGE = 64
+# Every task adds a sketch that must be merged, and the drawn rows are few.
+_EDGE_TASKS = 16
 _ARROW_BATCHES_PER_SORT = 32
 
 _PACKED = "column int, range int, values array<double>, first array<int>, second array<int>"
@@ -78,7 +79,8 @@ def _range_edges(
     drawn = samples.sample(min(1.0, ranges * _EDGE_DRAWS_PER_RANGE / most_values), seed=0)
     shares = F.expr(f"array({', '.join(f'{step / ranges}D' for step in range(1, ranges))})")
     quantiles = (F.percentile_approx(name, shares, 4 * ranges) for name in names)
-    return [np.unique(edges or []) for edges in in_few_tasks(drawn).agg(*quantiles).first()]
+    by_column = drawn.repartition(_EDGE_TASKS).agg(*quantiles).first()
+    return [np.unique(edges or []) for edges in by_column]
 
 
 def _pack_by_range(samples: DataFrame, names: Sequence[str], edges: list[np.ndarray]) -> DataFrame:

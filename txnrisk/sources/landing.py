@@ -67,8 +67,10 @@ class LandedFiles:
         )
         in_file = Window.partitionBy("block.file_name").orderBy("block.start")
         first_line_no = F.sum("lines").over(in_file) - F.col("lines") + 1
-        shifts = blocks.select("block", (first_line_no - F.col("first_ordinal")).alias("shift"))
-        lines = join_lookup(text, shifts, "block").select(
+        # Without their paths, even millions of blocks make a lookup that can be broadcast.
+        block_id = F.xxhash64("block").alias("block_id")
+        shifts = blocks.select(block_id, (first_line_no - F.col("first_ordinal")).alias("shift"))
+        lines = join_lookup(text.select("*", block_id), shifts, "block_id").select(
             "block.file_name", (F.col("ordinal") + F.col("shift")).alias("line_no"), "line_text"
         )
         files = blocks.groupBy("block.file_name").agg(
