@@ -1,11 +1,13 @@
 """Fitting work to the cores of the cluster."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import plan_of, rows_of
-from txnrisk.cluster import concurrently, in_even_tasks, on_all_cores, task_count
+from txnrisk.cluster import concurrently, in_even_tasks, on_all_cores, shared_folder, task_count
 
 ROWS = 8000
 
@@ -35,6 +37,12 @@ def test_heavy_work_is_dealt_out_only_where_cores_would_idle(spark):
     assert "Exchange" not in plan_of(on_all_cores(spark.range(ROWS, numPartitions=cores), "id"))
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_concurrent_jobs_return_their_results_and_pass_on_failures(spark):
     assert concurrently(spark, lambda size: spark.range(size).count(), [3, 5]) == {3: 3, 5: 5}
     with pytest.raises(ZeroDivisionError):

@@ -50,6 +50,14 @@ def test_sides_depend_on_the_seed_but_not_on_the_tasks(spark, tmp_path, configur
     assert held_out(TrainingSettings()) == first
 
 
+def test_a_table_that_is_written_again_alike_keeps_its_sides(spark, lake):
+    first, second = (
+        sorted(rows_of(splits.random_split(lake.write("silver/numbers", spark.range(500)))))
+        for _ in range(2)
+    )
+    assert first == second
+
+
 def test_stratified_sides_are_exact_in_every_class(spark, tmp_path):
     sizes = {0: 998, 1: 13, 2: 2, 3: 3, None: 7}
     copies = [payment(1, class_label=label) for label, size in sizes.items() for _ in range(size)]

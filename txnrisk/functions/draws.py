@@ -13,11 +13,12 @@ _DRAW_BITS = 53
 def stored_position() -> Column:
     """Where a row of a Parquet table is stored: the only thing that tells exact copies apart.
 
-    A file is known by its size and the start of its name, such as ``part-00017``. That leaves out
-    the random id of the write, so a table which is written again alike keeps its positions.
+    A file is known by its size and name. Spark's own names count up to ``part-00017``, without the
+    random id of the write, so that a table which is written again alike keeps its positions.
     """
-    file_name = F.substring_index("_metadata.file_name", "-", 2)
-    return F.xxhash64(file_name, "_metadata.file_size", "_metadata.row_index")
+    name = F.col("_metadata.file_name")
+    lasting_name = F.when(name.startswith("part-"), F.substring_index(name, "-", 2)).otherwise(name)
+    return F.xxhash64(lasting_name, "_metadata.file_size", "_metadata.row_index")
 
 
 def uniform_draw(key: Column, seed: int) -> Column:

@@ -41,7 +41,7 @@ def register_silver(lake: Lake, *, csv_names: bool = False) -> DataFrame:
 def build_gold(lake: Lake, rules: FeatureRules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """Overwrite the KPI tables from stored Silver, and return them by name.
 
-    Silver is scanned once, in four columns. Only the fraud folder is read again, for the top list.
+    Silver is scanned once, in five columns. Only the fraud folder is read again, for the top list.
     """
     return write_kpis(lake, register_silver(lake), rules)
 

@@ -1,6 +1,6 @@
 """Keeping a Silver table of the live feed, with one row per payment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,22 +28,23 @@ def start_live_silver(
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        stamp = {"batch_id": batch_id}
-        if lake.notes(_STAGED) != stamp:
-            rows = _changed_partitions(lake, batch, batch_id)
-            lake.write(_STAGED, add_features(rows, rules), notes=stamp)
-        lake.write_partitions(LIVE_SILVER, lake.read(_STAGED), "first_batch")
+        this_batch, stamp = F.lit(batch_id).cast("long"), {"batch_id": batch_id}
+        if not lake.is_complete(LIVE_SILVER):
+            latest = latest_per_key(batch, "txn_id", ["received_at"])
+            rows = add_features(latest.withColumn("first_batch", this_batch), rules)
+        elif lake.notes(_STAGED) == stamp:
+            rows = lake.read(_STAGED)
+        else:
+            changed = _changed_partitions(lake.read(LIVE_SILVER), batch, this_batch)
+            rows = lake.write(_STAGED, add_features(changed, rules), notes=stamp)
+        lake.write_partitions(LIVE_SILVER, rows, "first_batch")
 
     return start(deliveries, lake, LIVE_SILVER, upsert, "append", every)
 
 
-def _changed_partitions(lake: Lake, batch: DataFrame, batch_id: int) -> DataFrame:
-    this_batch = F.lit(batch_id).cast("long")
-    if not lake.is_complete(LIVE_SILVER):
-        latest = latest_per_key(batch, "txn_id", ["received_at"])
-        return latest.withColumn("first_batch", this_batch)
-
-    stored = lake.read(LIVE_SILVER).select(*batch.columns, "first_batch")
+def _changed_partitions(table: DataFrame, batch: DataFrame, this_batch: Column) -> DataFrame:
+    """The whole new content of every partition to which the batch brings news."""
+    stored = table.select(*batch.columns, "first_batch")
     changes = effective_deliveries(batch, stored)
     changes = changes.withColumn("first_batch", F.coalesce("first_batch", this_batch))
     partitions = changes.agg(F.collect_set("first_batch")).first()[0]
