@@ -113,6 +113,7 @@ def odd_lines() -> list[dict]:
         "long.csv": [HEADER + ",Note", csv_line() + ",x", ""],
         "headless.csv": [csv_line(), csv_line()],
         "blank_start.csv": ["", HEADER, csv_line()],
+        "huge.csv": [HEADER, csv_line(time="9" * 400, amount="9" * 400), csv_line()],
         "header_only.csv": [HEADER],
     }
     rows = numbered_lines(files) + numbered_lines({"tail.csv": [HEADER, csv_line()]}, 40)

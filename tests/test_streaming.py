@@ -117,18 +117,27 @@ def test_each_landed_csv_file_is_loaded_exactly_once(spark, lake, tmp_path):
     assert rows_of(report) == [(True, 2, 1, 1), (True, 2, 0, 0), (False, 0, 0, 1)]
 
 
-def test_a_job_with_an_interval_keeps_running(spark, lake, odd_dir, tmp_path):
-    rows, columns = SCORES
+def test_a_job_can_alternate_between_scheduled_runs_and_running_on(spark, lake, odd_dir, tmp_path):
+    rows, columns = PAYMENTS
     landing = tmp_path / "landing"
     landing.mkdir()
-    log = spark.readStream.schema(columns).parquet(str(landing))
-    job = scoring.start_model_monitor(log, lake, every="100 milliseconds")
+    payments = spark.readStream.schema(columns).parquet(str(landing))
+
+    def land(quarter: int) -> None:
+        pq.write_table(arrow_table(rows[quarter::4], columns), tmp_path / "draft")
+        (tmp_path / "draft").rename(landing / f"{quarter}.parquet")
+
+    land(0)
+    kpis.start_hourly_fraud(payments, lake).awaitTermination()
+    job = kpis.start_hourly_fraud(payments, lake, every="100 milliseconds")
     try:
-        for half in range(2):
-            pq.write_table(arrow_table(rows[half::2], columns), tmp_path / "draft")
-            (tmp_path / "draft").rename(landing / f"{half}.parquet")
+        for quarter in (1, 2):
+            land(quarter)
             job.processAllAvailable()
         assert job.isActive
     finally:
         job.stop()
-    assert_matches_sql(lake.read(scoring.MODEL_MONITOR), streams.MODEL_MONITOR_SQL, odd_dir)
+    land(3)
+    kpis.start_hourly_fraud(payments, lake).awaitTermination()
+
+    assert_matches_sql(lake.read(kpis.LIVE_HOURLY_FRAUD), streams.LIVE_HOURLY_FRAUD_SQL, odd_dir)

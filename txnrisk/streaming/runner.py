@@ -14,11 +14,17 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the keys for the progress report costs a second lookup for every row.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Saving only the changes to the state shortens each batch of a job that keeps running. A job that
+# stops after its batch would never get to a snapshot, and would replay all changes at every start.
+_LONG_RUNNING_SETTINGS = {
+    **_STATE_SETTINGS,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def job_folder(table: str) -> str:
     """Where the job that feeds a table keeps its checkpoint and working state."""
@@ -49,5 +55,5 @@ def start(
         .trigger(**trigger)
         .option("checkpointLocation", lake.path(f"{job_folder(table)}/checkpoint"))
     )
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _defaults(stream.sparkSession, _LONG_RUNNING_SETTINGS if every else _STATE_SETTINGS):
         return writer.start()
