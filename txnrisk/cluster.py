@@ -57,6 +57,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the duration of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a wide stage has on this cluster."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
