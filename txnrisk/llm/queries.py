@@ -1,12 +1,20 @@
 """Each operator applied to a whole table of a data folder, with digests in place of long texts."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.cluster import scratch_folder
+from txnrisk.llm import bpe, quality, warc
+from txnrisk.llm.chat import format_conversations
 from txnrisk.llm.jaccard_join import link_similar_documents
+from txnrisk.llm.language_id import fit_language_model, identify_languages
+from txnrisk.llm.mixing import mix_sources
 from txnrisk.llm.substring_dedup import remove_repeated_passages
 from txnrisk.llm.suffix_dedup import remove_repeated_bytes
 from txnrisk.llm.text import WHITE_SPACE
+from txnrisk.sources.scratch import stored
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -14,6 +22,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def word_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
+    """The lower-casing tokenizer of 49,408 ids, by default from the folder in TOKENIZER_DIR."""
+    return bpe.BytePairCodec(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and its verdict by the thresholds of its language and source."""
+    measured = stored(quality.measure(read_table(spark, data_dir)).drop("text"))
+    return quality.judge(measured, quality.fit_thresholds(measured)).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")),
+    )
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeated string of 400 bytes is cut everywhere."""
     return remove_repeated_bytes(read_table(spark, data_dir), depth=400).select(
@@ -39,3 +61,44 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir), window=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that has not seen a held-out quarter of them."""
+    docs = read_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    return identify_languages(docs, fit_language_model(docs.where(~held_out))).select(
+        *("doc_id", held_out.alias("held_out"), "lang_pred", "score"),
+        F.size("lang_spans").alias("n_spans"),
+    )
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged conversations as ChatML, without copies and without snapshots of longer ones."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of each page, as read back from newly written archives."""
+    folder = scratch_folder(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        *("payload_bytes", "payload_digest", "record_type"),
+        warc.page_id_of("refers_to").alias("refers_to"),
+    )
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shuffled corpus of the same size, in which sources weigh as the roots of their sizes."""
+    return mix_sources(read_table(spark, data_dir))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of tokens in each document, and digests of its ids and of their decoding."""
+    return bpe.encode(read_table(spark, data_dir), word_codec(), with_decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
