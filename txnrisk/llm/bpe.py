@@ -4,9 +4,11 @@ Each task works through its partition in blocks of a few megabytes. The differen
 are merged together in one index of pair occurrences, and every text then gathers the ids of its
 words. Nothing is shuffled.
 
-The file's own normalizer and pre-tokenizer cut the words, so that every rare character is treated
-as it was when the vocabulary was trained. Ids are stored as training shards hold them: a binary
-column of little-endian unsigned 32-bit integers, which ``numpy.frombuffer(ids, "<u4")`` reads.
+Words of common letters are recognized in bulk. All else is cut into words by the file's own
+normalizer and pre-tokenizer, so that every rare character is treated as it was in training.
+
+Ids are stored as training shards hold them: a binary column of little-endian unsigned 32-bit
+integers, which ``numpy.frombuffer(ids, "<u4")`` reads.
 """
 
 import json
@@ -23,13 +25,20 @@ from tokenizers import Tokenizer
 from txnrisk.llm.arrays import changes, list_column, offsets_of, struct_column
 from txnrisk.llm.frames import in_slices, with_fields
 from txnrisk.llm.pair_index import Merges
-from txnrisk.llm.text import Texts, is_white_space
+from txnrisk.llm.text import Texts, is_ascii_letter, is_white_space
 
 _BLOCK_BYTES = 2**22
 
 # The split pattern of lower-casing word-level vocabularies, besides the one built into ByteLevel.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# One word of Latin, Greek or Cyrillic letters, which need no normalizing except for their case.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]+$"
+_SENTENCE_MARKS = list(b".,;:!?")
+
+# Starts a word that is an added token. No UTF-8 text holds this byte.
+_ADDED = b"\xff"
+
 
 def _byte_letters() -> dict[int, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
@@ -53,11 +62,10 @@ class BytePairCodec:
         self._merges = Merges(spec["model"]["merges"], vocabulary)
         self._byte_of = _byte_letters()
         self._decodes_bytes = spec["decoder"] is not None
-
-        self._letter_ids, self._final_letter_ids = np.zeros((2, max(self._byte_of) + 1), np.int32)
-        for letter in self._byte_of:
-            self._letter_ids[letter] = vocabulary[chr(letter)]
-            self._final_letter_ids[letter] = vocabulary[chr(letter) + suffix]
+        self._byte_ids, self._final_byte_ids = np.zeros((2, 256), np.int32)
+        for letter, byte in self._byte_of.items():
+            self._byte_ids[byte] = vocabulary[chr(letter)]
+            self._final_byte_ids[byte] = vocabulary[chr(letter) + suffix]
 
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -69,7 +77,7 @@ class BytePairCodec:
         """The ids of each text."""
         chunks, chunk_offsets = _chunks(Texts.of(texts))
         chunks = chunks.dictionary_encode()
-        words = pa.array(map(self._words, chunks.dictionary.to_pylist()), pa.list_(pa.string()))
+        words = self._words(chunks.dictionary)
         distinct_words = words.values.dictionary_encode()
         word_ids = self._merge(distinct_words.dictionary)
         chunk_ids = _concatenate(word_ids.take(distinct_words.indices), words.offsets.to_numpy())
@@ -87,30 +95,44 @@ class BytePairCodec:
         rows = list_column(offsets, tokens.drop_null())
         if not self._decodes_bytes:
             return pc.binary_join(rows, " ")
-        letters = pc.binary_join(rows, "").to_pylist()
-        encoded = (text.translate(self._byte_of).encode("latin-1") for text in letters)
+        encoded = map(self._bytes_of, pc.binary_join(rows, "").to_pylist())
         return pa.array([data.decode(errors="replace") for data in encoded], pa.string())
 
-    def _words(self, chunk: str) -> list[str]:
-        """The words of a chunk in byte letters. An added token is a word marked by a raw space."""
+    def _words(self, chunks: pa.StringArray) -> pa.ListArray:
+        """The normalized words of each chunk, as bytes."""
+        (example,) = self._split(" A")
+        plain = pc.utf8_lower(chunks) if example.islower() else chunks
+        plain = plain if example.startswith(b" ") else pc.ascii_ltrim(plain, " ")
+        as_one_word = list_column(np.arange(len(chunks) + 1), plain.cast(pa.binary()))
+
+        others = pc.indices_nonzero(pc.invert(pc.match_substring_regex(chunks, _PLAIN_WORD)))
+        split = pa.array(map(self._split, chunks.take(others).to_pylist()), as_one_word.type)
+        choice = np.arange(len(chunks))
+        choice[others] = len(chunks) + np.arange(len(others))
+        return pa.concat_arrays([as_one_word, split]).take(choice)
+
+    def _split(self, chunk: str) -> list[bytes]:
         if chunk in self._added:
-            return [f" {chunk}"]
+            return [_ADDED + chunk.encode()]
         parts = self._added_pattern.split(chunk)
         if len(parts) > 1:
-            return list(chain.from_iterable(map(self._words, parts)))
+            return list(chain.from_iterable(map(self._split, parts)))
         normalized = self._normalizer.normalize_str(chunk) if self._normalizer else chunk
-        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normalized)]
+        words = self._pre_tokenizer.pre_tokenize_str(normalized)
+        return [self._bytes_of(letters) for letters, _ in words]
 
-    def _merge(self, words: pa.StringArray) -> pa.BinaryArray:
+    def _bytes_of(self, letters: str) -> bytes:
+        return letters.translate(self._byte_of).encode("latin-1")
+
+    def _merge(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each word."""
-        offsets = offsets_of(pc.utf8_length(words).to_numpy())
-        letters = np.frombuffer(Texts.of(words).data.tobytes().decode().encode("utf-32-le"), "<u4")
-        symbols, lasts = self._letter_ids[letters], offsets[1:] - 1
-        symbols[lasts] = self._final_letter_ids[letters[lasts]]
+        data, offsets = Texts.of(words)
+        symbols, lasts = self._byte_ids[data], offsets[1:] - 1
+        symbols[lasts] = self._final_byte_ids[data[lasts]]
         ids, counts = self._merges.apply(symbols, offsets)
         merged = Texts(ids.astype("<u4").view(np.uint8), 4 * offsets_of(counts)).column()
 
-        marked = pa.array([f" {token}" for token in self._added], pa.string())
+        marked = pa.array([_ADDED + token.encode() for token in self._added], pa.binary())
         added_ids = pa.array([n.to_bytes(4, "little") for n in self._added.values()], pa.binary())
         return pc.coalesce(added_ids.take(pc.index_in(words, marked)), merged)
 
@@ -137,16 +159,23 @@ def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def _chunks(texts: Texts) -> tuple[pa.StringArray, np.ndarray]:
-    """The texts cut wherever ASCII white space follows a visible character, and each one's first.
+    """The texts cut into chunks of about a word, and the number of each text's first chunk.
 
-    No word of the tokenizer reaches across such a cut, so equal chunks have equal ids.
+    No word of the tokenizer reaches across a cut, so equal chunks have equal ids. The cuts lie
+    before a run of white space, between a lone line break and a letter, and between a letter and a
+    sentence mark.
     """
-    is_space = is_white_space(texts.data)
-    cuts = np.flatnonzero(is_space[2:] & ~is_space[1:-1]) + 2
+    data = np.append(texts.data, np.uint8(0))
+    is_space, is_letter = is_white_space(data), is_ascii_letter(data)
+    gaps = np.flatnonzero(is_space[2:] & ~is_space[1:-1]) + 2
     wide_spaces = (chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace())
     endings = [int.from_bytes(space[-2:]) for space in wide_spaces]
-    cuts = cuts[~np.isin(texts.data[cuts - 2].astype(np.int32) << 8 | texts.data[cuts - 1], endings)]
-    bounds = np.sort(np.concatenate([cuts, texts.offsets]))
+    gaps = gaps[~np.isin(data[gaps - 2].astype(np.int32) << 8 | data[gaps - 1], endings)]
+    line_starts = gaps[(data[gaps] == ord("\n")) & is_letter[gaps + 1]] + 1
+    word_ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+    marks = word_ends[np.isin(data[word_ends], _SENTENCE_MARKS)]
+
+    bounds = np.sort(np.concatenate([gaps, line_starts, marks, texts.offsets]))
     bounds = bounds[changes(bounds)]
     chunks = Texts(texts.data, bounds).column().view(pa.string())
     return chunks, np.searchsorted(bounds, texts.offsets)
@@ -166,7 +195,7 @@ def _require_supported(spec: dict) -> None:
 
     def keeps_cuts(step: dict) -> bool:
         match step:
-            case {"type": "NFC" | "NFD" | "Lowercase"}:
+            case {"type": "NFC" | "Lowercase"}:
                 return True
             case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
                 return True

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm import quantiles
 from txnrisk.llm.arrays import count_per_list, mix, struct_column
 from txnrisk.llm.frames import in_slices, spare_name, with_fields
-from txnrisk.llm.text import Texts, Words, is_white_space
+from txnrisk.llm.text import Texts, Words, is_ascii_letter, is_white_space
 from txnrisk.operators.joins import join_lookup
 from txnrisk.sources.scratch import stored
 
@@ -173,8 +173,8 @@ def _counts() -> Column:
 def _count(column: pa.Array) -> pa.StructArray:
     texts = Texts.of(column)
     words, data = Words(texts), texts.data
-    starts_character, lowered = (data & 0xC0) != 0x80, data | 0x20
-    is_letter = ((lowered >= ord("a")) & (lowered <= ord("z"))) | (data >= 0xC0)
+    starts_character = (data & 0xC0) != 0x80
+    is_letter = is_ascii_letter(data) | (data >= 0xC0)
     is_symbol = np.logical_or.reduce([data == symbol for symbol in SYMBOLS])
     lines = [list(filter(bytes.strip, text.split(b"\n"))) for text in texts.column().to_pylist()]
     return struct_column(

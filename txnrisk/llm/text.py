@@ -26,6 +26,12 @@ def is_white_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    """Flags the bytes of A to Z in either case."""
+    lowered = data | 0x20
+    return (lowered >= ord("a")) & (lowered <= ord("z"))
+
+
 class Texts(NamedTuple):
     """The UTF-8 bytes of some texts back to back, and where each text starts."""
 
