@@ -122,7 +122,7 @@ def _sets_with_partners(
 
     key = ["doc_id", "version"]
     (n_tokens,) = distinct_sets.agg(F.sum("n_shingles")).first()
-    buckets = Buckets.for_records(texts.sparkSession, n_tokens or 0)
+    buckets = Buckets.for_records(n_tokens or 0)
     shared = matched_positions(texts.join(distinct_sets, key, "left_semi"), occurrences, buckets)
     has_enough = 100 * F.size("positions").cast("long") >= percent * F.col("n_shingles")
     hopeful = texts.join(distinct_sets.join(shared, "doc_id").where(has_enough), key)

@@ -16,9 +16,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from txnrisk.cluster import task_count
 from txnrisk.llm.arrays import changes, list_column, mix, row_slices
 
 BUCKET_RECORDS = 2**19
@@ -55,9 +54,9 @@ class Buckets(NamedTuple):
     fan_out: int = 2**13
 
     @classmethod
-    def for_records(cls, spark: SparkSession, n_records: int) -> "Buckets":
-        """Enough buckets to bound the size of each, and to load all tasks evenly."""
-        return cls(max(4 * task_count(spark), math.ceil(n_records / BUCKET_RECORDS)))
+    def for_records(cls, n_records: int) -> "Buckets":
+        """As many buckets as the records fill. Any more would only cut the packs smaller."""
+        return cls(max(1, math.ceil(n_records / BUCKET_RECORDS)))
 
     def strides(self) -> list[int]:
         """For each hop, the size of the stretch of buckets that it narrows a record down to."""

@@ -54,12 +54,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, period: int = 7)
     shared_anchors = matched_positions(
         texts,
         partial(_anchors, window=window, period=period),
-        Buckets.for_records(docs.sparkSession, n_anchors),
+        Buckets.for_records(n_anchors),
     )
     repeated_windows = matched_positions(
         texts.join(shared_anchors, "doc_id"),
         partial(_extensions, window=window, period=period),
-        Buckets.for_records(docs.sparkSession, n_words),
+        Buckets.for_records(n_words),
         earlier_only=True,
     )
 
