@@ -1,40 +1,30 @@
-"""Fitting work to the cores of the cluster."""
+"""Shared folders, temporary settings and concurrent jobs."""
 
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tests.comparison import plan_of, rows_of
-from txnrisk.cluster import concurrently, in_even_tasks, on_all_cores, shared_folder, task_count
+from txnrisk.cluster import concurrently, setting, shared_folder
+from txnrisk.sources.files import Files
+from txnrisk.sources.scratch import stored, working_tables
 
-ROWS = 8000
 
+def test_overlapping_blocks_restore_a_setting_only_when_the_last_one_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    first, second = setting(spark, key, "7"), setting(spark, key, "7")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key, None) is None
 
-def task_sizes(rows: DataFrame) -> list[int]:
-    return [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
 
-
-def test_a_lopsided_table_is_dealt_evenly_and_always_alike(spark):
-    cores = spark.sparkContext.defaultParallelism
-    lopsided = spark.range(ROWS * cores, numPartitions=cores).where(F.col("id") < ROWS)
-    dealt = in_even_tasks(lopsided)
-    assert max(task_sizes(dealt)) <= ROWS / cores + 1
-    assert rows_of(dealt) == rows_of(in_even_tasks(lopsided))
-
-
-@pytest.mark.parametrize("splits_per_task", [1, 10])
-def test_an_even_table_is_not_shuffled_and_runs_in_few_waves(spark, splits_per_task):
-    laid_out = in_even_tasks(spark.range(ROWS, numPartitions=splits_per_task * task_count(spark)))
-    assert "Range" in plan_of(laid_out) and "Exchange" not in plan_of(laid_out)
-    assert len(task_sizes(laid_out)) <= 4 * task_count(spark)
-
-
-def test_heavy_work_is_dealt_out_only_where_cores_would_idle(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert len(task_sizes(on_all_cores(spark.range(ROWS, numPartitions=1), "id"))) == cores
-    assert "Exchange" not in plan_of(on_all_cores(spark.range(ROWS, numPartitions=cores), "id"))
+def test_working_tables_go_with_their_block_and_stored_ones_stay(spark):
+    with working_tables(spark) as store:
+        working = store(spark.range(5))
+        result = stored(working.where("id > 1"))
+    path = working.inputFiles()[0]
+    assert result.count() == 3 and not Files(spark, path).exists(path)
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

@@ -1,6 +1,7 @@
 """Training and test sides, and folds."""
 
 import math
+import shutil
 from collections import Counter
 
 import pandas as pd
@@ -8,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
-from tests.made_up import DAY, frame, payment, stored_frame
+from tests.made_up import DAY, csv_text, frame, payment, stored_frame
 from txnrisk import TrainingSettings
 from txnrisk.operators import splits
+from txnrisk.operators.row_keys import with_row_key
 from txnrisk.queries import preparation
-from txnrisk.sources.tables import read_payments
+from txnrisk.schema import PAYMENT_COLUMNS
+from txnrisk.sources.csv_import import read_payment_csv
+from txnrisk.sources.tables import keyed_payments, read_payments
 
 
 def assert_about_a_fifth_is_held_out(sided: pd.DataFrame, groups: pd.Series) -> None:
@@ -40,7 +44,8 @@ def test_every_row_gets_one_side_regardless_of_class_and_time(spark, request, qu
 @pytest.mark.parametrize("split", [splits.random_split, splits.stratified_split])
 def test_sides_depend_on_the_seed_but_not_on_the_tasks(spark, tmp_path, configure, split):
     def held_out(settings: TrainingSettings) -> set:
-        payments = stored_frame(spark, tmp_path, [payment(txn_id) for txn_id in range(1000)])
+        stored_frame(spark, tmp_path, [payment(txn_id) for txn_id in range(1000)])
+        payments = keyed_payments(spark, str(tmp_path))
         return set(rows_of(split(payments, settings).where(splits.is_test()).select("txn_id")))
 
     first = held_out(TrainingSettings())
@@ -58,6 +63,38 @@ def test_a_table_that_is_written_again_alike_keeps_its_sides(spark, lake):
     assert first == second
 
 
+@pytest.mark.parametrize("layout", [{"maxRecordsPerFile": 2}, {"partitionBy": "txn_id"}])
+def test_rows_in_many_equal_files_each_have_their_own_draw(spark, tmp_path, layout):
+    copies = frame(spark, [payment(0) | {"txn_id": number // 2} for number in range(200)])
+    copies.coalesce(1).write.save(str(tmp_path / "first"), **layout)
+    shutil.copytree(tmp_path / "first", tmp_path / "moved here")
+
+    sided, moved = (
+        splits.random_split(keyed_payments(spark, str(tmp_path / folder))).toPandas()
+        for folder in ("first", "moved here")
+    )
+    assert sided.row_key.is_unique and set(sided.row_key) == set(moved.row_key)
+    assert_about_a_fifth_is_held_out(sided, sided.class_label)
+
+
+def test_rows_without_a_key_get_the_same_sides_from_any_source_in_any_order(spark, tmp_path):
+    rows = [payment(txn_id) for txn_id in range(600)] + [payment(0, class_label=1)] * 300
+    (tmp_path / "payments.csv").write_text(csv_text(rows))
+    from_csv = splits.random_split(read_payment_csv(spark, str(tmp_path)))
+    in_memory = splits.random_split(frame(spark, rows[::-1]).select(*PAYMENT_COLUMNS).repartition(7))
+    assert_same_rows(rows_of(from_csv), rows_of(in_memory))
+
+    sided = from_csv.toPandas()
+    assert len(sided) == len(rows) and sided.row_key.is_unique
+    assert_about_a_fifth_is_held_out(sided, sided.class_label)
+
+
+def test_every_copy_of_a_hot_row_gets_its_own_key(spark):
+    keyed = with_row_key(spark.range(25_003).select(F.least("id", F.lit(2)).alias("value")))
+    sizes = keyed.groupBy("value").agg(F.count("*"), F.count_distinct("row_key"))
+    assert sorted(rows_of(sizes)) == [(0, 1, 1), (1, 1, 1), (2, 25_001, 25_001)]
+
+
 def test_stratified_sides_are_exact_in_every_class(spark, tmp_path):
     sizes = {0: 998, 1: 13, 2: 2, 3: 3, None: 7}
     copies = [payment(1, class_label=label) for label, size in sizes.items() for _ in range(size)]
@@ -68,7 +105,7 @@ def test_stratified_sides_are_exact_in_every_class(spark, tmp_path):
 
 def test_the_folds_of_a_class_differ_by_at_most_one_row(spark):
     payments = frame(spark, [payment(n, class_label=int(n < 11)) for n in range(511)])
-    folded = splits.stratified_folds(payments, 3, row_key=F.col("txn_id"))
+    folded = splits.stratified_folds(payments, 3)
     sizes = Counter(rows_of(folded.select("class_label", "fold")))
     assert sorted(sizes[0, fold] for fold in (1, 2, 3)) == [166, 167, 167]
     assert sorted(sizes[1, fold] for fold in (1, 2, 3)) == [3, 4, 4]

@@ -25,10 +25,12 @@ from txnrisk.ml.clustering import cluster_frauds
 from txnrisk.ml.scaling import NothingToLearnError, standardize
 from txnrisk.ml.scoring import score_payments
 from txnrisk.ml.store import SavedModel, latest_version, load_model, save_model
+from txnrisk.operators.balancing import bounded_sample
 from txnrisk.operators.features import add_features
+from txnrisk.operators.row_keys import with_row_key
 from txnrisk.plans.models import train_scoring_model
 from txnrisk.plans.silver import silver_rows
-from txnrisk.schema import DELIVERY_SCHEMA, MODEL_FEATURES
+from txnrisk.schema import DELIVERY_SCHEMA, MODEL_FEATURES, PAYMENT_COLUMNS
 from txnrisk.sources.files import Files
 
 PAYMENTS = learnable_payments()
@@ -84,7 +86,10 @@ def test_the_credits_of_all_features_add_up_to_the_score(spark, forest):
     reasons = explain.prediction_reasons(feed, forest, reasons=len(MODEL_FEATURES)).toPandas()
 
     by_payment = reasons.groupby("txn_id")
-    assert set(by_payment.groups) == set(range(2, 12))
+    scored = forest.score(frame(spark, alerts, DELIVERY_SCHEMA))
+    flagged = {row.txn_id for row in scored.where("predicted_fraud = 1").collect()}
+    assert len(flagged) >= 8 and flagged & {0, 1}
+    assert set(by_payment.groups) == flagged - {0, 1}
     starting_points = by_payment.fraud_probability.first() - by_payment.contribution.sum()
     assert np.ptp(starting_points) < 1e-12
     assert starting_points.mean() == pytest.approx(0.5, abs=0.05)
@@ -103,11 +108,33 @@ def test_later_payments_do_not_influence_the_backtest_models(spark, tmp_path):
     assert_same_rows(scores_of_probe("wild", wild), scores_of_probe("calm", []))
 
 
+def test_a_bounded_sample_spares_the_frauds_and_keeps_the_weight_of_each_class(spark):
+    silver = with_row_key(silver_rows(frame(spark, PAYMENTS)))
+    sample = bounded_sample(silver, 500, seed=1).groupBy("class_label")
+    legit, fraud = sorted(rows_of(sample.agg(F.count("*"), F.sum("class_weight"))))
+    assert fraud == (1, 60, pytest.approx(750))
+    assert legit == (0, pytest.approx(440, rel=0.15), pytest.approx(750, rel=0.15))
+    assert_same_rows(rows_of(bounded_sample(silver, len(PAYMENTS), seed=1)), rows_of(silver))
+
+
+def test_a_forest_on_a_small_sample_is_still_judged_on_all_rows(spark):
+    silver = silver_rows(frame(spark, PAYMENTS).select(*PAYMENT_COLUMNS))
+    settings = replace(SMALL_FOREST, max_training_rows=200)
+    results = experiments.compare_models(silver, settings).toPandas()
+    assert (results.usable_rows == len(PAYMENTS)).all() and (results.auc_roc > 0.9).all()
+    assert (results.tp + results.fp + results.tn + results.fn).between(240, 360).all()
+
+
+def test_clustering_says_when_it_stops_before_converging(spark, caplog):
+    cluster_frauds(frame(spark, PAYMENTS), starts=1, max_iterations=1)
+    assert "had not converged" in caplog.text
+
+
 def test_the_scaling_can_be_kept_from_seeing_the_test_rows(spark, tmp_path):
     silver = silver_rows(stored_frame(spark, tmp_path, PAYMENTS))
-    with training.holdout(silver, replace(SMALL_FOREST, scale_on_train_only=True)) as data:
-        (train_mean,) = data.train.agg(F.avg(vector_to_array("unscaled")[0])).first()
-        assert data.scaling.stages[1].mean[0] == pytest.approx(train_mean)
+    data = training.holdout(silver, replace(SMALL_FOREST, scale_on_train_only=True))
+    (train_mean,) = data.train.agg(F.avg("v1")).first()
+    assert data.scaling.stages[1].mean[0] == pytest.approx(train_mean)
 
 
 @pytest.mark.parametrize("values", [[0.1], [0.1] * 7, [0.0, 0.0], [1.7e308, -1.7e308, 0.0]])

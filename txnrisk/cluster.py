@@ -1,6 +1,10 @@
 """Fitting work to the cluster: shared scratch space, caching, task counts and concurrent jobs."""
 
+import atexit
+import re
+import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -9,28 +13,29 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 9
 
-# Tasks are uneven if the largest holds this many times one core's fair share of the rows.
-_UNEVEN = 1.5
+# For each session and setting that is changed just now, the value that each open block found.
+_FOUND_VALUES: dict[tuple[SparkSession, str], list[str | None]] = {}
+_SETTINGS_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="txnrisk-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -59,16 +64,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one setting of the session for the duration of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change one setting of the session for the duration of a block.
+
+    Where the blocks of several threads overlap, the last one to end restores the original value.
+    """
+    with _SETTINGS_LOCK:
+        found = _FOUND_VALUES.setdefault((spark, key), [])
+        found.append(spark.conf.get(key, None))
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _SETTINGS_LOCK:
+            if (before := found.pop()) is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+            if not found:
+                del _FOUND_VALUES[spark, key]
 
 
 def task_count(spark: SparkSession) -> int:
@@ -86,28 +99,6 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(4 * task_count(rows.sparkSession))
 
 
-def on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal a table of fewer file splits than cores by a unique key, ahead of heavy work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def in_even_tasks(rows: DataFrame) -> DataFrame:
-    """Lay a table out for an algorithm of many passes, each of which waits for its slowest task.
-
-    Only a table of few and uneven file splits is shuffled for that. It is then saved in a fixed
-    order, so that a seeded algorithm gives the same result in a rerun and in a retried task.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < 2 * cores:
-        sizes = rows.groupBy(F.spark_partition_id()).count()
-        (is_uneven,) = sizes.agg(F.max("count") > _UNEVEN * F.sum("count") / cores).first()
-        if is_uneven:
-            dealt = rows.repartition(cores)
-            return materialize(dealt.sortWithinPartitions(F.xxhash64(*rows.columns)))
-    return in_few_tasks(rows)
-
-
 def concurrently(
     spark: SparkSession,
     job: Callable[[Item], Result],

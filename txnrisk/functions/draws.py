@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 _DRAW_BITS = 53
 
 
-def stored_position() -> Column:
-    """Where a row of a Parquet table is stored: the only thing that tells exact copies apart.
+def stored_position(root_uri: str = "") -> Column:
+    """A hash of where a row of a Parquet table is stored: its file's path and its place in that.
 
-    A file is known by its size and name. Spark's own names count up to ``part-00017``, without the
-    random id of the write, so that a table which is written again alike keeps its positions.
+    Only the path below ``root_uri`` counts, so that a table can be moved without changing it.
     """
-    name = F.col("_metadata.file_name")
-    lasting_name = F.when(name.startswith("part-"), F.substring_index(name, "-", 2)).otherwise(name)
-    return F.xxhash64(lasting_name, "_metadata.file_size", "_metadata.row_index")
+    path = F.substr("_metadata.file_path", F.lit(len(root_uri) + 1))
+    return F.xxhash64(path, "_metadata.row_index")
 
 
 def uniform_draw(key: Column, seed: int) -> Column:

@@ -1,5 +1,7 @@
 """Grouping known frauds into patterns."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,23 +12,25 @@ from txnrisk.functions.features import all_present, is_fraud
 from txnrisk.schema import COMPONENTS
 from txnrisk.settings import DEFAULT_TRAINING
 
-_MAX_ITERATIONS = 50
-_FRAUDS_PER_TASK = 50_000
-_MIN_TASKS, _MAX_TASKS = 4, 16_384
+log = logging.getLogger(__name__)
 
 
 def cluster_frauds(
-    payments: DataFrame, clusters: int = 4, starts: int = 3, seed: int = DEFAULT_TRAINING.seed
+    payments: DataFrame,
+    clusters: int = 4,
+    starts: int = 3,
+    seed: int = DEFAULT_TRAINING.seed,
+    tasks: int = 4,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Each fraud with all its components once, with its k-means cluster and that cluster's size.
 
     The components have heavy tails, on which a single start can spend a centre on a few outliers,
     so the tightest of several starts is kept. The seeded choice of the first centres depends on the
-    layout of the rows, so that is made to follow from nothing but their ids and number.
+    layout of the rows, so that follows from nothing but their ids and ``tasks``; allow one task for
+    every million frauds or so. A fit that has not settled after ``max_iterations`` logs a warning.
     """
     spark = payments.sparkSession
-    full_tasks = payments.where(is_fraud()).count() // _FRAUDS_PER_TASK
-    tasks = min(max(full_tasks, _MIN_TASKS), _MAX_TASKS)
     frauds = (
         payments.where(is_fraud() & all_present(COMPONENTS))
         .select("txn_id", "amount", *COMPONENTS)
@@ -41,13 +45,15 @@ def cluster_frauds(
 
         def fit(start: int) -> KMeansModel:
             return KMeans(
-                k=possible, seed=seed + start, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id"
+                k=possible, seed=seed + start, maxIter=max_iterations, predictionCol="cluster_id"
             ).fit(points)
 
         if possible > 1:
             models = concurrently(spark, fit, range(starts)).values()
             # Costs are compared to nine digits: the last ones depend on the order of summing.
             best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+            if best.summary.numIter >= max_iterations:
+                log.warning("k-means had not converged after %d iterations", max_iterations)
             assigned = best.transform(points)
         else:
             assigned = points.withColumn("cluster_id", F.lit(0))

@@ -1,29 +1,31 @@
 """Comparisons that guide the choice of model, imbalance treatment and parameters.
 
-Each takes Silver rows that come straight from a Parquet table. The held-out scores are saved in
-the shared folder, so a result stays cheap to read after the training rows have been released.
+Each takes any DataFrame of payments that have their features. The held-out scores are saved in the
+shared folder, so a result is cheap to read however many metrics it holds.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import concurrently
+from txnrisk.cluster import concurrently, materialize
 from txnrisk.functions.features import SECONDS_PER_DAY
 from txnrisk.ml import training
-from txnrisk.ml.scaling import fit_scaling
-from txnrisk.ml.scoring import add_probabilities, held_out_scores, predicted_fraud
+from txnrisk.ml.scaling import assemble, fit_scaling
+from txnrisk.ml.scoring import add_probabilities, held_out_scores
 from txnrisk.operators.balancing import ClassCounts, add_class_weight, oversample
 from txnrisk.operators.curves import exact_auc, scorecard
 from txnrisk.operators.evaluation import add_fraud_metrics, add_weighted_metrics
-from txnrisk.operators.features import usable_rows
-from txnrisk.operators.splits import is_test, random_split, stratified_folds
+from txnrisk.operators.features import add_features, usable_rows
+from txnrisk.operators.row_keys import with_row_key
+from txnrisk.operators.splits import is_test, split_distribution, stratified_folds
 from txnrisk.schema import LOGISTIC_REGRESSION, RANDOM_FOREST
 from txnrisk.settings import DEFAULT_TRAINING, TrainingSettings
+from txnrisk.sources.scratch import stored
 from txnrisk.sources.small import small_frame
 
 
@@ -38,44 +40,67 @@ def model_metrics(scores: DataFrame, usable_row_count: int) -> DataFrame:
 
 
 def held_out_predictions(
-    silver: DataFrame, classifier: Estimator, settings: TrainingSettings = DEFAULT_TRAINING
+    silver: DataFrame,
+    classifiers: Mapping[str, training.Classifier],
+    settings: TrainingSettings = DEFAULT_TRAINING,
 ) -> DataFrame:
-    """Every usable row with its side. Test rows get the verdict of a model fitted on the others."""
-    sided = random_split(silver, settings)
-    with training.holdout(sided, settings) as data:
-        model = training.fit_model(classifier, data.scaling, data.train)
-    return (
-        add_probabilities(usable_rows(sided), {"fraud_probability": model})
-        .withColumn("fraud_probability", F.when(is_test(), F.col("fraud_probability")))
-        .select("*", predicted_fraud())
-    )
+    """Every usable row with its side, and one column for each of the named classifiers.
+
+    It holds the fraud probability of a test row, by a model fitted on the training rows.
+    """
+    data = training.holdout(silver, settings)
+    models = training.fit_models(classifiers, data.scaling, data.train)
+    return add_probabilities(data.test, models).unionByName(data.train, allowMissingColumns=True)
 
 
 def compare_models(silver: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:
     """The regression and the forest, judged on the same held-out rows."""
-    with training.holdout(silver, settings) as data:
-        models = training.fit_models(training.both_classifiers(settings), data.scaling, data.train)
-        return model_metrics(held_out_scores(data.test, models), data.size)
+    data = training.holdout(silver, settings)
+    models = training.fit_models(training.both_classifiers(settings), data.scaling, data.train)
+    return model_metrics(held_out_scores(data.test, models), data.size)
+
+
+@dataclass(frozen=True)
+class Trial:
+    """The usable payments with their side, and a column of test scores under each model's name."""
+
+    predictions: DataFrame
+
+    def class_shares(self) -> DataFrame:
+        """The size and share of each class on both sides."""
+        return split_distribution(self.predictions)
+
+    def metrics(self) -> DataFrame:
+        """The figures of both models on the same test rows."""
+        test, names = self.predictions.where(is_test()), [LOGISTIC_REGRESSION, RANDOM_FOREST]
+        scores = test.unpivot("class_label", names, "model_name", "score")
+        return model_metrics(scores, self.predictions.count())
+
+
+def try_models(payments: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> Trial:
+    """Split any table of the 31 source columns and fit both models, without a lake or a key."""
+    weighted = add_class_weight(add_features(with_row_key(payments)))
+    return Trial(stored(held_out_predictions(weighted, training.both_classifiers(settings), settings)))
 
 
 def compare_imbalance_treatments(
     featured: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> DataFrame:
     """The regression fitted on untreated, weighted and oversampled rows, on one untouched test."""
-    with training.holdout(featured, settings) as data:
-        counts = ClassCounts.of(data.train)
-        untreated = data.train.withColumn("class_weight", F.lit(1.0))
-        treated = {
-            "none": untreated,
-            "weighted": add_class_weight(untreated, counts),
-            "oversampled": oversample(untreated, counts),
-        }
+    data = training.holdout(featured, settings)
+    counts = ClassCounts.of(data.train)
+    untreated = data.train.withColumn("class_weight", F.lit(1.0))
+    treated = {
+        "none": untreated,
+        "weighted": add_class_weight(untreated, counts),
+        "oversampled": oversample(untreated, counts),
+    }
 
-        def fit(strategy: str) -> PipelineModel:
-            regression = training.logistic_regression(settings)
-            return training.fit_model(regression, data.scaling, treated[strategy])
+    def fit(strategy: str) -> PipelineModel:
+        regression = training.logistic_regression(settings)
+        return regression(data.scaling, treated[strategy])
 
-        scores = held_out_scores(data.test, training.fit_each(fit, treated, data.train))
+    scores = held_out_scores(data.test, training.fit_each(fit, treated, data.train))
 
     strategy = F.col("model_name")
     with_copies = counts.legit + counts.fraud * counts.fraud_copies()
@@ -99,8 +124,8 @@ def search_forest_depth(
     forests = {
         depth: training.random_forest(replace(settings, max_depth=depth)) for depth in depths
     }
-    with training.holdout(silver, settings) as data:
-        scores = held_out_scores(data.test, training.fit_models(forests, data.scaling, data.train))
+    data = training.holdout(silver, settings)
+    scores = held_out_scores(data.test, training.fit_models(forests, data.scaling, data.train))
     place = F.row_number().over(Window.orderBy(F.desc("auc_roc"), "model_name"))
     return scorecard(scores).select(
         F.col("model_name").alias("max_depth"),
@@ -127,23 +152,24 @@ def cross_validate_penalty(
         for fold in numbers
     }
 
-    with training.training_rows(stratified_folds(usable_rows(featured), folds, settings)) as rows:
-        size = rows.count()
-        trains = {fold: add_class_weight(rows.where(F.col("fold") != fold)) for fold in numbers}
-        scalings = concurrently(spark, lambda fold: fit_scaling(trains[fold]), numbers)
+    folded = stratified_folds(usable_rows(featured), folds, settings)
+    rows = materialize(assemble(folded).select("unscaled", "class_label", "fold"))
+    size = rows.count()
+    trains = {fold: add_class_weight(rows.where(F.col("fold") != fold)) for fold in numbers}
+    scalings = concurrently(spark, lambda fold: fit_scaling(trains[fold]), numbers)
 
-        def fit(trial: str) -> PipelineModel:
-            strength, fold = trials[trial]
-            regression = training.logistic_regression(replace(settings, l2_strength=strength))
-            return training.fit_model(regression, scalings[fold], trains[fold])
+    def fit(trial: str) -> PipelineModel:
+        strength, fold = trials[trial]
+        regression = training.logistic_regression(replace(settings, l2_strength=strength))
+        return regression(scalings[fold], trains[fold])
 
-        models = training.fit_each(fit, trials, trains[1])
+    models = training.fit_each(fit, trials, trains[1])
 
-        def score(fold: int) -> DataFrame:
-            of_fold = {trial: model for trial, model in models.items() if trials[trial][1] == fold}
-            return held_out_scores(rows.where(F.col("fold") == fold), of_fold)
+    def score(fold: int) -> DataFrame:
+        of_fold = {trial: model for trial, model in models.items() if trials[trial][1] == fold}
+        return held_out_scores(rows.where(F.col("fold") == fold), of_fold)
 
-        scores = reduce(DataFrame.unionByName, concurrently(spark, score, numbers).values())
+    scores = reduce(DataFrame.unionByName, concurrently(spark, score, numbers).values())
 
     every_trial = small_frame(
         spark,
@@ -176,10 +202,8 @@ def backtest(
     have been on the day. The later rows are not even read for it.
     """
     is_past = F.col("time_sec") < cutoff_sec
-    with training.training_rows(featured.where(is_past)) as past:
-        train = add_class_weight(past)
-        scaling = fit_scaling(train)
-        models = training.fit_models(training.both_classifiers(settings), scaling, train)
+    train = add_class_weight(usable_rows(featured.where(is_past)))
+    models = training.fit_models(training.both_classifiers(settings), fit_scaling(train), train)
     return add_probabilities(
         usable_rows(featured.where(~is_past)),
         {"lr_probability": models[LOGISTIC_REGRESSION], "rf_probability": models[RANDOM_FOREST]},

@@ -12,7 +12,6 @@ from txnrisk.ml.scoring import classify, score_payments
 from txnrisk.ml.store import SavedModel
 from txnrisk.operators.features import add_features
 from txnrisk.operators.joins import join_lookup
-from txnrisk.operators.ordering import top_per_group
 from txnrisk.schema import FRAUD, LEGIT
 from txnrisk.sources.small import small_frame
 
@@ -46,8 +45,8 @@ def coefficients(spark: SparkSession, regression: PipelineModel) -> DataFrame:
     return small_frame(spark, zip(terms, values, strict=True), "term string, coefficient double")
 
 
-def _leaf_paths(spark: SparkSession, model: SavedModel) -> DataFrame:
-    """For each leaf of the saved forest, how every split above it changed the fraud share.
+def _leaf_credits(spark: SparkSession, model: SavedModel) -> DataFrame:
+    """For each leaf of the saved forest, how each feature's splits above it changed the fraud share.
 
     Nodes are numbered in preorder, so a leaf lies to the right of a split exactly if its number
     is at least that of the right child.
@@ -87,9 +86,14 @@ def _leaf_paths(spark: SparkSession, model: SavedModel) -> DataFrame:
         levels = F.array_repeat(F.lit(0), forest.getMaxDepth())
         return F.aggregate(levels, F.array(F.lit(0)), descend, steps)
 
+    def credit(place: Column) -> Column:
+        on_feature = F.filter("steps", lambda step: step["place"] == place)
+        return F.aggregate(on_feature, F.lit(0.0), lambda total, step: total + step["change"])
+
     paths = F.transform(F.filter(nodes, lambda each: each["left"] < 0), steps_to)
+    places = F.sequence(F.lit(0), F.lit(forest.numFeatures - 1))
     return trees.select("tree", F.posexplode(paths).alias("leaf", "steps")).select(
-        F.struct("tree", "leaf").alias("tree_leaf"), "steps"
+        F.struct("tree", "leaf").alias("tree_leaf"), F.transform(places, credit).alias("credits")
     )
 
 
@@ -122,14 +126,16 @@ def prediction_reasons(deliveries: DataFrame, model: SavedModel, reasons: int =
     reached = flagged.select("txn_id", F.posexplode("leaves").alias("tree", "leaf")).select(
         "txn_id", F.struct("tree", "leaf").alias("tree_leaf")
     )
-    credits = (
-        join_lookup(reached, _leaf_paths(deliveries.sparkSession, model), "tree_leaf")
-        .select("txn_id", F.inline("steps"))
-        .groupBy("txn_id", "place")
-        .agg(F.sum("change").alias("contribution"))
+    credited = join_lookup(reached, _leaf_credits(deliveries.sparkSession, model), "tree_leaf")
+    totals = (
+        F.struct((-F.sum(F.col("credits")[place])).alias("loss"), F.lit(place).alias("place"))
+        for place in range(len(names))
+    )
+    ranked = credited.groupBy("txn_id").agg(F.sort_array(F.array(*totals)).alias("ranked"))
+    leading = ranked.select("txn_id", F.posexplode(F.slice("ranked", 1, reasons))).select(
+        *("txn_id", (F.col("pos") + 1).alias("reason_rank")),
+        *("col.place", (-F.col("col.loss")).alias("contribution")),
     )
-    order = [F.desc("contribution"), F.asc("place")]
-    leading = top_per_group(credits, ["txn_id"], order, reasons, "reason_rank")
     return flagged.join(leading, "txn_id").select(
         *("txn_id", "received_at", "amount", "fraud_probability", "reason_rank"),
         F.get(F.lit(names), "place").alias("feature"),

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.schema import MODEL_FEATURES
+from txnrisk.sources.small import small_frame
+
+# The share of its standard deviation, as a power of two, to which a feature's scaling is rounded.
+_SCALING_BITS = 30
 
 
 class NothingToLearnError(ValueError):
@@ -35,12 +39,36 @@ def assemble(rows: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFram
     return rows.withColumn("unscaled", array_to_vector(F.expr(f"array({values})")))
 
 
-def fit_scaling(usable: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
-    """Learn the mean and sample standard deviation of each of the named columns."""
+def _scaler() -> StandardScaler:
+    return StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
+
+
+def _moments(usable: DataFrame, names: Sequence[str]) -> tuple[list[float], list[float]]:
+    """The mean and the sample standard deviation of each of the named columns."""
     require_rows(usable)
-    assembler = VectorAssembler(inputCols=list(names), outputCol="unscaled")
-    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
-    return PipelineModel([assembler, scaler.fit(assemble(usable, names))])
+    fitted = _scaler().fit(assemble(usable, names))
+    return fitted.mean.toArray().tolist(), fitted.std.toArray().tolist()
+
+
+def _three_points(mean: float, std: float) -> tuple[float, float, float]:
+    """Three values whose mean and sample standard deviation are the given ones, rounded."""
+    if not 0 < std < math.inf:
+        return mean, mean, mean
+    step = math.ldexp(1, math.frexp(std)[1] - _SCALING_BITS)
+    mean, std = (round(value / step) * step for value in (mean, std))
+    return mean - std, mean, mean + std
+
+
+def fit_scaling(usable: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
+    """Learn the mean and sample standard deviation of each of the named columns, to nine digits.
+
+    The last digits depend on the order of summing. They would decide on which side of a tree's
+    threshold a value falls that lies exactly on it, and so make scores differ between clusters.
+    """
+    points = zip(*map(_three_points, *_moments(usable, names)), strict=True)
+    rounded = small_frame(usable.sparkSession, [(row,) for row in points], "point array<double>")
+    scaler = _scaler().fit(rounded.coalesce(1).select(array_to_vector("point").alias("unscaled")))
+    return PipelineModel([VectorAssembler(inputCols=list(names), outputCol="unscaled"), scaler])
 
 
 def feature_names(model: PipelineModel) -> list[str]:
@@ -61,8 +89,7 @@ def _standard_score(name: str, mean: float, std: float) -> str:
 def standardize(usable: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Replace the named columns by the values that a model fitted on these rows would see."""
     try:
-        scaler = fit_scaling(usable, names).stages[1]
-        means, deviations = scaler.mean.toArray().tolist(), scaler.std.toArray().tolist()
+        means, deviations = _moments(usable, names)
     except NothingToLearnError:
         means = deviations = [0.0] * len(names)
     scores = map(F.expr, map(_standard_score, names, means, deviations))

@@ -1,11 +1,11 @@
 """Fitting the two classifiers.
 
 A fitted model is one ``PipelineModel`` of feature order, scaling and classifier, so it scores any
-payments that have the engineered features.
+payments that have the engineered features. It depends on the rows and the settings, but not on the
+size of the cluster or on how the scan is cut into tasks.
 """
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
@@ -13,11 +13,12 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import cached, concurrently, in_even_tasks, shared_folder
+from txnrisk.cluster import concurrently, materialize
 from txnrisk.ml.scaling import add_feature_vector, assemble, fit_scaling, require_rows
+from txnrisk.operators.balancing import bounded_sample
 from txnrisk.operators.features import usable_rows
 from txnrisk.operators.splits import is_test, random_split
-from txnrisk.schema import COMPONENTS, LOGISTIC_REGRESSION, RANDOM_FOREST
+from txnrisk.schema import LOGISTIC_REGRESSION, MODEL_FEATURES, RANDOM_FOREST
 from txnrisk.settings import DEFAULT_TRAINING, TrainingSettings
 
 # Declaring both classes spares the forest a pass over the labels, and keeps its fraud probability
@@ -28,24 +29,28 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # How many training rows all the fits that run side by side may hold, for each core.
 _FITTED_ROWS_PER_CORE = 500_000
 
+# Fits a model, given a fitted scaling and usable rows that have their features and a class_weight.
+Classifier = Callable[[PipelineModel, DataFrame], PipelineModel]
 
-def logistic_regression(settings: TrainingSettings = DEFAULT_TRAINING) -> LogisticRegression:
-    """The class-weighted, L2-penalised baseline."""
-    return LogisticRegression(
+
+def logistic_regression(settings: TrainingSettings = DEFAULT_TRAINING) -> Classifier:
+    """The class-weighted, L2-penalised baseline. It learns from all training rows."""
+    estimator = LogisticRegression(
         labelCol="class_label",
         weightCol="class_weight",
         regParam=settings.l2_strength,
         maxIter=settings.max_iterations,
     )
+    return lambda scaling, train: _fit(estimator, scaling, train)
 
 
-def random_forest(settings: TrainingSettings = DEFAULT_TRAINING) -> RandomForestClassifier:
-    """The class-weighted forest.
+def random_forest(settings: TrainingSettings = DEFAULT_TRAINING) -> Classifier:
+    """The class-weighted forest. It learns from about ``max_training_rows`` at most.
 
     Remembering each row's node from level to level gives the same trees in about half the time of
     walking them from the root. The lineage of those nodes is cut only in very deep forests.
     """
-    return RandomForestClassifier(
+    estimator = RandomForestClassifier(
         weightCol="class_weight",
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
@@ -53,9 +58,10 @@ def random_forest(settings: TrainingSettings = DEFAULT_TRAINING) -> RandomForest
         cacheNodeIds=True,
         checkpointInterval=16,
     )
+    return lambda scaling, train: _fit(estimator, scaling, _forest_rows(train, settings))
 
 
-def both_classifiers(settings: TrainingSettings = DEFAULT_TRAINING) -> dict[str, Estimator]:
+def both_classifiers(settings: TrainingSettings = DEFAULT_TRAINING) -> dict[str, Classifier]:
     """The baseline and the forest by model name."""
     return {
         LOGISTIC_REGRESSION: logistic_regression(settings),
@@ -63,13 +69,25 @@ def both_classifiers(settings: TrainingSettings = DEFAULT_TRAINING) -> dict[str,
     }
 
 
-def fit_model(classifier: Estimator, scaling: PipelineModel, train: DataFrame) -> PipelineModel:
-    """Fit a classifier on usable rows that have their features and a class_weight."""
+def _forest_rows(train: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """The rows of a forest, in a layout that follows from their content alone.
+
+    Bootstrap samples are seeded by partition and place, so the layout decides the trees. Weights
+    are cut to single precision, whose sums are exact in any order and so break ties alike.
+    """
+    sample = bounded_sample(train, settings.max_training_rows, settings.seed)
+    weight = F.col("class_weight").cast("float").cast("double").alias("class_weight")
+    content = F.xxhash64(*MODEL_FEATURES, "class_label")
+    rows = sample.select(*MODEL_FEATURES, "class_label", weight)
+    dealt = rows.repartition(settings.forest_tasks, content).sortWithinPartitions(content)
+    return materialize(assemble(dealt).drop(*MODEL_FEATURES))
+
+
+def _fit(estimator: Estimator, scaling: PipelineModel, train: DataFrame) -> PipelineModel:
     require_rows(train)
-    shared_folder(train.sparkSession)
     label = F.col("class_label").cast("double").alias("label", metadata=_TWO_CLASSES)
     vectors = add_feature_vector(train, scaling)
-    fitted = classifier.fit(vectors.select("features", label, "class_label", "class_weight"))
+    fitted = estimator.fit(vectors.select("features", label, "class_label", "class_weight"))
     # The training summary holds on to the session. Spark would ship both with every scoring task,
     # and fails to once the session has used an Observation.
     fitted._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
@@ -90,28 +108,16 @@ def fit_each(
 
 
 def fit_models(
-    classifiers: Mapping[Hashable, Estimator], scaling: PipelineModel, train: DataFrame
+    classifiers: Mapping[Hashable, Classifier], scaling: PipelineModel, train: DataFrame
 ) -> dict[Hashable, PipelineModel]:
     """Fit several classifiers on the same rows."""
-    return fit_each(lambda name: fit_model(classifiers[name], scaling, train), classifiers, train)
-
-
-@contextmanager
-def training_rows(featured: DataFrame) -> Iterator[DataFrame]:
-    """The usable rows as vectors, kept on the executors for the many passes of fitting.
-
-    For every level of a forest, each task hands on a histogram of all its nodes, which can reach
-    hundreds of megabytes. The rows are therefore held in few, long tasks.
-    """
-    vectors = assemble(usable_rows(featured)).drop(*COMPONENTS)
-    with cached(in_even_tasks(vectors)) as rows:
-        yield rows
+    return fit_each(lambda name: classifiers[name](scaling, train), classifiers, train)
 
 
-def fit_on_all_rows(classifier: Estimator, silver: DataFrame) -> PipelineModel:
-    """Fit the scaling and a classifier on every usable Silver row, holding none out."""
-    with training_rows(silver) as rows:
-        return fit_model(classifier, fit_scaling(rows), rows)
+def fit_on_all_rows(classifier: Classifier, silver: DataFrame) -> PipelineModel:
+    """Fit the scaling and a classifier on the usable Silver rows, holding none out."""
+    rows = usable_rows(silver)
+    return classifier(fit_scaling(rows), rows)
 
 
 @dataclass(frozen=True)
@@ -133,11 +139,8 @@ class Holdout:
         return self.rows.where(is_test())
 
 
-@contextmanager
-def holdout(silver: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> Iterator[Holdout]:
+def holdout(silver: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> Holdout:
     """Split Silver at random, unless it already has a ``split`` column, and fit the scaling."""
-    sided = silver if "split" in silver.columns else random_split(silver, settings)
-    with training_rows(sided) as rows:
-        size = rows.count()
-        scaling = fit_scaling(rows.where(~is_test()) if settings.scale_on_train_only else rows)
-        yield Holdout(rows, size, scaling)
+    rows = usable_rows(silver if "split" in silver.columns else random_split(silver, settings))
+    scaling = fit_scaling(rows.where(~is_test()) if settings.scale_on_train_only else rows)
+    return Holdout(rows, rows.count(), scaling)

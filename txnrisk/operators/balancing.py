@@ -1,4 +1,4 @@
-"""Two remedies for rare frauds: weighting the classes, or copying the frauds."""
+"""Remedies for rare frauds: weighting the classes, copying the frauds, or thinning the rest."""
 
 import logging
 from dataclasses import dataclass
@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.cluster import task_count
+from txnrisk.functions.draws import uniform_draw
 from txnrisk.functions.features import is_fraud, is_labelled, is_legit
-from txnrisk.schema import FRAUD, LEGIT
+from txnrisk.operators.row_keys import with_row_key
+from txnrisk.schema import FRAUD, LEGIT, ROW_KEY
 from txnrisk.sources.small import small_frame
 
 log = logging.getLogger(__name__)
@@ -72,6 +74,26 @@ def add_class_weight(payments: DataFrame, counts: ClassCounts | None = None) ->
     return payments.withColumn("class_weight", weight.cast("double"))
 
 
+def bounded_sample(weighted: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """About ``max_rows`` of the labelled rows at most, with each class's total weight unchanged.
+
+    Each class may fill half of the bound and whatever the other leaves, so frauds are thinned last.
+    A table within the bound stays whole.
+    """
+    rows = with_row_key(weighted.where(is_labelled()))
+    counts = ClassCounts.of(rows)
+
+    def share_of(size: int, other_size: int) -> float:
+        return min(1.0, max(max_rows / 2, max_rows - other_size) / max(size, 1))
+
+    share = F.when(is_fraud(), share_of(counts.fraud, counts.legit)).otherwise(
+        share_of(counts.legit, counts.fraud)
+    )
+    # The key is hashed again, or the sample would follow the split that the same seed has drawn.
+    drawn = rows.where(uniform_draw(F.xxhash64(ROW_KEY), seed) < share)
+    return drawn.withColumn("class_weight", F.col("class_weight") / share)
+
+
 def oversample(
     payments: DataFrame, counts: ClassCounts | None = None, legit_per_fraud: int = LEGIT_PER_FRAUD
 ) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import on_all_cores
 from txnrisk.functions import csv_fields
 from txnrisk.operators.joins import join_lookup
-from txnrisk.schema import CSV_HEADER, MEASUREMENTS
+from txnrisk.schema import CSV_HEADER, MEASUREMENTS, PAYMENT_COLUMNS, ROW_KEY
 from txnrisk.sources.landing import LandedFiles
 
 
@@ -22,7 +21,7 @@ def file_verdicts(landed: LandedFiles) -> DataFrame:
 
 
 def _filled_lines(landed: LandedFiles) -> DataFrame:
-    return on_all_cores(landed.lines.where(F.col("line_text") != ""), "file_name", "line_no")
+    return landed.lines.where(F.col("line_text") != "")
 
 
 def check_lines(landed: LandedFiles) -> DataFrame:
@@ -48,20 +47,23 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def typed_payments(checked: DataFrame) -> DataFrame:
-    """The good lines as typed payments, each with the name of its file."""
-    values = F.col("values")
-    return (
-        checked.where(F.col("reason").isNull())
-        .select("file_name", csv_fields.line_values(F.col("line_text")).alias("values"))
-        .select(
-            *(values[place].alias(name) for place, name in enumerate(MEASUREMENTS)),
-            values[len(MEASUREMENTS)].cast("int").alias("class_label"),
-            "file_name",
-        )
+def typed_lines(checked: DataFrame) -> DataFrame:
+    """Add to the checked lines their ``row_key`` and their payment, all null for a rejected line."""
+    values = F.when(F.col("reason").isNull(), csv_fields.line_values(F.col("line_text")))
+    return checked.withColumn("values", values).select(
+        *checked.columns,
+        *(F.col("values")[place].alias(name) for place, name in enumerate(MEASUREMENTS)),
+        F.col("values")[len(MEASUREMENTS)].cast("int").alias("class_label"),
+        F.xxhash64("file_name", "line_no").alias(ROW_KEY),
     )
 
 
+def typed_payments(checked: DataFrame) -> DataFrame:
+    """The good lines as typed payments, each with the name of its file and its ``row_key``."""
+    good = typed_lines(checked.where(F.col("reason").isNull()).withColumn("reason", F.lit(None)))
+    return good.select(*PAYMENT_COLUMNS, "file_name", ROW_KEY)
+
+
 def compare_headers(landed: LandedFiles) -> DataFrame:
     """Each file's header against the expected names, position by position."""
     names = F.arrays_zip(

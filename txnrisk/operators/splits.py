@@ -1,20 +1,21 @@
 """Dividing payments into training and test rows, or into folds.
 
-The random splits draw once per stored row, so they expect rows that come straight from a Parquet
-table, with at most filters and new columns on top. For any other DataFrame, pass as ``row_key`` a
-column that tells its rows apart.
+The random splits draw once per row, by its ``row_key``. They take any DataFrame: one without that
+column first gets it from ``with_row_key``, and keeps it in the result.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.cluster import in_few_tasks
-from txnrisk.functions.draws import stored_position, uniform_draw
+from txnrisk.functions.draws import uniform_draw
 from txnrisk.functions.measures import percent, whole_quotient
 from txnrisk.operators.joins import join_lookup
-from txnrisk.operators.ordering import range_count
+from txnrisk.operators.row_keys import with_row_key
+from txnrisk.schema import ROW_KEY
 from txnrisk.settings import DEFAULT_TRAINING, TrainingSettings
 
 TRAIN = "train"
@@ -30,62 +31,55 @@ def _side(held_out: Column) -> Column:
     return F.when(held_out, TEST).otherwise(TRAIN)
 
 
-def _draw(row_key: Column | None, seed: int) -> Column:
-    return uniform_draw(stored_position() if row_key is None else row_key, seed)
+def _drawn_side(key: str, settings: TrainingSettings) -> Column:
+    return _side(uniform_draw(F.col(key), settings.seed) < settings.test_share)
 
 
-def random_split(
-    payments: DataFrame,
-    settings: TrainingSettings = DEFAULT_TRAINING,
-    row_key: Column | None = None,
-) -> DataFrame:
-    """Add ``split``, drawn independently for each row. Nothing is sorted or shuffled."""
-    return payments.withColumn("split", _side(_draw(row_key, settings.seed) < settings.test_share))
+def random_split(payments: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:
+    """Add ``split``, drawn independently for each row. Keyed rows are not sorted or shuffled."""
+    return with_row_key(payments).withColumn("split", _drawn_side(ROW_KEY, settings))
 
 
 def stable_split(payments: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:
     """Add ``split`` by txn_id alone: a payment and its copies keep their side as data is added."""
-    return random_split(payments, settings, row_key=F.col("txn_id"))
+    return payments.withColumn("split", _drawn_side("txn_id", settings))
 
 
 def stratified_split(
-    payments: DataFrame,
-    settings: TrainingSettings = DEFAULT_TRAINING,
-    row_key: Column | None = None,
+    payments: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> DataFrame:
     """Add ``split`` so that each class has exactly its test share, to the nearest row."""
 
     def side(place: Column, class_size: Column) -> Column:
         return _side(place < F.floor(class_size * settings.test_share + 0.5))
 
-    return _cut_shuffled_classes(payments, _draw(row_key, settings.seed), "split", side)
+    return _cut_shuffled_classes(with_row_key(payments), settings.seed, "split", side)
 
 
 def stratified_folds(
-    payments: DataFrame,
-    folds: int,
-    settings: TrainingSettings = DEFAULT_TRAINING,
-    row_key: Column | None = None,
+    payments: DataFrame, folds: int, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> DataFrame:
     """Add ``fold``, from 1, so that the folds of each class differ by at most one row."""
 
     def fold(place: Column, class_size: Column) -> Column:
         return (whole_quotient(place * folds, class_size) + 1).cast("int")
 
-    return _cut_shuffled_classes(payments, _draw(row_key, settings.seed), "fold", fold)
+    return _cut_shuffled_classes(with_row_key(payments), settings.seed, "fold", fold)
 
 
 def _cut_shuffled_classes(
-    payments: DataFrame, draw: Column, name: str, part_at: Callable[[Column, Column], Column]
+    payments: DataFrame, seed: int, name: str, part_at: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Order each class by ``draw`` and cut it into consecutive parts, without sorting it.
+    """Order each class by its draws and cut it into consecutive parts, without sorting it.
 
     ``part_at`` gives the part for a place, counted from 0, in a class of a given size. The range
     of the draws is divided into thin slices, and a histogram tells which places each slice covers.
     Nearly every slice lies within one part, so its rows are labelled where they are read. Only
-    the rows of a slice that a cut runs through are shuffled and numbered.
+    the rows of a slice that a cut runs through are shuffled and numbered. Both the number of
+    slices and their size are about the square root of the number of rows.
     """
-    step = F.floor(F.col("_draw") * range_count(payments.sparkSession)).alias("step")
+    draw = uniform_draw(F.col(ROW_KEY), seed)
+    step = F.floor(F.col("_draw") * math.isqrt(payments.count())).alias("step")
     drawn = payments.withColumn("_draw", draw).withColumn("_slice", F.struct("class_label", step))
 
     in_class = Window.partitionBy("_slice.class_label")

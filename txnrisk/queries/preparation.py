@@ -8,7 +8,7 @@ from txnrisk.operators import balancing, splits
 from txnrisk.operators.features import add_features, usable_rows
 from txnrisk.queries.definitions import COMPONENT_LIST, FRAUDS, LEGITS, USABLE
 from txnrisk.schema import MODEL_FEATURES, PAYMENT_COLUMNS
-from txnrisk.sources.tables import read_payments
+from txnrisk.sources.tables import read_keyed_payments, read_payments
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +66,14 @@ WITH {USABLE} SELECT txn_id, class_label, {_STANDARD_SCORES} FROM usable"""
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its side of a seeded 80/20 split."""
-    sided = splits.random_split(read_payments(spark, data_dir))
+    sided = splits.random_split(read_keyed_payments(spark, data_dir))
     return sided.select("txn_id", "time_sec", "amount", "class_label", "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its side of a split that holds out exactly a fifth of each class."""
-    payments = read_payments(spark, data_dir).select("txn_id", "time_sec", "class_label")
-    return splits.stratified_split(payments)
+    sided = splits.stratified_split(read_keyed_payments(spark, data_dir))
+    return sided.select("txn_id", "time_sec", "class_label", "split")
 
 
 def stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +84,4 @@ def stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class shares on both sides of the random split, which should be close to each other."""
-    return splits.split_distribution(splits.random_split(read_payments(spark, data_dir)))
+    return splits.split_distribution(splits.random_split(read_keyed_payments(spark, data_dir)))

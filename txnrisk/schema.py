@@ -16,6 +16,12 @@ FRAUD = 1
 LOGISTIC_REGRESSION = "logistic_regression"
 RANDOM_FOREST = "random_forest"
 
+# The column that tells all rows apart, exact copies too. Random splits and samples draw by it.
+ROW_KEY = "row_key"
+
+# The column that tells which load brought a row.
+LOAD_STAMP = "ingestion_timestamp"
+
 COMPONENTS = tuple(f"v{number}" for number in range(1, 29))
 MEASUREMENTS = ("time_sec", *COMPONENTS, "amount")
 PAYMENT_COLUMNS = (*MEASUREMENTS, "class_label")
@@ -33,7 +39,8 @@ ENGINEERED_FEATURES = (
 )
 MODEL_FEATURES = (*COMPONENTS, *ENGINEERED_FEATURES)
 
-# The columns of Silver, in stored order. txn_id precedes them where the source has one.
+# The columns of Silver, in stored order. Where the source has them, txn_id precedes them and
+# row_key follows.
 SILVER_COLUMNS = (
     "time_sec",
     "hour_of_day",
@@ -57,7 +64,7 @@ def _moment(name: str) -> StructField:
     return StructField(name, TimestampType(), nullable=False)
 
 
-PAYMENT_SCHEMA = StructType([_TXN_ID, *_MEASURED, _LABEL, _moment("ingestion_timestamp")])
+PAYMENT_SCHEMA = StructType([_TXN_ID, *_MEASURED, _LABEL, _moment(LOAD_STAMP)])
 
 DELIVERY_SCHEMA = StructType([_TXN_ID, *_MEASURED, _moment("received_at")])
 

@@ -53,12 +53,20 @@ class TrainingSettings:
     trees: int = 100
     max_depth: int = 10
 
+    # A forest holds about 1.5 kB per row, so beyond this many it learns from a weighted sample that
+    # spares the rare class. Scaling, the regression, scoring and evaluation always use all rows.
+    max_training_rows: int = 2_000_000
+    # The tasks that share a forest's rows. Like the seed, their number decides which trees grow.
+    forest_tasks: int = 8
+
     # By default the scaling sees the test rows too. It uses no labels, so little can leak.
     scale_on_train_only: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:
             raise ValueError(f"test_share must lie between 0 and 1, got {self.test_share}")
+        if self.max_training_rows < 2 or self.forest_tasks < 1:
+            raise ValueError("a forest needs at least two training rows and one task")
 
 
 DEFAULT_RULES = FeatureRules()

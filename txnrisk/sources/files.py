@@ -12,17 +12,19 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._gateway = spark.sparkContext._gateway
         self._path = self._hadoop.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The path as the metadata of a scan spells it."""
+        qualified = self._system.makeQualified(self._path(path))
+        return self._path(qualified.toString()).toUri().toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
-    def modified_at(self, path: str) -> int:
-        """When the file was written, in milliseconds on the clock of the storage."""
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
-
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of the entries of a folder."""
         entries = self._system.listStatus(self._path(folder))
@@ -36,19 +38,21 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file, or give an existing one new content."""
-        stream = self._system.create(self._path(path), True)
+    def publish_text(self, path: str, text: str) -> None:
+        """Create or replace a small file in one step, so that it is never seen half written."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a small file that is never seen half written."""
-        draft = f"{path}.{uuid.uuid4().hex}"
-        self.write_text(draft, text)
-        self.move(draft, path)
+        # Where a plain rename refuses to replace a file, as on HDFS, a file context does it.
+        if not self._system.rename(draft, self._path(path)):
+            overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+            system = self._system
+            context = self._hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            context.rename(draft, self._path(path), overwrite)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""

@@ -2,7 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.schema import DELIVERY_SCHEMA, LINE_SCHEMA, PAYMENT_SCHEMA, REPORT_SCHEMA, SCORE_SCHEMA
+from txnrisk.functions.draws import stored_position
+from txnrisk.schema import (
+    DELIVERY_SCHEMA,
+    LINE_SCHEMA,
+    PAYMENT_SCHEMA,
+    REPORT_SCHEMA,
+    ROW_KEY,
+    SCORE_SCHEMA,
+)
+from txnrisk.sources.files import Files
+
+
+def keyed_payments(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder of payments, each with its stored position as its ``row_key``."""
+    position = stored_position(Files(spark, path).uri(path))
+    return spark.read.schema(PAYMENT_SCHEMA).parquet(path).withColumn(ROW_KEY, position)
 
 
 def read_payments(spark: SparkSession, data_dir: str, *, as_stored: bool = False) -> DataFrame:
@@ -15,6 +30,11 @@ def read_payments(spark: SparkSession, data_dir: str, *, as_stored: bool = False
     return reader.parquet(f"{data_dir}/card_transactions.parquet")
 
 
+def read_keyed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment history with a ``row_key``, by which it can be split without a shuffle."""
+    return keyed_payments(spark, f"{data_dir}/card_transactions.parquet")
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled live feed, in which a later delivery of a payment supersedes earlier ones."""
     return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{data_dir}/new_transactions.parquet")
