@@ -42,7 +42,13 @@ def test_scores_that_all_tie_are_no_better_than_chance(spark):
 
 @pytest.mark.parametrize(
     ("alert_cost", "expected"),
-    [(5, (0.9, 1, 1, 1, 17.0, 95.0)), (4, (0.9, 1, 1, 1, 16.0, 96.0)), (1, (0.4, 4, 2, 0, 4, 108))],
+    [
+        (101, (None, 0, 0, 2, 112, 0)),
+        (100, (None, 0, 0, 2, 112, 0)),
+        (5, (0.9, 1, 1, 1, 17.0, 95.0)),
+        (4, (0.9, 1, 1, 1, 16.0, 96.0)),
+        (1, (0.4, 4, 2, 0, 4, 108)),
+    ],
 )
 def test_cheaper_alerts_make_a_small_fraud_worth_catching(spark, alert_cost, expected):
     rows = [(0.9, 1, 100), (0.7, 0, 900), (0.6, 0, 5), (0.4, 1, 12), (0.1, 0, 5)]

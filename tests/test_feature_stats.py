@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators.feature_stats import feature_correlations
-from txnrisk.operators.two_samples import compare_samples
+from txnrisk.operators.two_samples import compare_distributions, compare_ranks
 
 ROWS = 900
 
@@ -35,9 +35,11 @@ def rows(spark, table):
     return spark.createDataFrame(pa.Table.from_pandas(table)).repartition(5)
 
 
-@pytest.mark.parametrize("values_per_range", [40, ROWS])
-def test_two_samples_compare_alike_in_any_number_of_ranges(rows, table, values_per_range):
-    compared = compare_samples(rows, rows.columns[1:], F.col("second"), values_per_range)
+@pytest.mark.parametrize("bins_per_log", [1, 256])
+def test_two_samples_compare_alike_in_any_number_of_bins(rows, table, bins_per_log):
+    arguments = rows, rows.columns[1:], F.col("second"), bins_per_log
+    distances = compare_distributions(*arguments).select("column_name", "ks_distance")
+    compared = compare_ranks(*arguments).join(distances, "column_name")
     found = {row.column_name: row for row in compared.collect()}
 
     for name in ("shifted", "hot", "far", "gaps"):

@@ -137,25 +137,27 @@ def cheapest_thresholds(scores: DataFrame, alert_cost: float = ALERT_COST) -> Da
     """The threshold at which each model costs least, the highest one on ties.
 
     A missed fraud costs its amount, unless that is unknown or a refund, and each alert costs
-    ``alert_cost`` to look into. saving compares the sum with raising no alert at all. Money is
-    added up in whole cents, so the choice does not depend on the order of adding.
+    ``alert_cost`` to look into. saving compares the sum with raising no alert at all; where no
+    threshold saves anything, that is the outcome, and the threshold is null. Money is added up in
+    whole cents, so the choice does not depend on the order of adding.
     """
     cents = F.when(is_fraud() & (F.col("amount") > 0), F.floor(F.col("amount") * 100 + 0.5))
     alerts = F.col("running_frauds") + F.col("running_legits")
     saved_cents = F.col("running_cents") - alerts * round(alert_cost * 100)
-    outcome = F.struct(
-        F.col("score").alias("threshold"),
-        alerts.alias("alerts"),
-        F.col("running_frauds").alias("caught_frauds"),
-        (F.col("total_frauds") - F.col("running_frauds")).alias("missed_frauds"),
-        ((F.col("total_cents") - saved_cents) / 100).alias("total_cost"),
-        (saved_cents / 100).alias("saving"),
-    )
+    pays_off = F.when(saved_cents > 0, F.struct(saved_cents, "score", alerts, "running_frauds"))
+    best = F.max(pays_off.cast("struct<saved:long, threshold:double, alerts:long, caught:long>"))
+    saved, caught = F.zeroifnull("best.saved"), F.zeroifnull("best.caught")
     return (
         _score_steps(scores, {"cents": F.sum(cents.otherwise(0))})
         .groupBy("model_name")
-        .agg(F.max_by(outcome, F.struct(saved_cents, "score")).alias("cheapest"))
-        .select("model_name", "cheapest.*")
+        .agg(best.alias("best"), F.sum("frauds").alias("frauds"), F.sum("cents").alias("cents"))
+        .select(
+            *("model_name", "best.threshold", F.zeroifnull("best.alerts").alias("alerts")),
+            caught.alias("caught_frauds"),
+            (F.col("frauds") - caught).alias("missed_frauds"),
+            ((F.col("cents") - saved) / 100).alias("total_cost"),
+            (saved / 100).alias("saving"),
+        )
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.cluster import in_few_tasks
 from txnrisk.functions.features import is_fraud
 from txnrisk.functions.matrices import matrix_row
-from txnrisk.operators.two_samples import compare_samples
+from txnrisk.operators.two_samples import compare_distributions, compare_ranks
 from txnrisk.schema import COMPONENTS, MODEL_FEATURES
 from txnrisk.sources.small import small_frame
 
@@ -19,7 +19,7 @@ DRIFT_COLUMNS = (*COMPONENTS, "amount")
 
 def feature_separation(usable: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """How well each feature alone tells the classes apart: means, correlation and ROC AUC."""
-    return compare_samples(usable, names, in_second=is_fraud()).select(
+    return compare_ranks(usable, names, in_second=is_fraud()).select(
         F.col("column_name").alias("feature"),
         F.col("second_mean").alias("fraud_mean"),
         F.col("first_mean").alias("legit_mean"),
@@ -35,7 +35,7 @@ def feature_drift(
     both = base.select(*names, F.lit(False).alias("is_new")).unionByName(
         new.select(*names, F.lit(True).alias("is_new"))
     )
-    return compare_samples(both, names, in_second=F.col("is_new")).select(
+    return compare_distributions(both, names, in_second=F.col("is_new")).select(
         "column_name",
         F.col("first_count").alias("base_count"),
         F.col("second_count").alias("new_count"),

@@ -1,37 +1,11 @@
 """Exact ranks and running totals over tables that are too large to sort in one task."""
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import task_count
-
-_RANGES_PER_TASK = 8
-_MAX_RANGES = 2**15
-_DRAWS_PER_RANGE = 32
-
-
-def range_count(spark: SparkSession) -> int:
-    """Into how many ranges to cut an ordered column, so that tasks get even shares of them."""
-    return min(_RANGES_PER_TASK * task_count(spark), _MAX_RANGES)
-
-
-def _add_range(rows: DataFrame, column: str) -> DataFrame:
-    """Number about equally filled ranges of a column as ``_range``, rising with its value.
-
-    The edges come from a few drawn values per range, about a million at most however large the
-    table is. They balance the work and never affect a result.
-    """
-    draws = _DRAWS_PER_RANGE * range_count(rows.sparkSession)
-    drawn = rows.select(F.col(column).cast("double")).sample(draws / max(draws, rows.count()), 0)
-    quantiles = sorted(drawn.toArrow()[0].to_pylist())[::_DRAWS_PER_RANGE]
-    edges = sorted({-math.inf, 0.0, *quantiles, math.inf})
-    # Adding zero turns -0.0 into 0.0, which would otherwise lie on either side of an edge.
-    numeric = rows.withColumn("_value", F.col(column) + 0.0)
-    return Bucketizer(splits=edges, inputCol="_value", outputCol="_range").transform(numeric)
+from txnrisk.cluster import materialize
 
 
 def running_totals(
@@ -47,19 +21,20 @@ def running_totals(
     sum up to and including that value, and ``total_m``, its sum over the group. The order and
     group columns must not be null.
 
-    Ties collapse before the first shuffle, so a hot value is a single row. The values are cut
-    into ranges that are summed independently, each starting from the total of the ranges before
-    it, so that no task sees more than one range of a group at a time.
+    The rows are scanned once. Ties collapse before the first shuffle, so a hot value is a single
+    row. The values are cut into ranges that are summed independently, each starting from the total
+    of the ranges before it, so that no task sees more than one range of a group at a time.
     """
-    ranged = _add_range(rows, order_by)
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    by_value = rows.groupBy(*group_by, order_by).agg(*(measures[m].alias(m) for m in measures))
+    ranged = by_value.repartitionByRange(*group_by, order_by)
+    steps = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     direction = F.desc if descending else F.asc
 
     in_group = Window.partitionBy(*group_by)
     earlier = in_group.orderBy(direction("_range")).rowsBetween(Window.unboundedPreceding, -1)
     range_starts = (
-        ranged.groupBy(*group_by, "_range")
-        .agg(*aggregates)
+        steps.groupBy(*group_by, "_range")
+        .agg(*(F.sum(m).alias(m) for m in measures))
         .select(
             *group_by,
             "_range",
@@ -73,7 +48,6 @@ def running_totals(
         .orderBy(direction(order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    steps = ranged.groupBy(*group_by, "_range", order_by).agg(*aggregates)
     return steps.join(range_starts, [*group_by, "_range"]).select(
         *group_by,
         order_by,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import in_few_tasks, materialize
+from txnrisk.cluster import in_few_tasks
 from txnrisk.functions.features import is_fraud
 from txnrisk.functions.measures import fraud_rate_pct, whole_quotient
 from txnrisk.operators.ordering import running_totals
@@ -36,7 +36,7 @@ def amount_tiles(
     ``payment_key`` is a number, txn_id by default, in which only copies of a payment are equal.
     Unknown amounts are left out.
 
-    The payments are never sorted. Each amount is a run of consecutive places, known from the
+    The payments are scanned twice and never sorted. Each amount is a run of places, known from the
     running count of the amounts. Only the runs that cross a tile edge, fewer than ``tiles``, are
     broken down by payment to see which of their frauds fall on which side.
     """
@@ -48,10 +48,8 @@ def amount_tiles(
     first_tile, last_tile = _tile_of(start + 1, tiles), _tile_of(end, tiles)
     run_columns = ("amount", "rows", "frauds", "start", "total_rows")
 
-    amounts = materialize(priced.groupBy("amount").agg(*(counts[n].alias(n) for n in counts)))
-    sums = {name: F.sum(name) for name in counts}
-    by_amount = running_totals(amounts, "amount", sums).withColumn("start", rows_before)
-    by_amount = materialize(by_amount.select(*run_columns))
+    by_amount = running_totals(priced, "amount", counts).withColumn("start", rows_before)
+    by_amount = by_amount.select(*run_columns)
     runs = by_amount.where(first_tile == last_tile)
 
     crossing = collect_small(by_amount.where(first_tile != last_tile), max_rows=tiles)

@@ -1,183 +1,144 @@
 """Exact rank statistics between two samples, for dozens of columns at once.
 
-Ranking every column means shuffling every value, and as one row per value that costs many times
-the scan. So each column is cut into value ranges, and a scan task hands on one row per column and
-range that holds its different values as a sorted array, with their counts. Spark brings the rows
-of a range together, a task ranks within it, and a window adds up what lies below each range.
-A hot value is a single entry per array however many rows have it.
+Ranking every value of every column would shuffle many times the table. So a first scan takes a fine
+histogram of each column, whose size does not grow with the rows. Between bins it gives the exact
+order. A second scan ranks only the values in those bins whose inner order can change the result.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txnrisk.functions.matrices import matrix_row
+from txnrisk.cluster import in_few_tasks, materialize
+from txnrisk.operators.joins import join_lookup
+from txnrisk.operators.ordering import running_totals
 from txnrisk.sources.small import for_every_name
 
-VALUES_PER_RANGE = 1_000_000
+# The bins between a magnitude and e times as much. It affects the work, but never a result.
+BINS_PER_LOG = 256
 
-# Bounds the broadcast range edges to 1 MB per column.
-_MAX_RANGES = 2**17
-_EDGE_DRAWS_PER_RANGE = 64
-# Every task adds a sketch that must be merged, and the drawn rows are few.
-_EDGE_TASKS = 16
-_ARROW_BATCHES_PER_SORT = 32
+# Above the natural logarithm of any double, positive or negative.
+_LOG_LIMIT = 750
+_SAMPLES = ("first", "second")
 
-_PACKED = "column int, range int, values array<double>, first array<int>, second array<int>"
-_RANKED = (
-    "column int, range int, first bigint, second bigint, first_sum double, second_sum double,"
-    " squares double, different bigint, wins double, least_gap double, greatest_gap double"
-)
 
-
-def compare_samples(
-    rows: DataFrame,
-    names: Sequence[str],
-    in_second: Column,
-    values_per_range: int = VALUES_PER_RANGE,
+def compare_ranks(
+    rows: DataFrame, names: Sequence[str], in_second: Column, bins_per_log: int = BINS_PER_LOG
 ) -> DataFrame:
     """Compare the rows where ``in_second`` holds with the others, in each of the named columns.
 
     Nulls are skipped. Each column_name gets the count and mean of both samples and, where defined:
 
     - correlation: Pearson's, between the value and being in the second sample;
-    - auc_roc: the share of pairs in which the second sample's value is greater, ties as halves;
-    - ks_distance: the greatest gap between the two cumulative distributions.
+    - auc_roc: the share of pairs in which the second sample's value is greater, ties as halves.
+
+    Values are ranked only in the bins that hold both samples.
     """
-    samples = rows.select(
-        *(F.col(name).cast("double") for name in names), in_second.eqNullSafe(True).alias("_second")
+    cells = _cells(rows, names, in_second, bins_per_log)
+    bins = _histogram(cells)
+    first, second = F.col("first"), F.col("second").cast("double")
+    is_open = F.col("is_mixed") & (first > 0) & (second > 0)
+
+    between_bins = second * (F.col("below_first") + F.when(is_open, 0).otherwise(first / 2))
+    within_bins = second * (F.col("running_first") - first / 2)
+    wins = bins.select("column", between_bins.alias("wins")).union(
+        _ranked(cells, bins.where(is_open)).select("column", within_bins)
     )
-    sizes = _sample_sizes(samples, names)
-    edges = _range_edges(samples, names, int(sizes.sum(axis=0).max()), values_per_range)
-    ranges = _rank_within_ranges(_pack_by_range(samples, names, edges), sizes)
-    name = F.get(F.lit(list(names)), "column")
-    statistics = _combine_ranges(ranges).withColumn("column_name", name).drop("column")
-    complete = for_every_name(statistics, "column_name", names)
-    return complete.fillna(0, ["first_count", "second_count"])
-
-
-def _sample_sizes(samples: DataFrame, names: Sequence[str]) -> np.ndarray:
-    """The number of values by sample and column."""
-    sizes = np.zeros((2, len(names)), dtype=np.int64)
-    for is_second, *counts in samples.groupBy("_second").agg(*map(F.count, names)).collect():
-        sizes[int(is_second)] = counts
-    return sizes
-
-
-def _range_edges(
-    samples: DataFrame, names: Sequence[str], most_values: int, values_per_range: int
-) -> list[np.ndarray]:
-    """Per column, edges from a few drawn rows. They balance the work and never affect a result."""
-    ranges = min(math.ceil(most_values / values_per_range), _MAX_RANGES)
-    if ranges < 2:
-        return [np.empty(0) for _ in names]
-    drawn = samples.sample(min(1.0, ranges * _EDGE_DRAWS_PER_RANGE / most_values), seed=0)
-    shares = F.expr(f"array({', '.join(f'{step / ranges}D' for step in range(1, ranges))})")
-    quantiles = (F.percentile_approx(name, shares, 4 * ranges) for name in names)
-    by_column = drawn.repartition(_EDGE_TASKS).agg(*quantiles).first()
-    return [np.unique(edges or []) for edges in by_column]
-
-
-def _pack_by_range(samples: DataFrame, names: Sequence[str], edges: list[np.ndarray]) -> DataFrame:
-    """Rows of column and range, with sorted values and their counts in either sample."""
-    shared_edges = samples.sparkSession.sparkContext.broadcast(edges)
-
-    def pack_column(number: int, column: np.ndarray, is_second: np.ndarray) -> pa.RecordBatch:
-        present = ~np.isnan(column)
-        values, counts = np.unique(column[present], return_counts=True)
-        second_places = values.searchsorted(np.sort(column[present & is_second]))
-        second = np.bincount(second_places, minlength=len(values))
-        bounds = np.r_[0, values.searchsorted(shared_edges.value[number]), len(values)]
-        filled_ranges = np.flatnonzero(np.diff(bounds))
-        offsets = pa.array(np.unique(bounds), pa.int32())
-        return pa.record_batch(
-            {
-                "column": np.full(len(filled_ranges), number, dtype=np.int32),
-                "range": np.int32(filled_ranges),
-                "values": pa.ListArray.from_arrays(offsets, values),
-                "first": pa.ListArray.from_arrays(offsets, np.int32(counts - second)),
-                "second": pa.ListArray.from_arrays(offsets, np.int32(second)),
-            }
-        )
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _ARROW_BATCHES_PER_SORT)):
-            matrices = [batch[0].flatten().to_numpy().reshape(len(batch), -1) for batch in chunk]
-            is_second = np.concatenate([batch[1] for batch in chunk])
-            for number in range(len(names)):
-                column = np.concatenate([matrix[:, number] for matrix in matrices])
-                yield pack_column(number, column, is_second)
-
-    return samples.select(matrix_row(names), "_second").mapInArrow(pack, _PACKED)
-
-
-def _rank_within_ranges(packed: DataFrame, sizes: np.ndarray) -> DataFrame:
-    """Per column and range, the sums, wins and distribution gaps as if nothing lay below it."""
-
-    def rank(group: pa.Table) -> pa.Table:
-        def entries(name: str) -> np.ndarray:
-            return group[name].combine_chunks().flatten().to_numpy()
-
-        column = group["column"][0].as_py()
-        values, places = np.unique(entries("values"), return_inverse=True)
-        first, second = (np.bincount(places, entries(name)) for name in ("first", "second"))
-        first_size, second_size = np.maximum(sizes[:, column], 1)
-        gaps = first.cumsum() / first_size - second.cumsum() / second_size
-        mean = np.average(values, weights=first + second)
-        result = {
-            "first": int(first.sum()),
-            "second": int(second.sum()),
-            "first_sum": np.sum(first * values),
-            "second_sum": np.sum(second * values),
-            "squares": np.sum((first + second) * (values - mean) ** 2),
-            "different": len(values),
-            "wins": np.sum(second * (first.cumsum() - first / 2)),
-            "least_gap": gaps.min(),
-            "greatest_gap": gaps.max(),
-        }
-        keys = {name: group[name][:1] for name in ("column", "range")}
-        return pa.table(keys | {name: [value] for name, value in result.items()})
-
-    return packed.groupBy("column", "range").applyInArrow(rank, _RANKED)
-
-
-def _combine_ranges(ranges: DataFrame) -> DataFrame:
-    """Correct each range for the rows below it, and add the ranges of a column up."""
-    whole = Window.partitionBy("column")
-    rows, total = F.col("first") + F.col("second"), F.col("first_sum") + F.col("second_sum")
-    mean = F.sum(total).over(whole) / F.sum(rows).over(whole)
-
-    def below(sample: str) -> Column:
-        return (F.sum(sample).over(whole.orderBy("range")) - F.col(sample)).cast("double")
-
-    def share_below(sample: str) -> Column:
-        return F.try_divide(below(sample), F.sum(sample).over(whole))
-
-    gap = share_below("first") - share_below("second")
-    placed = ranges.withColumns(
-        {
-            "wins": F.col("wins") + F.col("second") * below("first"),
-            "squares": F.col("squares") + rows * F.pow(total / rows - mean, 2),
-            "gap": F.greatest(F.abs(gap + F.col("least_gap")), F.abs(gap + F.col("greatest_gap"))),
-        }
+    totals = wins.groupBy("column").agg(F.sum("wins").alias("wins"))
+    pairs = F.col("first_count").cast("double") * F.col("second_count")
+    described = _describe(bins, totals, names)
+    return described.withColumn("auc_roc", F.try_divide("wins", pairs)).drop("wins")
+
+
+def compare_distributions(
+    rows: DataFrame, names: Sequence[str], in_second: Column, bins_per_log: int = BINS_PER_LOG
+) -> DataFrame:
+    """Like ``compare_ranks``, but with ks_distance: the greatest gap between the cumulative shares.
+
+    Values are ranked only in the bins within which the gap could exceed all gaps between bins.
+    """
+    cells = _cells(rows, names, in_second, bins_per_log)
+
+    def gap(firsts: Column | int, seconds: Column | int) -> Column:
+        """The gap after so many rows of a bin's first and second sample."""
+        first_share = F.try_divide(F.col("below_first") + firsts, "all_first")
+        return F.abs(first_share - F.try_divide(F.col("below_second") + seconds, "all_second"))
+
+    first, second = map(F.col, _SAMPLES)
+    bins = _histogram(cells).withColumn("gap", gap(first, second))
+    could_exceed = F.greatest(gap(first, 0), gap(0, second)) > F.max("gap").over(_of_column())
+    open_bins = bins.withColumn("is_open", F.col("is_mixed") & could_exceed).where("is_open")
+
+    ranked = _ranked(cells, open_bins).join(open_bins.drop(*_SAMPLES), ["column", "bin"])
+    inner_gaps = ranked.select("column", gap(F.col("running_first"), F.col("running_second")))
+    gaps = bins.select("column", "gap").union(inner_gaps)
+    return _describe(bins, gaps.groupBy("column").agg(F.max("gap").alias("ks_distance")), names)
+
+
+def _of_column() -> WindowSpec:
+    return Window.partitionBy("column")
+
+
+def _sample_sizes() -> dict[str, Column]:
+    return {"first": F.count_if(~F.col("in_second")), "second": F.count_if("in_second")}
+
+
+def _cells(rows: DataFrame, names: Sequence[str], in_second: Column, bins_per_log: int) -> DataFrame:
+    """One row per value, with the number of its column and a bin that rises with the value."""
+    values, value = F.array(*(F.col(name).cast("double") for name in names)), F.col("value")
+    magnitude = F.floor((F.least(F.log(F.abs(value)), F.lit(_LOG_LIMIT)) + _LOG_LIMIT) * bins_per_log)
+    return (
+        in_few_tasks(rows)
+        .select(in_second.eqNullSafe(True).alias("in_second"), F.posexplode(values).alias("column", "value"))
+        .where(value.isNotNull() & ~F.isnan(value))
+        .withColumn("bin", F.signum(value).cast("long") * magnitude)
+    )
+
+
+def _histogram(cells: DataFrame) -> DataFrame:
+    """Per column and bin, each sample's rows in it, below it and in all, and its values' moments."""
+    value = F.col("value")
+    bins = cells.groupBy("column", "bin").agg(
+        *(size.alias(sample) for sample, size in _sample_sizes().items()),
+        F.sum(F.when(~F.col("in_second"), value)).alias("first_sum"),
+        F.sum(F.when(F.col("in_second"), value)).alias("second_sum"),
+        F.avg(value).alias("mean"),
+        F.var_pop(value).alias("variance"),
+        (F.min(value) < F.max(value)).alias("is_mixed"),
+    )
+    up_to_bin, size = _of_column().orderBy("bin"), F.col("first") + F.col("second")
+    overall_mean = F.sum(size * F.col("mean")).over(_of_column()) / F.sum(size).over(_of_column())
+    placed = bins.select(
+        "*",
+        *((F.sum(name).over(up_to_bin) - F.col(name)).alias(f"below_{name}") for name in _SAMPLES),
+        *(F.sum(name).over(_of_column()).alias(f"all_{name}") for name in _SAMPLES),
+        (size * (F.col("variance") + F.pow(F.col("mean") - overall_mean, 2))).alias("squares"),
     )
+    return materialize(placed)
+
 
+def _ranked(cells: DataFrame, open_bins: DataFrame) -> DataFrame:
+    """Each value in the open bins, with the running sizes of both samples within its bin."""
+    key = (F.shiftleft(F.col("column").cast("long"), 40) + F.col("bin")).alias("key")
+    chosen = join_lookup(cells.select("*", key), open_bins.select(key), "key", "left_semi")
+    return running_totals(chosen, "value", _sample_sizes(), group_by=["column", "bin"])
+
+
+def _describe(bins: DataFrame, statistic: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The counts, means and correlation of every column, next to a statistic of it."""
     firsts, seconds = F.sum("first"), F.sum("second")
     first_mean = F.try_divide(F.sum("first_sum"), firsts)
     second_mean = F.try_divide(F.sum("second_sum"), seconds)
-    pairs = firsts.cast("double") * seconds
-    scale = F.sqrt(F.try_divide(pairs / (firsts + seconds), F.sum("squares")))
-    return placed.groupBy("column").agg(
+    balance = firsts.cast("double") * seconds / (firsts + seconds)
+    correlation = (second_mean - first_mean) * F.sqrt(F.try_divide(balance, F.sum("squares")))
+    moments = bins.groupBy("column").agg(
         firsts.alias("first_count"),
         seconds.alias("second_count"),
         first_mean.alias("first_mean"),
         second_mean.alias("second_mean"),
-        F.when(F.sum("different") > 1, (second_mean - first_mean) * scale).alias("correlation"),
-        F.try_divide(F.sum("wins"), pairs).alias("auc_roc"),
-        F.max("gap").alias("ks_distance"),
+        F.when((F.count("*") > 1) | F.bool_or("is_mixed"), correlation).alias("correlation"),
     )
+    name = F.get(F.lit(list(names)), "column")
+    named = moments.join(statistic, "column").withColumn("column_name", name).drop("column")
+    return for_every_name(named, "column_name", names).fillna(0, ["first_count", "second_count"])
