@@ -3,12 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, plan_of, rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.failures import breaking_off
-from tests.made_up import DAY, at, frame, payment, stored_frame
+from tests.made_up import DAY, at, frame, payment
 from tests.odd_tables import odd_payments
-from txnrisk import Lake
-from txnrisk.functions.clock import outside_utc_dates
+from txnrisk import FeatureRules, Lake
 from txnrisk.plans.gold import build_gold
 from txnrisk.plans.incremental import applied_batches, apply_batch, apply_daily_loads
 from txnrisk.plans.silver import build_silver
@@ -16,6 +15,8 @@ from txnrisk.sources.files import Files
 from txnrisk.sources.lake import gold
 
 PAYMENTS = odd_payments()
+UNTIL_NOON = [row for row in PAYMENTS if row["ingestion_timestamp"] < at(1.5 * DAY)]
+AFTER_NOON = [row for row in PAYMENTS if row["ingestion_timestamp"] >= at(1.5 * DAY)]
 
 
 @pytest.fixture(scope="module")
@@ -42,13 +43,31 @@ def test_a_growing_table_has_each_load_date_applied_once(spark, lake, rebuilt):
     assert_gold_equals(lake, rebuilt)
 
 
-def test_applied_dates_are_skipped_in_the_scan_but_gaps_between_them_are_not(spark, tmp_path):
-    moments = [-1, 0, DAY, 2 * DAY - 1, 2 * DAY, 3 * DAY - 1, 3 * DAY, 4 * DAY]
-    stored = stored_frame(spark, tmp_path, [payment(moment, loaded=moment) for moment in moments])
-    applied = [at(day * DAY).date() for day in (0, 1, 3)]
-    outstanding = stored.where(outside_utc_dates("ingestion_timestamp", applied)).select("txn_id")
-    assert sorted(rows_of(outstanding)) == [(-1,), (2 * DAY,), (3 * DAY - 1,), (4 * DAY,)]
-    assert "PushedFilters: [Or(LessThan(ingestion_timestamp" in plan_of(outstanding)
+@pytest.mark.parametrize("offered", [PAYMENTS, AFTER_NOON], ids=["all", "the rest"])
+def test_half_a_day_and_then_more_equals_a_rebuild(spark, lake, rebuilt, offered):
+    apply_daily_loads(lake, frame(spark, UNTIL_NOON))
+    apply_daily_loads(lake, frame(spark, offered))
+    assert_gold_equals(lake, rebuilt)
+
+
+@pytest.mark.parametrize("offered", [PAYMENTS, AFTER_NOON], ids=["all", "the rest"])
+def test_a_built_gold_keeps_its_history_when_it_is_updated(spark, lake, rebuilt, offered):
+    build_silver(lake, frame(spark, UNTIL_NOON))
+    build_gold(lake)
+    apply_daily_loads(lake, frame(spark, offered))
+    assert_gold_equals(lake, rebuilt)
+
+
+def test_what_cannot_be_added_correctly_is_refused(spark, lake):
+    lake.write(gold("daily_fraud"), spark.range(1))
+    with pytest.raises(ValueError, match="no state"):
+        apply_daily_loads(lake, frame(spark, [payment(1)]))
+    build_silver(lake, frame(spark, [payment(1)]))
+    build_gold(lake)
+    with pytest.raises(ValueError, match="gained rows"):
+        apply_daily_loads(lake, frame(spark, [payment(1), payment(2)]))
+    with pytest.raises(ValueError, match="other rules"):
+        apply_daily_loads(lake, frame(spark, [payment(1)]), FeatureRules(last_night_hour=3))
 
 
 @pytest.mark.parametrize("unfinished", ["/summary/", "gold/hourly_fraud/"])

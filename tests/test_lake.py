@@ -45,6 +45,25 @@ def test_partitions_are_not_mixed_into_a_table_of_another_layout(spark, lake):
         lake.write_partitions(TABLE, spark.range(3).withColumn("part", F.lit(1)), "part")
 
 
+def test_a_table_goes_stale_with_any_write_to_its_source(spark, lake):
+    part = spark.range(3).withColumn("part", F.lit(1))
+    lake.write_partitions("bronze/source", part, "part")
+    lake.write(TABLE, spark.range(3), sources=lake.versions("bronze/source"))
+    assert lake.is_current(TABLE)
+    lake.write_partitions("bronze/source", part, "part")
+    assert lake.is_complete(TABLE) and not lake.is_current(TABLE)
+
+
+def test_a_published_table_is_readable_throughout(spark, lake):
+    lake.publish(TABLE, spark.range(1))
+    opened_before = lake.read(TABLE)
+    with breaking_off(Files, "publish_text", lambda *_: True):
+        lake.publish(TABLE, spark.range(2))
+    assert lake.read(TABLE).count() == 1
+    lake.publish(TABLE, spark.range(3))
+    assert (opened_before.count(), lake.read(TABLE).count()) == (1, 3)
+
+
 def test_a_failed_replacement_leaves_the_old_version_readable(spark, lake):
     stored = lake.write(TABLE, spark.range(3))
     with pytest.raises(VerificationError):

@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import delivery, frame, payment, report
 from tests.odd_tables import odd_deliveries, odd_payments, odd_reports
-from txnrisk import Lake
+from txnrisk import FeatureRules, Lake
 from txnrisk.plans.silver import UNMATCHED_REPORTS, build_silver, merge_deliveries, merge_reports
 from txnrisk.schema import DELIVERY_SCHEMA, REPORT_SCHEMA
 from txnrisk.sources.lake import SILVER
@@ -68,6 +68,14 @@ def test_merging_in_unordered_parts_and_twice_equals_merging_once(spark, merge,
     assert_same_rows(merged(rows[::2], rows[1::2], rows[::2]), merged(rows))
 
 
+def test_merges_keep_the_rules_that_silver_was_built_under(spark, lake):
+    history = frame(spark, [payment(1, amount=7)])
+    build_silver(lake, history, FeatureRules(small_amount=5), drop_copies=True)
+    merge_reports(lake, frame(spark, [], REPORT_SCHEMA))
+    merged = merge_deliveries(lake, frame(spark, [delivery(2, amount=4)], DELIVERY_SCHEMA))
+    assert sorted(rows_of(merged.select("txn_id", "is_small_amount"))) == [(1, 0), (2, 1)]
+
+
 def test_merges_refuse_a_silver_table_without_the_key_that_they_need(spark, lake):
     build_silver(lake, frame(spark, [payment(1)]))
     with pytest.raises(ValueError, match="drop_copies"):

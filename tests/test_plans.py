@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import plan_of
 from txnrisk.operators import kpis as kpi_tables
-from txnrisk.queries import evaluation, kpis, layers, merges, preparation, profiling
+from txnrisk.queries import evaluation, ingestion, kpis, layers, merges, preparation, profiling
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -66,6 +67,41 @@ def test_orderings_of_whole_tables_never_meet_in_one_task(spark, small_dir, quer
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query(spark, small_dir)))
 
 
+@pytest.fixture
+def plans_behind(spark, small_dir, monkeypatch):
+    """Gives the plans of all that a query checkpoints or writes on its way, and of its result."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint, parquet = frame_type.checkpoint, DataFrameWriter.parquet
+
+    def recorded_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def recorded_parquet(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        parquet(writer, *args, **kwargs)
+
+    def run(query) -> list[str]:
+        result = query(spark, small_dir)
+        return [*plans, plan_of(result)]
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_parquet)
+    return run
+
+
+@pytest.mark.parametrize(("query", "scans"), [(evaluation.auc_roc, 1), (kpis.amount_deciles, 2)])
+def test_exact_ranks_take_few_scans(plans_behind, query, scans):
+    assert 1 <= sum(len(columns_read(plan)) for plan in plans_behind(query)) <= scans
+
+
+def test_a_load_validates_its_lines_once_and_never_sorts_or_shuffles_them(plans_behind):
+    plans = plans_behind(ingestion.bronze_ingest)
+    (validating,) = (plan for plan in plans if "bad_number" in plan)
+    assert "Exchange" not in validating.replace("BroadcastExchange", "")
+    assert not any("Sort" in plan for plan in plans)
+
+
 def test_the_hourly_queue_filters_in_the_scan_and_limits_before_the_shuffle(spark, small_dir):
     plan = plan_of(evaluation.hourly_review_queue(spark, small_dir))
     assert "EqualTo(model_name,random_forest)" in plan

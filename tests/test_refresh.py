@@ -1,5 +1,6 @@
 """The full refresh from CSV files, and restarting one that broke off."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,8 @@ from txnrisk.plans.reports import IMPORTANCE_CHART, KPI_CHARTS, read_export
 from txnrisk.schema import MODEL_FEATURES, RANDOM_FOREST, SILVER_COLUMNS
 from txnrisk.sources.files import Files
 from txnrisk.sources.lake import BRONZE, SILVER, IncompleteTableError, gold
+from txnrisk.sources.landing import scan_text
+from txnrisk.streaming.bronze import start_bronze_ingest
 
 PAYMENTS = learnable_payments()
 SMALL_FOREST = TrainingSettings(trees=10, max_depth=4)
@@ -75,11 +78,11 @@ def test_a_resumed_refresh_ends_like_an_unbroken_one(spark, source, refreshed, l
         refresh(spark, source, lake.root, stages=UP_TO_GOLD)
     with pytest.raises(IncompleteTableError):
         lake.read(table)
-    loaded_at = lake.completed_at(BRONZE)
+    loaded = lake.versions(BRONZE)
 
     refresh(spark, None, lake.root, stages=UP_TO_GOLD, resume=True)
 
-    assert lake.completed_at(BRONZE) == loaded_at
+    assert lake.versions(BRONZE) == loaded
     for each in (SILVER, *map(gold, KPI_TABLES)):
         assert_same_rows(rows_of(lake.read(each)), rows_of(refreshed.read(each)))
 
@@ -104,6 +107,26 @@ def test_a_load_without_labels_still_gets_its_kpis_exported(spark, lake, tmp_pat
     assert not lake.is_complete(models.PREDICTIONS)
 
 
+def test_the_models_of_an_earlier_load_are_not_exported_as_new(spark, refreshed, lake, tmp_path):
+    shutil.copytree(refreshed.root, lake.root)
+    unlabelled = tmp_path / "unlabelled.csv"
+    unlabelled.write_text(csv_text(row | {"class_label": None} for row in PAYMENTS[:20]))
+    assert all(map(lake.is_current, models.MODEL_TABLES))
+    refresh(spark, str(unlabelled), lake.root)
+    assert not any(map(lake.is_current, models.MODEL_TABLES))
+    assert read_export(lake, "feature_importance").isEmpty() and lake.read(IMPORTANCE_CHART).isEmpty()
+
+
+def test_resuming_notices_what_a_stream_has_added_to_bronze(spark, lake, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for batch in (1, 2):
+        (landing / f"{batch}.csv").write_text(csv_text(PAYMENTS[:10]))
+        start_bronze_ingest(scan_text(spark.readStream, str(landing)), lake).awaitTermination()
+        refresh(spark, None, lake.root, stages=["silver"], resume=True)
+        assert lake.read(SILVER).count() == 10 * batch
+
+
 def test_impossible_requests_are_refused(spark, lake):
     with pytest.raises(ValueError, match="unknown stages"):
         refresh(spark, None, lake.root, stages=["platinum"])

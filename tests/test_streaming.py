@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,17 @@ from pyspark.sql.types import StructType
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.failures import breaking_off
-from tests.made_up import HEADER, arrow_table, csv_line, frame, learnable_payments
+from tests.made_up import (
+    DAY,
+    HEADER,
+    arrow_table,
+    at,
+    csv_line,
+    delivery,
+    frame,
+    learnable_payments,
+    report,
+)
 from tests.odd_tables import odd_deliveries, odd_payments, odd_reports, odd_scores
 from txnrisk import Lake, TrainingSettings
 from txnrisk.ml.store import load_model, save_model
@@ -31,7 +42,6 @@ SCORES = (odd_scores(), SCORE_SCHEMA)
 JOBS = {
     kpis.LIVE_HOURLY_FRAUD: (kpis.start_hourly_fraud, [PAYMENTS], streams.LIVE_HOURLY_FRAUD_SQL),
     kpis.LIVE_TOP_FRAUDS: (kpis.start_top_frauds, [PAYMENTS], streams.LIVE_TOP_FRAUDS_SQL),
-    silver.LIVE_SILVER: (silver.start_live_silver, [DELIVERIES], streams.LIVE_FEATURES_SQL),
     scoring.MODEL_MONITOR: (scoring.start_model_monitor, [SCORES], streams.MODEL_MONITOR_SQL),
     kpis.SMALL_AMOUNT_WINDOWS: (
         kpis.start_small_amount_windows,
@@ -62,7 +72,7 @@ def run_with_crash(spark, tmp_path) -> Callable:
 
         start_job(*land(0)).awaitTermination()
         readers = land(1)
-        with breaking_off(Lake, "write write_partitions", lambda to, *_: to == table, after=True):
+        with breaking_off(Lake, "publish write_partitions", lambda to, *_: to == table, after=True):
             start_job(*readers).awaitTermination()
         start_job(*readers).awaitTermination()
 
@@ -77,6 +87,52 @@ def test_a_batch_that_runs_again_counts_once(lake, odd_dir, run_with_crash, tabl
     assert_matches_sql(lake.read(table).select(*columns), sql, odd_dir)
 
 
+@pytest.mark.parametrize("table", [silver.LIVE_CHANGES, silver.LIVE_SNAPSHOT])
+def test_live_silver_survives_a_crash_in_either_write(lake, odd_dir, run_with_crash, table):
+    start_job = partial(silver.start_live_silver, lake=lake, compact_every=2)
+    run_with_crash(start_job, table, [DELIVERIES])
+    columns = run_sql(streams.LIVE_FEATURES_SQL, odd_dir).column_names
+    live = silver.read_live_silver(lake).select(*columns)
+    assert_matches_sql(live, streams.LIVE_FEATURES_SQL, odd_dir)
+
+
+def test_live_silver_writes_little_more_than_each_batch_brings(spark, lake, tmp_path):
+    landing, latest, sizes = tmp_path / "landing", {}, {}
+    landing.mkdir()
+    feed = spark.readStream.schema(DELIVERY_SCHEMA).parquet(str(landing))
+    written = []
+    for batch in range(10):
+        corrected, new = range(0, 100 * batch, 100), range(100 * batch, 100 * batch + 100 - batch)
+        rows = [delivery(txn_id, received=batch, amount=batch) for txn_id in (*corrected, *new)]
+        latest |= {row["txn_id"]: batch for row in rows}
+        pq.write_table(arrow_table(rows, DELIVERY_SCHEMA), landing / f"{batch}.parquet")
+        silver.start_live_silver(feed, lake, compact_every=3).awaitTermination()
+        files = set(Path(lake.root).rglob("part-*.parquet")) - sizes.keys()
+        sizes |= {file: pq.read_metadata(file).num_rows for file in files}
+        written.append(sum(sizes[file] for file in files))
+
+    assert written.count(100) == 8 and sum(written) < 2 * 1000
+    assert sorted(rows_of(silver.read_live_silver(lake).select("txn_id", "amount"))) == sorted(latest.items())
+
+
+def test_matching_opens_only_the_dates_that_a_batch_can_match(spark, lake, tmp_path):
+    def run(batch: int, deliveries: list[dict], reports: list[dict]) -> None:
+        readers = []
+        for side, (rows, columns) in enumerate([(deliveries, DELIVERY_SCHEMA), (reports, REPORT_SCHEMA)]):
+            folder = tmp_path / f"input-{side}"
+            folder.mkdir(exist_ok=True)
+            pq.write_table(arrow_table(rows, columns), folder / f"{batch}.parquet")
+            readers.append(spark.readStream.schema(columns).parquet(str(folder)))
+        labels.start_report_match(*readers, lake).awaitTermination()
+
+    run(0, [delivery(day, received=day * DAY) for day in (0, 50, 100)], [])
+    # The files of the date in between are ruined on purpose, so that reading them would fail.
+    (unrelated,) = Path(lake.path(labels.DELIVERY_LOG)).glob(f"date={at(50 * DAY).date()}/*/part-*")
+    unrelated.write_bytes(b"not Parquet")
+    run(1, [], [report(day, day, reported=(day + 30) * DAY) for day in (0, 100)])
+    assert sorted(rows_of(lake.read(labels.REPORT_MATCHES).select("txn_id"))) == [(0,), (100,)]
+
+
 def test_scoring_resumes_with_the_same_model_and_refuses_another(spark, lake, run_with_crash):
     history = silver_rows(frame(spark, learnable_payments()))
     model = load_model(lake, train_scoring_model(lake, history, TrainingSettings(trees=5)))

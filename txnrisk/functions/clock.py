@@ -1,8 +1,5 @@
 """Timestamp arithmetic in UTC, whatever the time zone of the session."""
 
-from collections.abc import Collection
-from datetime import UTC, date, datetime, time, timedelta
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,21 +24,6 @@ def utc_date(moment: str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def outside_utc_dates(moment: str, dates: Collection[date]) -> Column:
-    """A timestamp column lies on none of the dates.
-
-    Each run of consecutive dates becomes one range of timestamps, by which Parquet can skip data.
-    """
-    day = timedelta(days=1)
-    midnights = {datetime.combine(each, time(), UTC) for each in dates}
-    starts = sorted(midnight for midnight in midnights if midnight - day not in midnights)
-    ends = sorted(midnight + day for midnight in midnights if midnight + day not in midnights)
-    outside = F.lit(True)
-    for start, end in zip(starts, ends, strict=True):
-        outside &= (F.col(moment) < start) | (F.col(moment) >= end)
-    return outside
-
-
 def seconds_between(earlier: str, later: str) -> Column:
     """The time from one timestamp column to another, with fractions of a second."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from txnrisk.cluster import in_few_tasks
 from txnrisk.functions import features
 from txnrisk.functions.measures import over_all_groups, percent
-from txnrisk.schema import MEASUREMENTS
+from txnrisk.schema import LOAD_STAMP, MEASUREMENTS
 from txnrisk.sources.small import small_frame
 
 # The period that the day feature can tell apart.
@@ -152,3 +152,10 @@ def earliest(payments: DataFrame, rows: int = 10) -> DataFrame:
         payments = payments.where(F.col("time_sec") <= times[-1].time_sec)
     tie_break = ["txn_id"] if "txn_id" in payments.columns else payments.columns
     return in_few_tasks(payments).orderBy(F.asc_nulls_last("time_sec"), *tie_break).limit(rows)
+
+
+def load_sizes(payments: DataFrame) -> DataFrame:
+    """The row_count of each load. Payments without an ingestion_timestamp belong to none."""
+    stamp = F.col(LOAD_STAMP) if LOAD_STAMP in payments.columns else F.lit(None).cast("timestamp")
+    by_load = payments.where(stamp.isNotNull()).groupBy(stamp.alias(LOAD_STAMP))
+    return by_load.agg(F.count("*").alias("row_count"))

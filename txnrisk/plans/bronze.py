@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.cluster import setting
 from txnrisk.operators import csv_checks
+from txnrisk.schema import LOAD_STAMP
 from txnrisk.sources.lake import BRONZE, QUARANTINE, Lake, expect_rows
 from txnrisk.sources.landing import LandedFiles
 
@@ -14,19 +16,31 @@ log = logging.getLogger(__name__)
 
 def bronze_rows(checked: DataFrame) -> DataFrame:
     """The good lines as payments, stamped with the time of the load."""
-    payments = csv_checks.typed_payments(checked)
-    return payments.withColumn("ingestion_timestamp", F.current_timestamp())
+    return csv_checks.typed_payments(checked).withColumn(LOAD_STAMP, F.current_timestamp())
 
 
 def load_bronze(lake: Lake, landed: LandedFiles) -> DataFrame:
     """Overwrite Bronze with the good lines and the quarantine with the others.
 
-    Bronze is complete only if the two tables, as read back, hold as many rows as the files have
-    data lines.
+    Every line is validated once: one job writes the files of both tables, which are then moved
+    into place. Bronze is complete only if the two tables, as read back, hold as many rows as the
+    files have data lines.
     """
     data_lines = csv_checks.file_verdicts(landed).agg(F.sum("data_lines")).first()[0] or 0
-    checked = csv_checks.check_lines(landed)
-    rejected = lake.write(QUARANTINE, csv_checks.rejected_lines(checked)).count()
-    bronze = lake.write(BRONZE, bronze_rows(checked), check=expect_rows(data_lines - rejected))
+    checked, is_good = csv_checks.check_lines(landed), F.col("reason").isNull()
+    both = csv_checks.typed_lines(checked).withColumns(
+        {
+            LOAD_STAMP: F.current_timestamp(),
+            "line_text": F.when(~is_good, F.col("line_text")),
+            "is_good": is_good,
+        }
+    )
+    with lake.files.own_folder(beside=lake.path(BRONZE)) as folder:
+        # With a writer open for each table, a task need not sort its lines by where they go.
+        with setting(both.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+            both.write.parquet(folder, partitionBy="is_good")
+        rejected = lake.adopt(QUARANTINE, f"{folder}/is_good=false", checked.schema).count()
+        check = expect_rows(data_lines - rejected)
+        bronze = lake.adopt(BRONZE, f"{folder}/is_good=true", bronze_rows(checked).schema, check)
     log.info("loaded %d payments and quarantined %d lines", data_lines - rejected, rejected)
     return bronze

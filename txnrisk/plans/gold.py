@@ -1,15 +1,19 @@
 """Silver to Gold: the seven KPI tables."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import concurrently, materialize
+from txnrisk.cluster import concurrently
 from txnrisk.functions.features import is_fraud
 from txnrisk.functions.measures import sum_where
 from txnrisk.operators import kpis
 from txnrisk.operators.features import to_csv_names
+from txnrisk.plans.gold_state import GoldState
+from txnrisk.plans.silver import record_loads, silver_rules
+from txnrisk.schema import ROW_KEY
 from txnrisk.settings import DEFAULT_RULES, FeatureRules
 from txnrisk.sources.lake import SILVER, Lake, expect, expect_rows, gold
 
@@ -33,33 +37,43 @@ def register_silver(lake: Lake, *, csv_names: bool = False) -> DataFrame:
 
     With ``csv_names``, its columns are called as in the landed files: Time, V1, Amount, Class.
     """
-    silver = to_csv_names(lake.read(SILVER)) if csv_names else lake.read(SILVER)
+    silver = lake.read(SILVER).drop(ROW_KEY)
+    silver = to_csv_names(silver) if csv_names else silver
     silver.createOrReplaceTempView(SILVER_VIEW)
     return silver
 
 
-def build_gold(lake: Lake, rules: FeatureRules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Overwrite the KPI tables from stored Silver, and return them by name.
+def build_gold(lake: Lake) -> dict[str, DataFrame]:
+    """Overwrite the KPI tables from stored Silver, under its rules, and return them by name.
 
     Silver is scanned once, in five columns. Only the fraud folder is read again, for the top list.
+    The state that is stored on the way lets later loads be added without another full build.
     """
-    return write_kpis(lake, register_silver(lake), rules)
+    sources, notes, silver = lake.versions(SILVER), lake.notes(SILVER), register_silver(lake)
+    origin = {name: notes.get(name) for name in ("loads", "unique_txn_id")}
+    return publish_kpis(lake, _restart_state(lake, silver, silver_rules(lake), **origin), sources)
 
 
 def write_kpis(
     lake: Lake, featured: DataFrame, rules: FeatureRules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Overwrite the KPI tables from any payments that have the engineered features."""
-    summary = materialize(kpis.summarize(featured, rules))
-    return publish_kpis(lake, summary, kpis.top_frauds(featured), rules)
+    loads = record_loads(lake, featured)
+    return publish_kpis(lake, _restart_state(lake, featured, rules, loads=loads))
+
+
+def _restart_state(lake: Lake, featured: DataFrame, rules: FeatureRules, **origin) -> GoldState:
+    state = GoldState(GoldState.read(lake).generation + 1, rules, **origin)
+    state.write(lake, kpis.summarize(featured, rules), kpis.top_frauds(featured))
+    return state
 
 
 def publish_kpis(
-    lake: Lake, summary: DataFrame, top_frauds: DataFrame, rules: FeatureRules = DEFAULT_RULES
+    lake: Lake, state: GoldState, sources: Mapping[str, str | None] | None = None
 ) -> dict[str, DataFrame]:
-    """Store the KPI tables of a summary, checking that none lacks a row or a fraud."""
+    """Store the KPI tables of a stored state, checking that none lacks a row or a fraud."""
     # The summary has a few hundred rows. In one partition, no table of it needs a shuffle.
-    summary = summary.coalesce(1)
+    summary, rules = lake.read(state.table("summary")).coalesce(1), state.rules
     tables = {
         "fraud_summary": kpis.fraud_summary(summary),
         "hourly_fraud": kpis.hourly_fraud(summary),
@@ -67,7 +81,7 @@ def publish_kpis(
         "amount_buckets": kpis.amount_buckets(summary, rules),
         "night_vs_day": kpis.night_vs_day(summary, rules),
         "cumulative_fraud": kpis.cumulative_fraud(summary),
-        "top_frauds": top_frauds,
+        "top_frauds": lake.read(state.table("top_frauds")),
     }
     group_counts = (F.count_distinct(F.struct(key)).alias(name) for name, key in _ROW_KEYS.items())
     expected = summary.agg(sum_where(is_fraud(), "txns").alias("frauds"), *group_counts).first()
@@ -80,7 +94,8 @@ def publish_kpis(
             check = expect(rows_and_frauds, (expected[name], expected.frauds))
         else:
             check = expect_rows(tables[name].count())
-        return lake.write(gold(name), tables[name], check=check)
+        notes = {"generation": state.generation}
+        return lake.write(gold(name), tables[name], check=check, notes=notes, sources=sources)
 
     return concurrently(lake.spark, store, tables)
 

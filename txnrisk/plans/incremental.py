@@ -1,93 +1,122 @@
 """Keeping the Gold KPI tables current batch by batch, without going back to earlier payments.
 
-The state is the summary of all payments so far and their largest frauds. A late row simply adds
-to the summary row of its own hour. The state alternates between two places, and the list of the
-applied batches is stored in the same marker that completes a new summary. A job that stops at any
-point has therefore counted a batch either fully or not at all.
+Each batch is added to the stored state, whether that comes from earlier batches or from a full
+build. A late row simply adds to the summary row of its own hour.
 """
 
 import logging
-import re
-from datetime import date
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from txnrisk.cluster import scratch_folder
-from txnrisk.functions.clock import outside_utc_dates, utc_date
+from txnrisk.cluster import materialize, scratch_folder
+from txnrisk.functions.clock import utc_date
 from txnrisk.operators import kpis
 from txnrisk.operators.features import add_features
+from txnrisk.operators.joins import join_lookup
+from txnrisk.operators.profiling import load_sizes
 from txnrisk.plans.gold import KPI_TABLES, publish_kpis, write_kpis
-from txnrisk.settings import DEFAULT_RULES, FeatureRules
+from txnrisk.plans.gold_state import GoldState
+from txnrisk.schema import LOAD_STAMP
+from txnrisk.settings import FeatureRules
 from txnrisk.sources.files import Files
 from txnrisk.sources.lake import Lake, gold
 
 log = logging.getLogger(__name__)
 
-_DATE = re.compile(r"\d{4}-\d\d-\d\d")
-
-
-def _state(batch_count: int, part: str) -> str:
-    return f"state/gold/{batch_count % 2}/{part}"
-
 
 def applied_batches(lake: Lake) -> list[str]:
-    """The names of the batches that the state includes, in the order they were applied."""
-    lists = (lake.notes(_state(count, "summary")).get("batches", []) for count in (0, 1))
-    return max(lists, key=len)
+    """The names of the batches since the last full build, in the order they were applied."""
+    return GoldState.read(lake).batches
 
 
 def apply_batch(
-    lake: Lake, name: str, payments: DataFrame, rules: FeatureRules = DEFAULT_RULES
+    lake: Lake, name: str, payments: DataFrame, rules: FeatureRules | None = None
 ) -> None:
-    """Add a batch of payments to Gold. A batch whose name is known is not even read."""
-    applied = applied_batches(lake)
-    if name in applied:
+    """Add a batch of payments to Gold. A batch whose name is known is not even read.
+
+    ``rules`` can be chosen only for a lake without Gold; any other keeps those that it has.
+    """
+    state = _published_state(lake, rules)
+    if name in state.batches:
         log.info("batch %s has been applied before", name)
     else:
-        _advance_state(lake, [*applied, name], add_features(payments, rules), rules)
-    _publish_state(lake, rules)
-
-
-def _publish_state(lake: Lake, rules: FeatureRules) -> None:
-    """Bring the KPI tables up to the state, unless they are."""
-    count = len(applied_batches(lake))
-    summary, top_frauds = _state(count, "summary"), _state(count, "top_frauds")
-    if count and not lake.are_current(map(gold, KPI_TABLES), since=lake.completed_at(summary)):
-        publish_kpis(lake, lake.read(summary), lake.read(top_frauds), rules)
-
-
-def _advance_state(lake: Lake, applied: list[str], batch: DataFrame, rules: FeatureRules) -> None:
-    count = len(applied)
-    summary, earlier_top = kpis.summarize(batch, rules), None
-    if count > 1:
-        summary = kpis.summarize(summary.unionByName(lake.read(_state(count - 1, "summary"))))
-        earlier_top = lake.read(_state(count - 1, "top_frauds"))
-    lake.write(_state(count, "top_frauds"), kpis.top_frauds(batch, earlier_top=earlier_top))
-    lake.write(_state(count, "summary"), summary, notes={"batches": applied})
+        _advance(lake, state, name, payments)
 
 
-def apply_daily_loads(lake: Lake, bronze: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> None:
-    """Apply Bronze in one batch per UTC date of its ingestion_timestamp, oldest first.
+def apply_daily_loads(lake: Lake, bronze: DataFrame, rules: FeatureRules | None = None) -> None:
+    """Apply the loads that Gold lacks, in one batch per UTC date, oldest first.
 
-    A date is applied once, so pass only days whose loads are finished. One scan, which skips the
-    applied dates, first sorts the few columns that Gold needs into a folder per date.
+    A load is the rows of one ingestion_timestamp. ``bronze`` may be the whole history or only its
+    latest loads, and may be offered at any time of the day. Of a known load only the stamp is read,
+    and if it has gained rows since, the call is refused. One scan sorts the few columns that Gold
+    needs of the other loads into a folder per date.
     """
-    _publish_state(lake, rules)
-    applied = [date.fromisoformat(name) for name in applied_batches(lake) if _DATE.fullmatch(name)]
-    outstanding = bronze.where(outside_utc_dates("ingestion_timestamp", applied))
-    needed = [name for name in kpis.SOURCE_COLUMNS if name in bronze.columns]
-    by_date = outstanding.select(*needed, utc_date("ingestion_timestamp").alias("date"))
+    state = _published_state(lake, rules)
+    needed = [name for name in (*kpis.SOURCE_COLUMNS, LOAD_STAMP) if name in bronze.columns]
+    outstanding = _unknown_loads(lake, state, bronze.select(*needed))
 
     scratch = scratch_folder(lake.spark)
     files = Files(lake.spark, scratch)
     with files.own_folder(beside=scratch) as folder:
-        by_date.write.parquet(folder, partitionBy="date")
-        reader = lake.spark.read.schema(by_date.drop("date").schema)
+        outstanding.withColumn("date", utc_date(LOAD_STAMP)).write.parquet(folder, partitionBy="date")
+        reader = lake.spark.read.schema(outstanding.schema)
         for entry in files.names_in(folder):
             if entry.startswith("date="):
                 payments = reader.parquet(f"{folder}/{entry}")
-                apply_batch(lake, entry.removeprefix("date="), payments, rules)
+                state = _advance(lake, state, entry.removeprefix("date="), payments)
 
     # Before the first load, readers get tables without rows rather than no tables.
-    if not applied_batches(lake):
-        write_kpis(lake, add_features(bronze.limit(0), rules), rules)
+    if not state.generation:
+        write_kpis(lake, add_features(bronze.limit(0), state.rules), state.rules)
+
+
+def _published_state(lake: Lake, rules: FeatureRules | None) -> GoldState:
+    """The state to carry on from, after bringing the KPI tables up to it if a job broke off."""
+    state = GoldState.read(lake)
+    if not state.generation:
+        if any(lake.is_complete(gold(name)) for name in KPI_TABLES):
+            raise ValueError("these KPI tables have no state to add to; rebuild them from Silver")
+        return replace(state, rules=rules or state.rules)
+    if rules not in (None, state.rules):
+        raise ValueError("Gold was built under other rules; rebuild it to change them")
+    if any(lake.notes(gold(name)).get("generation") != state.generation for name in KPI_TABLES):
+        publish_kpis(lake, state)
+    return state
+
+
+def _unknown_loads(lake: Lake, state: GoldState, bronze: DataFrame) -> DataFrame:
+    if state.loads is None:
+        return bronze
+    known = lake.read(state.loads).withColumnRenamed("row_count", "known_rows")
+    offered = materialize(load_sizes(bronze).join(known, LOAD_STAMP, "left"))
+    if grown := offered.where(F.col("row_count") > F.col("known_rows")).first():
+        raise ValueError(f"the load of {grown[LOAD_STAMP]} has gained rows; rebuild Gold in full")
+    unknown = offered.where(F.col("known_rows").isNull()).select(LOAD_STAMP)
+    (earliest,) = unknown.agg(F.min(F.unix_micros(LOAD_STAMP))).first()
+    # The bound lets Parquet skip the files of earlier loads.
+    recent = bronze.where(F.col(LOAD_STAMP) >= F.timestamp_micros(F.lit(earliest).cast("long")))
+    return join_lookup(recent, unknown, LOAD_STAMP, "left_semi")
+
+
+def _advance(lake: Lake, before: GoldState, name: str, payments: DataFrame) -> GoldState:
+    """Store and publish the state that also includes the payments."""
+    batches = list(dict.fromkeys([*before.batches, name]))
+    state = replace(before, generation=before.generation + 1, batches=batches)
+    state = replace(state, loads=state.table("loads"))
+    loads = load_sizes(payments)
+    if before.loads:
+        by_load = loads.unionByName(lake.read(before.loads)).groupBy(LOAD_STAMP)
+        loads = by_load.agg(F.sum("row_count").alias("row_count"))
+    lake.write(state.loads, loads)
+
+    counted = payments.dropDuplicates(["txn_id"]) if state.unique_txn_id else payments
+    batch = add_features(counted, state.rules)
+    summary, earlier_top = kpis.summarize(batch, state.rules), None
+    if before.generation:
+        summary = kpis.summarize(summary.unionByName(lake.read(before.table("summary"))))
+        earlier_top = lake.read(before.table("top_frauds"))
+    state.write(lake, summary, kpis.top_frauds(batch, earlier_top=earlier_top))
+    publish_kpis(lake, state)
+    return state

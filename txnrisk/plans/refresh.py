@@ -1,5 +1,6 @@
 """The full refresh: CSV files to Bronze, Silver, Gold, models, chart feeds and exports."""
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -27,7 +28,7 @@ _TABLES = {
     "models": ([SILVER], MODEL_TABLES),
 }
 
-# The file that records when the last refresh began, and with which stages.
+# The file that records which versions of which tables the last refresh set out to replace.
 _REQUEST = "state/last_refresh"
 
 
@@ -45,21 +46,23 @@ def refresh(
 
     Every stage reads only the stored layer before it, so any ``stages`` can run alone, and only
     the first needs the ``source``. With ``resume``, the stages that the last refresh finished are
-    skipped, unless their input has changed since.
+    skipped, unless their input has changed since. The ``rules`` go into Silver, and the later
+    stages take them from there.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
     lake = Lake(spark, root)
     jobs = {
         "bronze": lambda: load_bronze(lake, _landed_files(spark, source)),
-        "silver": lambda: build_silver(lake, lake.read(BRONZE), rules),
-        "gold": lambda: build_gold(lake, rules),
+        "silver": lambda: _build_silver(lake, rules),
+        "gold": lambda: build_gold(lake),
         "models": lambda: _build_models_if_possible(lake, settings),
-        "charts": lambda: publish_charts(lake, rules),
-        "exports": lambda: export_reports(lake, rules),
+        "charts": lambda: publish_charts(lake),
+        "exports": lambda: export_reports(lake),
     }
     if not (resume and lake.files.exists(lake.path(_REQUEST))):
-        lake.files.write_text(lake.path(_REQUEST), " ".join(stages))
+        outputs = [table for stage in stages if stage in _TABLES for table in _TABLES[stage][1]]
+        lake.files.publish_text(lake.path(_REQUEST), json.dumps(lake.versions(*outputs)))
 
     for stage in sorted(set(stages), key=STAGES.index):
         if resume and _is_finished(lake, stage):
@@ -71,17 +74,20 @@ def refresh(
 
 
 def _is_finished(lake: Lake, stage: str) -> bool:
-    """Whether a stage's tables are newer than its input and than the last request to run it."""
+    """Whether a stage has run since it was last asked to, and on the present version of its input."""
     if stage not in _TABLES:
         return False
     inputs, outputs = _TABLES[stage]
-    if not all(lake.is_complete(table) for table in inputs):
-        return False
-    moments = [lake.completed_at(table) for table in inputs]
-    request = lake.path(_REQUEST)
-    if stage in lake.files.read_text(request).split():
-        moments.append(lake.files.modified_at(request))
-    return lake.are_current(outputs, since=max(moments, default=0))
+    to_replace = json.loads(lake.files.read_text(lake.path(_REQUEST)))
+    return all(
+        version not in (None, to_replace.get(table)) and lake.sources(table) == lake.versions(*inputs)
+        for table, version in lake.versions(*outputs).items()
+    )
+
+
+def _build_silver(lake: Lake, rules: FeatureRules) -> None:
+    sources = lake.versions(BRONZE)
+    build_silver(lake, lake.read(BRONZE), rules, sources=sources)
 
 
 def _landed_files(spark: SparkSession, source: str | DataFrame | None) -> LandedFiles:
@@ -97,4 +103,4 @@ def _build_models_if_possible(lake: Lake, settings: TrainingSettings) -> None:
     try:
         build_models(lake, settings)
     except NothingToLearnError as reason:
-        log.warning("the model tables are left as they were: %s", reason)
+        log.warning("any earlier model tables are stale, and are not exported: %s", reason)

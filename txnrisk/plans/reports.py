@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from txnrisk.cluster import concurrently
 from txnrisk.ml.explain import rank_importance
 from txnrisk.operators.charts import CHARTED_TABLES, chart_points
+from txnrisk.plans.gold_state import GoldState
 from txnrisk.plans.models import FEATURE_IMPORTANCE
-from txnrisk.settings import DEFAULT_RULES, FeatureRules
 from txnrisk.sources.csv_export import write_csv_file
 from txnrisk.sources.lake import Lake, expect_rows, gold
 
@@ -20,7 +20,7 @@ def export_path(lake: Lake, name: str) -> str:
     return lake.path(f"exports/{name}.csv")
 
 
-def export_reports(lake: Lake, rules: FeatureRules = DEFAULT_RULES) -> list[str]:
+def export_reports(lake: Lake) -> list[str]:
     """Write each stored summary table as one CSV file in report order, and return their names.
 
     Each file is read back and counted. The importances are included once models are trained.
@@ -30,13 +30,13 @@ def export_reports(lake: Lake, rules: FeatureRules = DEFAULT_RULES) -> list[str]
         "hourly_fraud": ["hour_of_day"],
         "daily_fraud": ["day_number"],
         "amount_buckets": ["amount_bucket"],
-        "night_vs_day": [F.col("time_of_day") != rules.night_label],
+        "night_vs_day": [F.col("time_of_day") != GoldState.read(lake).rules.night_label],
     }
     if lake.is_complete(FEATURE_IMPORTANCE):
         order["feature_importance"] = [F.desc("importance"), "feature"]
 
     def export(name: str) -> None:
-        table = lake.read(gold(name))
+        table = _importances(lake) if gold(name) == FEATURE_IMPORTANCE else lake.read(gold(name))
         write_csv_file(table, export_path(lake, name), order[name])
         check = expect_rows(table.count())
         check(read_export(lake, name))
@@ -55,14 +55,21 @@ def read_export(lake: Lake, name: str) -> DataFrame:
     )
 
 
-def stored_chart_points(lake: Lake, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+def stored_chart_points(lake: Lake) -> DataFrame:
     """The points of all KPI charts, from the stored Gold tables."""
-    return chart_points({name: lake.read(gold(name)) for name in CHARTED_TABLES}, rules)
+    tables = {name: lake.read(gold(name)) for name in CHARTED_TABLES}
+    return chart_points(tables, GoldState.read(lake).rules)
 
 
-def publish_charts(lake: Lake, rules: FeatureRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+def publish_charts(lake: Lake) -> dict[str, DataFrame]:
     """Store the feeds of the KPI charts and, once models are trained, of the importance chart."""
-    feeds = {KPI_CHARTS: stored_chart_points(lake, rules)}
+    feeds = {KPI_CHARTS: stored_chart_points(lake)}
     if lake.is_complete(FEATURE_IMPORTANCE):
-        feeds[IMPORTANCE_CHART] = rank_importance(lake.read(FEATURE_IMPORTANCE))
+        feeds[IMPORTANCE_CHART] = rank_importance(_importances(lake))
     return lake.write_all(feeds)
+
+
+def _importances(lake: Lake) -> DataFrame:
+    """No rows if the models were trained on an older Silver, so that no report shows those as new."""
+    stored = lake.read(FEATURE_IMPORTANCE)
+    return stored if lake.is_current(FEATURE_IMPORTANCE) else stored.limit(0)

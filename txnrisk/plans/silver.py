@@ -1,16 +1,23 @@
-"""Bronze to Silver: engineered features and class weights, stored with one folder per class."""
+"""Bronze to Silver: engineered features and class weights, stored with one folder per class.
+
+Silver's marker records the rules that it was built under, and every later job takes them from there.
+"""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnrisk.operators.balancing import ClassCounts, add_class_weight
 from txnrisk.operators.deliveries import apply_deliveries
 from txnrisk.operators.features import add_features
 from txnrisk.operators.labels import apply_reports, unmatched_reports
-from txnrisk.schema import PAYMENT_COLUMNS, SILVER_COLUMNS
+from txnrisk.operators.profiling import load_sizes
+from txnrisk.schema import PAYMENT_COLUMNS, ROW_KEY, SILVER_COLUMNS
 from txnrisk.settings import DEFAULT_RULES, FeatureRules
-from txnrisk.sources.lake import SILVER, Lake, expect
+from txnrisk.sources.lake import SILVER, Lake, expect, new_version
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +33,7 @@ def silver_rows(
 ) -> DataFrame:
     """Every payment in the columns of Silver. Repeated and incomplete rows stay."""
     rows = add_class_weight(add_features(payments, rules), counts)
-    wanted = ("txn_id", *SILVER_COLUMNS, *_MERGE_COLUMNS)
+    wanted = ("txn_id", *SILVER_COLUMNS, ROW_KEY, *_MERGE_COLUMNS)
     return rows.select(*(name for name in wanted if name in rows.columns))
 
 
@@ -36,63 +43,86 @@ def build_silver(
     rules: FeatureRules = DEFAULT_RULES,
     *,
     drop_copies: bool = False,
+    sources: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Overwrite Silver, and check its size in total and per class against Bronze.
 
     The class folders let a reader of the frauds skip all other rows. ``drop_copies`` keeps one row
-    per txn_id, as ``merge_deliveries`` requires.
+    per txn_id, as merging deliveries requires. ``sources`` are the versions of the lake's tables
+    that ``bronze`` was read from, if any.
     """
     payments = bronze.dropDuplicates(["txn_id"]) if drop_copies else bronze
+    if drop_copies:
+        payments = _keyed_by_id(payments)
     counts = ClassCounts.of(payments)
     log.info("building Silver from %s", counts)
+    loads = record_loads(lake, bronze)
     return lake.write(
         SILVER,
         silver_rows(payments, rules, counts),
         partition_by="class_label",
         check=expect(ClassCounts.of, counts),
-        notes={"unique_txn_id": drop_copies},
+        notes={"rules": asdict(rules), "unique_txn_id": drop_copies, "loads": loads},
+        sources=sources,
     )
 
 
-def merge_reports(lake: Lake, reports: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+def record_loads(lake: Lake, payments: DataFrame) -> str:
+    """List the loads of the payments in a new table, so that Gold never adds them a second time."""
+    table = f"state/loads/{new_version()}"
+    lake.write(table, load_sizes(payments))
+    return table
+
+
+def silver_rules(lake: Lake) -> FeatureRules:
+    """The rules that stored Silver was built under."""
+    return FeatureRules.from_json(lake.notes(SILVER).get("rules", {}))
+
+
+def merge_reports(lake: Lake, reports: DataFrame) -> DataFrame:
     """Relabel stored Silver by fraud reports, moving rows to the folders of their new classes.
 
-    Reports without a known payment are set aside, and are tried again by the next merge.
+    Reports without a known payment are set aside, and are tried again by the next merge of reports.
     """
-    silver = _silver_to_merge_into(lake)
-    lake.finish_replace(UNMATCHED_REPORTS)
-    if lake.is_complete(UNMATCHED_REPORTS):
-        reports = reports.unionByName(lake.read(UNMATCHED_REPORTS))
-    merged = _replace_silver(lake, apply_reports(silver, reports), rules)
-    lake.replace(UNMATCHED_REPORTS, unmatched_reports(reports, merged))
-    return merged
+    return merge(lake, reports=reports)
 
 
-def merge_deliveries(
-    lake: Lake, deliveries: DataFrame, rules: FeatureRules = DEFAULT_RULES
-) -> DataFrame:
+def merge_deliveries(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """Upsert new payments and corrections from the live feed into stored Silver."""
-    silver = _silver_to_merge_into(lake)
-    if not lake.notes(SILVER)["unique_txn_id"]:
-        raise ValueError("deliveries can be merged only into Silver built with drop_copies")
-    return _replace_silver(lake, apply_deliveries(silver, deliveries), rules)
+    return merge(lake, deliveries=deliveries)
 
 
-def _silver_to_merge_into(lake: Lake) -> DataFrame:
+def merge(
+    lake: Lake, deliveries: DataFrame | None = None, reports: DataFrame | None = None
+) -> DataFrame:
+    """Apply deliveries and then reports to stored Silver, in one rewrite.
+
+    All of Silver is rewritten, because one changed label or added row changes every row's weight.
+    """
     lake.finish_replace(SILVER)
-    silver = lake.read(SILVER)
-    if "txn_id" not in silver.columns:
+    payments = lake.read(SILVER).drop(*_DERIVED_COLUMNS)
+    if "txn_id" not in payments.columns:
         raise ValueError("this Silver table has no txn_id to merge on")
-    return silver.drop(*_DERIVED_COLUMNS)
-
-
-def _replace_silver(lake: Lake, payments: DataFrame, rules: FeatureRules) -> DataFrame:
-    """Rewrite all of Silver: one changed label or added row changes the weight of every row."""
+    if deliveries is not None:
+        if not lake.notes(SILVER)["unique_txn_id"]:
+            raise ValueError("deliveries can be merged only into Silver built with drop_copies")
+        payments = _keyed_by_id(apply_deliveries(payments.drop(ROW_KEY), deliveries))
+    if reports is not None:
+        lake.finish_replace(UNMATCHED_REPORTS)
+        if lake.is_complete(UNMATCHED_REPORTS):
+            reports = reports.unionByName(lake.read(UNMATCHED_REPORTS))
+        payments = apply_reports(payments, reports)
+
+    # The weights need the counts first. This pass reads nothing but ids and labels.
     counts = ClassCounts.of(payments)
     log.info("Silver after the merge: %s", counts)
-    return lake.replace(
-        SILVER,
-        silver_rows(payments, rules, counts),
-        partition_by="class_label",
-        check=expect(ClassCounts.of, counts),
-    )
+    rows = silver_rows(payments, silver_rules(lake), counts)
+    merged = lake.replace(SILVER, rows, partition_by="class_label", check=expect(ClassCounts.of, counts))
+    if reports is not None:
+        lake.replace(UNMATCHED_REPORTS, unmatched_reports(reports, merged))
+    return merged
+
+
+def _keyed_by_id(payments: DataFrame) -> DataFrame:
+    """Without copies, the id is a key that lasts through every merge."""
+    return payments.withColumn(ROW_KEY, F.col("txn_id"))

@@ -3,16 +3,20 @@
 A table is an ordinary Parquet folder plus a small marker file. The marker is written after the
 table has been read back and checked, and it goes when an overwrite begins. A table without it is
 incomplete and cannot be read through the lake.
+
+Every write gives the table a new version. The marker also records the versions of the tables that
+it was made from, which tells when it has gone stale.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.cluster import concurrently, scratch_folder
@@ -87,21 +91,38 @@ class Lake:
         """Whether the table was written to the end and passed its check."""
         return self.files.exists(self._marker(table))
 
-    def completed_at(self, table: str) -> int:
-        """When a complete table became so, in milliseconds on the clock of the storage."""
-        return self.files.modified_at(self._marker(table))
+    def versions(self, *tables: str) -> dict[str, str | None]:
+        """The present version of each table; None while it is incomplete."""
+        return {table: self._recorded(table).get("version") for table in tables}
+
+    def sources(self, table: str) -> dict[str, str | None]:
+        """The versions of the tables that a table was made from."""
+        return self._recorded(table).get("sources", {})
 
-    def are_current(self, tables: Iterable[str], since: int) -> bool:
-        """Whether all of the tables are complete, and became so after the given time."""
-        return all(self.is_complete(table) and self.completed_at(table) > since for table in tables)
+    def is_current(self, table: str) -> bool:
+        """Whether the table is complete, and none of its sources has been written since."""
+        sources = self.sources(table)
+        return self.is_complete(table) and sources == self.versions(*sources)
 
     def notes(self, table: str) -> dict[str, Any]:
         """What the writer recorded with the table; nothing while the table is incomplete."""
-        return self._description(table)["notes"] if self.is_complete(table) else {}
+        return self._recorded(table).get("notes", {})
 
     def read(self, table: str) -> DataFrame:
         """A complete table, with the column order and types it was written with."""
-        return self._scan(table, StructType.fromJson(self._description(table)["schema"]))
+        description = self._description(table)
+        if description.get("sources") and not self.is_current(table):
+            log.warning("%s is stale: it was made from older %s", table, list(description["sources"]))
+        schema = StructType.fromJson(description["schema"])
+        return self._scan(description.get("location", table), schema)
+
+    def read_partitions(self, table: str, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """Some partitions, chosen by the value of their outermost folder. No other is listed."""
+        schema, folder = StructType.fromJson(self._description(table)["schema"]), self.path(table)
+        names = (name for name in self.files.names_in(folder) if "=" in name)
+        paths = [f"{folder}/{name}" for name in names if is_wanted(name.partition("=")[2])]
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*paths).select(*schema.names) if paths else self._no_rows(schema)
 
     def write(
         self,
@@ -111,30 +132,56 @@ class Lake:
         partition_by: str | None = None,
         check: Check | None = None,
         notes: Mapping[str, Any] | None = None,
+        sources: Mapping[str, str | None] | None = None,
     ) -> DataFrame:
-        """Overwrite a table, run the check on what was stored, and return the stored table."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
-        stored = self._scan(table, rows.schema)
-        if check:
-            check(stored)
-        self._mark_complete(table, rows.schema, notes or {})
-        log.info("stored %s", self.path(table))
-        return stored
+        """Overwrite a table, run the check on what was stored, and return the stored table.
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        ``sources`` are the ``versions`` of the tables behind the rows, taken before reading them.
+        """
+        self._overwrite(table, rows, partition_by)
+        return self._complete(table, rows.schema, check, notes=notes or {}, sources=sources or {})
+
+    def write_all(
+        self, tables: Mapping[str, DataFrame], sources: Mapping[str, str | None] | None = None
+    ) -> dict[str, DataFrame]:
         """Overwrite several independent tables side by side."""
-        return concurrently(self.spark, lambda table: self.write(table, tables[table]), tables)
 
-    def write_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
+        def write(table: str) -> DataFrame:
+            return self.write(table, tables[table], sources=sources)
+
+        return concurrently(self.spark, write, tables)
+
+    def write_partitions(self, table: str, rows: DataFrame, *partition_by: str) -> None:
         """Replace the partitions that occur in ``rows`` and keep all others."""
-        layout = {"grows_by": partition_by}
+        layout = {"grows_by": ", ".join(partition_by)}
         if self.is_complete(table) and self.notes(table) != layout:
-            raise ValueError(f"{self.path(table)} is not kept in partitions by {partition_by}")
+            raise ValueError(f"{self.path(table)} is not kept in partitions by {layout['grows_by']}")
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
-        if not self.is_complete(table):
-            self._mark_complete(table, rows.schema, layout)
+        self._mark(table, rows.schema, notes=layout)
+
+    def publish(self, table: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Give a table new content while it stays readable.
+
+        The content alternates between two folders, and the table's marker is switched to the new
+        one when that is whole. A reader of the old content has until the next call to finish.
+        """
+        folders = [f"published/{table}/{number}" for number in (0, 1)]
+        spare = folders[self._recorded(table).get("location") == folders[0]]
+        self._overwrite(spare, rows)
+        self._mark(table, rows.schema, notes=notes or {}, location=spare)
+
+    def adopt(
+        self, table: str, folder: str, schema: StructType, check: Check | None = None
+    ) -> DataFrame:
+        """Overwrite a table with Parquet files that were just written to a folder, if any were."""
+        self._overwrite(table, self._no_rows(schema))
+
+        def move(name: str) -> None:
+            self.files.move(f"{folder}/{name}", f"{self.path(table)}/{name}")
+
+        concurrently(self.spark, move, self.files.names_in(folder) if self.files.exists(folder) else [])
+        return self._complete(table, schema, check)
 
     def replace(
         self,
@@ -149,8 +196,8 @@ class Lake:
         The new version is written and checked next to the old one, which stays readable until two
         renames swap them. The old version is kept under ``superseded`` for rolling back.
         """
-        notes = self.notes(table)
-        self.write(f"staged/{table}", rows, partition_by=partition_by, check=check, notes=notes)
+        kept = {"notes": self.notes(table), "sources": self.sources(table)}
+        self.write(f"staged/{table}", rows, partition_by=partition_by, check=check, **kept)
         if self.files.exists(self.path(table)):
             self.files.move(self.path(table), self.path(f"superseded/{table}/{new_version()}"))
         self.finish_replace(table)
@@ -166,10 +213,29 @@ class Lake:
     def _marker(self, table: str) -> str:
         return f"{self.path(table)}/{_MARKER}"
 
-    def _mark_complete(self, table: str, schema: StructType, notes: Mapping[str, Any]) -> None:
-        description = {"schema": schema.jsonValue(), "notes": dict(notes)}
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return self.spark.range(0).select(*columns).limit(0)
+
+    def _overwrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
+
+    def _complete(self, table: str, schema: StructType, check: Check | None, **facts) -> DataFrame:
+        stored = self._scan(table, schema)
+        if check:
+            check(stored)
+        self._mark(table, schema, **facts)
+        log.info("stored %s", self.path(table))
+        return stored
+
+    def _mark(self, table: str, schema: StructType, **facts) -> None:
+        description = {"version": new_version(), "schema": schema.jsonValue(), **facts}
         self.files.publish_text(self._marker(table), json.dumps(description))
 
+    def _recorded(self, table: str) -> dict[str, Any]:
+        return self._description(table) if self.is_complete(table) else {}
+
     def _description(self, table: str) -> dict[str, Any]:
         if not self.is_complete(table):
             raise IncompleteTableError(f"{self.path(table)} is missing or incomplete")

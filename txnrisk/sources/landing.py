@@ -19,6 +19,18 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     return reader.text(path).select(block.alias("block"), F.col("value").alias("line_text"))
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session like this one in which every pass cuts files alike, as line numbers require.
+
+    Left unset, the least number of splits follows the number of live executors.
+    """
+    fixed = spark.newSession()
+    least_splits = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
+    for key, value in (least_splits | spark.conf.getAll).items() - fixed.conf.getAll.items():
+        fixed.conf.set(key, value)
+    return fixed
+
+
 @dataclass(frozen=True)
 class LandedFiles:
     """A set of whole CSV files.
@@ -33,21 +45,16 @@ class LandedFiles:
     @classmethod
     def from_path(cls, spark: SparkSession, path: str) -> "LandedFiles":
         """The CSV files at a path, which may be a file, a folder or a glob."""
-        # Line numbers need every pass to cut the files alike. Left unset, this setting follows
-        # the number of live executors.
-        if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-            spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-        return cls.from_text(scan_text(spark.read, path))
+        return cls.from_text(scan_text(_with_fixed_splits(spark).read, path))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "LandedFiles":
         """The CSV files held by a table of already numbered lines."""
-        files = lines.groupBy("file_name").agg(
+        sizes = lines.groupBy("file_name").agg(
             F.min("line_no").alias("header_no"),
-            F.min_by("line_text", "line_no").alias("header_text"),
             F.count_if(F.col("line_text") != "").alias("filled_lines"),
         )
-        return cls(lines, materialize(files))
+        return cls._with_headers(lines, materialize(sizes))
 
     @classmethod
     def from_text(cls, text: DataFrame) -> "LandedFiles":
@@ -62,7 +69,6 @@ class LandedFiles:
                 F.count("*").alias("lines"),
                 F.count_if(F.col("line_text") != "").alias("filled_lines"),
                 F.min("ordinal").alias("first_ordinal"),
-                F.min_by("line_text", "ordinal").alias("first_text"),
             )
         )
         in_file = Window.partitionBy("block.file_name").orderBy("block.start")
@@ -73,9 +79,16 @@ class LandedFiles:
         lines = join_lookup(text.select("*", block_id), shifts, "block_id").select(
             "block.file_name", (F.col("ordinal") + F.col("shift")).alias("line_no"), "line_text"
         )
-        files = blocks.groupBy("block.file_name").agg(
-            F.lit(1).cast("long").alias("header_no"),
-            F.min_by("first_text", "block.start").alias("header_text"),
-            F.sum("filled_lines").alias("filled_lines"),
+        sizes = blocks.groupBy("block.file_name").agg(
+            F.lit(1).cast("long").alias("header_no"), F.sum("filled_lines").alias("filled_lines")
         )
-        return cls(lines, files)
+        return cls._with_headers(lines, sizes)
+
+    @classmethod
+    def _with_headers(cls, lines: DataFrame, sizes: DataFrame) -> "LandedFiles":
+        """Fetch each file's first line. Aggregating the texts instead would sort all of them."""
+        place = F.struct("file_name", F.col("header_no").alias("line_no")).alias("place")
+        placed = lines.select(F.struct("file_name", "line_no").alias("place"), "line_text")
+        files = join_lookup(placed, sizes.select("*", place), "place")
+        header = F.col("line_text").alias("header_text")
+        return cls(lines, materialize(files.select(*sizes.columns, header)))

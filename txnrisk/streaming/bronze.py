@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.cluster import concurrently
+from txnrisk.cluster import cached, concurrently
 from txnrisk.functions.features import is_fraud
 from txnrisk.operators import csv_checks
 from txnrisk.plans.bronze import bronze_rows
@@ -25,13 +25,13 @@ def start_bronze_ingest(lines: DataFrame, lake: Lake, every: str | None = None)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         landed = as_files(batch)
-        checked = csv_checks.check_lines(landed)
-        outputs = {
-            BRONZE: bronze_rows(checked),
-            QUARANTINE: csv_checks.rejected_lines(checked),
-            LOADED_FILES: csv_checks.file_verdicts(landed).select("file_name", "accepted"),
-        }
-        concurrently(lake.spark, lambda to: append_to(lake, to)(outputs[to], batch_id), outputs)
+        with cached(csv_checks.check_lines(landed)) as checked:
+            outputs = {
+                BRONZE: bronze_rows(checked),
+                QUARANTINE: csv_checks.rejected_lines(checked),
+                LOADED_FILES: csv_checks.file_verdicts(landed).select("file_name", "accepted"),
+            }
+            concurrently(lake.spark, lambda to: append_to(lake, to)(outputs[to], batch_id), outputs)
 
     return start(lines, lake, BRONZE, load, "append", every)
 

@@ -1,10 +1,14 @@
 """Matching fraud reports to live payments as both stream in."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.functions.clock import MICROS_PER_DAY, seconds_between
+from txnrisk.cluster import concurrently, materialize, setting
+from txnrisk.functions.clock import MICROS_PER_DAY, seconds_between, utc_date
 from txnrisk.functions.features import SECONDS_PER_DAY, is_fraud
 from txnrisk.operators.joins import join_lookup
 from txnrisk.sources.lake import Lake
@@ -14,7 +18,8 @@ from txnrisk.streaming.sinks import append_to
 
 REPORT_MATCHES = "silver/report_matches"
 
-_EVENTS = f"{job_folder(REPORT_MATCHES)}/events"
+DELIVERY_LOG = f"{job_folder(REPORT_MATCHES)}/deliveries"
+REPORT_LOG = f"{job_folder(REPORT_MATCHES)}/reports"
 
 
 def start_report_match(
@@ -27,8 +32,8 @@ def start_report_match(
     """Append each pair of a delivery and a later fraud report about it, with the delay.
 
     Either side may arrive first, and arbitrarily late. A stream-stream join would have to keep
-    every row on the executors for good, and would give a hot payment to one task. Instead the rows
-    are logged to Parquet, and each batch is joined to the stretch of the log that it can match.
+    every row on the executors for good, and would give a hot payment to one task. Instead each side
+    is logged to Parquet by date, and a batch opens only the dates that one of its rows can match.
     """
     delivered = deliveries.select("txn_id", F.col("received_at").alias("moment"), "amount")
     reported = reports.where(is_fraud() & F.col("txn_id").isNotNull()).select(
@@ -37,42 +42,50 @@ def start_report_match(
     events = delivered.unionByName(reported, allowMissingColumns=True)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        append_to(lake, _EVENTS)(batch, batch_id)
-        pairs = _pairs_completed_by(batch_id, lake.read(_EVENTS), max_delay_days)
-        append_to(lake, REPORT_MATCHES)(pairs, batch_id)
+        stamps = {"date": utc_date("moment"), "batch_id": F.lit(batch_id).cast("long")}
+        batch, is_report = materialize(batch.withColumns(stamps)), F.col("report_id").isNotNull()
+        new = {DELIVERY_LOG: batch.where(~is_report), REPORT_LOG: batch.where(is_report)}
+        # A stateful stream turns adaptive plans off. The rest is plain batch work, and needs them
+        # to split the join of a hot payment.
+        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            concurrently(lake.spark, lambda log: _append_by_date(lake, log, new[log]), new)
+            before = _partners(lake, DELIVERY_LOG, new[REPORT_LOG], range(-max_delay_days, 1))
+            after = _partners(lake, REPORT_LOG, new[DELIVERY_LOG], range(max_delay_days + 1))
+            of_old_reports = after.where(F.col("batch_id") < batch_id)
+            pairs = _pairs(new[DELIVERY_LOG], of_old_reports, max_delay_days).unionByName(
+                _pairs(before, new[REPORT_LOG], max_delay_days)
+            )
+            append_to(lake, REPORT_MATCHES)(pairs, batch_id)
 
     new_events = first_arrivals(events, ["txn_id", "moment", "report_id"])
     return start(new_events, lake, REPORT_MATCHES, match, "update", every)
 
 
-def _time_span(rows: DataFrame, moment: str, days_before: int, days_after: int) -> list[Column]:
-    """The first and last moment of the rows, widened; nulls, which match nothing, without rows."""
-    first, last = rows.agg(F.min(F.unix_micros(moment)), F.max(F.unix_micros(moment))).first()
-    return [
-        F.timestamp_micros(F.lit(micros).cast("long") + days * MICROS_PER_DAY)
-        for micros, days in ((first, -days_before), (last, days_after))
-    ]
-
+def _append_by_date(lake: Lake, log: str, events: DataFrame) -> None:
+    clustered = events.orderBy("date", "batch_id", "txn_id", "moment")
+    lake.write_partitions(log, clustered, "date", "batch_id")
 
-def _pairs_completed_by(batch_id: int, events: DataFrame, max_delay_days: int) -> DataFrame:
-    """The pairs whose second half came with the given batch."""
-    is_new, is_report = F.col("batch_id") == batch_id, F.col("report_id").isNotNull()
 
-    def deliveries(condition: Column) -> DataFrame:
-        columns = ("txn_id", F.col("moment").alias("received_at"), "amount")
-        return events.where(~is_report & condition).select(*columns)
+def _partners(lake: Lake, log: str, events: DataFrame, days_apart: Collection[int]) -> DataFrame:
+    """The logged events of the same payments as the given ones, so many days from any of them."""
+    (dates,) = events.agg(F.collect_set("date")).first()
+    reachable = {day + timedelta(days) for day in dates for days in days_apart}
+    logged = lake.read_partitions(log, lambda day: date.fromisoformat(day) in reachable)
+    return join_lookup(logged, events.select("txn_id").distinct(), "txn_id", "left_semi")
 
-    def reports(condition: Column) -> DataFrame:
-        columns = ("txn_id", F.col("moment").alias("reported_at"), "report_id")
-        return events.where(is_report & condition).select(*columns)
 
-    moment = F.col("moment")
-    before_reports = moment.between(*_time_span(reports(is_new), "reported_at", max_delay_days, 0))
-    after_feed = moment.between(*_time_span(deliveries(is_new), "received_at", 0, max_delay_days))
-    of_new_reports = join_lookup(deliveries(before_reports), reports(is_new), "txn_id")
-    of_old_reports = join_lookup(reports(~is_new & after_feed), deliveries(is_new), "txn_id")
+def _pairs(deliveries: DataFrame, reports: DataFrame, max_delay_days: int) -> DataFrame:
+    """Joining by period too keeps the far-apart events of one payment from being tried as pairs."""
+    period = F.floor(F.unix_micros("moment") / ((max_delay_days + 1) * MICROS_PER_DAY))
+    deliveries = deliveries.select(
+        "txn_id", period.alias("period"), F.col("moment").alias("received_at"), "amount"
+    )
+    reports = reports.select(
+        *("txn_id", F.explode(F.array(period, period - 1)).alias("period")),
+        *(F.col("moment").alias("reported_at"), "report_id"),
+    )
     return (
-        of_new_reports.unionByName(of_old_reports)
+        deliveries.join(reports, ["txn_id", "period"])
         .select(
             *("report_id", "received_at", "txn_id", "reported_at", "amount"),
             seconds_between("received_at", "reported_at").alias("delay_sec"),

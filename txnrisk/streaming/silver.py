@@ -1,7 +1,11 @@
-"""Keeping a Silver table of the live feed, with one row per payment."""
+"""Keeping a Silver table of the live feed, with one row per payment.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+A batch only appends its own rows to a log of changes, so its cost does not depend on the size of
+the table. Readers lay the recent changes over the last snapshot. A new snapshot is written once the
+changes are as many as the rows of the old one, which keeps the rows written per delivery constant.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators.deliveries import effective_deliveries, replace_rows
@@ -9,43 +13,52 @@ from txnrisk.operators.features import add_features
 from txnrisk.operators.ordering import latest_per_key
 from txnrisk.settings import DEFAULT_RULES, FeatureRules
 from txnrisk.sources.lake import Lake
-from txnrisk.streaming.runner import job_folder, start
+from txnrisk.streaming.runner import start
+from txnrisk.streaming.sinks import append_to
 
 LIVE_SILVER = "silver/live_transactions"
-
-_STAGED = f"{job_folder(LIVE_SILVER)}/staged"
+LIVE_CHANGES = f"{LIVE_SILVER}/changes"
+LIVE_SNAPSHOT = f"{LIVE_SILVER}/snapshot"
 
 
 def start_live_silver(
-    deliveries: DataFrame, lake: Lake, rules: FeatureRules = DEFAULT_RULES, every: str | None = None
+    deliveries: DataFrame,
+    lake: Lake,
+    rules: FeatureRules = DEFAULT_RULES,
+    every: str | None = None,
+    compact_every: int = 16,
 ) -> StreamingQuery:
     """Upsert each payment's latest delivery with its engineered features.
 
-    A payment stays in the partition of the batch that first brought it. New payments therefore
-    only add a partition, and a correction rewrites just the partition of its payment. The new
-    content of those partitions is stored in full before any of them is replaced, so a stop in the
-    middle of replacing them loses nothing.
+    Whether a new snapshot is due is looked into once in ``compact_every`` batches.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        this_batch, stamp = F.lit(batch_id).cast("long"), {"batch_id": batch_id}
-        if not lake.is_complete(LIVE_SILVER):
-            latest = latest_per_key(batch, "txn_id", ["received_at"])
-            rows = add_features(latest.withColumn("first_batch", this_batch), rules)
-        elif lake.notes(_STAGED) == stamp:
-            rows = lake.read(_STAGED)
-        else:
-            changed = _changed_partitions(lake.read(LIVE_SILVER), batch, this_batch)
-            rows = lake.write(_STAGED, add_features(changed, rules), notes=stamp)
-        lake.write_partitions(LIVE_SILVER, rows, "first_batch")
+        latest = latest_per_key(batch, "txn_id", ["received_at"])
+        append_to(lake, LIVE_CHANGES)(add_features(latest, rules), batch_id)
+        if (batch_id + 1) % compact_every == 0 and _snapshot_is_due(lake):
+            clustered = read_live_silver(lake).orderBy("txn_id")
+            lake.publish(LIVE_SNAPSHOT, clustered, notes={"through_batch": batch_id})
 
     return start(deliveries, lake, LIVE_SILVER, upsert, "append", every)
 
 
-def _changed_partitions(table: DataFrame, batch: DataFrame, this_batch: Column) -> DataFrame:
-    """The whole new content of every partition to which the batch brings news."""
-    stored = table.select(*batch.columns, "first_batch")
-    changes = effective_deliveries(batch, stored)
-    changes = changes.withColumn("first_batch", F.coalesce("first_batch", this_batch))
-    partitions = changes.agg(F.collect_set("first_batch")).first()[0]
-    return replace_rows(stored.where(F.col("first_batch").isin(partitions)), changes)
+def read_live_silver(lake: Lake) -> DataFrame:
+    """Each payment's latest delivery so far, with its features."""
+    recent = _recent_changes(lake)
+    if not lake.is_complete(LIVE_SNAPSHOT):
+        return latest_per_key(recent, "txn_id", ["received_at"])
+    snapshot = lake.read(LIVE_SNAPSHOT)
+    return replace_rows(snapshot, effective_deliveries(recent, snapshot))
+
+
+def _recent_changes(lake: Lake) -> DataFrame:
+    included = lake.notes(LIVE_SNAPSHOT).get("through_batch", -1)
+    recent = lake.read_partitions(LIVE_CHANGES, lambda batch_id: int(batch_id) > included)
+    return recent.drop("batch_id")
+
+
+def _snapshot_is_due(lake: Lake) -> bool:
+    if not lake.is_complete(LIVE_SNAPSHOT):
+        return True
+    return _recent_changes(lake).count() >= lake.read(LIVE_SNAPSHOT).count()
