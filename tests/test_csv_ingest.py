@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import HEADER, csv_line, csv_text, frame, numbered_lines
 from tests.odd_tables import odd_payments
-from txnrisk.operators import csv_checks
+from txnrisk.operators import csv_checks, csv_lenient
 from txnrisk.operators.profiling import schema_check
 from txnrisk.plans.bronze import load_bronze
 from txnrisk.schema import LINE_SCHEMA, PAYMENT_COLUMNS, PAYMENT_SCHEMA
@@ -73,6 +73,7 @@ def test_plain_compressed_and_windows_files_round_trip(spark, lake, landing):
     assert_same_rows(rows_of(bronze.select(*PAYMENT_COLUMNS)), expected)
     assert bronze.where(F.col("ingestion_timestamp").isNull()).isEmpty()
     assert lake.read(QUARANTINE).isEmpty()
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(
@@ -124,3 +125,11 @@ def test_a_trusted_file_with_swapped_columns_fails_instead_of_being_misread(spar
     (landing / "a.csv").write_text("\n".join([swapped, csv_line()]))
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_payment_csv(spark, str(landing)).collect()
+
+
+def test_any_file_is_read_by_its_own_header(spark):
+    lines = ['note, AMOUNT ,"Time",amount,v1', '"a,b"," 2.5 ",1e3,9,', '"a"b",x, "7"', "  ", ",4,,,,6"]
+    archived = frame(spark, numbered_lines({"a.csv": lines}), LINE_SCHEMA)
+    rows = csv_lenient.read_by_header(LandedFiles.from_lines(archived))
+    expected = [(4, 1000, 2.5, None), (4, None, None, None), (4, None, 4, None)]
+    assert set(rows_of(rows.select("text_columns", "time_sec", "amount", "v1"))) == set(expected)

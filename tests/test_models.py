@@ -9,9 +9,18 @@ import pytest
 
 from tests.by_hand import auc, usable_payments
 from tests.comparison import assert_same_rows
-from tests.made_up import DAY, TELLING_COMPONENTS, at, learnable_payments, report, write_tables
+from tests.made_up import (
+    DAY,
+    TELLING_COMPONENTS,
+    at,
+    csv_text,
+    learnable_payments,
+    numbered_lines,
+    report,
+    write_tables,
+)
 from txnrisk.queries import models, streams
-from txnrisk.schema import COMPONENTS, MEASUREMENTS, MODEL_FEATURES
+from txnrisk.schema import COMPONENTS, MEASUREMENTS, MODEL_FEATURES, PAYMENT_COLUMNS
 
 FEATURES = list(MODEL_FEATURES)
 GOOD_AUC = 0.9
@@ -30,6 +39,7 @@ def planted_dir(tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("planted"),
         card_transactions=history + history[::40],
+        txn_csv_lines=numbered_lines({"a.csv": csv_text(history + history[::40]).splitlines()}),
         new_transactions=feed + feed[::40],
         fraud_reports=[report(row["txn_id"], row["txn_id"], row["class_label"]) for row in feed],
     )
@@ -92,6 +102,11 @@ def test_both_models_are_compared_on_the_same_rows(spark, request, tables):
     assert (results.auc_roc >= GOOD_AUC).all()
 
 
+def test_with_a_thousand_frauds_both_models_are_very_good(spark, large_dir):
+    assert usable_payments(large_dir).class_label.sum() >= 1000
+    assert (models.model_comparison(spark, large_dir).toPandas().auc_roc >= 0.94).all()
+
+
 def test_importance_goes_to_the_features_that_correlate_with_fraud(spark, planted_dir, usable):
     ranked = models.feature_importance(spark, planted_dir).toPandas().set_index("feature")
     ranked = ranked.sort_values("importance_rank")
@@ -158,6 +173,16 @@ def test_batch_and_stream_give_the_live_feed_the_same_useful_scores(spark, plant
     assert auc(is_reported, scored.fraud_probability) >= GOOD_AUC
 
 
+def test_models_tried_on_csv_lines_score_only_the_held_out_rows(spark, planted_dir, usable):
+    rows = models.csv_model_trial(spark, planted_dir).toPandas()
+    columns = list(PAYMENT_COLUMNS)
+    assert_same_rows(rows[columns].itertuples(False, None), usable[columns].itertuples(False, None))
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    assert_is_a_fifth(len(test), len(usable))
+    for column in ("lr_probability", "rf_probability"):
+        assert train[column].isna().all() and auc(test.class_label, test[column]) >= GOOD_AUC
+
+
 def test_each_flagged_payment_gets_three_ranked_reasons(spark, planted_dir):
     reasons = models.prediction_reasons(spark, planted_dir).toPandas().sort_values("reason_rank")
     assert len(reasons) > 0 and (reasons.fraud_probability > 0.5).all()

@@ -44,6 +44,17 @@ def strip_field(field: Column) -> Column:
     return F.btrim(field, F.lit(' "'))
 
 
+def quoted_fields(line: Column) -> Column:
+    """The fields of a line of any CSV file, stripped of spaces.
+
+    A field that is wholly enclosed in quotes, with none inside, loses them and may hold commas.
+    """
+    # The opening quote is taken only if a closing one ends the field; the group holds what is inside.
+    field = '(?:"(?=[^"]*+",))?+((?<=")[^"]*+(?=",)|[^,]*+)"?+,'
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(field))
+    return F.transform(fields, lambda padded: F.trim(padded))
+
+
 def header_names(line: Column) -> Column:
     """The stripped fields of a header line."""
     return F.transform(raw_fields(line), strip_field)

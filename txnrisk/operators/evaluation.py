@@ -139,8 +139,8 @@ def calibration(scores: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
-def model_disagreement(scores: DataFrame) -> DataFrame:
-    """Payments counted by their label and by what the latest score of either model says."""
+def paired_scores(scores: DataFrame) -> DataFrame:
+    """Each payment's label, and its lr_score and rf_score: the latest, and the highest on ties."""
 
     def latest_score(model_name: str) -> Column:
         of_model = F.when(F.col("model_name") == model_name, F.struct("scored_at", "score"))
@@ -155,6 +155,13 @@ def model_disagreement(scores: DataFrame) -> DataFrame:
             latest_score(LOGISTIC_REGRESSION).alias("lr_score"),
             latest_score(RANDOM_FOREST).alias("rf_score"),
         )
+    )
+
+
+def model_disagreement(scores: DataFrame) -> DataFrame:
+    """Payments counted by their label and by what the latest score of either model says."""
+    return (
+        paired_scores(scores)
         .groupBy(
             "class_label",
             is_flagged("lr_score").cast("int").alias("lr_flag"),

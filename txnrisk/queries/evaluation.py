@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators import curves, evaluation
+from txnrisk.operators import curves, evaluation, significance
 from txnrisk.queries.definitions import FRAUDS, JUDGED, LEGITS, featured_sql
 from txnrisk.sources.tables import read_scores
 
@@ -164,9 +164,11 @@ outcomes AS (
         sum(cents - 500) OVER from_top / 100 AS saving
     FROM priced
     WINDOW whole AS (PARTITION BY model_name),
-        from_top AS (PARTITION BY model_name ORDER BY score DESC))
+        from_top AS (PARTITION BY model_name ORDER BY score DESC)
+    UNION ALL
+    SELECT model_name, NULL, 0, 0, {FRAUDS}, sum(cents) / 100, 0 FROM priced GROUP BY model_name)
 FROM outcomes
-QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY total_cost, threshold DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY total_cost, alerts) = 1"""
 
 
 def missed_fraud_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +218,35 @@ SELECT class_label, (lr > 0.5)::INTEGER AS lr_flag, (rf > 0.5)::INTEGER AS rf_fl
 FROM per_payment GROUP BY ALL"""
 
 
+def model_gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether either model's lead in ROC AUC is more than chance, given how few frauds there are."""
+    return significance.auc_gap(read_scores(spark, data_dir))
+
+
+AUC_GAP_SQL = f"""
+WITH {JUDGED},
+latest AS (
+    SELECT txn_id, max(class_label) AS class_label,
+        last(score ORDER BY scored_at, score) FILTER (model_name = 'logistic_regression') AS lr,
+        last(score ORDER BY scored_at, score) FILTER (model_name = 'random_forest') AS rf
+    FROM judged WHERE model_name IN ('logistic_regression', 'random_forest')
+    GROUP BY txn_id HAVING lr IS NOT NULL AND rf IS NOT NULL),
+pairs AS (
+    SELECT fraud.txn_id AS fraud, legit.txn_id AS legit,
+        (sign(fraud.lr - legit.lr) + 1) / 2 AS lr, (sign(fraud.rf - legit.rf) + 1) / 2 AS rf
+    FROM latest fraud, latest legit WHERE fraud.class_label = 1 AND legit.class_label = 0),
+spread AS (
+    SELECT sqrt(
+        (SELECT var_samp(d) / count(*) FROM (SELECT avg(rf - lr) AS d FROM pairs GROUP BY fraud))
+        + (SELECT var_samp(d) / count(*) FROM (SELECT avg(rf - lr) AS d FROM pairs GROUP BY legit))
+    ) AS gap_std_error),
+areas AS (SELECT avg(lr) AS lr_auc, avg(rf) AS rf_auc FROM pairs, spread WHERE gap_std_error >= 0)
+SELECT *, CASE WHEN rf_auc - lr_auc > 1.96 * gap_std_error THEN 'random_forest'
+    WHEN lr_auc - rf_auc > 1.96 * gap_std_error THEN 'logistic_regression'
+    ELSE 'undecided' END AS better_model
+FROM (SELECT {FRAUDS} AS fraud_count, {LEGITS} AS legit_count FROM latest), areas, spread"""
+
+
 def hourly_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten payments per hour that analysts should look at first, by the forest's score."""
     return evaluation.hourly_queue(read_scores(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators import csv_checks
+from txnrisk.operators import csv_checks, csv_lenient
 from txnrisk.plans.bronze import load_bronze
 from txnrisk.queries.definitions import CHECKED_LINES, IS_NUMBER, SPLIT_LINES
 from txnrisk.schema import CSV_HEADER, PAYMENT_COLUMNS
@@ -68,3 +68,31 @@ SELECT file_name, place::INTEGER AS field_no, column_name,
     count(*) FILTER (field <> '') AS value_count, count(*) FILTER (field = '') AS null_count
 FROM named LEFT JOIN cells USING (file_name, place)
 GROUP BY file_name, place, column_name"""
+
+
+def csv_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line as read by its file's own header, with no schema and nothing rejected."""
+    return csv_lenient.read_by_header(_landed(spark, data_dir))
+
+
+_NUMBERS_BY_NAME = ", ".join(
+    f"numbers[list_position(names, '{header_name.lower()}')] AS {name}"
+    for header_name, name in zip(CSV_HEADER, PAYMENT_COLUMNS, strict=True)
+)
+ROWS_BY_HEADER_SQL = f"""
+WITH parsed AS (
+    SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
+        [trim(if(regexp_full_match(field, '"[^"]*"'), field[2:-2], field), ' ')
+            FOR field IN regexp_extract_all(line_text || ',', '("[^"]*"|[^,]*),', 1)] AS fields
+    FROM txn_csv_lines),
+headers AS (SELECT file_name, [lower(name) FOR name IN fields] AS names FROM parsed WHERE is_header),
+data AS (
+    SELECT *, [if({IS_NUMBER}, try_cast(field AS DOUBLE), NULL) FOR field IN fields] AS numbers
+    FROM parsed JOIN headers USING (file_name) WHERE NOT is_header AND trim(line_text, ' ') <> ''),
+numeric AS (
+    SELECT file_name FROM (SELECT *, generate_subscripts(names, 1) AS place FROM data)
+    WHERE fields[place] <> '' GROUP BY file_name, place HAVING bool_and(numbers[place] IS NOT NULL))
+SELECT file_name, (len(names) - coalesce(numeric_columns, 0))::INTEGER AS text_columns,
+    {_NUMBERS_BY_NAME}
+FROM data LEFT JOIN (SELECT file_name, count(*) AS numeric_columns FROM numeric GROUP BY ALL)
+    USING (file_name)"""

@@ -1,13 +1,28 @@
 """Bringing late labels and the live feed into the payment history."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.operators import labels
+from txnrisk.plans import daily
+from txnrisk.plans.gold import build_gold
+from txnrisk.plans.reports import read_export
 from txnrisk.plans.silver import build_silver, merge_deliveries, merge_reports
 from txnrisk.queries.definitions import CLASS_WEIGHT, FRAUDS, featured_sql, percent_sql
+from txnrisk.queries.kpis import GOLD_TABLES
 from txnrisk.sources.lake import Lake
 from txnrisk.sources.tables import read_deliveries, read_payments, read_reports
 
+# The exports that have a volume and a fraud rate, and the column that labels their rows.
+_RATE_EXPORTS = {
+    "hourly_fraud": "hour_of_day",
+    "daily_fraud": "day_number",
+    "amount_buckets": "amount_bucket",
+    "night_vs_day": "time_of_day",
+}
+
 _RELABELLED = """verdicts AS (
     FROM fraud_reports WHERE class_label IN (0, 1)
     QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY reported_at DESC, report_id DESC) = 1),
@@ -71,3 +86,59 @@ SELECT hour_of_day, count(*) AS total_txns, count(*) FILTER (previous_label = 1)
     count(*) FILTER (previous_label = 1 AND class_label = 0) AS frauds_cleared,
     {FRAUDS} AS frauds_after, {percent_sql(FRAUDS, "count(*)")} AS fraud_rate_pct
 FROM payments GROUP BY hour_of_day"""
+
+
+def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake, bring the live feed and the reports into it, and return its exported rates."""
+    lake = Lake.scratch(spark)
+    build_silver(lake, read_payments(spark, data_dir), drop_copies=True)
+    build_gold(lake)
+    daily.daily_update(lake, read_deliveries(spark, data_dir), read_reports(spark, data_dir))
+    exports = (
+        read_export(lake, name).select(
+            F.lit(name).alias("export_name"),
+            F.coalesce(F.col(label).cast("string"), F.lit("")).alias("row_label"),
+            *("total_txns", "fraud_count", "fraud_rate_pct"),
+        )
+        for name, label in _RATE_EXPORTS.items()
+    )
+    return reduce(DataFrame.unionByName, exports)
+
+
+UPDATED_RATES_SQL = f"""
+WITH {_RELABELLED},
+updated AS (
+    SELECT time_sec, amount, coalesce(verdicts.class_label, upserted.class_label) AS class_label, txn_id
+    FROM ({UPSERTED_SILVER_SQL}) upserted LEFT JOIN verdicts USING (txn_id)),
+{featured_sql("payments", "updated")}, {GOLD_TABLES}""" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS export_name, coalesce({label}::VARCHAR, '') AS row_label,
+        total_txns, fraud_count, fraud_rate_pct FROM {name}"""
+    for name, label in _RATE_EXPORTS.items()
+)
+
+
+def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the periods for which each payment had each of its labels."""
+    payments, reports = read_payments(spark, data_dir), read_reports(spark, data_dir)
+    return daily.build_label_history(Lake.scratch(spark), payments, reports)
+
+
+LABEL_PERIODS_SQL = """
+WITH loaded AS (SELECT DISTINCT txn_id, ingestion_timestamp, class_label FROM card_transactions),
+decided AS (FROM fraud_reports WHERE class_label IN (0, 1)),
+moments AS (
+    SELECT txn_id, ingestion_timestamp AS valid_from, class_label AS own_label FROM loaded
+    UNION SELECT txn_id, reported_at, loaded.class_label
+    FROM loaded JOIN decided USING (txn_id) WHERE reported_at > ingestion_timestamp),
+labelled AS (
+    SELECT moments.txn_id, valid_from, coalesce(class_label, own_label) AS class_label, report_id
+    FROM moments LEFT JOIN decided ON moments.txn_id = decided.txn_id AND reported_at <= valid_from
+    QUALIFY row_number() OVER (
+        PARTITION BY moments.txn_id, valid_from ORDER BY reported_at DESC, report_id DESC) = 1),
+changes AS (
+    FROM labelled QUALIFY class_label
+        IS DISTINCT FROM lag(class_label, 1, -99) OVER (PARTITION BY txn_id ORDER BY valid_from))
+SELECT txn_id, valid_from,
+    lead(valid_from) OVER (PARTITION BY txn_id ORDER BY valid_from) AS valid_to, class_label, report_id
+FROM changes"""

@@ -1,30 +1,43 @@
 """Training, comparing and applying the fraud models."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.ml import clustering, experiments, explain, training
+from txnrisk.ml.scoring import predicted_fraud
 from txnrisk.ml.store import SavedModel, load_model
-from txnrisk.operators import splits
+from txnrisk.operators import csv_checks, splits
 from txnrisk.operators.features import add_features, usable_rows
 from txnrisk.plans.models import build_models, score_new_payments, train_scoring_model
+from txnrisk.plans.promotion import TRIAL_SCORES, retrain
 from txnrisk.plans.silver import build_silver, silver_rows
+from txnrisk.schema import LOGISTIC_REGRESSION, PAYMENT_COLUMNS, RANDOM_FOREST
 from txnrisk.settings import DEFAULT_TRAINING
 from txnrisk.sources.lake import Lake
-from txnrisk.sources.tables import read_deliveries, read_payments
+from txnrisk.sources.landing import LandedFiles
+from txnrisk.sources.small import collect_small
+from txnrisk.sources.tables import (
+    read_csv_lines,
+    read_deliveries,
+    read_keyed_payments,
+    read_reports,
+)
+
+log = logging.getLogger(__name__)
 
 # Far more iterations than the optimiser needs to stop of its own accord.
 _UNTIL_CONVERGED = replace(DEFAULT_TRAINING, max_iterations=500)
 
 
 def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_features(read_payments(spark, data_dir))
+    return add_features(read_keyed_payments(spark, data_dir))
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_rows(read_payments(spark, data_dir))
+    return silver_rows(read_keyed_payments(spark, data_dir))
 
 
 def saved_forest(lake: Lake, data_dir: str) -> SavedModel:
@@ -38,7 +51,7 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the training rows, and the test rows with the forest's published predictions.
     """
     lake = Lake.scratch(spark)
-    silver = build_silver(lake, read_payments(spark, data_dir))
+    silver = build_silver(lake, read_keyed_payments(spark, data_dir))
     payment = ("txn_id", "time_sec", "amount", "class_label")
     train = usable_rows(splits.random_split(silver)).where(~splits.is_test())
     test = build_models(lake).select(
@@ -49,9 +62,9 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable payment with its side of the split, and the baseline's verdict if held out."""
-    baseline = training.logistic_regression()
+    baseline = {"fraud_probability": training.logistic_regression()}
     scored = experiments.held_out_predictions(_silver(spark, data_dir), baseline)
-    return scored.select("txn_id", "class_label", "split", "fraud_probability", "predicted_fraud")
+    return scored.select("txn_id", "class_label", "split", "fraud_probability", predicted_fraud())
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +81,9 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features in the order in which the forest relies on them."""
-    with training.holdout(_silver(spark, data_dir)) as data:
-        forest = training.fit_model(training.random_forest(), data.scaling, data.train)
+    data = training.holdout(_silver(spark, data_dir))
+    fit_forest = training.random_forest()
+    forest = fit_forest(data.scaling, data.train)
     return explain.rank_importance(explain.feature_importance(spark, forest))
 
 
@@ -87,6 +101,28 @@ def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.prediction_reasons(read_deliveries(spark, data_dir), model)
 
 
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on reported labels, and return both forests' trial scores and the decision."""
+    lake = Lake.scratch(spark)
+    train_scoring_model(lake, _silver(spark, data_dir))
+    inputs = (read(spark, data_dir) for read in (read_keyed_payments, read_deliveries, read_reports))
+    promoted = retrain(lake, *inputs)
+    return lake.read(TRIAL_SCORES).withColumn("promoted", F.lit(promoted))
+
+
+def csv_model_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both models straight from the landed files, and return each payment's side and scores."""
+    checked = csv_checks.check_lines(LandedFiles.from_lines(read_csv_lines(spark, data_dir)))
+    trial = experiments.try_models(csv_checks.typed_payments(checked).select(*PAYMENT_COLUMNS))
+    for row in (*collect_small(trial.class_shares()), *collect_small(trial.metrics())):
+        log.info("%s", row.asDict())
+    return trial.predictions.select(
+        *(*PAYMENT_COLUMNS, "split"),
+        F.col(LOGISTIC_REGRESSION).alias("lr_probability"),
+        F.col(RANDOM_FOREST).alias("rf_probability"),
+    )
+
+
 def next_day_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later payments as scored by two models that have seen only the first day."""
     scored = experiments.backtest(_featured(spark, data_dir))
@@ -110,4 +146,4 @@ def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known frauds in four groups of similar components."""
-    return clustering.cluster_frauds(read_payments(spark, data_dir))
+    return clustering.cluster_frauds(read_keyed_payments(spark, data_dir))
