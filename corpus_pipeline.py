@@ -25,12 +25,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of copies and near copies, once, and all rows without an id."""
+    """Keep one row, of the least id, per group of near copies, and all rows without an id."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each run of 13 words that an earlier document has, and drop those that lose every word."""
+    """Cut each run of 13 words that an earlier document has, and drop those left with no word."""
     cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS), window=13)
     is_untouched = F.col("n_removed") == 0
     shortened = {
