@@ -128,7 +128,8 @@ def test_a_trusted_file_with_swapped_columns_fails_instead_of_being_misread(spar
 
 
 def test_any_file_is_read_by_its_own_header(spark):
-    lines = ['note, AMOUNT ,"Time",amount,v1', '"a,b"," 2.5 ",1e3,9,', '"a"b",x, "7"', "  ", ",4,,,,6"]
+    header = 'note, AMOUNT ,"Time",amount,v1'
+    lines = [header, '"a,b"," 2.5 ",1e3,9,', '"a"b",x, "7"', "  ", ",4,,,,6"]
     archived = frame(spark, numbered_lines({"a.csv": lines}), LINE_SCHEMA)
     rows = csv_lenient.read_by_header(LandedFiles.from_lines(archived))
     expected = [(4, 1000, 2.5, None), (4, None, None, None), (4, None, 4, None)]

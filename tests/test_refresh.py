@@ -114,7 +114,8 @@ def test_the_models_of_an_earlier_load_are_not_exported_as_new(spark, refreshed,
     assert all(map(lake.is_current, models.MODEL_TABLES))
     refresh(spark, str(unlabelled), lake.root)
     assert not any(map(lake.is_current, models.MODEL_TABLES))
-    assert read_export(lake, "feature_importance").isEmpty() and lake.read(IMPORTANCE_CHART).isEmpty()
+    assert read_export(lake, "feature_importance").isEmpty()
+    assert lake.read(IMPORTANCE_CHART).isEmpty()
 
 
 def test_resuming_notices_what_a_stream_has_added_to_bronze(spark, lake, tmp_path):

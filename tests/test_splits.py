@@ -81,7 +81,8 @@ def test_rows_without_a_key_get_the_same_sides_from_any_source_in_any_order(spar
     rows = [payment(txn_id) for txn_id in range(600)] + [payment(0, class_label=1)] * 300
     (tmp_path / "payments.csv").write_text(csv_text(rows))
     from_csv = splits.random_split(read_payment_csv(spark, str(tmp_path)))
-    in_memory = splits.random_split(frame(spark, rows[::-1]).select(*PAYMENT_COLUMNS).repartition(7))
+    reordered = frame(spark, rows[::-1]).select(*PAYMENT_COLUMNS).repartition(7)
+    in_memory = splits.random_split(reordered)
     assert_same_rows(rows_of(from_csv), rows_of(in_memory))
 
     sided = from_csv.toPandas()

@@ -112,13 +112,15 @@ def test_live_silver_writes_little_more_than_each_batch_brings(spark, lake, tmp_
         written.append(sum(sizes[file] for file in files))
 
     assert written.count(100) == 8 and sum(written) < 2 * 1000
-    assert sorted(rows_of(silver.read_live_silver(lake).select("txn_id", "amount"))) == sorted(latest.items())
+    live = silver.read_live_silver(lake).select("txn_id", "amount")
+    assert sorted(rows_of(live)) == sorted(latest.items())
 
 
 def test_matching_opens_only_the_dates_that_a_batch_can_match(spark, lake, tmp_path):
     def run(batch: int, deliveries: list[dict], reports: list[dict]) -> None:
         readers = []
-        for side, (rows, columns) in enumerate([(deliveries, DELIVERY_SCHEMA), (reports, REPORT_SCHEMA)]):
+        sides = [(deliveries, DELIVERY_SCHEMA), (reports, REPORT_SCHEMA)]
+        for side, (rows, columns) in enumerate(sides):
             folder = tmp_path / f"input-{side}"
             folder.mkdir(exist_ok=True)
             pq.write_table(arrow_table(rows, columns), folder / f"{batch}.parquet")

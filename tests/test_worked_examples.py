@@ -41,7 +41,8 @@ def test_the_models_are_compared_by_their_latest_and_then_highest_scores(spark):
 
 
 def test_a_recall_target_is_met_exactly_and_takes_ties_along(spark):
-    rows = [(0.9, 1), (0.8, 1), (0.7, 1), (0.7, 0), (0.6, 1), (0.6, 0), (0.3, 0), (0.2, 1), (0.1, 0)]
+    rows = [(score, 1) for score in (0.9, 0.8, 0.7, 0.6, 0.2)]
+    rows += [(score, 0) for score in (0.7, 0.6, 0.3, 0.1)]
     scores = frame(spark, [logged_score(1, *row) for row in rows], SCORE_SCHEMA)
     found = curves.recall_thresholds(scores, [80, 81]).drop("model_name")
     assert sorted(rows_of(found)) == [(80, 0.6, 4, 2, 1, 0.8, 4 / 6), (81, 0.2, 5, 3, 0, 1, 5 / 8)]

@@ -49,7 +49,7 @@ def quoted_fields(line: Column) -> Column:
 
     A field that is wholly enclosed in quotes, with none inside, loses them and may hold commas.
     """
-    # The opening quote is taken only if a closing one ends the field; the group holds what is inside.
+    # An opening quote is taken only if a closing one ends the field. The group holds the rest.
     field = '(?:"(?=[^"]*+",))?+((?<=")[^"]*+(?=",)|[^,]*+)"?+,'
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(field))
     return F.transform(fields, lambda padded: F.trim(padded))

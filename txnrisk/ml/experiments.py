@@ -80,7 +80,8 @@ class Trial:
 def try_models(payments: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> Trial:
     """Split any table of the 31 source columns and fit both models, without a lake or a key."""
     weighted = add_class_weight(add_features(with_row_key(payments)))
-    return Trial(stored(held_out_predictions(weighted, training.both_classifiers(settings), settings)))
+    classifiers = training.both_classifiers(settings)
+    return Trial(stored(held_out_predictions(weighted, classifiers, settings)))
 
 
 def compare_imbalance_treatments(

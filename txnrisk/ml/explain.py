@@ -46,7 +46,7 @@ def coefficients(spark: SparkSession, regression: PipelineModel) -> DataFrame:
 
 
 def _leaf_credits(spark: SparkSession, model: SavedModel) -> DataFrame:
-    """For each leaf of the saved forest, how each feature's splits above it changed the fraud share.
+    """For each leaf of the saved forest, how far each feature's splits moved the fraud share.
 
     Nodes are numbered in preorder, so a leaf lies to the right of a split exactly if its number
     is at least that of the right child.

@@ -48,7 +48,7 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def typed_lines(checked: DataFrame) -> DataFrame:
-    """Add to the checked lines their ``row_key`` and their payment, all null for a rejected line."""
+    """Add to each checked line its ``row_key`` and its payment, all null if it is rejected."""
     values = F.when(F.col("reason").isNull(), csv_fields.line_values(F.col("line_text")))
     return checked.withColumn("values", values).select(
         *checked.columns,

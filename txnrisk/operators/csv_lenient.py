@@ -50,7 +50,8 @@ def read_by_header(landed: LandedFiles) -> DataFrame:
     wanted = F.lit([name.lower() for name in CSV_HEADER])
     places = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
     n_text = F.count_if(~F.col("is_numeric")).cast("int").alias("text_columns")
-    layouts = landed.files.join(describe_files(landed).groupBy("file_name").agg(n_text), "file_name")
+    text_columns = describe_files(landed).groupBy("file_name").agg(n_text)
+    layouts = landed.files.join(text_columns, "file_name")
     layouts = layouts.select("file_name", "header_no", "text_columns", places.alias("places"))
 
     fields = F.transform("places", lambda place: F.get("fields", place))
@@ -66,7 +67,8 @@ def read_by_header(landed: LandedFiles) -> DataFrame:
 
 
 def _data_lines(landed: LandedFiles, per_file: DataFrame) -> DataFrame:
-    """The ``fields`` of each row. They pass through a generator, so that a line is split only once."""
+    """The ``fields`` of each row. A generator keeps their uses from splitting a line again."""
     filled = landed.lines.where(F.trim("line_text") != "")
     rows = join_lookup(filled, per_file, "file_name").where(F.col("line_no") > F.col("header_no"))
-    return rows.withColumn("fields", F.explode(F.array(csv_fields.quoted_fields(F.col("line_text")))))
+    fields = csv_fields.quoted_fields(F.col("line_text"))
+    return rows.withColumn("fields", F.explode(F.array(fields)))

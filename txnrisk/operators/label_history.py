@@ -58,4 +58,5 @@ def _with_neighbour(events: DataFrame, column: str, name: str, backwards: bool)
     across = F.lag("edge").over(Window.partitionBy("txn_id").orderBy(order("hour")))
     edges = events.groupBy(slot).agg(edge).withColumn("edge", across)
     within = F.lag(column).over(Window.partitionBy(slot).orderBy(order("valid_from")))
-    return events.join(edges, slot).withColumn(name, F.coalesce(within, "edge")).drop("hour", "edge")
+    neighboured = events.join(edges, slot).withColumn(name, F.coalesce(within, "edge"))
+    return neighboured.drop("hour", "edge")

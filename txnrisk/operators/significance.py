@@ -28,7 +28,8 @@ def auc_gap(scores: DataFrame, standard_errors: float = 1.96) -> DataFrame:
         F.try_divide(frauds_above, "total_frauds").alias("of_legit"),
     )
     for model in ("lr_score", "rf_score"):
-        of_model = shares.where(F.col("model") == model).drop("model").withColumnRenamed("score", model)
+        columns = F.col("score").alias(model), "of_fraud", "of_legit"
+        of_model = shares.where(F.col("model") == model).select(*columns)
         share = F.when(is_fraud(), F.col("of_fraud")).otherwise(F.col("of_legit"))
         payments = join_lookup(payments, of_model, model).withColumn(model, share)
         payments = payments.drop("of_fraud", "of_legit")

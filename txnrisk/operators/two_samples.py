@@ -84,20 +84,24 @@ def _sample_sizes() -> dict[str, Column]:
     return {"first": F.count_if(~F.col("in_second")), "second": F.count_if("in_second")}
 
 
-def _cells(rows: DataFrame, names: Sequence[str], in_second: Column, bins_per_log: int) -> DataFrame:
+def _cells(
+    rows: DataFrame, names: Sequence[str], in_second: Column, bins_per_log: int
+) -> DataFrame:
     """One row per value, with the number of its column and a bin that rises with the value."""
     values, value = F.array(*(F.col(name).cast("double") for name in names)), F.col("value")
-    magnitude = F.floor((F.least(F.log(F.abs(value)), F.lit(_LOG_LIMIT)) + _LOG_LIMIT) * bins_per_log)
+    logarithm = F.least(F.log(F.abs(value)), F.lit(_LOG_LIMIT))
+    magnitude = F.floor((logarithm + _LOG_LIMIT) * bins_per_log)
     return (
         in_few_tasks(rows)
-        .select(in_second.eqNullSafe(True).alias("in_second"), F.posexplode(values).alias("column", "value"))
+        .withColumn("in_second", in_second.eqNullSafe(True))
+        .select("in_second", F.posexplode(values).alias("column", "value"))
         .where(value.isNotNull() & ~F.isnan(value))
         .withColumn("bin", F.signum(value).cast("long") * magnitude)
     )
 
 
 def _histogram(cells: DataFrame) -> DataFrame:
-    """Per column and bin, each sample's rows in it, below it and in all, and its values' moments."""
+    """Per column and bin, each sample's rows in it, below it and in all, and its moments."""
     value = F.col("value")
     bins = cells.groupBy("column", "bin").agg(
         *(size.alias(sample) for sample, size in _sample_sizes().items()),

@@ -1,7 +1,7 @@
 """What the Gold KPI tables are made from: a summary of all payments, and their largest frauds.
 
 The state alternates between two places, and what it includes is stored in the same marker that
-completes a new summary. A job that stops at any point has therefore advanced it fully or not at all.
+completes a new summary. A job that stops at any point has thus advanced it fully or not at all.
 """
 
 from dataclasses import asdict, dataclass, field

@@ -60,7 +60,8 @@ def apply_daily_loads(lake: Lake, bronze: DataFrame, rules: FeatureRules | None
     scratch = scratch_folder(lake.spark)
     files = Files(lake.spark, scratch)
     with files.own_folder(beside=scratch) as folder:
-        outstanding.withColumn("date", utc_date(LOAD_STAMP)).write.parquet(folder, partitionBy="date")
+        dated = outstanding.withColumn("date", utc_date(LOAD_STAMP))
+        dated.write.parquet(folder, partitionBy="date")
         reader = lake.spark.read.schema(outstanding.schema)
         for entry in files.names_in(folder):
             if entry.startswith("date="):

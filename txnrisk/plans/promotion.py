@@ -59,7 +59,8 @@ def retrain(
         (role, model.version, *model.training_counts, auc[role], promoted, candidate.version)
         for role, model in models.items()
     ]
-    lake.write_partitions(PROMOTIONS, small_frame(lake.spark, decision, _DECISION), "candidate_version")
+    record = small_frame(lake.spark, decision, _DECISION)
+    lake.write_partitions(PROMOTIONS, record, "candidate_version")
     if promoted:
         put_in_service(lake, candidate.version)
     log.info("ROC AUC %s; the candidate was %s", auc, "promoted" if promoted else "not promoted")

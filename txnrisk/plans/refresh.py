@@ -74,13 +74,14 @@ def refresh(
 
 
 def _is_finished(lake: Lake, stage: str) -> bool:
-    """Whether a stage has run since it was last asked to, and on the present version of its input."""
+    """Whether a stage has run since it was last asked to, and on its input as that is now."""
     if stage not in _TABLES:
         return False
     inputs, outputs = _TABLES[stage]
     to_replace = json.loads(lake.files.read_text(lake.path(_REQUEST)))
     return all(
-        version not in (None, to_replace.get(table)) and lake.sources(table) == lake.versions(*inputs)
+        version not in (None, to_replace.get(table))
+        and lake.sources(table) == lake.versions(*inputs)
         for table, version in lake.versions(*outputs).items()
     )
 

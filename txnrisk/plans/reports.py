@@ -70,6 +70,6 @@ def publish_charts(lake: Lake) -> dict[str, DataFrame]:
 
 
 def _importances(lake: Lake) -> DataFrame:
-    """No rows if the models were trained on an older Silver, so that no report shows those as new."""
+    """No rows if the models come from an older Silver, so that no report shows them as new."""
     stored = lake.read(FEATURE_IMPORTANCE)
     return stored if lake.is_current(FEATURE_IMPORTANCE) else stored.limit(0)

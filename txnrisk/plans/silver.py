@@ -1,6 +1,6 @@
 """Bronze to Silver: engineered features and class weights, stored with one folder per class.
 
-Silver's marker records the rules that it was built under, and every later job takes them from there.
+Silver's marker records the rules that it was built under, and later jobs take them from there.
 """
 
 import logging
@@ -117,7 +117,8 @@ def merge(
     counts = ClassCounts.of(payments)
     log.info("Silver after the merge: %s", counts)
     rows = silver_rows(payments, silver_rules(lake), counts)
-    merged = lake.replace(SILVER, rows, partition_by="class_label", check=expect(ClassCounts.of, counts))
+    check = expect(ClassCounts.of, counts)
+    merged = lake.replace(SILVER, rows, partition_by="class_label", check=check)
     if reports is not None:
         lake.replace(UNMATCHED_REPORTS, unmatched_reports(reports, merged))
     return merged

@@ -219,7 +219,7 @@ FROM per_payment GROUP BY ALL"""
 
 
 def model_gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether either model's lead in ROC AUC is more than chance, given how few frauds there are."""
+    """Whether either model's lead in ROC AUC is more than chance, given how rare frauds are."""
     return significance.auc_gap(read_scores(spark, data_dir))
 
 

@@ -85,7 +85,8 @@ WITH parsed AS (
         [trim(if(regexp_full_match(field, '"[^"]*"'), field[2:-2], field), ' ')
             FOR field IN regexp_extract_all(line_text || ',', '("[^"]*"|[^,]*),', 1)] AS fields
     FROM txn_csv_lines),
-headers AS (SELECT file_name, [lower(name) FOR name IN fields] AS names FROM parsed WHERE is_header),
+headers AS (
+    SELECT file_name, [lower(name) FOR name IN fields] AS names FROM parsed WHERE is_header),
 data AS (
     SELECT *, [if({IS_NUMBER}, try_cast(field AS DOUBLE), NULL) FOR field IN fields] AS numbers
     FROM parsed JOIN headers USING (file_name) WHERE NOT is_header AND trim(line_text, ' ') <> ''),

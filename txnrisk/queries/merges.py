@@ -108,7 +108,8 @@ def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
 UPDATED_RATES_SQL = f"""
 WITH {_RELABELLED},
 updated AS (
-    SELECT time_sec, amount, coalesce(verdicts.class_label, upserted.class_label) AS class_label, txn_id
+    SELECT txn_id, time_sec, amount,
+        coalesce(verdicts.class_label, upserted.class_label) AS class_label
     FROM ({UPSERTED_SILVER_SQL}) upserted LEFT JOIN verdicts USING (txn_id)),
 {featured_sql("payments", "updated")}, {GOLD_TABLES}""" + " UNION ALL ".join(
     f"""
@@ -140,5 +141,6 @@ changes AS (
     FROM labelled QUALIFY class_label
         IS DISTINCT FROM lag(class_label, 1, -99) OVER (PARTITION BY txn_id ORDER BY valid_from))
 SELECT txn_id, valid_from,
-    lead(valid_from) OVER (PARTITION BY txn_id ORDER BY valid_from) AS valid_to, class_label, report_id
+    lead(valid_from) OVER (PARTITION BY txn_id ORDER BY valid_from) AS valid_to,
+    class_label, report_id
 FROM changes"""

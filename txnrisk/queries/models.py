@@ -105,13 +105,14 @@ def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on reported labels, and return both forests' trial scores and the decision."""
     lake = Lake.scratch(spark)
     train_scoring_model(lake, _silver(spark, data_dir))
-    inputs = (read(spark, data_dir) for read in (read_keyed_payments, read_deliveries, read_reports))
+    readers = read_keyed_payments, read_deliveries, read_reports
+    inputs = (read(spark, data_dir) for read in readers)
     promoted = retrain(lake, *inputs)
     return lake.read(TRIAL_SCORES).withColumn("promoted", F.lit(promoted))
 
 
 def csv_model_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train both models straight from the landed files, and return each payment's side and scores."""
+    """Train both models straight from the landed files, and return each row's side and scores."""
     checked = csv_checks.check_lines(LandedFiles.from_lines(read_csv_lines(spark, data_dir)))
     trial = experiments.try_models(csv_checks.typed_payments(checked).select(*PAYMENT_COLUMNS))
     for row in (*collect_small(trial.class_shares()), *collect_small(trial.metrics())):

@@ -112,7 +112,7 @@ class Lake:
         """A complete table, with the column order and types it was written with."""
         description = self._description(table)
         if description.get("sources") and not self.is_current(table):
-            log.warning("%s is stale: it was made from older %s", table, list(description["sources"]))
+            log.warning("%s is stale: a table that it was made from has changed since", table)
         schema = StructType.fromJson(description["schema"])
         return self._scan(description.get("location", table), schema)
 
@@ -155,7 +155,7 @@ class Lake:
         """Replace the partitions that occur in ``rows`` and keep all others."""
         layout = {"grows_by": ", ".join(partition_by)}
         if self.is_complete(table) and self.notes(table) != layout:
-            raise ValueError(f"{self.path(table)} is not kept in partitions by {layout['grows_by']}")
+            raise ValueError(f"{self.path(table)} is not kept in partitions by {partition_by}")
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
         self._mark(table, rows.schema, notes=layout)
@@ -180,7 +180,8 @@ class Lake:
         def move(name: str) -> None:
             self.files.move(f"{folder}/{name}", f"{self.path(table)}/{name}")
 
-        concurrently(self.spark, move, self.files.names_in(folder) if self.files.exists(folder) else [])
+        if self.files.exists(folder):
+            concurrently(self.spark, move, self.files.names_in(folder))
         return self._complete(table, schema, check)
 
     def replace(
