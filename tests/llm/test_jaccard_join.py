@@ -45,10 +45,13 @@ def test_a_group_whose_union_is_too_far_stays_closed(monkeypatch):
     assert not link_matrix(queries, group, 80).any()
 
 
-def test_components_of_a_long_path_and_a_hub(spark):
+@pytest.mark.parametrize("block_size", [1, 1000])
+def test_components_of_a_long_path_and_a_hub(spark, configure, block_size):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", block_size)
     path = random.Random(2).sample(range(100), 100)
     links = [*zip(path, path[1:], strict=False), *((500, leaf) for leaf in range(200, 300)), (7, 7)]
-    roots = dict(connected_components(small_frame(spark, links, "a long, b long")).collect())
+    table = small_frame(spark, links, "a long, b long")
+    roots = dict(connected_components(table, block_size=block_size).collect())
     assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 300), 500], 200)
 
 

@@ -1,6 +1,6 @@
 """NumPy and Arrow building blocks for the code that runs inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -92,3 +92,16 @@ def row_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     sizes = pc.binary_length(column).fill_null(0).to_numpy()
     firsts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // slice_bytes)).tolist()
     return map(slice, firsts, [*firsts[1:], len(column)])
+
+
+def lots(sized_items: Iterable[tuple], lot_size: int) -> Iterator[list]:
+    """Consecutive items in lists, each closed by the item with which it reaches the size."""
+    lot, total = [], 0
+    for item, size in sized_items:
+        lot.append(item)
+        total += size
+        if total >= lot_size:
+            yield lot
+            lot, total = [], 0
+    if lot:
+        yield lot

@@ -2,26 +2,54 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each
 step is a minimum per node, which is combined before the shuffle, and a join that Spark can split,
-so no task gathers the neighbours of a hub.
+so no task gathers the neighbours of a hub. Before the first step, tasks contract the links in blocks
+of a fixed size. Links of one family mostly lie together, so that spares most of the steps.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.arrays import lots
 from txnrisk.sources.scratch import Store, stored
 
 
-def connected_components(links: DataFrame, store: Store = stored) -> DataFrame:
+def connected_components(
+    links: DataFrame, store: Store = stored, block_size: int = 2**19
+) -> DataFrame:
     """``node`` and ``root``, the least node that it can reach, for each node that is not a root.
 
-    ``links`` has two columns, the ends of each link in either order.
+    ``links`` has two long columns, the ends of each link in either order. It is read twice.
     """
-    edges = store(_downward(links))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in lots(((batch, len(batch)) for batch in batches), block_size):
+            yield _stars(*(ends.to_numpy() for ends in pa.Table.from_batches(block).columns))
+
+    in_blocks = links.coalesce(max(1, math.ceil(links.count() / block_size)))
+    edges = store(in_blocks.mapInArrow(contract, "node long, root long"))
     while not _is_forest_of_stars(edges):
         edges = store(_small_star(store(_large_star(edges, store)), store))
     return edges
 
 
+def _stars(ones: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
+    """Links with the same components, in which each node points to the least that it can reach."""
+    nodes, ends = np.unique(np.stack([ones, others]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    is_leaf = roots != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots[is_leaf]]})
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its larger ``node`` to its smaller ``root``."""
     ends = links.columns

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm import token_groups
-from txnrisk.llm.arrays import list_column, list_rows, offsets_of, ranges, struct_column
+from txnrisk.llm.arrays import list_column, list_rows, lots, offsets_of, ranges, struct_column
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.frames import identified_texts, in_slices, with_findings
 from txnrisk.llm.occurrences import Buckets, Occurrences, matched_positions
@@ -150,15 +150,9 @@ def _form_groups(sets: DataFrame, group_size: int) -> DataFrame:
             yield TokenGroup.of(members)
 
     def form(batches: Batches) -> Batches:
-        pending, n_tokens = [], 0
-        for group in cut(batches):
-            if n_tokens >= _TOKENS_PER_GROUP:
-                yield pa.record_batch({"group": token_groups.to_column(pending)})
-                pending, n_tokens = [], 0
-            pending.append(group)
-            n_tokens += len(group.places)
-        if pending:
-            yield pa.record_batch({"group": token_groups.to_column(pending)})
+        sized = ((group, len(group.places)) for group in cut(batches))
+        for lot in lots(sized, _TOKENS_PER_GROUP):
+            yield pa.record_batch({"group": token_groups.to_column(lot)})
 
     similar_together = sets.orderBy(F.slice("tokens", 1, 4), "doc_id")
     groups = similar_together.mapInArrow(form, f"group {GROUP_TYPE}")

@@ -18,7 +18,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from txnrisk.llm.arrays import changes, list_column, mix, row_slices
+from txnrisk.llm.arrays import changes, list_column, lots, mix, row_slices
 
 BUCKET_RECORDS = 2**19
 
@@ -110,21 +110,16 @@ def matched_positions(
 
 def _blocks(batches: Iterator, find: Callable, n_buckets: int) -> Iterator[np.ndarray]:
     """The occurrences in a task's rows, as arrays of about one bucket's number of records."""
-    pending, n_pending = [], 0
-    for batch in batches:
-        for rows in row_slices(batch["text"]):
-            found = find(batch[rows])
-            records = np.zeros(len(found.keys), _RECORD)
-            records["key"], records["doc_id"] = found.keys, found.doc_ids
-            records["position"] = found.positions
-            records["bucket"] = found.hashes % np.uint64(n_buckets)
-            pending.append(records)
-            n_pending += len(records)
-            if n_pending >= BUCKET_RECORDS:
-                yield np.concatenate(pending)
-                pending, n_pending = [], 0
-    if n_pending:
-        yield np.concatenate(pending)
+
+    def as_records(found: Occurrences) -> tuple[np.ndarray, int]:
+        records = np.zeros(len(found.keys), _RECORD)
+        records["key"], records["doc_id"] = found.keys, found.doc_ids
+        records["position"] = found.positions
+        records["bucket"] = found.hashes % np.uint64(n_buckets)
+        return records, len(records)
+
+    found = (find(batch[rows]) for batch in batches for rows in row_slices(batch["text"]))
+    return map(np.concatenate, lots(map(as_records, found), BUCKET_RECORDS))
 
 
 def _match(records: np.ndarray, earlier_only: bool) -> np.ndarray:

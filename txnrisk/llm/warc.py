@@ -1,6 +1,6 @@
 """Reading and writing web archives in which every record is one Zstandard frame."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from txnrisk.cluster import concurrently
 from txnrisk.llm import warc_format
-from txnrisk.llm.arrays import row_slices
+from txnrisk.llm.arrays import lots, row_slices
 from txnrisk.llm.warc_format import DamagedArchiveError
 from txnrisk.operators.joins import join_lookup
 from txnrisk.sources.files import Files
@@ -55,7 +55,7 @@ def read_archives(spark: SparkSession, path: str, *, strict: bool = True) -> Dat
                     yield {"file": file, **record}, record["length"] + len(record.get("payload") or "")
 
     def decode(batches: Batches) -> Batches:
-        for lot in _lots(records(batches), _BATCH_BYTES):
+        for lot in lots(records(batches), _BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(lot, schema)
 
     archives = spark.read.format("binaryFile").load(path)
@@ -85,7 +85,7 @@ def write_archives(
                     yield record, len(record)
 
     def encode(batches: Batches) -> Batches:
-        for lot in _lots(records(batches), archive_bytes):
+        for lot in lots(records(batches), archive_bytes):
             yield pa.record_batch({"archive": [warc_format.build_archive(lot)]})
 
     # Spark's text writer copies bytes as they are, on any file system, and commits one attempt per
@@ -140,19 +140,6 @@ def _page_record(page: dict, date: str) -> bytes:
     return warc_format.build_record(fields, http_head.encode() + (page["payload"] or b""))
 
 
-def _lots(sized_items: Iterable[tuple], lot_size: int) -> Iterator[list]:
-    """Consecutive items in lists, each closed by the item with which it reaches the size."""
-    lot, total = [], 0
-    for item, size in sized_items:
-        lot.append(item)
-        total += size
-        if total >= lot_size:
-            yield lot
-            lot, total = [], 0
-    if lot:
-        yield lot
-
-
 def _name_archives(spark: SparkSession, folder: str) -> None:
     files = Files(spark, folder)
 
