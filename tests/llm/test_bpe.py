@@ -1,9 +1,7 @@
 """The codec against the tokenizers library."""
 
 import json
-import os
 import sys
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, tokenizer_path
 from txnrisk.llm import bpe, queries
 
 AWKWARD_TEXTS = [
@@ -24,10 +22,6 @@ AWKWARD_TEXTS = [
 ALPHABET = [*"aAbst'.!1é́Σ \n\t  😀", "<|endoftext|>", "the", "ing"]
 
 
-def tokenizer_path(name: str) -> Path:
-    return Path(os.environ["TOKENIZER_DIR"], f"{name}.json")
-
-
 @pytest.fixture(scope="module", params=["word_bpe_49k", "byte_bpe_50k"])
 def both(request) -> tuple[bpe.BytePairCodec, Tokenizer]:
     path = tokenizer_path(request.param)

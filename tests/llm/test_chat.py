@@ -1,4 +1,4 @@
-"""Snapshot collapse against a comparison of all conversations. All turns are made up for the tests."""
+"""Snapshot collapse against comparing all conversations. All turns are made up for the tests."""
 
 import random
 

@@ -33,7 +33,8 @@ def verdicts(spark, rows: list[tuple]) -> dict[int, tuple]:
 
 
 def text_of(rng: random.Random, word_length: int, symbol: str = "", n_words: int = 60) -> str:
-    return " ".join("".join(rng.choices("abcdefgh", k=word_length)) + symbol for _ in range(n_words))
+    words = ("".join(rng.choices("abcdefgh", k=word_length)) for _ in range(n_words))
+    return " ".join(word + symbol for word in words)
 
 
 def test_the_counts_match_brute_force(spark):
@@ -66,8 +67,8 @@ def test_the_same_text_passes_among_its_like_and_fails_elsewhere(spark):
         ((long_words, "de", "rare"), (False, [], True)),
         ((text_of(rng, 5), None, None), (False, [], True)),
         ((text_of(rng, 5, n_words=9), "en", "news"), (True, [], False)),
-        ((f"{repeating} {text_of(rng, 5, n_words=40)} {repeating}", "en", "news"), (False, [], True)),
-        ((f"{repeating} {text_of(rng, 5, n_words=39)} {repeating}", "en", "news"), (True, [], False)),
+        ((f"{repeating} {text_of(rng, 5, '', 40)} {repeating}", "en", "news"), (False, [], True)),
+        ((f"{repeating} {text_of(rng, 5, '', 39)} {repeating}", "en", "news"), (True, [], False)),
         ((None, "en", "news"), (True, [], False)),
         (("", "xx", "empty"), (True, [], False)),
     ]
@@ -80,7 +81,8 @@ def test_the_same_text_passes_among_its_like_and_fails_elsewhere(spark):
 
 def test_the_verdicts_agree_with_the_labels_and_with_the_filter(spark, medium_dir):
     judged = queries.quality_rules(spark, medium_dir)
-    labelled = judged.where("not base_failed").join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, medium_dir, "labels")
+    labelled = judged.where("not base_failed").join(labels, "doc_id")
     outcomes = Counter(map(tuple, labelled.select("quality", "kept").collect()))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

@@ -27,7 +27,7 @@ def frame(record: bytes, dictionary=None) -> bytes:
 
 
 def outcomes(archive: bytes) -> list:
-    return [record.get("payload") or record["error"] for record in read_archive(memoryview(archive))]
+    return [found.get("payload") or found["error"] for found in read_archive(memoryview(archive))]
 
 
 def test_pages_come_back_with_their_revisits(spark, tmp_path):
@@ -35,7 +35,8 @@ def test_pages_come_back_with_their_revisits(spark, tmp_path):
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
     rows = [(n, f"http://example.org/{n}", f"<p>page {n} {n**7}</p>" * 20) for n in range(100, 900)]
     rows += [(-1, "a\r\nWARC-Type: x é", large), (3, None, large), (3, None, large), (2, "", large)]
-    rows += [(None, None, large), (4, None, small), (5, None, small), (6, None, None), (7, None, "")]
+    rows += [(None, None, large), (4, None, small), (5, None, small)]
+    rows += [(6, None, None), (7, None, "")]
     rows += [(8, None, tricky), (9, None, "long " * 1_000_000)]
     pages = small_frame(spark, rows, PAGES).withColumns({"digest": F.lit(1), "response": F.lit(2)})
     warc.write_archives(pages.coalesce(2), str(tmp_path / "crawl"), archive_bytes=2**18)
@@ -52,7 +53,8 @@ def test_pages_come_back_with_their_revisits(spark, tmp_path):
     )
     wanted = [expected(page_id, html) for page_id, _, html in rows]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(wanted, key=str)
-    assert records.where("record_id = '<urn:page:-1>'").first().url == "a%0D%0AWARC-Type:%20x%20%C3%A9"
+    escaped = records.where("record_id = '<urn:page:-1>'").first().url
+    assert escaped == "a%0D%0AWARC-Type:%20x%20%C3%A9"
 
 
 def test_a_written_archive_is_a_dictionary_and_a_plain_zstandard_stream():

@@ -51,7 +51,7 @@ def _byte_letters() -> dict[int, int]:
 
 
 class BytePairCodec:
-    """A byte-level BPE tokenizer. It is read on the driver and travels with the tasks."""
+    """A byte-level BPE tokenizer. Its file is read once, and it travels with the tasks."""
 
     def __init__(self, path: str | Path) -> None:
         tokenizer = Tokenizer.from_file(str(path))
@@ -150,11 +150,12 @@ def encode(docs: DataFrame, codec: BytePairCodec, *, with_decoded: bool = False)
         return struct_column(n_tokens=np.diff(Texts.of(ids).offsets) // 4, token_ids=ids, **decoded)
 
     fields = "n_tokens:long, token_ids:binary" + (", decoded_text:string" if with_decoded else "")
-    return with_fields(docs, in_slices(compute, f"struct<{fields}>", "text", slice_bytes=_BLOCK_BYTES))
+    encoded = in_slices(compute, f"struct<{fields}>", "text", slice_bytes=_BLOCK_BYTES)
+    return with_fields(docs, encoded)
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add the ``decoded_text`` of ``token_ids``, empty if they are null. Unknown ids are skipped."""
+    """Add the ``decoded_text`` of ``token_ids``, empty for null. Unknown ids are skipped."""
     return rows.withColumn("decoded_text", in_slices(codec.decode, "string", "token_ids"))
 
 
@@ -210,12 +211,14 @@ def _require_supported(spec: dict) -> None:
     model, splitters = spec["model"], steps(spec["pre_tokenizer"], "pretokenizers")
     requirements = {
         "a BPE model": model["type"] == "BPE",
-        "plain merges": not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
+        "plain merges": not any(
+            map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        ),
         "byte-level words": splitters and splitters[-1]["type"] == "ByteLevel",
         "a split into words": any(step.get("use_regex", True) for step in splitters),
         "known steps": all(map(keeps_cuts, steps(spec["normalizer"], "normalizers") + splitters)),
         "plain added tokens": all(map(is_plain, spec["added_tokens"])),
-        "a byte-level decoder or none": not spec["decoder"] or spec["decoder"]["type"] == "ByteLevel",
+        "no decoder but ByteLevel": not spec["decoder"] or spec["decoder"]["type"] == "ByteLevel",
     }
     if missing := [name for name, is_met in requirements.items() if not is_met]:
         raise ValueError(f"the tokenizer must have {' and '.join(missing)}")

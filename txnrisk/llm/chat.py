@@ -9,8 +9,8 @@ ignored. Turns are ordered by number, one without a number first. Turns that sha
 all kept, ordered by their hash, and repeated rows count once. A null role is ``unknown``, a null
 text is empty, and a turn without a ``conv_id`` belongs to no conversation and is left out.
 
-No task holds a conversation of unbounded length. It is handled and returned in parts of
-``turns_per_part`` turn numbers, so an ordinary conversation is the single part 0.
+So that no task has to hold a very long conversation, each is handled and returned in parts of
+``turns_per_part`` turn numbers. An ordinary conversation is the single part 0.
 """
 
 from typing import NamedTuple
@@ -44,7 +44,7 @@ def format_conversations(
     """Each conversation that no longer one begins with, rendered as text.
 
     Of equal conversations the one with the least id stays, and ``n_copies`` counts them all. The
-    other columns are ``conv_id``, ``part``, its ``n_turns`` and ``text``, and ``trained_spans``: the
+    other columns are ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``: the
     half-open character ranges of what the trained role says, end marker included. A marker inside
     a turn gets a space after its first character, so that it cannot forge a turn.
     """

@@ -2,7 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each
 step is a minimum per node, which is combined before the shuffle, and a join that Spark can split,
-so no task gathers the neighbours of a hub. Before the first step, tasks contract the links in blocks
+so no task gathers the neighbours of a hub. Before the first step, tasks contract links in blocks
 of a fixed size. Links of one family mostly lie together, so that spares most of the steps.
 """
 

@@ -75,7 +75,7 @@ class Weights:
         return scores + features.flags @ self.flags
 
     def gradient(self, features: Features, lengths: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The gradient of the log-likelihood of labelled sequences: observed less expected counts."""
+        """The gradient of the log-likelihood of the labels: observed less expected counts."""
         chains = ForwardBackward(potentials(self.scores(features)), lengths, self.transitions)
         observed = np.eye(self.matrix.shape[1], dtype=np.float32)[labels]
         errors = observed - chains.marginals()
@@ -118,8 +118,8 @@ class ForwardBackward:
 
         starts = firsts.tolist()
         steps = [
-            (slice(starts[step - 1], starts[step - 1] + count), slice(starts[step], starts[step + 1]))
-            for step, count in enumerate(running.tolist()[1:], 1)
+            (slice(before, before + end - start), slice(start, end))
+            for before, start, end in zip(starts, starts[1:], starts[2:], strict=False)
         ]
         self._forward, self._backward = forward, backward = factors.copy(), np.ones_like(factors)
         for before, here in steps:

@@ -27,7 +27,7 @@ _HASH_RANGE = 2.0**63
 def fingerprint(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = 5) -> Column:
     """The fingerprint of a whole text, in which A to Z count as lower case.
 
-    Equal texts have equal fingerprints. A text of fewer than ``shingle_words`` words is one shingle,
+    Equal texts have equal fingerprints. A text of under ``shingle_words`` words is one shingle,
     and a null or wordless text has the empty fingerprint.
     """
 
@@ -89,4 +89,5 @@ def distinct_shingles(sketch: Column, k: int = SKETCH_SIZE) -> Column:
 
 def as_hex(sketch: Column) -> Column:
     """The fingerprint as a string of 16 hexadecimal digits per hash."""
-    return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    digits = F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0"))
+    return F.lower(F.array_join(digits, ""))

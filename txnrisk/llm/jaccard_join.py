@@ -47,7 +47,7 @@ def link_similar_documents(
     A to Z count as lower case. A text of fewer than ``shingle_words`` words is a single shingle.
     ``group_size`` bounds the sets in a group; the result does not depend on it.
 
-    Adds ``n_shingles``, ``component_id`` (the least id that links lead to, the own one included) and
+    Adds ``n_shingles``, ``component_id`` (the least id that links lead to, its own included) and
     ``n_links`` (the number of other documents that are linked directly, copies included).
 
     A null or wordless text has no shingles and no links. A row without an id takes no part and
@@ -170,7 +170,7 @@ def _candidate_groups(groups: DataFrame, percent: int, store: Store) -> DataFram
 
     def choose(batches: Batches) -> Batches:
         for batch in batches:
-            places, counts = (list_rows(batch[name]) for name in ("places", "counts"))
+            places, counts = (list_rows(batch[name]) for name in ("place", "count"))
             chosen = []
             for row, group in enumerate(token_groups.from_column(batch["group"])):
                 n_groups = np.ones(len(group.tokens), np.int64)
@@ -183,8 +183,9 @@ def _candidate_groups(groups: DataFrame, percent: int, store: Store) -> DataFram
     columns = store(cells.groupBy("token").count().where(F.col("count") > 1))
     shared_cells = store(cells.join(columns, "token"))
 
-    rows = shared_cells.groupBy("group_id").agg(F.collect_list(F.struct("place", "count")).alias("c"))
-    rows = rows.select("group_id", F.col("c.place").alias("places"), F.col("c.count").alias("counts"))
+    entries = F.collect_list(F.struct("place", "count")).alias("entries")
+    rows = shared_cells.groupBy("group_id").agg(entries)
+    rows = rows.select("group_id", "entries.place", "entries.count")
     rows = groups.select("group_id", "group").join(rows, "group_id")
     probes = rows.mapInArrow(choose, "group_id long, probes array<long>")
 
@@ -195,7 +196,8 @@ def _candidate_groups(groups: DataFrame, percent: int, store: Store) -> DataFram
     sizes_fit = (100 * F.col("query.greatest_size") >= percent * F.col("least_size")) & (
         100 * F.col("greatest_size") >= percent * F.col("query.least_size")
     )
-    hits = probes.join(shared_cells.join(figures, "group_id"), "token").where(is_heavier & sizes_fit)
+    holders = shared_cells.join(figures, "group_id")
+    hits = probes.join(holders, "token").where(is_heavier & sizes_fit)
     return hits.select(F.col("query.group_id").alias("query_id"), "group_id").distinct()
 
 

@@ -125,7 +125,8 @@ def _train_epoch(
     """The mean of the weights that AdaGrad reaches on each shard."""
 
     def train(shard: pa.Table) -> pa.Table:
-        shard, number = shard.sort_by([("lang", "ascending"), ("number", "ascending")]), shard["shard"]
+        number = shard["shard"]
+        shard = shard.sort_by([("lang", "ascending"), ("number", "ascending")])
         rng = np.random.default_rng([seed, epoch, number[0].as_py()])
         words = shard["words"].combine_chunks()
         labels = pc.index_in(shard["lang"], pa.array(model.languages)).to_numpy()
@@ -142,7 +143,8 @@ def _train_epoch(
     own, every = F.array(F.col("number") % _SHARDS), F.sequence(F.lit(0), F.lit(_SHARDS - 1))
     shards = F.explode(F.when(F.col("number") <= _SEQUENCES_PER_STEP, every).otherwise(own))
     dealt = passages.withColumn("shard", shards).repartition(4 * _SHARDS, "shard")
-    trained = sorted(dealt.groupBy("shard").applyInArrow(train, "shard int, weights binary").collect())
+    per_shard = dealt.groupBy("shard").applyInArrow(train, "shard int, weights binary")
+    trained = sorted(per_shard.collect())
     matrices = [np.frombuffer(row.weights, np.float32) for row in trained] or [model.weights]
     return np.mean(matrices, axis=0).reshape(model.weights.shape)
 
@@ -154,7 +156,7 @@ def _splice(
     chosen = rng.choice(len(labels), (_SEQUENCES_PER_STEP, _PASSAGES_PER_SEQUENCE), p=chances)
     for place in range(1, _PASSAGES_PER_SEQUENCE):
         language = labels[chosen[:, place - 1]]
-        same = rng.integers(*(np.searchsorted(labels, language, side) for side in ("left", "right")))
+        same = rng.integers(labels.searchsorted(language), labels.searchsorted(language, "right"))
         chosen[:, place] = np.where(rng.random(len(same)) < _SWITCH_CHANCE, chosen[:, place], same)
 
     offsets, chosen = passages.offsets.to_numpy(), chosen.ravel()

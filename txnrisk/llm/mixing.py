@@ -50,7 +50,7 @@ def repetition_rates(
 def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 42) -> DataFrame:
     """Each document as often as it is drawn, possibly never, in a globally shuffled order.
 
-    ``rates`` has one ``rate`` per ``source``, by default from ``repetition_rates``; a source that it
+    ``rates`` has a ``rate`` per ``source``, by default from ``repetition_rates``; a source that it
     lacks is left out. Adds ``copy`` (from 0) and ``shuffle_key``, by which the rows are sorted.
 
     The draw depends on the seed, the id and the text, either of which may be null or empty.
@@ -68,7 +68,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 42)
 
     if not rates.where(F.col("rate") > _LOT).isEmpty():
         is_heavy, n_tasks = F.col(rate) > _LOT, task_count(docs.sparkSession)
-        lots = lots.where(~is_heavy).union(lots.where(is_heavy).repartition(n_tasks, identity, first))
+        spread = lots.where(is_heavy).repartition(n_tasks, identity, first)
+        lots = lots.where(~is_heavy).union(spread)
     copies = lots.withColumn("copy", _each(F.col(first), F.least(F.col(first) + _LOT, count)))
     shuffled = copies.withColumn("shuffle_key", F.xxhash64(F.lit(seed), identity, "copy"))
     return shuffled.drop(key, rate, count, first).orderBy("shuffle_key")

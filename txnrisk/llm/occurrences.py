@@ -130,7 +130,8 @@ def _match(records: np.ndarray, earlier_only: bool) -> np.ndarray:
     is_repeated = ~(is_first & np.roll(is_first, -1))
     order, is_first = order[is_repeated], is_first[is_repeated]
 
-    doc_ids, firsts, group = records["doc_id"][order], np.flatnonzero(is_first), is_first.cumsum() - 1
+    doc_ids = records["doc_id"][order]
+    firsts, group = np.flatnonzero(is_first), is_first.cumsum() - 1
     has_earlier = doc_ids > np.minimum.reduceat(doc_ids, firsts)[group]
     has_later = doc_ids < np.maximum.reduceat(doc_ids, firsts)[group]
     records["matched"][order[has_earlier if earlier_only else has_earlier | has_later]] = True

@@ -27,7 +27,15 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters")
+COUNTS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_lines",
+    "n_letters",
+)
 
 
 class Signal(NamedTuple):
@@ -54,8 +62,8 @@ SIGNALS = {
 def measure(docs: DataFrame) -> DataFrame:
     """Add the ``COUNTS`` of each text, all 0 for a null or empty one.
 
-    ``word_chars`` counts the code points in words, and ``n_letters`` those that are ASCII letters or
-    not ASCII. ``n_lines`` counts the lines with a word, and ``n_dup_lines`` those of them that equal
+    ``word_chars`` counts the code points in words, ``n_letters`` those that are ASCII letters or
+    not ASCII. ``n_lines`` counts the lines with a word, ``n_dup_lines`` those of them that equal
     an earlier line. ``n_repeat_words`` counts the words in any five that the text has twice.
     """
     return with_fields(docs, _counts())
@@ -65,7 +73,7 @@ def fit_thresholds(measured: DataFrame, spreads: float = 3, min_peers: int = 100
     """For each language and source, the median length and the fences of every signal.
 
     All documents that pass the base rules are counted. A fence lies ``spreads`` times the distance
-    between the quartiles beyond them. A source with fewer than ``min_peers`` documents in a language
+    between the quartiles beyond them. A source with under ``min_peers`` documents in a language
     gets the merged sketches of that language, and a language with fewer those of the corpus.
     """
     values = [_ratio(F.col, signal).alias(name) for name, signal in SIGNALS.items()]
@@ -81,7 +89,8 @@ def fit_thresholds(measured: DataFrame, spreads: float = 3, min_peers: int = 100
     fences = _fences(quantiles.merge(in_scopes, ["scope", "signal"]), spreads)
     is_usable = (F.col("fences.n_peers") >= min_peers) | (F.col("breadth") == len(scopes) - 1)
     choices = in_scopes.select("peers", "breadth", "scope").distinct().join(fences, "scope")
-    return choices.where(is_usable).groupBy("peers").agg(F.min_by("fences", "breadth").alias("fences"))
+    narrowest = F.min_by("fences", "breadth").alias("fences")
+    return choices.where(is_usable).groupBy("peers").agg(narrowest)
 
 
 def judge(measured: DataFrame, thresholds: DataFrame) -> DataFrame:

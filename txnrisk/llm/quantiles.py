@@ -22,7 +22,8 @@ def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The keys, ``bin`` and ``weight`` of one sketch per key. Null values are not counted."""
     positive_bin = F.ceil(F.log(value) / math.log(_GROWTH))
     bins = F.when(F.col(value) > 0, positive_bin).otherwise(_ZERO_BIN).alias("bin")
-    return rows.where(F.col(value).isNotNull()).groupBy(*keys, bins).agg(F.count("*").alias("weight"))
+    by_bin = rows.where(F.col(value).isNotNull()).groupBy(*keys, bins)
+    return by_bin.agg(F.count("*").alias("weight"))
 
 
 def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,10 @@
-"""Each operator applied to a whole table of a data folder, with digests in place of long texts."""
+"""Each operator applied to a whole table of a data folder, with digests in place of long texts.
+
+Where DuckDB SQL can state a query's result, it stands next to the query.
+"""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +20,8 @@ from txnrisk.llm.suffix_dedup import remove_repeated_bytes
 from txnrisk.llm.text import WHITE_SPACE
 from txnrisk.sources.scratch import stored
 
+_WORD = f"[^{WHITE_SPACE}]+"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of a data folder."""
@@ -53,6 +59,30 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+SIMILAR_DOCUMENTS_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{_WORD}') AS words
+    FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct([array_to_string(words[place:place + 3], ' ')
+        FOR place IN generate_series(1, greatest(len(words) - 3, least(len(words), 1)))]) AS members
+    FROM split),
+cells AS (SELECT doc_id, len(members) AS size, unnest(members) AS shingle FROM sets),
+links AS (
+    SELECT one.doc_id, other.doc_id AS partner
+    FROM cells one JOIN cells other ON one.shingle = other.shingle AND one.doc_id <> other.doc_id
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 85 * (one.size + other.size - count(*))),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT partner, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, len(members) AS n_shingles,
+    (SELECT min(origin) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
+    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+FROM sets"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every run of 13 words from an earlier document is cut."""
     # Single spaces are by far the most gaps, and need no replacing.
@@ -63,6 +93,26 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+UNREPEATED_WORDS_SQL = f"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{_WORD}') AS words FROM documents),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+runs AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM placed),
+repeats AS (
+    SELECT *, len(run) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS is_repeat
+    FROM runs),
+judged AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS cut
+    FROM repeats)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (cut) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
+FROM split LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen a held-out quarter of them."""
     docs = read_table(spark, data_dir)
@@ -89,6 +139,17 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PAGE_RECORDS_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+referring AS (
+    SELECT *, if(strlen(payload) >= 1000,
+        nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+    FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM referring"""
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled corpus of the same size, in which sources weigh as the roots of their sizes."""
     return mix_sources(read_table(spark, data_dir))

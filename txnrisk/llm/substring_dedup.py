@@ -36,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, period: int = 7)
     """Cut each word covered by ``window`` words that also follow each other in an earlier document.
 
     Earlier means a smaller ``doc_id``. Words are compared unchanged, and on the input rather than
-    on what is left. A longer ``period`` gives fewer but less selective anchors, and the same result.
+    on what is left. A longer ``period`` gives fewer, less selective anchors and the same result.
 
     Adds ``n_words``, ``n_removed``, ``removed_spans`` (half-open ranges of word numbers from 0) and
     ``kept_text``, which lacks the removed words and the white space that follows them.
@@ -92,7 +92,7 @@ def _anchors(docs: pa.RecordBatch, window: int, period: int) -> Occurrences:
 
 
 def _extensions(docs: pa.RecordBatch, window: int, period: int) -> Occurrences:
-    """The windows that grow from shared anchors by ``period - 1`` words, left and right together."""
+    """The windows that grow from shared anchors by ``period - 1`` words, left and right in all."""
     words = Words(Texts.of(docs["text"]))
     anchors = _word_numbers(words, docs["positions"])
     room_left = np.minimum(words.positions[anchors], period - 1)

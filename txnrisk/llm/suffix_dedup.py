@@ -89,7 +89,11 @@ def remove_repeated_bytes(docs: DataFrame, depth: int = 400, part_size: int = 2*
         span = F.struct("start", (F.col("start") + _run_bytes(depth)).alias("end"))
         by_document = reduce(DataFrame.union, repeats).groupBy("doc_id")
         findings = stored(by_document.agg(F.collect_set(span).alias("spans")))
-    return with_findings(docs, findings, lambda found: in_slices(_cut, _RESULT, "text", found.spans))
+
+    def cut(found: Column) -> Column:
+        return in_slices(_cut, _RESULT, "text", found["spans"])
+
+    return with_findings(docs, findings, cut)
 
 
 def _run_bytes(depth: int) -> Column:

@@ -40,7 +40,7 @@ def read_archives(spark: SparkSession, path: str, *, strict: bool = True) -> Dat
     revisit has no ``payload``, but the size and digest of the one that it stands for.
 
     Checksums, header fields, lengths and digests are verified. Damage fails the job, naming its
-    place, or without ``strict`` gives a row with an ``error``. Archives are read in parallel; a task
+    place, or without ``strict`` gives a row with an ``error``. Files are read in parallel; a task
     holds one compressed archive, which must be under 2 GB, and decodes it a few records at a time.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
@@ -52,7 +52,8 @@ def read_archives(spark: SparkSession, path: str, *, strict: bool = True) -> Dat
                     if strict and "error" in record:
                         place = f"{file} at byte {record['offset']}"
                         raise DamagedArchiveError(f"{place}: {record['error']}")
-                    yield {"file": file, **record}, record["length"] + len(record.get("payload") or "")
+                    size = record["length"] + len(record.get("payload") or b"")
+                    yield {"file": file, **record}, size
 
     def decode(batches: Batches) -> Batches:
         for lot in lots(records(batches), _BATCH_BYTES):
