@@ -51,9 +51,12 @@ def _moments(usable: DataFrame, names: Sequence[str]) -> tuple[list[float], list
 
 
 def _three_points(mean: float, std: float) -> tuple[float, float, float]:
-    """Three values whose mean and sample standard deviation are the given ones, rounded."""
+    """Three values whose mean and sample standard deviation are the given ones, rounded.
+
+    Without a measurable spread they are zeros, which scale any value to 0 and cannot overflow.
+    """
     if not 0 < std < math.inf:
-        return mean, mean, mean
+        return 0.0, 0.0, 0.0
     step = math.ldexp(1, math.frexp(std)[1] - _SCALING_BITS)
     mean, std = (round(value / step) * step for value in (mean, std))
     return mean - std, mean, mean + std
