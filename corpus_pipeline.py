@@ -37,8 +37,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         "text": F.when(is_untouched, F.col("text")).otherwise(F.col("kept_text")),
         "n_chars": F.when(is_untouched, F.col("n_chars")).otherwise(F.length("kept_text")),
     }
-    remaining = cut.where(is_untouched | (F.col("n_removed") < F.col("n_words")))
-    return remaining.withColumns(shortened).select(*DOCUMENT_COLUMNS)
+    remains = is_untouched | (F.col("n_removed") < F.col("n_words"))
+    # A plain filter would sink below the cut, and have every text cut twice.
+    row_if_it_remains = F.when(remains, F.array(F.struct(*DOCUMENT_COLUMNS)))
+    return cut.withColumns(shortened).select(F.inline(row_if_it_remains))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
