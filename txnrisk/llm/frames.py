@@ -1,7 +1,10 @@
 """Adding results to documents without disturbing the columns that they already have."""
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,10 +53,20 @@ def in_slices(
 ) -> Column:
     """Apply a function of Arrow arrays to about ``slice_bytes`` of the first column at a time."""
 
+    def results(batch: pa.StructArray) -> Iterator[pa.Array]:
+        arrays = batch.flatten()
+        for rows in row_slices(arrays[0], slice_bytes):
+            yield compute(*(array[rows] for array in arrays))
+
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            arrays = batch.flatten()
-            for rows in row_slices(arrays[0], slice_bytes):
-                yield compute(*(array[rows] for array in arrays))
+        yield from chain.from_iterable(map(results, batches))
+        release_memory()
 
     return F.arrow_udf(apply, result_type)(F.struct(*columns))
+
+
+def release_memory() -> None:
+    """Hand a task's freed memory back to the system. Its worker lives on, and would keep it all."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

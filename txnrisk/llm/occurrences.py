@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from txnrisk.llm.arrays import changes, list_column, lots, mix, row_slices
+from txnrisk.llm.frames import release_memory
 
 BUCKET_RECORDS = 2**19
 
@@ -88,6 +89,7 @@ def matched_positions(
             block["bucket"][is_settled] = salts % np.uint64(buckets.count)
             block["key"][is_settled] = 0
             yield from _pack(block, first_stride).to_batches()
+        release_memory()
 
     def answer(packs: pa.Table) -> pa.Table:
         records = _unpack(packs)
