@@ -2,7 +2,9 @@
 
 Every stage takes what the one before it kept. All but the last return the columns of the documents
 (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``) and drop any others. An empty table stays
-empty, and a null language or source is a value like any other.
+empty, a text of any length is processed whole, and a null language or source is a value like any
+other. Null and empty texts go in the first stage and repeated rows in the second; every other stage
+treats them as it treats any row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +21,28 @@ from txnrisk.sources.scratch import stored, working_tables
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _begin(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Set the session up for a stage, and give the columns that it works on.
+
+    Spark's default batches of 64 MB leave large buffers behind, outside the executors' heaps.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule, among them all null and empty texts."""
-    return drop_low_quality(docs.select(*DOCUMENT_COLUMNS))
+    return drop_low_quality(_begin(spark, docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the least id, per group of near copies, and all rows without an id."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=5, percent=80)
+    return drop_near_duplicates(_begin(spark, docs), shingle_words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each run of 13 words that an earlier document has, and drop those left with no word."""
-    cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS), window=13)
+    cut = remove_repeated_passages(_begin(spark, docs), window=13)
     is_untouched = F.col("n_removed") == 0
     shortened = {
         "text": F.when(is_untouched, F.col("text")).otherwise(F.col("kept_text")),
@@ -45,12 +56,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, omit and shuffle documents to even out the sources. Copies keep their ``doc_id``."""
-    return mix_sources(docs.select(*DOCUMENT_COLUMNS)).select(*DOCUMENT_COLUMNS)
+    return mix_sources(_begin(spark, docs)).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its token ids and the digest of what they decode to."""
-    return bpe.encode(docs.select(*DOCUMENT_COLUMNS), word_codec(), with_decoded=True).select(
+    return bpe.encode(_begin(spark, docs), word_codec(), with_decoded=True).select(
         *("doc_id", "lang", "source", "n_chars", "n_tokens", "token_ids"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
