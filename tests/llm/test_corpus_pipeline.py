@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpora import DOCUMENTS
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS
 from txnrisk.sources.scratch import stored
 from txnrisk.sources.small import small_frame
 
@@ -45,6 +47,23 @@ def test_planted_cases_are_caught_stage_by_stage(spark):
     assert all(len(row.token_ids) == 4 * row.n_tokens > 0 for row in kept["bpe_encoding"])
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_and_clashing_columns_by_itself(spark, name):
+    long = " ".join(f"word{number}" for number in range(100_000))
+    rows = [(number, text, None, "web", None) for number, text in enumerate([*ODD_TEXTS, long])]
+    docs = small_frame(spark, [*rows, rows[-1], (None,) * 5], DOCUMENTS)
+    clashing = docs.selectExpr("*", "0 as kept", "0 as n_removed", "0 as copy", "0 as n_tokens")
+    result = dict(corpus_pipeline.STAGES)[name](spark, clashing, "unused").toArrow()
+
+    assert (result.column_names == docs.columns) == (name != "bpe_encoding")
+    if name == "source_mixing":
+        assert set(result["doc_id"].to_pylist()) <= set(range(len(rows)))
+    else:
+        # The join drops the repeated row, and "ONE" as a copy of "one".
+        fewer = {"quality_rules": 3, "jaccard_join": len(rows)}
+        assert result.num_rows == fewer.get(name, len(rows) + 2)
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
