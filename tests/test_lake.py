@@ -1,6 +1,7 @@
 """Storing tables so that a half-written one is never taken for complete."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,14 @@ def test_a_published_table_is_readable_throughout(spark, lake):
     assert (opened_before.count(), lake.read(TABLE).count()) == (1, 3)
 
 
+def test_a_marker_is_replaced_even_where_a_plain_rename_refuses_to(spark, tmp_path):
+    files, path = Files(spark, str(tmp_path)), str(tmp_path / "marker")
+    files.publish_text(path, "old")
+    files._system = Mock(wraps=files._system, rename=lambda *_: False)
+    files.publish_text(path, "newer")
+    assert files.read_text(path) == "newer"
+
+
 def test_a_failed_replacement_leaves_the_old_version_readable(spark, lake):
     stored = lake.write(TABLE, spark.range(3))
     with pytest.raises(VerificationError):
