@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.cluster import task_count
 from txnrisk.llm import token_groups
 from txnrisk.llm.arrays import list_column, list_rows, lots, offsets_of, ranges, struct_column
 from txnrisk.llm.components import connected_components
@@ -215,6 +216,8 @@ def _open_groups(groups: DataFrame, candidates: DataFrame, percent: int) -> Data
 
     queries = groups.select(F.col("group_id").alias("query_id"), F.col("group").alias("queries"))
     visits = candidates.join(queries, "query_id").join(groups, "group_id")
+    # Spark may split the visits to popular groups into very many pieces, too small for a task each.
+    visits = visits.coalesce(task_count(groups.sparkSession))
     within = groups.select("group").mapInArrow(compare, _LINKS)
     return within.union(visits.select("queries", "group").mapInArrow(compare, _LINKS))
 
