@@ -1,6 +1,7 @@
 """Archives round-trip exactly, and damage is found. Pages and damage are made up for the tests."""
 
 import hashlib
+import io
 import struct
 
 import pytest
@@ -27,7 +28,7 @@ def frame(record: bytes, dictionary=None) -> bytes:
 
 
 def outcomes(archive: bytes) -> list:
-    return [found.get("payload") or found["error"] for found in read_archive(memoryview(archive))]
+    return [found.get("payload") or found["error"] for found in read_archive(io.BytesIO(archive))]
 
 
 def test_pages_come_back_with_their_revisits(spark, tmp_path):
@@ -105,6 +106,17 @@ def test_damage_fails_the_job_unless_it_is_asked_for_as_rows(spark, tmp_path):
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_an_archive_too_large_to_fetch_is_streamed_to_the_same_rows(spark, configure, tmp_path):
+    records = [RECORD.replace(b"x:1", b"x:%d" % number**5) for number in range(300)]
+    (tmp_path / "large é 5%20#.warc.zst").write_bytes(build_archive(records) + b"rubbish")
+    (tmp_path / "small.warc.zst").write_bytes(frame(RECORD))
+    fetched = warc.read_archives(spark, str(tmp_path), strict=False).collect()
+
+    configure("spark.sql.sources.binaryFile.maxLength", 1000)
+    streamed = warc.read_archives(spark, str(tmp_path), strict=False, max_whole_bytes=1000)
+    assert len(fetched) == 302 and sorted(streamed.collect()) == sorted(fetched)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(small_frame(spark, [], PAGES), str(tmp_path / "crawl"))
     assert warc.read_archives(spark, str(tmp_path / "crawl")).isEmpty()

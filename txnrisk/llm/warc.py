@@ -1,10 +1,14 @@
 """Reading and writing web archives in which every record is one Zstandard frame."""
 
+import io
+import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +28,7 @@ RECORDS = (
 )
 
 _BATCH_BYTES = 2**20
+_READ_AHEAD_BYTES = 2**23
 
 # The identifier that WARC 1.1 gives to a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -33,34 +38,44 @@ _URI_PUNCTUATION = ":/?#[]@!$&'()*+,;=%"
 Batches = Iterator[pa.RecordBatch]
 
 
-def read_archives(spark: SparkSession, path: str, *, strict: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, *, strict: bool = True, max_whole_bytes: int = 2**27
+) -> DataFrame:
     """One row of ``RECORDS`` for each record of the ``.warc.zst`` files at a path or glob.
 
     ``offset`` and ``length`` locate the record's frame. ``payload_digest`` is hexadecimal SHA-1. A
     revisit has no ``payload``, but the size and digest of the one that it stands for.
 
     Checksums, header fields, lengths and digests are verified. Damage fails the job, naming its
-    place, or without ``strict`` gives a row with an ``error``. Files are read in parallel; a task
-    holds one compressed archive, which must be under 2 GB, and decodes it a few records at a time.
+    place, or without ``strict`` gives a row with an ``error``.
+
+    Files are read in parallel and decoded a few records at a time. Spark fetches those of up to
+    ``max_whole_bytes`` (under 2 GB) in one piece, from any store. Larger ones, of any size, are
+    streamed and must lie where PyArrow can open them too: a shared disk, HDFS, S3 or GCS.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
+    def records_of(file: str, content: pa.BinaryScalar) -> Iterator[tuple[dict, int]]:
+        with _open_archive(file, content) as archive:
+            for record in warc_format.read_archive(archive):
+                if strict and "error" in record:
+                    place = f"{file} at byte {record['offset']}"
+                    raise DamagedArchiveError(f"{place}: {record['error']}")
+                yield {"file": file, **record}, record["length"] + len(record.get("payload") or b"")
+
     def records(batches: Batches) -> Iterator[tuple[dict, int]]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for record in warc_format.read_archive(memoryview(content.as_buffer())):
-                    if strict and "error" in record:
-                        place = f"{file} at byte {record['offset']}"
-                        raise DamagedArchiveError(f"{place}: {record['error']}")
-                    size = record["length"] + len(record.get("payload") or b"")
-                    yield {"file": file, **record}, size
+                yield from records_of(file, content)
 
     def decode(batches: Batches) -> Batches:
         for lot in lots(records(batches), _BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(lot, schema)
 
-    archives = spark.read.format("binaryFile").load(path)
-    return archives.select("path", "content").mapInArrow(decode, RECORDS)
+    files, is_small = spark.read.format("binaryFile").load(path), F.col("length") <= max_whole_bytes
+    fetched = files.where(is_small).select("path", "content")
+    archives = fetched.unionByName(files.where(~is_small).select("path"), allowMissingColumns=True)
+    return archives.mapInArrow(decode, RECORDS)
 
 
 def write_archives(
@@ -102,6 +117,14 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
 
 
+def _open_archive(file: str, content: pa.BinaryScalar) -> BinaryIO:
+    """The content that Spark has fetched, or else the file itself."""
+    if content.is_valid:
+        return io.BufferedReader(pa.BufferReader(content.as_buffer()))
+    system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", file), ":/@"))
+    return io.BufferedReader(system.open_input_file(path), _READ_AHEAD_BYTES)
+
+
 def _with_responses(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with the id of the response that it revisits, or else with its payload."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))

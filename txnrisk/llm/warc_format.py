@@ -2,8 +2,10 @@
 
 import base64
 import hashlib
+import os
 import struct
 from collections.abc import Iterator, Mapping, Sequence
+from typing import BinaryIO
 
 import zstandard
 
@@ -12,6 +14,8 @@ import zstandard
 _FRAME_MAGIC = 0xFD2FB528
 _SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 _DICTIONARY_MAGIC = 0x184D2A5D
+# The bit in the first byte of a frame's header that announces a checksum at its end.
+_CHECKSUM_FLAG = 0b100
 
 EMPTY_SKIPPABLE_FRAME = struct.pack("<II", _SKIPPABLE_MAGICS[0], 0)
 
@@ -54,55 +58,60 @@ def build_archive(records: Sequence[bytes]) -> bytes:
     return b"".join([head, *map(compressor.compress, records)])
 
 
-def read_archive(archive: memoryview) -> Iterator[dict]:
+def read_archive(archive: BinaryIO) -> Iterator[dict]:
     """The offset, length and fields of each record, or its ``error`` if it is damaged.
 
     Frames are independent, so reading goes on after a damaged record. It ends, with an error, only
     where the framing itself no longer tells where the next record starts.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    while offset < len(archive):
+    size = archive.seek(0, os.SEEK_END)
+    decompressor, offset = zstandard.ZstdDecompressor(), archive.seek(0)
+    while offset < size:
         try:
-            magic, length = _measure_frame(archive[offset:])
-            frame = archive[offset : offset + length]
+            magic, frame = _read_frame(archive, size - offset)
             if magic == _DICTIONARY_MAGIC:
                 if offset:
                     raise DamagedArchiveError("the dictionary is not the first frame")
                 decompressor = zstandard.ZstdDecompressor(_load_dictionary(frame[8:]))
         except (DamagedArchiveError, zstandard.ZstdError) as error:
-            yield {"offset": offset, "length": len(archive) - offset, "error": str(error)}
+            yield {"offset": offset, "length": size - offset, "error": str(error)}
             return
         if magic == _FRAME_MAGIC:
             try:
                 record = _parse_record(_decompress(frame, decompressor))
             except (ValueError, zstandard.ZstdError) as error:
                 record = {"error": str(error)}
-            yield {"offset": offset, "length": length, **record}
-        offset += length
+            yield {"offset": offset, "length": len(frame), **record}
+        offset += len(frame)
 
 
-def _measure_frame(data: memoryview) -> tuple[int, int]:
-    """The magic number and length of the leading frame, from its block headers alone."""
+def _read_frame(archive: BinaryIO, bytes_left: int) -> tuple[int, memoryview]:
+    """The magic number and bytes of the next frame, whose end its block headers alone tell."""
+    frame = bytearray()
 
-    def number(start: int, size: int) -> int:
-        if start + size > len(data):
+    def take(size: int) -> bytes:
+        if len(frame) + size > bytes_left or len(data := archive.read(size)) < size:
             raise DamagedArchiveError("the archive ends within a frame")
-        return int.from_bytes(data[start : start + size], "little")
+        frame.extend(data)
+        return data
 
-    magic = number(0, 4)
+    def number(size: int) -> int:
+        return int.from_bytes(take(size), "little")
+
+    magic = number(4)
     if magic in _SKIPPABLE_MAGICS:
-        length = 8 + number(4, 4)
+        take(number(4))
     elif magic == _FRAME_MAGIC:
-        length, is_last = zstandard.frame_header_size(data), False
+        has_checksum, is_last = number(1) & _CHECKSUM_FLAG, False
+        take(zstandard.frame_header_size(bytes(frame)) - len(frame))
         while not is_last:
-            header = number(length, 3)
+            header = number(3)
             is_last, repeats_one_byte = header & 1, (header >> 1) & 3 == 1
-            length += 3 + (1 if repeats_one_byte else header >> 3)
-        length += 4 * zstandard.get_frame_parameters(data).has_checksum
+            take(1 if repeats_one_byte else header >> 3)
+        take(4 if has_checksum else 0)
     else:
         raise DamagedArchiveError("not a Zstandard frame")
-    number(length, 0)
-    return magic, length
+    return magic, memoryview(frame)
 
 
 def _decompress(frame: memoryview, decompressor: zstandard.ZstdDecompressor) -> bytes:
