@@ -15,8 +15,6 @@ place of a learned partition:
 Links leave a task as a spanning forest and counts, never as pairs.
 """
 
-from collections.abc import Iterator
-from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -24,24 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import task_count
-from txnrisk.llm import token_groups
-from txnrisk.llm.arrays import list_column, list_rows, lots, offsets_of, ranges, struct_column
+from txnrisk.llm.arrays import list_column, offsets_of, ranges, struct_column
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.frames import identified_texts, in_slices, with_findings
+from txnrisk.llm.group_matrix import all_links, spanning_links
 from txnrisk.llm.occurrences import Buckets, Occurrences, matched_positions
 from txnrisk.llm.text import shingle_sets
-from txnrisk.llm.token_groups import GROUP_TYPE, TokenGroup
 from txnrisk.sources.scratch import Store, stored, working_tables
 
-_TOKENS_PER_GROUP = 2**17
-_LINKS = "doc_id long, root long, n_links long"
-
-Batches = Iterator[pa.RecordBatch]
-
 
 def link_similar_documents(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, group_size: int = 512
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    group_size: int = 512,
+    *,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets share at least ``percent`` of their union.
 
@@ -50,6 +46,8 @@ def link_similar_documents(
 
     Adds ``n_shingles``, ``component_id`` (the least id that links lead to, its own included) and
     ``n_links`` (the number of other documents that are linked directly, copies included).
+    Counting takes time quadratic in the size of a family of different near copies. Without
+    ``count_links`` there is no ``n_links``, and links within a large component are not sought.
 
     A null or wordless text has no shingles and no links. A row without an id takes no part and
     gets nulls. Rows that share an id are one document and get the same result; if their texts
@@ -62,10 +60,10 @@ def link_similar_documents(
         documents = store(_digest_sets(texts, shingle_words))
         distinct_sets = store(_distinct_sets(documents))
         sets = store(_sets_with_partners(texts, distinct_sets, shingle_words, percent))
-        groups = store(_form_groups(sets, group_size))
-        links = store(_open_groups(groups, _candidate_groups(groups, percent, store), percent))
+        links = (all_links if count_links else spanning_links)(sets, percent, group_size, store)
         roots = connected_components(links.select("doc_id", "root"), store)
         findings = stored(_per_document(documents, distinct_sets, links, roots))
+    findings = findings if count_links else findings.drop("n_links")
     return with_findings(docs, findings, lambda found: found.dropFields("doc_id"))
 
 
@@ -75,7 +73,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     The columns stay as they are. Wordless texts and rows without an id are all kept. Of rows that
     share an id one is kept, the same one in every run.
     """
-    linked = link_similar_documents(identified_texts(docs), shingle_words, percent)
+    texts = identified_texts(docs)
+    linked = link_similar_documents(texts, shingle_words, percent, count_links=False)
     copies = linked.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
     has_id = F.col("doc_id").isNotNull()
     first = F.min_by(F.struct("*"), F.xxhash64("text")).alias("row")
@@ -131,97 +130,6 @@ def _sets_with_partners(
     return hopeful.select("doc_id", "n_shingles", "copies", tokens.alias("tokens"))
 
 
-def _form_groups(sets: DataFrame, group_size: int) -> DataFrame:
-    """The rows of the matrix. Sorting by range spreads the sets of one min-hash over many tasks."""
-
-    def cut(batches: Batches) -> Iterator[TokenGroup]:
-        members, n_tokens, group_hash, last_id = [], 0, None, None
-        for batch in batches:
-            figures = (batch[name].to_pylist() for name in ("doc_id", "n_shingles", "copies"))
-            for doc_id, size, copies, tokens in zip(*figures, list_rows(batch["tokens"])):
-                if doc_id == last_id:
-                    continue
-                is_full = len(members) == group_size or n_tokens >= _TOKENS_PER_GROUP
-                if members and (is_full or tokens[0] != group_hash):
-                    yield TokenGroup.of(members)
-                    members, n_tokens = [], 0
-                members.append((doc_id, size, copies, tokens))
-                n_tokens, group_hash, last_id = n_tokens + len(tokens), tokens[0], doc_id
-        if members:
-            yield TokenGroup.of(members)
-
-    def form(batches: Batches) -> Batches:
-        sized = ((group, len(group.places)) for group in cut(batches))
-        for lot in lots(sized, _TOKENS_PER_GROUP):
-            yield pa.record_batch({"group": token_groups.to_column(lot)})
-
-    similar_together = sets.orderBy(F.slice("tokens", 1, 4), "doc_id")
-    groups = similar_together.mapInArrow(form, f"group {GROUP_TYPE}")
-    return groups.select(
-        F.array_min("group.doc_ids").alias("group_id"),
-        F.size("group.places").alias("weight"),
-        F.array_min("group.sizes").alias("least_size"),
-        F.array_max("group.sizes").alias("greatest_size"),
-        "group",
-    )
-
-
-def _candidate_groups(groups: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Each ``query_id``, a group, with every heavier ``group_id`` that holds one of its probes."""
-
-    def choose(batches: Batches) -> Batches:
-        for batch in batches:
-            places, counts = (list_rows(batch[name]) for name in ("place", "count"))
-            chosen = []
-            for row, group in enumerate(token_groups.from_column(batch["group"])):
-                n_groups = np.ones(len(group.tokens), np.int64)
-                n_groups[places[row]] = counts[row]
-                chosen.append(token_groups.probes(group, n_groups, percent))
-            probes = pa.array(chosen, pa.list_(pa.int64()))
-            yield pa.record_batch({"group_id": batch["group_id"], "probes": probes})
-
-    cells = groups.select("group_id", F.posexplode("group.tokens").alias("place", "token"))
-    columns = store(cells.groupBy("token").count().where(F.col("count") > 1))
-    shared_cells = store(cells.join(columns, "token"))
-
-    entries = F.collect_list(F.struct("place", "count")).alias("entries")
-    rows = shared_cells.groupBy("group_id").agg(entries)
-    rows = rows.select("group_id", "entries.place", "entries.count")
-    rows = groups.select("group_id", "group").join(rows, "group_id")
-    probes = rows.mapInArrow(choose, "group_id long, probes array<long>")
-
-    figures = groups.drop("group")
-    query = F.struct(*figures.columns).alias("query")
-    probes = probes.join(figures, "group_id").select(query, F.explode("probes").alias("token"))
-    is_heavier = F.struct("query.weight", "query.group_id") < F.struct("weight", "group_id")
-    sizes_fit = (100 * F.col("query.greatest_size") >= percent * F.col("least_size")) & (
-        100 * F.col("greatest_size") >= percent * F.col("query.least_size")
-    )
-    holders = shared_cells.join(figures, "group_id")
-    hits = probes.join(holders, "token").where(is_heavier & sizes_fit)
-    return hits.select(F.col("query.group_id").alias("query_id"), "group_id").distinct()
-
-
-def _open_groups(groups: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """The summarized links within each group, and between the groups of each candidate pair."""
-
-    def compare(batches: Batches) -> Batches:
-        for batch in batches:
-            opened = token_groups.from_column(batch["group"])
-            has_queries = "queries" in batch.column_names
-            queries = token_groups.from_column(batch["queries"]) if has_queries else opened
-            summaries = map(partial(token_groups.summarize_links, percent=percent), queries, opened)
-            columns = np.concatenate(list(summaries)).T.copy()
-            yield pa.record_batch(list(columns), ["doc_id", "root", "n_links"])
-
-    queries = groups.select(F.col("group_id").alias("query_id"), F.col("group").alias("queries"))
-    visits = candidates.join(queries, "query_id").join(groups, "group_id")
-    # Spark may split the visits to popular groups into very many pieces, too small for a task each.
-    visits = visits.coalesce(task_count(groups.sparkSession))
-    within = groups.select("group").mapInArrow(compare, _LINKS)
-    return within.union(visits.select("queries", "group").mapInArrow(compare, _LINKS))
-
-
 def _per_document(
     documents: DataFrame, distinct_sets: DataFrame, links: DataFrame, roots: DataFrame
 ) -> DataFrame:
