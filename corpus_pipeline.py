@@ -10,6 +10,7 @@ treats them as it treats any row.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.cluster import setting
 from txnrisk.llm import bpe
 from txnrisk.llm.jaccard_join import drop_near_duplicates
 from txnrisk.llm.mixing import mix_sources
@@ -20,13 +21,16 @@ from txnrisk.sources.scratch import stored, working_tables
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# Spark's default batches of 64 MB leave large buffers behind, outside the executors' heaps.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def _begin(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Set the session up for a stage, and give the columns that it works on.
 
-    Spark's default batches of 64 MB leave large buffers behind, outside the executors' heaps.
+    The setting outlasts the call, because a stage's result is computed only when it is written.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    spark.conf.set(*_SMALL_BATCHES)
     return docs.select(*DOCUMENT_COLUMNS)
 
 
@@ -77,10 +81,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder, storing each result as Parquet."""
+    """Apply the stages to the documents of a data folder, storing each result as Parquet.
+
+    The session's batch size is put back afterwards.
+    """
     docs = read_table(spark, sf_dir)
     *earlier_stages, (_, last_stage) = STAGES
-    with working_tables(spark) as store:
+    with setting(spark, *_SMALL_BATCHES), working_tables(spark) as store:
         for _, stage in earlier_stages:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last_stage(spark, docs, sf_dir))
