@@ -64,6 +64,8 @@ def test_each_stage_takes_odd_rows_and_clashing_columns_by_itself(spark, name):
         assert result.num_rows == fewer.get(name, len(rows) + 2)
 
 
-def test_no_documents_give_no_tokens(spark, tmp_path):
+def test_no_documents_give_no_tokens_and_the_session_stays_as_it_was(spark, configure, tmp_path):
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "9m")
     small_frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "9m"
