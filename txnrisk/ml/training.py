@@ -8,18 +8,19 @@ size of the cluster or on how the scan is cut into tasks.
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.cluster import concurrently, materialize
+from txnrisk.cluster import concurrently, materialize, scratch_folder
 from txnrisk.ml.scaling import add_feature_vector, assemble, fit_scaling, require_rows
 from txnrisk.operators.balancing import bounded_sample
 from txnrisk.operators.features import usable_rows
 from txnrisk.operators.splits import is_test, random_split
 from txnrisk.schema import LOGISTIC_REGRESSION, MODEL_FEATURES, RANDOM_FOREST
 from txnrisk.settings import DEFAULT_TRAINING, TrainingSettings
+from txnrisk.sources.files import Files
 
 # Declaring both classes spares the forest a pass over the labels, and keeps its fraud probability
 # defined when the training rows hold no fraud. The regression gets the bare labels instead: told of
@@ -88,10 +89,22 @@ def _fit(estimator: Estimator, scaling: PipelineModel, train: DataFrame) -> Pipe
     label = F.col("class_label").cast("double").alias("label", metadata=_TWO_CLASSES)
     vectors = add_feature_vector(train, scaling)
     fitted = estimator.fit(vectors.select("features", label, "class_label", "class_weight"))
-    # The training summary holds on to the session. Spark would ship both with every scoring task,
-    # and fails to once the session has used an Observation.
-    fitted._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
-    return PipelineModel([*scaling.stages, fitted])
+    return PipelineModel([*scaling.stages, _without_summary(train.sparkSession, fitted)])
+
+
+def _without_summary(spark: SparkSession, fitted: Model) -> Model:
+    """The same model without its training summary, which holds on to the session.
+
+    Spark would ship both with every scoring task, and fails to once the session has used an
+    Observation. A forest loses its summary by being copied, a regression only by being saved.
+    """
+    model = fitted.copy()
+    if not model.hasSummary:
+        return model
+    beside = scratch_folder(spark)
+    with Files(spark, beside).own_folder(beside) as folder:
+        model.save(folder)
+        return type(model).load(folder)
 
 
 def fit_each(
