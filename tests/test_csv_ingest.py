@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import HEADER, csv_line, csv_text, frame, numbered_lines
 from tests.odd_tables import odd_payments
+from txnrisk.cluster import setting
 from txnrisk.operators import csv_checks, csv_lenient
 from txnrisk.operators.profiling import schema_check
 from txnrisk.plans.bronze import load_bronze
@@ -98,6 +99,18 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(
     assert times == [line_no for line_no in range(2, 401) if line_no not in broken]
 
 
+def test_files_are_read_in_a_session_with_a_core_setting_of_its_own(spark, landing, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.example.option", "kept")
+    with setting(session, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
+        session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    (landing / "one.csv").write_text("first\nsecond\n")
+
+    lines = LandedFiles.from_path(session, str(landing)).lines
+    assert dict(lines.select("line_no", "line_text").collect()) == {1: "first", 2: "second"}
+    assert lines.sparkSession.conf.get("fs.example.option") == "kept"
+
+
 def test_bronze_is_not_complete_if_a_line_is_unaccounted_for(spark, lake):
     lines = frame(spark, numbered_lines({"a.csv": [HEADER, csv_line(), csv_line()]}), LINE_SCHEMA)
     one_line_lost = LandedFiles(lines.where("line_no < 3"), LandedFiles.from_lines(lines).files)

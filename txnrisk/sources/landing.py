@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from txnrisk.cluster import materialize
+from txnrisk.cluster import materialize, shared_folder
 from txnrisk.operators.joins import join_lookup
 
 
@@ -23,11 +24,19 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     """A session like this one in which every pass cuts files alike, as line numbers require.
 
     Left unset, the least number of splits follows the number of live executors.
+
+    A session that a builder has reused may hold settings which no other session accepts. They stay
+    behind, except for the shared folder, which is handed on through the context.
     """
+    shared_folder(spark)
     fixed = spark.newSession()
     least_splits = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
     for key, value in (least_splits | spark.conf.getAll).items() - fixed.conf.getAll.items():
-        fixed.conf.set(key, value)
+        try:
+            fixed.conf.set(key, value)
+        except AnalysisException as error:
+            if error.getCondition() not in ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG"):
+                raise
     return fixed
 
 
