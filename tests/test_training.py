@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.failures import breaking_off
 from tests.made_up import (
     DAY,
@@ -22,8 +22,8 @@ from tests.made_up import (
 from txnrisk import FeatureRules, Lake, TrainingSettings
 from txnrisk.ml import experiments, explain, training
 from txnrisk.ml.clustering import cluster_frauds
-from txnrisk.ml.scaling import NothingToLearnError, standardize
-from txnrisk.ml.scoring import score_payments
+from txnrisk.ml.scaling import NothingToLearnError, assemble, standardize
+from txnrisk.ml.scoring import add_probabilities, classify, fraud_probability, score_payments
 from txnrisk.ml.store import SavedModel, latest_version, load_model, save_model
 from txnrisk.operators.balancing import bounded_sample
 from txnrisk.operators.features import add_features
@@ -61,6 +61,29 @@ def test_a_saved_model_keeps_its_rules_and_scores_like_a_plain_mllib_pipeline(sp
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
+@pytest.mark.parametrize(
+    ("classifier", "tolerance"),
+    [(training.logistic_regression, 1e-12), (training.random_forest, 0)],
+)
+def test_batches_get_the_scores_that_mllib_gives(spark, configure, classifier, tolerance):
+    model = training.fit_on_all_rows(classifier(SMALL_FOREST), silver_rows(frame(spark, PAYMENTS)))
+    extremes = [payment(-1, v4=None), payment(-2, v4=1e300), payment(-3, v14=float("nan"))]
+    rows = add_features(frame(spark, PAYMENTS + extremes))
+    expected = dict(classify(rows, model).select("txn_id", fraud_probability()).collect())
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
+    for given in (rows, assemble(rows).select("txn_id", "unscaled")):
+        found = dict(add_probabilities(given, {"score": model}).select("txn_id", "score").collect())
+        assert found == pytest.approx(expected, rel=0, abs=tolerance, nan_ok=True)
+
+
+def test_the_backtest_scores_with_both_models_in_one_pass_over_batches(spark):
+    scored = experiments.backtest(add_features(frame(spark, PAYMENTS)), settings=SMALL_FOREST)
+    plan = plan_of(scored.where("rf_probability > 0.5"))
+    assert plan.count(") ArrowEvalPython") == 1
+    assert "UDF(" not in plan
+
+
 def test_incomplete_payments_stay_but_get_no_score(spark, forest):
     defects = [{}, {"v5": None}, {"amount": -1}, {"amount": None}, {"time_sec": None}]
     feed = [delivery(1, **SUSPICIOUS, **defect) for defect in defects]
@@ -149,6 +172,8 @@ def test_a_model_that_has_seen_one_class_always_predicts_it(spark, classifier, l
     payments = frame(spark, [payment(txn_id, class_label=label) for txn_id in range(9)])
     model = training.fit_on_all_rows(classifier(SMALL_FOREST), silver_rows(payments))
     assert set(rows_of(score_payments(payments, model).select("fraud_probability"))) == {(label,)}
+    in_batches = add_probabilities(add_features(payments), {"score": model})
+    assert set(rows_of(in_batches.select("score"))) == {(label,)}
 
 
 def test_training_without_usable_rows_says_so(spark):
