@@ -28,8 +28,9 @@ from txnrisk.ml.store import SavedModel, latest_version, load_model, save_model
 from txnrisk.operators.balancing import bounded_sample
 from txnrisk.operators.features import add_features
 from txnrisk.operators.row_keys import with_row_key
-from txnrisk.plans.models import train_scoring_model
-from txnrisk.plans.silver import silver_rows
+from txnrisk.operators.splits import is_test, random_split
+from txnrisk.plans.models import build_models, train_scoring_model
+from txnrisk.plans.silver import build_silver, silver_rows
 from txnrisk.schema import DELIVERY_SCHEMA, MODEL_FEATURES, PAYMENT_COLUMNS
 from txnrisk.sources.files import Files
 
@@ -131,6 +132,20 @@ def test_later_payments_do_not_influence_the_backtest_models(spark, tmp_path):
     assert_same_rows(scores_of_probe("wild", wild), scores_of_probe("calm", []))
 
 
+def test_a_model_build_does_not_scan_silver_anew_for_each_count(spark, lake, monkeypatch):
+    silver = build_silver(lake, with_row_key(frame(spark, PAYMENTS)))
+    plans, count = [], type(silver).count
+
+    def recorded_count(rows):
+        plans.append(plan_of(rows))
+        return count(rows)
+
+    monkeypatch.setattr(type(silver), "count", recorded_count)
+    predictions = build_models(lake, SMALL_FOREST)
+    assert not any("IsNotNull(v28)" in plan for plan in plans)
+    assert predictions.count() == random_split(silver).where(is_test()).count()
+
+
 def test_a_bounded_sample_spares_the_frauds_and_keeps_the_weight_of_each_class(spark):
     silver = with_row_key(silver_rows(frame(spark, PAYMENTS)))
     sample = bounded_sample(silver, 500, seed=1).groupBy("class_label")
